@@ -1,0 +1,27 @@
+"""Taking in uploads as they arrive."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from riskflow.frames import aggregate
+from riskflow.operators import events
+from riskflow.plans.ingestion import take_in
+from riskflow.sources import tables
+from riskflow.sources.warehouse import Warehouse
+from riskflow.streaming.runner import run_stream
+
+
+def ingest_uploads_stream(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, interval: str | None = None
+) -> DataFrame:
+    """Store and announce each accepted upload exactly once; returns what the written tables hold of every upload."""
+    warehouse = Warehouse(spark, input_dir, output_dir)
+    uploads = warehouse.stream_given(tables.CSV_UPLOADS)
+    run_stream(warehouse, "ingestion", uploads, lambda files: take_in(warehouse, files), interval)
+
+    stored = aggregate(warehouse.written(tables.INGESTED_ROWS), ["batch_id"], stored_rows="count(*)")
+    sent = events.decode(warehouse.written(tables.BROKER_MESSAGES).where("queue_name = 'data_ingested'"))
+    decisions = warehouse.written(tables.UPLOAD_DECISIONS).select("upload_id", "outcome", "batch_id")
+    accepted = decisions.where("outcome = 'accepted'").join(stored, "batch_id", "left")
+    accepted = accepted.join(aggregate(sent, ["batch_id"], announcements="count(*)"), "batch_id", "left")
+    report = decisions.where("outcome = 'rejected'").unionByName(accepted, allowMissingColumns=True)
+    return report.fillna(0, ["stored_rows", "announcements"])

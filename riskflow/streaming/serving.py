@@ -1,0 +1,18 @@
+"""Scoring requests as they arrive."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from riskflow.plans.serving import serve_as_of_arrival
+from riskflow.sources import tables
+from riskflow.sources.warehouse import Warehouse
+from riskflow.streaming.runner import run_stream
+
+
+def score_predict_stream(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, interval: str | None = None
+) -> DataFrame:
+    """Score each request once, with the champion of its time. The registry is read anew for every micro-batch."""
+    warehouse = Warehouse(spark, input_dir, output_dir)
+    requests = warehouse.stream_given(tables.PREDICT_REQUESTS)
+    run_stream(warehouse, "scoring", requests, lambda raw: serve_as_of_arrival(warehouse, raw), interval)
+    return warehouse.written(tables.REQUEST_PREDICTIONS).drop("received_at")
