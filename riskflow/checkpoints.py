@@ -3,8 +3,9 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from riskflow.frames import named
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -34,8 +35,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def checkpoint_and_measure(frame: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
+def checkpoint_and_measure(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Checkpoint the rows and evaluate the given aggregates over them in the same pass."""
     observation = Observation()
-    columns = [F.expr(f"{sql} AS {name}") for name, sql in measures.items()]
-    return checkpoint(frame.observe(observation, *columns)), observation.get
+    return checkpoint(frame.observe(observation, *named(measures))), observation.get

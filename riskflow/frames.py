@@ -1,36 +1,30 @@
-"""Shorthands for building DataFrames from SQL expressions."""
+"""Small helpers that apply to any DataFrame."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def aggregate(frame: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
-    """Group by ``keys`` and compute the named aggregates."""
-    return frame.groupBy(*map(F.expr, keys)).agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]
 
 
-def derive(frame: DataFrame, /, **columns: str) -> DataFrame:
-    """Add or replace columns."""
-    return frame.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames, matched by column name. A column that a frame lacks is null in its rows."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def project(frame: DataFrame, /, *kept: str, **columns: str) -> DataFrame:
-    """Select the ``kept`` expressions, followed by the named ones."""
-    return frame.selectExpr(*kept, *(f"{sql} AS {name}" for name, sql in columns.items()))
+def with_costly_columns(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add columns through a one-row generator, so that later filters reuse them instead of computing them again."""
+    return frame.select("*", F.inline(F.array(F.struct(*named(columns)))))
 
 
-def derive_once(frame: DataFrame, /, **columns: str) -> DataFrame:
-    """Add costly columns through a one-row generator, so that later filters reuse them instead of repeating them."""
-    fields = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
-    return frame.selectExpr("*", f"inline(array(struct({fields})))")
-
-
-def spread(frame: DataFrame, *by: str) -> DataFrame:
+def spread(frame: DataFrame, *by: Column | str) -> DataFrame:
     """Deal the rows out to all cores ahead of heavy per-row work, unless the input has enough files to do that."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame if len(frame.inputFiles()) > cores else frame.repartition(cores, *map(F.expr, by))
+    return frame if len(frame.inputFiles()) > cores else frame.repartition(cores, *by)
 
 
 def require_columns(frame: DataFrame, required: Iterable[str], purpose: str) -> None:

@@ -1 +1 @@
-"""Row-level rules, each a function from SQL expressions to a SQL expression that Spark evaluates natively."""
+"""Row-level rules as Column expressions. All are made of built-in functions, so they run inside the JVM."""

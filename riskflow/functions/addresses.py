@@ -1,6 +1,9 @@
 """The naming scheme of stored objects, model versions, jobs and endpoints."""
 
-from riskflow.functions.scalars import matches
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from riskflow.functions.scalars import non_empty
 from riskflow.functions.times import utc_day, utc_stamp
 
 # The buckets of the object store, and the files in a model's folder.
@@ -11,90 +14,94 @@ MODEL_FILE = "model.joblib"
 PREPROCESSOR_FILE = "preprocessor.joblib"
 METRICS_FILE = "metrics.json"
 
-ADDRESS = r"(?s)s3://([^/]+)/(.+)"
+ADDRESS = r"(?s)\As3://([^/]+)/(.+)"
 
 # The largest prime that fits twelve hex digits, and a stride that scatters consecutive numbers below it.
 JOB_ID_MODULUS = 2**48 - 59
 JOB_ID_STRIDE = 173_961_102_589_771
 
-
-def address(bucket: str, key: str) -> str:
-    return f"concat('s3://', {bucket}, '/', {key})"
+Name = Column | str
 
 
-def is_address(text: str) -> str:
-    return f"coalesce({matches(text, ADDRESS)}, FALSE)"
+def address(bucket: Name, key: Name) -> Column:
+    return F.concat(F.lit("s3://"), bucket, F.lit("/"), key)
 
 
-def bucket_of(text: str) -> str:
+def bucket_of(path: Name) -> Column:
     """The bucket of a well-formed address, else null."""
-    return rf"nullif(regexp_extract({text}, r'\A{ADDRESS}', 1), '')"
+    return non_empty(F.regexp_extract(path, ADDRESS, 1))
 
 
-def key_of(text: str) -> str:
+def key_of(path: Name) -> Column:
     """The object key of a well-formed address, else null."""
-    return rf"nullif(regexp_extract({text}, r'\A{ADDRESS}', 2), '')"
+    return non_empty(F.regexp_extract(path, ADDRESS, 2))
 
 
-def client_key(client_id: str) -> str:
+def client_key(client_id: Name) -> Column:
     """The client as it is spelt in paths: no outer spaces, underscores for inner ones."""
-    return f"replace(trim(coalesce({client_id}, '')), ' ', '_')"
+    return F.translate(F.trim(F.coalesce(client_id, F.lit(""))), " ", "_")
 
 
-def folder_name(text: str) -> str:
+def folder_name(text: Name) -> Column:
     """A folder name that any file system takes. Different texts may share one, so rows keep the text as well."""
-    plain = f"regexp_replace({text}, '[^A-Za-z0-9._-]', '_')"
-    return f"IF(length({text}) BETWEEN 1 AND 100, {plain}, md5(coalesce({text}, '')))"
+    plain = F.regexp_replace(text, "[^A-Za-z0-9._-]", "_")
+    return F.when(F.length(text).between(1, 100), plain).otherwise(F.md5(F.coalesce(text, F.lit(""))))
 
 
-def raw_file_address(client_id: str, dataset_version: str, received_at: str, upload_id: str) -> str:
-    return f"""concat('s3://{RAW_BUCKET}/clients/', {client_key(client_id)}, '/raw/', {dataset_version}, '/',
-        string({utc_day(received_at)}), '/', string({upload_id}), '.csv')"""
+def raw_file_address(client_id: Name, dataset_version: Name, received_at: Name, upload_id: Name) -> Column:
+    layout = f"s3://{RAW_BUCKET}/clients/%s/raw/%s/%s/%s.csv"
+    day = utc_day(received_at).cast("string")
+    return F.format_string(layout, client_key(client_id), dataset_version, day, upload_id)
 
 
-def model_address(model_version: str, file_name: str = "") -> str:
+def model_address(model_version: Name, file_name: str = "") -> Column:
     """A version's own folder, or a file in it."""
-    return f"concat('s3://{MODEL_BUCKET}/models/', {model_version}, '/{file_name}')"
+    return F.concat(F.lit(f"s3://{MODEL_BUCKET}/models/"), model_version, F.lit(f"/{file_name}"))
 
 
-def preprocessor_address(model_path: str) -> str:
+def preprocessor_address(model_path: Name) -> Column:
     """The preprocessor that lies beside a model file; null if the path doesn't name one."""
-    folder = f"left({model_path}, length({model_path}) - {len(MODEL_FILE)})"
-    return f"IF(endswith({model_path}, '/{MODEL_FILE}'), concat({folder}, '{PREPROCESSOR_FILE}'), NULL)"
+    folder = F.left(model_path, F.length(model_path) - len(MODEL_FILE))
+    return F.when(F.endswith(model_path, F.lit(f"/{MODEL_FILE}")), F.concat(folder, F.lit(PREPROCESSOR_FILE)))
 
 
-def profile_address(dataset_version: str, batch_id: str, created_at: str) -> str:
-    return f"""concat('s3://{MONITORING_BUCKET}/reference-profiles/', {dataset_version},
-        '/batch_', string({batch_id}), '_', {utc_stamp(created_at)}, '.json')"""
+def profile_address(dataset_version: Name, batch_id: Name, created_at: Name) -> Column:
+    layout = f"s3://{MONITORING_BUCKET}/reference-profiles/%s/batch_%s_%s.json"
+    return F.format_string(layout, dataset_version, batch_id, utc_stamp(created_at))
 
 
-def drift_result_address(dataset_version: str, reference_batch_id: str, batch_id: str, created_at: str) -> str:
-    return f"""concat('s3://{MONITORING_BUCKET}/drift-results/', {dataset_version},
-        '/reference_', string({reference_batch_id}),
-        '/current_', string({batch_id}), '_', {utc_stamp(created_at)}, '.json')"""
+def drift_result_address(dataset_version: Name, reference_batch_id: Name, batch_id: Name, created_at: Name) -> Column:
+    layout = f"s3://{MONITORING_BUCKET}/drift-results/%s/reference_%s/current_%s_%s.json"
+    return F.format_string(layout, dataset_version, reference_batch_id, batch_id, utc_stamp(created_at))
 
 
-def version_name(number: str) -> str:
+def version_name(number: Column) -> Column:
     """``v`` and the number, padded to three digits."""
-    return f"concat('v', lpad(string({number}), greatest(3, length(string({number}))), '0'))"
+    digits = number.cast("string")
+    return F.concat(F.lit("v"), F.lpad(digits, F.greatest(F.length(digits), F.lit(3)), "0"))
 
 
-def version_number(model_version: str) -> str:
+def version_number(model_version: Name) -> Column:
     """The number in a version name; null for names of any other form."""
-    return rf"try_cast(regexp_extract({model_version}, r'\Av([0-9]{{3,}})\z', 1) AS DECIMAL(37, 0))"
+    return F.regexp_extract(model_version, r"\Av([0-9]{3,})\z", 1).try_cast("decimal(37, 0)")
 
 
-def job_name(number: str, *scope: str) -> str:
+def job_name(number: Column, *scope: Column) -> Column:
     """``train_`` and twelve hex digits, the same on every run.
 
     Within a scope the mapping is a permutation rather than a hash, so two numbers get the same name only if they lie
     a multiple of the modulus apart.
     """
-    scattered = f"CAST({number} AS DECIMAL(20, 0)) * {JOB_ID_STRIDE} + xxhash64({', '.join(scope)})"
-    return f"format_string('train_%012x', bigint(pmod({scattered}, {JOB_ID_MODULUS})))"
+    scattered = number.cast("decimal(20, 0)") * JOB_ID_STRIDE + F.xxhash64(*scope)
+    return F.format_string("train_%012x", F.pmod(scattered, F.lit(JOB_ID_MODULUS)).cast("bigint"))
+
+
+def content_id(*parts: Name) -> Column:
+    """A non-negative id that follows from a row's content, so that writing the row again gives a copy of it."""
+    return F.shiftrightunsigned(F.xxhash64(*parts), 1)
 
 
-def endpoint(url_path: str) -> str:
+def endpoint(url_path: Name) -> Column:
     """The path with job ids and model versions folded into placeholders."""
-    without_jobs = f"regexp_replace({url_path}, '/jobs/[^/]+', '/jobs/{{job_id}}')"
-    return f"regexp_replace({without_jobs}, '/models/[^/]+', '/models/{{model_version}}')"
+    without_jobs = F.regexp_replace(url_path, "/jobs/[^/]+", "/jobs/{job_id}")
+    return F.regexp_replace(without_jobs, "/models/[^/]+", "/models/{model_version}")

@@ -5,7 +5,10 @@ its own header and see every fault, so lines and cells are cut with patterns ins
 possessive: they run in linear time and constant stack, however long a cell is.
 """
 
-from riskflow.functions.scalars import is_one_of, matches
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from riskflow.functions.scalars import matches, non_empty
 
 # Cell texts that stand for a missing value.
 MISSING_MARKERS = (
@@ -13,9 +16,10 @@ MISSING_MARKERS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 NUMBER_TEXT = r" *+[+-]?(?:(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|(?i:infinity|inf)) *+"
 TRUE_TEXT = "(?i:true)"
-FALSE_TEXT = "(?i:false)"
+BOOLEAN_TEXT = "(?i:true|false)"
 
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
@@ -23,60 +27,53 @@ _CELL = rf'(?:"{_IN_QUOTES}"?)?+{_UNQUOTED}'
 _CLOSED_CELL = rf'(?>"{_IN_QUOTES}"|(?!")){_UNQUOTED}'
 _LINE = rf"{_CELL}(?:,{_CELL})*+"
 
-# What a cell holds. The kinds are bits, so that one ``bit_or`` tells everything that occurs in a column.
-MISSING, BINARY, OTHER_NUMBER, BOOLEAN, TEXT = 0, 1, 2, 4, 8
-NUMBER = BINARY | OTHER_NUMBER
+# What a cell can hold.
+MISSING, NUMBER, BOOLEAN, TEXT = range(4)
 
 
-def without_byte_order_mark(text: str) -> str:
-    return rf"IF(startswith({text}, '﻿'), substr({text}, 2), {text})"
+def without_byte_order_mark(text: Column) -> Column:
+    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
-def first_line(text: str) -> str:
+def first_line(text: Column) -> Column:
     """The first line that isn't empty; null if there is none."""
-    return rf"nullif(regexp_extract({text}, r'\A(?:\r?\n)*+({_LINE})', 1), '')"
+    return non_empty(F.regexp_extract(text, rf"\A(?:\r?\n)*+({_LINE})", 1))
 
 
-def lines(text: str) -> str:
+def lines(text: Column) -> Column:
     """The lines that aren't empty. A quoted line break stays in its line, and an open quote runs to the end."""
-    quote_aware = rf"regexp_extract_all({text}, r'({_LINE})(?:\r?\n|\z)', 1)"
-    return rf"""array_remove(IF(contains({text}, '"'), {quote_aware}, split(replace({text}, '\r\n', '\n'), '\n')), '')"""
+    quote_aware = F.regexp_extract_all(text, F.lit(rf"({_LINE})(?:\r?\n|\z)"), 1)
+    plain = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    return F.array_remove(F.when(text.contains('"'), quote_aware).otherwise(plain), "")
 
 
-def cells(line: str) -> str:
-    """A line's cells without their quoting; null if a quote is left open."""
-    parts = rf'(?s)\A"({_IN_QUOTES})"(.*)'
-    unquoted = f"""concat(
-        replace(regexp_extract(cell, r'{parts}', 1), '""', '"'), regexp_extract(cell, r'{parts}', 2)
-    )"""
-    return f"""CASE
-        WHEN NOT contains({line}, '"') THEN split({line}, ',')
-        WHEN {matches(line, f"{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+")} THEN transform(
-            regexp_extract_all(concat({line}, ','), r'({_CELL}),', 1),
-            cell -> IF(startswith(cell, '"'), {unquoted}, cell)
-        )
-    END"""
+def _unquoted(cell: Column) -> Column:
+    quoted, rest = (F.regexp_extract(cell, rf'(?s)\A"({_IN_QUOTES})"(.*)', group) for group in (1, 2))
+    return F.when(cell.startswith('"'), F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest)).otherwise(cell)
 
 
-def is_missing(cell: str) -> str:
-    return f"({cell} IS NULL OR {is_one_of(cell, MISSING_MARKERS)})"
+def cells(line: Column) -> Column:
+    """A line's cells without their quoting; null if a quote is left open."""
+    raw_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"), 1)
+    quotes_are_closed = matches(line, f"{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(quotes_are_closed, F.transform(raw_cells, _unquoted))
 
 
-def cell_kind(cell: str, is_flag: str = "FALSE") -> str:
-    """The cell's kind. Only in flag columns are 0 and 1 told apart from other numbers."""
-    value = f"try_cast({cell} AS DOUBLE)"
-    return f"""CASE
-        WHEN {is_missing(cell)} THEN {MISSING}
-        WHEN {matches(cell, NUMBER_TEXT)} THEN IF({is_flag} AND ({value} = 0 OR {value} = 1), {BINARY}, {OTHER_NUMBER})
-        WHEN {matches(cell, f"{TRUE_TEXT}|{FALSE_TEXT}")} THEN {BOOLEAN}
-        ELSE {TEXT}
-    END"""
+def cell_kind(cell: Column) -> Column:
+    return (
+        F.when(cell.isNull() | cell.isin(*MISSING_MARKERS), MISSING)
+        .when(matches(cell, NUMBER_TEXT), NUMBER)
+        .when(matches(cell, BOOLEAN_TEXT), BOOLEAN)
+        .otherwise(TEXT)
+    )
 
 
-def text_value(cell: str) -> str:
-    return f"IF({is_missing(cell)}, NULL, {cell})"
+def text_value(cell: Column) -> Column:
+    """The cell, or null if it is missing."""
+    return F.when(~cell.isin(*MISSING_MARKERS), cell)
 
 
-def number_value(cell: str) -> str:
-    """The value of a cell in a column that passed validation, with true as 1 and false as 0."""
-    return f"IF({is_missing(cell)}, NULL, coalesce(try_cast({cell} AS DOUBLE), double({matches(cell, TRUE_TEXT)})))"
+def number_value(text: Column) -> Column:
+    """The number in the ``text_value`` of a cell that passed validation, with true as 1 and false as 0."""
+    is_boolean = F.right(text, F.lit(1)).isin("e", "E")
+    return F.when(is_boolean, matches(text, TRUE_TEXT).cast("double")).otherwise(text.try_cast("double"))

@@ -1,69 +1,70 @@
-"""Numbers, constants and small array helpers."""
+"""Numbers, constants and small text and array helpers."""
 
+import json
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Mapping
 
-INFINITY = "double('inf')"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
-def literal(value) -> str:
-    """A Python constant, or nested lists of them, as an exact SQL literal."""
-    if value is None:
-        return "NULL"
-    if isinstance(value, bool):
-        return str(value).upper()
-    if isinstance(value, int):
-        return f"{value}L"
-    if isinstance(value, float):
-        return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
-    if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
-    return array_of(map(literal, value))
+def constant(value: list | tuple | dict | None, data_type: str) -> Column:
+    """An array, map or struct as one literal, which is far cheaper to build and plan than an expression per item."""
+    return F.from_json(F.lit(None if value is None else json.dumps(value)), data_type)
 
 
-def array_of(items: Iterable[str]) -> str:
-    return f"array({', '.join(items)})"
+def text_for(key: Column, texts: Mapping[str, str]) -> Column:
+    """The text listed for a key; null for any other key."""
+    return F.try_element_at(constant(dict(texts), "map<string, string>"), key)
 
 
-def is_one_of(value: str, constants: Iterable) -> str:
-    listed = ", ".join(map(literal, constants))
-    return f"{value} IN ({listed})" if listed else "FALSE"
+def matches(text: Column, pattern: str) -> Column:
+    """Whether the whole text matches; unlike with ``$``, a trailing line break doesn't pass."""
+    return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def matches(text: str, pattern: str) -> str:
-    """Whether the whole text matches; unlike with ``$``, a trailing line break doesn't pass."""
-    return rf"{text} RLIKE r'\A(?:{pattern})\z'"
+def non_empty(text: Column | str) -> Column:
+    """The text, or null if it is empty."""
+    return F.nullif(text, F.lit(""))
+
 
+def is_true(condition: Column) -> Column:
+    """The condition, with null as false."""
+    return condition.eqNullSafe(True)
 
-def is_finite(value: str) -> str:
+
+def is_finite(value: Column | str) -> Column:
     """Spark orders NaN above infinity, so one comparison rules out both."""
-    return f"abs({value}) < {INFINITY}"
+    return F.abs(value) < math.inf
 
 
-def finite(value: str) -> str:
+def finite(value: Column) -> Column:
     """The value, or null for NaN and infinities."""
-    return f"IF({is_finite(value)}, {value}, NULL)"
+    return F.when(is_finite(value), value)
 
 
-def not_nan(value: str) -> str:
+def not_nan(value: Column | str) -> Column:
     """The value, or null for NaN."""
-    return f"IF(isnan({value}), NULL, {value})"
+    return F.nanvl(value, F.lit(None))
 
 
-def ratio(numerator: str, denominator: str) -> str:
+def ratio(numerator: Column, denominator: Column) -> Column:
     """The quotient, with 0/0 as 0."""
-    return f"coalesce(try_divide({numerator}, {denominator}), 0D)"
+    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
-def names_where(conditions: Mapping[str, str]) -> str:
+def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, joined by commas in the given order; null if there are none."""
-    names = ", ".join(f"IF({condition}, {literal(name)}, NULL)" for name, condition in conditions.items())
-    return f"nullif(concat_ws(', ', {names}), '')"
+    return non_empty(F.concat_ws(", ", *(F.when(condition, name) for name, condition in conditions.items())))
+
+
+def count_leading(ascending: Column, accepts: Callable[[Column], Column]) -> Column:
+    """How many items at the start of a sorted array pass a test that all later items fail, by binary search."""
+    bits = F.log2(F.size(ascending) + 1).cast("int") + 1
+    steps = F.slice(constant([2**bit for bit in range(30, -1, -1)], "array<int>"), -bits, bits)
 
+    def advance(found: Column, step: Column) -> Column:
+        further = found + step
+        return F.when(accepts(F.try_element_at(ascending, further)), further).otherwise(found)
 
-def count_sorted(values: str, comparison: str) -> str:
-    """How many leading items of an ascending array satisfy a comparison such as ``< 5``, by binary search."""
-    return f"""aggregate(
-        sequence(int(log2(size({values}) + 1)), 0, -1), 0,
-        (found, bit) -> IF(get({values}, found + shiftleft(1, bit) - 1) {comparison}, found + shiftleft(1, bit), found)
-    )"""
+    return F.aggregate(steps, F.lit(0), advance)

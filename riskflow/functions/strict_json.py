@@ -1,81 +1,88 @@
-"""Strict reading of JSON objects whose values keep their JSON type, as variants.
+"""Strict reading of JSON objects with ``from_json``, keeping the JSON type of every value.
 
-Left to itself ``from_json`` accepts single quotes, ``NaN`` and trailing text, and turns numbers into strings on demand.
+Left to itself ``from_json`` ignores text after the object and gives the same result for ``7`` and ``"7"``. So every
+string in the text first gets a mark. Values then come back as *tokens*: a marked string, or the JSON spelling of
+anything else. An unmarked key placed after the text, which the text can't imitate, shows where the object ended.
 """
 
 from collections.abc import Iterable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from riskflow.functions.scalars import finite, matches
 
-STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-DECIMAL_TEXT = r"[+-]?[0-9]++(?:\.[0-9]++)?"
+MARK = "~"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unparsed"}
+
+_STRING = r'(?s)"((?:[^"\\]++|\\.?)*+"?)'
+_PLAIN_DECIMAL = r"[+-]?[0-9]++(?:\.[0-9]++)?"
+
+
+def _object(text: Column, data_type: str) -> Column:
+    marked = F.regexp_replace(text, _STRING, f'"{MARK}$1')
+    document = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":1}]}'))
 
+    def first_item(parsed: Column) -> Column:
+        items = parsed["items"]
+        return F.when(F.isnull(parsed["unparsed"]) & F.isnotnull(F.get(items, 1)["end"]), F.get(items, 0))
 
-def is_object(text: str) -> str:
-    """Whether the text is one JSON object and nothing more.
+    parsed = F.from_json(document, f"items array<{data_type}>, unparsed string", STRICT)
+    return F.transform(F.array(parsed), first_item)[0]
 
-    It is read as the first of two array items. The second holds the text's own hash, so the parser reaches it only
-    if the text ends where the object does.
-    """
-    seal = f"string(xxhash64({text}))"
-    items = f"""from_json(concat('[', {text}, ',{{"end":', {seal}, '}}]'), 'array<map<string, string>>', {STRICT})"""
-    return f"exists(array({items}), items -> (size(items) = 2 AND get(items, 1)['end'] = {seal}) IS TRUE)"
 
+def object_fields(text: Column, names: Iterable[str]) -> Column:
+    """The named fields for ``token`` to pick from, or null unless the text is exactly one JSON object."""
+    return _object(text, f"struct<end: string, {', '.join(f'`{MARK}{name}`: string' for name in names)}>")
 
-def object_fields(text: str, names: Iterable[str]) -> str:
-    """A struct of the named fields, or null if the text isn't an object. Of repeated keys the last counts."""
-    schema = ", ".join(f"{name} variant" for name in names)
-    return f"IF({is_object(text)}, from_json({text}, '{schema}', {STRICT}), NULL)"
 
+def token(fields: Column, name: str) -> Column:
+    """A field's token; null if the field is absent or null. Of repeated keys the last counts."""
+    return fields[MARK + name]
 
-def object_entries(text: str) -> str:
-    """All ``(key, value)`` entries in written order, or null if the text isn't an object."""
-    typed = f"map_entries(from_json({text}, 'map<string, variant>', {STRICT}))"
-    # A variant can't hold a nested object that repeats a key; then the values are typed from their text.
-    retyped = rf"""transform(
-        map_entries(from_json({text}, 'map<string, string>', {STRICT})),
-        entry -> named_struct('key', entry.key, 'value', IF(
-            entry.value RLIKE r'\A[\[{{]', NULL, coalesce(try_parse_json(entry.value), CAST(entry.value AS VARIANT))
-        ))
-    )"""
-    return f"IF({is_object(text)}, coalesce({typed}, {retyped}), NULL)"
 
+def object_entries(text: Column) -> Column:
+    """Every ``key`` with its ``token``, in written order, or null unless the text is exactly one JSON object."""
+    entries = F.map_entries(_object(text, "map<string, string>"))
+    return F.transform(entries, lambda entry: F.struct(as_text(entry.key).alias("key"), entry.value.alias("token")))
 
-def _by_type(value: str, **results: str) -> str:
-    """Pick a result by the variant's type; null for every type that isn't named."""
-    branches = " ".join(f"WHEN '{name[:3].upper()}' THEN {result}" for name, result in results.items())
-    return f"CASE left(schema_of_variant({value}), 3) {branches} END"
 
+def _unmarked(value: Column) -> Column:
+    return F.ltrim(value, F.lit(MARK))
 
-def as_text(value: str) -> str:
+
+def as_text(value: Column) -> Column:
     """The value of a JSON string."""
-    return _by_type(value, string=f"string({value})")
+    return F.when(F.startswith(value, F.lit(MARK)), F.substr(value, F.lit(2)))
 
 
-def as_text_or_boolean(value: str) -> str:
+def as_text_or_boolean(value: Column) -> Column:
     """The value of a JSON string, or ``true`` or ``false`` spelt out."""
-    return _by_type(value, string=f"string({value})", boolean=f"string({value})")
+    return F.when(value.isin("true", "false"), value).otherwise(as_text(value))
 
 
-def as_number(value: str) -> str:
-    """The value of a JSON number."""
-    number = f"try_cast({value} AS DOUBLE)"
-    return _by_type(value, decimal=number, bigint=number, double=number)
+def as_number(value: Column) -> Column:
+    """The value of a JSON number. The token of one beyond the range of a double is ``"Infinity"``, in quotes."""
+    return F.when(value.rlike(r'\A[-0-9"]'), F.btrim(value, F.lit('"')).try_cast("double"))
 
 
-def as_identifier(value: str) -> str:
+def as_identifier(value: Column) -> Column:
     """A JSON integer or a string of digits, if it fits 64 bits."""
-    number = f"try_cast({value} AS BIGINT)"
-    return _by_type(value, bigint=number, string=f"IF({matches(f'string({value})', '[0-9]++')}, {number}, NULL)")
+    return F.when(matches(value, f"[-{MARK}]?[0-9]++"), _unmarked(value).try_cast("bigint"))
+
+
+def _lenient_spelling(value: Column) -> Column:
+    is_number = matches(value, f"[-0-9].*+|{MARK}{_PLAIN_DECIMAL}")
+    return F.when(is_number, _unmarked(value)).when(value == "true", "1").when(value == "false", "0")
 
 
-def as_lenient_number(value: str) -> str:
+def as_lenient_number(value: Column) -> Column:
     """A finite JSON number, a boolean as 1 or 0, or a string that spells a plain decimal."""
-    is_plain = f"schema_of_variant({value}) != 'STRING' OR {matches(f'string({value})', DECIMAL_TEXT)}"
-    return f"IF({is_plain}, {finite(f'try_cast({value} AS DOUBLE)')}, NULL)"
+    return finite(_lenient_spelling(value).try_cast("double"))
 
 
-def as_lenient_integer(value: str) -> str:
+def as_lenient_integer(value: Column) -> Column:
     """A lenient number that is whole and fits 64 bits, read without the precision loss of a double."""
-    exact = f"try_cast({value} AS DECIMAL(38, 19))"
-    return f"IF({as_lenient_number(value)} % 1 = 0 AND {exact} = floor({exact}), try_cast({exact} AS BIGINT), NULL)"
+    spelling = _lenient_spelling(value)
+    exact = spelling.try_cast("decimal(38, 19)")
+    return F.when((spelling.try_cast("double") % 1 == 0) & (exact == F.floor(exact)), exact.try_cast("bigint"))

@@ -1,26 +1,31 @@
 """Calendar arithmetic in UTC, whatever the session's time zone."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def utc_day(timestamp: str) -> str:
-    return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))"
+SECONDS_PER_DAY = 86_400
 
 
-def utc_week(timestamp: str) -> str:
+def utc_day(timestamp: Column | str) -> Column:
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / SECONDS_PER_DAY).cast("int"))
+
+
+def utc_week(timestamp: Column | str) -> Column:
     """The Monday of the timestamp's week."""
-    return f"trunc({utc_day(timestamp)}, 'WEEK')"
+    return F.trunc(utc_day(timestamp), "week")
 
 
-def utc_month(timestamp: str) -> str:
+def utc_month(timestamp: Column | str) -> Column:
     """The first day of the timestamp's month."""
-    return f"trunc({utc_day(timestamp)}, 'MONTH')"
+    return F.trunc(utc_day(timestamp), "month")
 
 
-def utc_stamp(timestamp: str) -> str:
+def utc_stamp(timestamp: Column | str) -> Column:
     """The compact form used in file names, such as ``20250131T235959Z``."""
-    wall_clock = f"timestampadd(SECOND, unix_seconds({timestamp}), TIMESTAMP_NTZ'1970-01-01 00:00:00')"
-    return f"concat(translate(string({wall_clock}), ' -:', 'T'), 'Z')"
+    wall_clock = F.timestamp_add("second", F.unix_seconds(timestamp), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
+    return F.concat(F.translate(wall_clock.cast("string"), " -:", "T"), F.lit("Z"))
 
 
-def seconds_between(start: str, end: str) -> str:
+def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Elapsed seconds with fractions; negative if ``end`` comes first."""
-    return f"((unix_micros({end}) - unix_micros({start})) / 1e6)"
+    return (F.unix_micros(end) - F.unix_micros(start)) / 1e6

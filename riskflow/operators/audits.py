@@ -1,117 +1,103 @@
 """Consistency checks between the catalog, the job table, the registry, the experiment log and the object store."""
 
-from functools import reduce
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
-
-from riskflow.frames import aggregate, derive, project
+from riskflow.frames import union_all
 from riskflow.functions import addresses
-from riskflow.functions.scalars import literal
-from riskflow.operators import runs
+from riskflow.functions.scalars import is_true
+from riskflow.operators import registry, runs
 from riskflow.operators.joins import Lookup
 
-
-def object_sizes(objects: DataFrame) -> Lookup:
-    """``size_bytes`` by ``address``."""
-    keys = [f"{addresses.address('bucket_name', 'object_key')} AS address"]
-    return Lookup(aggregate(objects, keys, size_bytes="max(size_bytes)"), "address")
-
-
-def with_file_sizes(records: DataFrame, sizes: Lookup, record_id: str, /, **paths: str) -> DataFrame:
-    """Add, under each name, the size of the object that a path expression points to; null if there is none."""
+# What must hold along the chain from a completed job to its data and its model.
+LINEAGE_CHECKS = {
+    "batch_found": "storage_path IS NOT NULL",
+    "raw_file_found": "raw_bytes IS NOT NULL",
+    "model_found": "model IS NOT NULL",
+    "batch_matches": "model.training_batch_id = batch_id",
+    "run_matches": "model.run_id = run_id",
+    "run_found": "logged IS NOT NULL",
+    "metric_matches": "auc = model.primary_metric AND NOT isnan(auc)",
+    "artifacts_found": "model_bytes IS NOT NULL AND metrics_bytes IS NOT NULL",
+}
+
+
+def _with_file_sizes(records: DataFrame, objects: DataFrame, record_id: str, /, **paths: str) -> DataFrame:
+    """Add, under each name, the size of the object that a path column points to; null if there is none."""
+    by_address = objects.groupBy(addresses.address("bucket_name", "object_key").alias("address"))
+    sizes = Lookup(by_address.agg(F.max("size_bytes").alias("size_bytes")), "address")
     for name, path in paths.items():
-        found = sizes.attach(derive(records, address=path), record_id, "left")
-        records = found.selectExpr("* EXCEPT (address, size_bytes)", f"size_bytes AS {name}")
+        found = sizes.attach(records.withColumn("address", F.col(path)), record_id, "left")
+        records = found.drop("address").withColumnRenamed("size_bytes", name)
     return records
 
 
 def parse_addresses(catalog: DataFrame, models: DataFrame) -> DataFrame:
     """Every recorded address, split into bucket, key and base name."""
-    paths = catalog.selectExpr("batch_id AS owner_id", "'storage_path' AS path_kind", "storage_path AS path").unionByName(
-        models.selectExpr(
-            "model_id AS owner_id", "stack(2, 'model_path', model_path, 'metrics_path', metrics_path) AS (path_kind, path)"
-        )
-    )
-    return project(
-        paths,
+    of_batches = catalog.selectExpr("batch_id AS owner_id", "'storage_path' AS path_kind", "storage_path AS path")
+    of_models = models.unpivot(F.col("model_id").alias("owner_id"), ["model_path", "metrics_path"], "path_kind", "path")
+    key = addresses.key_of("path")
+    return of_batches.unionByName(of_models).select(
         "path_kind",
         "owner_id",
-        is_valid=addresses.is_address("path"),
-        bucket_name=addresses.bucket_of("path"),
-        object_key=addresses.key_of("path"),
-        base_name=f"substring_index({addresses.key_of('path')}, '/', -1)",
+        key.isNotNull().alias("is_valid"),
+        addresses.bucket_of("path").alias("bucket_name"),
+        key.alias("object_key"),
+        F.substring_index(key, "/", -1).alias("base_name"),
     )
 
 
 def reconcile_catalog(catalog: DataFrame, transactions: DataFrame, objects: DataFrame) -> DataFrame:
     """What the catalog says of each batch, beside the rows and the raw file that are really stored."""
-    declared = project(catalog, "batch_id", "status", "storage_path", declared_rows="rows_count")
-    filed = with_file_sizes(declared, object_sizes(objects), "batch_id", file_bytes="storage_path")
-    batches = filed.join(aggregate(transactions, ["batch_id"], found_rows="count(*)"), "batch_id", "full")
-    finding = """CASE
-        WHEN status IS NULL THEN 'uncatalogued'
-        WHEN status != 'uploaded' THEN 'not_uploaded'
-        WHEN file_bytes IS NULL THEN 'file_missing'
-        WHEN found_rows IS NULL THEN 'rows_missing'
-        WHEN found_rows != declared_rows THEN 'count_differs'
-        ELSE 'ok'
-    END"""
-    return project(batches, "batch_id", "declared_rows", "coalesce(found_rows, 0) AS stored_rows", "file_bytes", finding=finding)
+    filed = _with_file_sizes(catalog, objects, "batch_id", file_bytes="storage_path")
+    stored = transactions.groupBy("batch_id").agg(F.count("*").alias("found_rows"))
+    return filed.join(stored, "batch_id", "full").selectExpr(
+        "batch_id",
+        "rows_count AS declared_rows",
+        "coalesce(found_rows, 0) AS stored_rows",
+        "file_bytes",
+        """CASE
+            WHEN status IS NULL THEN 'uncatalogued'
+            WHEN status != 'uploaded' THEN 'not_uploaded'
+            WHEN file_bytes IS NULL THEN 'file_missing'
+            WHEN found_rows IS NULL THEN 'rows_missing'
+            WHEN found_rows != rows_count THEN 'count_differs'
+            ELSE 'ok'
+        END AS finding""",
+    )
 
 
 def audit_artifacts(models: DataFrame, objects: DataFrame) -> DataFrame:
     """Whether each model's files exist, aren't empty, and lie in its version's own folder."""
-    paths = project(
-        models,
-        "model_id",
-        "model_version",
-        "model_path",
-        "metrics_path",
-        preprocessor_path=addresses.preprocessor_address("model_path"),
-    )
     parts = ("model", "preprocessor", "metrics")
-    sized = with_file_sizes(paths, object_sizes(objects), "model_id", **{f"{part}_bytes": f"{part}_path" for part in parts})
-    flags = project(
-        sized,
+    paths = models.withColumn("preprocessor_path", addresses.preprocessor_address("model_path"))
+    flags = _with_file_sizes(paths, objects, "model_id", **{f"{part}_bytes": f"{part}_path" for part in parts}).select(
         "model_version",
         "preprocessor_path",
-        **{f"{part}_found": f"({part}_bytes > 0) IS TRUE" for part in parts},
-        own_folder=f"startswith(model_path, {addresses.model_address('model_version')}) IS TRUE",
+        *(is_true(F.col(f"{part}_bytes") > 0).alias(f"{part}_found") for part in parts),
+        is_true(F.startswith("model_path", addresses.model_address("model_version"))).alias("own_folder"),
     )
-    return derive(flags, servable="model_found AND preprocessor_found AND own_folder")
+    return flags.withColumn("servable", F.expr("model_found AND preprocessor_found AND own_folder"))
 
 
 def audit_lineage(
     jobs: DataFrame, catalog: DataFrame, models: DataFrame, entries: DataFrame, objects: DataFrame
 ) -> DataFrame:
     """Follow each completed job to its batch, raw file, model, run and artifacts."""
-    traced = jobs.where("status = 'completed'").selectExpr("job_id", "batch_id", "model_version", "run_id")
-    model = "struct(created_at, model_id, training_batch_id, run_id, primary_metric, model_path, metrics_path)"
+    model = F.struct("training_batch_id", "run_id", "primary_metric", "model_path", "metrics_path")
+    logged_auc = runs.latest("metric", "roc_auc")["value"].alias("auc")
+    traced = jobs.where("status = 'completed'").select("job_id", "batch_id", "model_version", "run_id")
+    job_columns = traced.columns
     for lookup in (
-        Lookup(catalog.selectExpr("batch_id", "storage_path"), "batch_id"),
-        Lookup(aggregate(models, ["model_version"], model=f"min({model})"), "model_version"),
-        Lookup(aggregate(entries, ["run_id"], logged="count(*)", auc=f"{runs.latest('metric', 'roc_auc')}.value"), "run_id"),
+        Lookup(catalog.select("batch_id", "storage_path"), "batch_id"),
+        Lookup(models.groupBy("model_version").agg(registry.first_registered(model).alias("model")), "model_version"),
+        Lookup(entries.groupBy("run_id").agg(F.count("*").alias("logged"), logged_auc), "run_id"),
     ):
         traced = lookup.attach(traced, "job_id", "left")
-    traced = with_file_sizes(
-        traced,
-        object_sizes(objects),
-        "job_id",
-        raw_bytes="storage_path",
-        model_bytes="model.model_path",
-        metrics_bytes="model.metrics_path",
-    )
-    links = {
-        "batch_found": "storage_path IS NOT NULL",
-        "raw_file_found": "raw_bytes IS NOT NULL",
-        "model_found": "model IS NOT NULL",
-        "batch_matches": "(model.training_batch_id = batch_id) IS TRUE",
-        "run_matches": "(model.run_id = run_id) IS TRUE",
-        "run_found": "logged IS NOT NULL",
-        "metric_matches": "(auc = model.primary_metric AND NOT isnan(auc)) IS TRUE",
-        "artifacts_found": "model_bytes IS NOT NULL AND metrics_bytes IS NOT NULL",
-    }
-    return derive(project(traced, "job_id", "batch_id", "model_version", "run_id", **links), consistent=" AND ".join(links))
+    paths = {"raw_bytes": "storage_path", "model_bytes": "model.model_path", "metrics_bytes": "model.metrics_path"}
+    checks = [is_true(F.expr(condition)).alias(name) for name, condition in LINEAGE_CHECKS.items()]
+    checked = _with_file_sizes(traced, objects, "job_id", **paths).select(*job_columns, *checks)
+    return checked.withColumn("consistent", F.expr(" AND ".join(LINEAGE_CHECKS)))
 
 
 def find_orphans(
@@ -127,26 +113,30 @@ def find_orphans(
     Every record states which kind of thing it needs, every store states which it has, and one anti-join compares them.
     """
 
-    def needs(records: DataFrame, finding: str, subject: str, kind: str, name: str) -> DataFrame:
-        return project(records, finding=literal(finding), subject=subject, kind=literal(kind), name=f"string({name})")
+    def has(records: DataFrame, kind: str, name: str, *more: Column) -> DataFrame:
+        return records.select(F.lit(kind).alias("kind"), F.col(name).cast("string").alias("name"), *more)
 
-    def has(records: DataFrame, kind: str, name: str) -> DataFrame:
-        return project(records, kind=literal(kind), name=f"string({name})")
+    def needs(records: DataFrame, finding: str, subject: str, kind: str, name: str) -> DataFrame:
+        return has(records, kind, name, F.lit(finding).alias("finding"), F.col(subject).alias("subject"))
 
     completed = job_states.where("created_at IS NOT NULL AND status = 'completed'")
     evaluated = entries.where("entry_kind = 'metric' AND entry_key = 'roc_auc'")
-    raw_files = objects.where(f"bucket_name = '{addresses.RAW_BUCKET}'")
-    folder = "regexp_extract(object_key, '^models/([^/]+)/', 1)"
-    artifacts = objects.where(f"bucket_name = '{addresses.MODEL_BUCKET}' AND {folder} NOT IN ('', 'pending')")
+    files = objects.select(
+        "*",
+        addresses.address("bucket_name", "object_key").alias("address"),
+        F.regexp_extract("object_key", "^models/([^/]+)/", 1).alias("folder"),
+    )
+    raw_files = files.where(F.col("bucket_name") == addresses.RAW_BUCKET)
+    artifacts = files.where(F.col("bucket_name") == addresses.MODEL_BUCKET).where("folder NOT IN ('', 'pending')")
     needed = [
         needs(completed, "job_without_model", "job_id", "model", "model_version"),
         needs(job_states.where("created_at IS NULL"), "updates_without_job", "job_id", "job", "job_id"),
         needs(models, "model_without_batch", "model_version", "batch", "training_batch_id"),
         needs(models, "model_without_run", "model_version", "logged run", "run_id"),
         needs(evaluated, "run_without_model", "run_id", "registered run", "run_id"),
-        needs(scores.select("model_version").distinct(), "scores_without_model", "model_version", "model", "model_version"),
-        needs(raw_files, "file_without_batch", "object_key", "batch file", addresses.address("bucket_name", "object_key")),
-        needs(artifacts, "artifact_without_model", "object_key", "model", folder),
+        needs(scores, "scores_without_model", "model_version", "model", "model_version"),
+        needs(raw_files, "file_without_batch", "object_key", "batch file", "address"),
+        needs(artifacts, "artifact_without_model", "object_key", "model", "folder"),
     ]
     present = [
         has(models, "model", "model_version"),
@@ -155,5 +145,5 @@ def find_orphans(
         has(catalog, "batch file", "storage_path"),
         has(entries, "logged run", "run_id"),
     ]
-    known = Lookup(reduce(DataFrame.unionByName, present).distinct(), "kind", "name")
-    return known.attach(reduce(DataFrame.unionByName, needed).distinct(), "subject", "left_anti").select("finding", "subject").distinct()
+    known = Lookup(union_all(present).distinct(), "kind", "name")
+    return known.attach(union_all(needed).distinct(), "subject", "left_anti").select("finding", "subject").distinct()

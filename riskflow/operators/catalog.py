@@ -1,113 +1,114 @@
 """Finding batches in the catalog, now or as of the time of a request."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskflow.frames import aggregate, derive, project
 from riskflow.functions.addresses import job_name
-from riskflow.functions.scalars import literal, not_nan
+from riskflow.functions.scalars import non_empty, not_nan
 from riskflow.operators.drift import PSI_THRESHOLD, RATE_THRESHOLD
 from riskflow.operators.joins import Lookup
 from riskflow.operators.ordered import BEFORE, Running, join_as_of, running
 
-# An empty version in a request stands for every version, so each batch is also listed under that scope.
-_SCOPES = "explode(array_distinct(array(dataset_version, '')))"
+ARRIVAL_ORDER = ("created_at", "batch_id")
 
 
 def uploaded(catalog: DataFrame) -> DataFrame:
     return catalog.where("status = 'uploaded'")
 
 
+def _by_scope(catalog: DataFrame, empty_means_all: bool = True) -> DataFrame:
+    """The uploaded batches, each under every ``scope`` that finds it: its version and, if so wanted, the empty one."""
+    scopes = "explode(array_distinct(array(dataset_version, '')))" if empty_means_all else "dataset_version"
+    return uploaded(catalog).select(*ARRIVAL_ORDER, "dataset_version", F.expr(scopes).alias("scope"))
+
+
 def newest_batch_id(catalog: DataFrame, dataset_version: str | None = None) -> int | None:
     """The newest uploaded batch of a version, or of all versions if none is named."""
     batches = uploaded(catalog)
     if dataset_version:
-        batches = batches.where(f"dataset_version = {literal(dataset_version)}")
-    newest = batches.select("created_at", "batch_id").orderBy("created_at", "batch_id", ascending=False).first()
+        batches = batches.where(F.col("dataset_version") == dataset_version)
+    newest = batches.orderBy(*ARRIVAL_ORDER, ascending=False).select("batch_id").first()
     return newest and newest.batch_id
 
 
 def newest_per_version(catalog: DataFrame) -> DataFrame:
     """Each version's newest uploaded batch."""
-    versions = aggregate(
-        uploaded(catalog),
-        ["dataset_version"],
-        newest="max(struct(created_at, batch_id, client_id, storage_path))",
-        uploaded_batches="count(*)",
-    )
-    return project(
-        versions,
-        "dataset_version",
-        *(f"newest.{name}" for name in ("batch_id", "client_id", "storage_path", "created_at")),
-        "uploaded_batches",
-        is_newest_overall=f"newest.batch_id = {literal(newest_batch_id(catalog))}",
+    versions = uploaded(catalog).groupBy("dataset_version").agg(
+        F.max_by(F.struct("batch_id", "client_id", "storage_path", "created_at"), F.struct(*ARRIVAL_ORDER)).alias("newest"),
+        F.count("*").alias("uploaded_batches"),
     )
+    is_newest = F.col("newest.batch_id") == newest_batch_id(catalog)
+    return versions.select("dataset_version", "newest.*", "uploaded_batches", is_newest.alias("is_newest_overall"))
 
 
 def with_previous_batch(batches: DataFrame) -> DataFrame:
     """Add ``reference_batch_id``, the same client's batch just before; null for a client's first."""
-    previous = Running("max", "struct(created_at, batch_id)", BEFORE)
-    linked = running(batches, ["client_id"], ["created_at", "batch_id"], previous=previous)
-    return derive(linked, reference_batch_id="previous.batch_id").drop("previous")
+    linked = running(batches, ["client_id"], ARRIVAL_ORDER, previous=Running(F.max, F.struct(*ARRIVAL_ORDER), BEFORE))
+    return linked.withColumn("reference_batch_id", F.col("previous.batch_id")).drop("previous")
 
 
 def resolve_job_batches(jobs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Give jobs without a ``batch_id`` the newest uploaded batch of their ``dataset_version``."""
-    scoped = project(uploaded(catalog), "created_at", "batch_id", scope=_SCOPES)
-    newest = Lookup(aggregate(scoped, ["scope"], newest_id="max(struct(created_at, batch_id)).batch_id"), "scope")
-    found = newest.attach(derive(jobs, scope="coalesce(dataset_version, '')"), "job_id", "left")
-    return derive(found, batch_id="coalesce(batch_id, newest_id)").drop("scope", "newest_id")
+    newest_id = F.max_by("batch_id", F.struct(*ARRIVAL_ORDER)).alias("newest_id")
+    newest = Lookup(_by_scope(catalog).groupBy("scope").agg(newest_id), "scope")
+    found = newest.attach(jobs.withColumn("scope", F.coalesce("dataset_version", F.lit(""))), "job_id", "left")
+    return found.withColumn("batch_id", F.coalesce("batch_id", "newest_id")).drop("scope", "newest_id")
+
 
+def _entries(catalog: DataFrame) -> Lookup:
+    entries = catalog.selectExpr("batch_id AS entry_id", "struct(batch_id, dataset_version, created_at) AS entry")
+    return Lookup(entries, "entry_id")
 
-def _with_entry(requests: DataFrame, catalog: DataFrame, id_column: str, name: str) -> DataFrame:
+
+def _with_entry(requests: DataFrame, entries: Lookup, id_column: str, name: str) -> DataFrame:
     """Add the catalog entry that ``id_column`` names, if it existed at ``requested_at``."""
-    entries = project(catalog, **{id_column: "batch_id", name: "struct(batch_id, dataset_version, created_at)"})
-    found = Lookup(entries, id_column).attach(requests, "request_id", "left")
-    return derive(found, **{name: f"IF({name}.created_at <= requested_at, {name}, NULL)"})
-
-
-def _with_target(requests: DataFrame, catalog: DataFrame, scopes: str) -> DataFrame:
-    """Add ``target_id`` and ``target_version``: of the named batch, or else of the newest in the request's ``scope``."""
-    batches = project(uploaded(catalog), "created_at", "batch_id", "dataset_version", scope=scopes)
-    named = _with_entry(requests, catalog, "batch_id", "named")
-    return derive(
-        join_as_of(named, batches, ["scope"], ["requested_at", "request_id"], ["created_at", "batch_id"]),
-        target_id="IF(batch_id IS NULL, state.batch_id, named.batch_id)",
-        target_version="IF(batch_id IS NULL, state.dataset_version, named.dataset_version)",
+    found = entries.attach(requests.withColumn("entry_id", F.col(id_column)), "request_id", "left")
+    return found.withColumn(name, F.expr("IF(entry.created_at <= requested_at, entry, NULL)")).drop("entry_id", "entry")
+
+
+def _with_target(requests: DataFrame, entries: Lookup, scoped_batches: DataFrame) -> DataFrame:
+    """Add ``target_id`` and ``target_version``: of the named batch, else of the newest in the request's ``scope``."""
+    named = _with_entry(requests, entries, "batch_id", "named")
+    return join_as_of(named, scoped_batches, ["scope"], ["requested_at", "request_id"], ARRIVAL_ORDER).selectExpr(
+        "*",
+        "IF(batch_id IS NULL, state.batch_id, named.batch_id) AS target_id",
+        "IF(batch_id IS NULL, state.dataset_version, named.dataset_version) AS target_version",
     )
 
 
 def resolve_training_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """Decide which batch each training request means, and name a job for it."""
-    targeted = _with_target(derive(requests, scope="dataset_version"), catalog, _SCOPES)
-    return project(
-        targeted,
+    outcome = """CASE
+        WHEN batch_id IS NULL AND dataset_version IS NULL THEN 'bad_request'
+        WHEN target_id IS NULL THEN 'not_found'
+        ELSE 'queued'
+    END"""
+    scoped = requests.withColumn("scope", F.col("dataset_version"))
+    return _with_target(scoped, _entries(catalog), _by_scope(catalog)).select(
         "request_id",
         "requested_at",
-        outcome="""CASE
-            WHEN batch_id IS NULL AND dataset_version IS NULL THEN 'bad_request'
-            WHEN target_id IS NULL THEN 'not_found'
-            ELSE 'queued'
-        END""",
-        batch_id="target_id",
-        dataset_version="target_version",
-        job_id=f"IF(target_id IS NULL, NULL, {job_name('request_id', literal('request'))})",
+        F.expr(outcome).alias("outcome"),
+        F.col("target_id").alias("batch_id"),
+        F.col("target_version").alias("dataset_version"),
+        F.when(F.isnotnull("target_id"), job_name(F.col("request_id"), F.lit("request"))).alias("job_id"),
     )
 
 
 def resolve_monitor_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """Decide which two batches and thresholds each drift check means. ``refusal`` says why one can't be run."""
-    referenced = _with_entry(requests, catalog, "reference_batch_id", "baseline")
-    scoped = derive(referenced, scope="coalesce(nullif(dataset_version, ''), baseline.dataset_version)")
-    return project(
-        _with_target(scoped, catalog, "dataset_version"),
+    refusal = """CASE
+        WHEN reference_batch_id IS NULL THEN 'bad_request'
+        WHEN baseline IS NULL OR target_id IS NULL THEN 'not_found'
+        WHEN target_id = reference_batch_id THEN 'same_batch'
+    END"""
+    entries = _entries(catalog)
+    referenced = _with_entry(requests, entries, "reference_batch_id", "baseline")
+    scoped = referenced.withColumn("scope", F.coalesce(non_empty("dataset_version"), "baseline.dataset_version"))
+    return _with_target(scoped, entries, _by_scope(catalog, empty_means_all=False)).select(
         "request_id",
         "reference_batch_id",
-        batch_id="IF(baseline IS NULL, NULL, target_id)",
-        psi_threshold=f"coalesce({not_nan('psi_threshold')}, {literal(PSI_THRESHOLD)})",
-        positive_rate_threshold=f"coalesce({not_nan('positive_rate_threshold')}, {literal(RATE_THRESHOLD)})",
-        refusal="""CASE
-            WHEN reference_batch_id IS NULL THEN 'bad_request'
-            WHEN baseline IS NULL OR target_id IS NULL THEN 'not_found'
-            WHEN target_id = reference_batch_id THEN 'same_batch'
-        END""",
+        F.expr("IF(baseline IS NULL, NULL, target_id) AS batch_id"),
+        F.coalesce(not_nan("psi_threshold"), F.lit(PSI_THRESHOLD)).alias("psi_threshold"),
+        F.coalesce(not_nan("positive_rate_threshold"), F.lit(RATE_THRESHOLD)).alias("positive_rate_threshold"),
+        F.expr(refusal).alias("refusal"),
     )

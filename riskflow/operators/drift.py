@@ -6,13 +6,13 @@ features into a verdict. Ranks are plain sums, so they come from partial aggrega
 """
 
 from collections.abc import Sequence
+from itertools import product
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from riskflow.checkpoints import checkpoint
-from riskflow.frames import aggregate, derive, derive_once, project, require_columns
-from riskflow.functions.scalars import array_of, count_sorted, literal, names_where
-from riskflow.operators.features import FEATURE_NAME, GIVEN_FEATURES, LABEL, NUMERIC_FEATURES, TARGET, numeric_features
+from riskflow.functions.scalars import constant, is_true, non_empty
+from riskflow.operators.features import NUMERIC_FEATURES, feature_name, label, numeric_features, per_feature
 from riskflow.operators.joins import Lookup
 
 BIN_COUNT = 10
@@ -25,40 +25,18 @@ PSI_NOISE = 1e-12
 ABSOLUTE_TOLERANCE = 1e-8
 RELATIVE_TOLERANCE = 1e-5
 
-SHARD_ROWS = 20_000
-
-PROFILE_TYPES = {
-    "reference_batch_id": "bigint",
-    "reference_rows": "bigint",
-    "reference_positive_rate": "double",
-    "means": "array<double>",
-    "edges": "array<array<double>>",
-    "shares": "array<array<double>>",
-}
-
-BIN_COUNTS = "transform(slice(ranks, 2, size(ranks)), (rank, no) -> rank - ranks[no])"
-BELOW = "ranks[0]"
-INSIDE = "(element_at(ranks, -1) - ranks[0])"
-ABOVE = "(values_count - element_at(ranks, -1))"
-
-_FLOORED = f"transform({BIN_COUNTS}, size -> greatest(size / greatest({INSIDE}, 1), {literal(SHARE_FLOOR)}))"
-_SHARES = f"aggregate({_FLOORED}, 0D, (sum, share) -> sum + share, sum -> transform({_FLOORED}, share -> share / sum))"
-_PSI_TERMS = "zip_with(current_shares, reference_shares, (now, before) -> (now - before) * ln(now / before))"
+PAIR = ["batch_id", "reference_batch_id"]
+VERDICT = ("max_feature_psi", "positive_rate_delta", "degraded")
 
 
 def monitored_features(transactions: DataFrame) -> DataFrame:
     """The ids, numeric features and label of stored rows."""
-    require_columns(transactions, ["row_id", "batch_id", *GIVEN_FEATURES, TARGET], "monitoring")
-    return numeric_features(transactions, "row_id", "batch_id", label=LABEL)
+    return transactions.select("row_id", "batch_id", *numeric_features(), label())
 
 
-def degraded(psi_threshold: str = literal(PSI_THRESHOLD), rate_threshold: str = literal(RATE_THRESHOLD)) -> str:
+def is_degraded(psi_threshold: Column | float, rate_threshold: Column | float) -> Column:
     """The verdict: a feature has drifted or the fraud rate has moved. An unknown rate never triggers."""
-    return f"(max_feature_psi >= {psi_threshold} OR (positive_rate_delta >= {rate_threshold}) IS TRUE)"
-
-
-def _without_noise(psi: str) -> str:
-    return f"IF({psi} < {literal(PSI_NOISE)}, 0D, {psi})"
+    return (F.col("max_feature_psi") >= psi_threshold) | is_true(F.col("positive_rate_delta") >= rate_threshold)
 
 
 def bin_edges(features: DataFrame, bin_count: int = BIN_COUNT) -> DataFrame:
@@ -68,24 +46,24 @@ def bin_edges(features: DataFrame, bin_count: int = BIN_COUNT) -> DataFrame:
     """
     if bin_count < 1:
         raise ValueError(f"A profile needs at least one bin, not {bin_count}.")
-    ranges = aggregate(
-        features,
-        ["batch_id"],
-        reference_rows="count(*)",
-        reference_positive_rate="avg(label)",
-        means=array_of(f"avg({name})" for name in NUMERIC_FEATURES),
-        lows=array_of(f"min({name})" for name in NUMERIC_FEATURES),
-        highs=array_of(f"max({name})" for name in NUMERIC_FEATURES),
+
+    def edges(low: Column, high: Column) -> Column:
+        width = high - low
+        starts = F.transform(F.sequence(F.lit(0), F.lit(bin_count - 1)), lambda no: low + no * (width / bin_count))
+        is_constant = width <= ABSOLUTE_TOLERANCE + RELATIVE_TOLERANCE * F.abs(high)
+        padding = F.when(F.abs(low) <= ABSOLUTE_TOLERANCE, 1.0).otherwise(0.1 * F.abs(low))
+        return F.when(is_constant, F.array(low - padding, high + padding)).otherwise(F.array_append(starts, high))
+
+    ranges = features.groupBy("batch_id").agg(
+        F.count("*").alias("reference_rows"),
+        F.avg("label").alias("reference_positive_rate"),
+        per_feature(F.avg).alias("means"),
+        per_feature(F.min).alias("lows"),
+        per_feature(F.max).alias("highs"),
     )
-    tolerance = literal(ABSOLUTE_TOLERANCE)
-    padding = f"IF(abs(low) <= {tolerance}, 1D, 0.1D * abs(low))"
-    edges = f"""zip_with(lows, highs, (low, high) -> IF(
-        high - low <= {tolerance} + {literal(RELATIVE_TOLERANCE)} * abs(high),
-        array(low - {padding}, high + {padding}),
-        array_append(transform(sequence(0, {bin_count - 1}), no -> low + no * ((high - low) / {bin_count})), high)
-    ))"""
-    empty = names_where({name: f"lows[{no}] IS NULL" for no, name in enumerate(NUMERIC_FEATURES)})
-    return project(ranges, "* EXCEPT (lows, highs)", edges=edges, empty_features=empty)
+    empty = F.filter(constant(NUMERIC_FEATURES, "array<string>"), lambda _, no: F.isnull(F.get("lows", no)))
+    outline = {"edges": F.zip_with("lows", "highs", edges), "empty_features": non_empty(F.array_join(empty, ", "))}
+    return ranges.withColumns(outline).drop("lows", "highs")
 
 
 def edge_ranks(features: DataFrame, keys: Sequence[str], bin_count: int = BIN_COUNT) -> DataFrame:
@@ -93,218 +71,121 @@ def edge_ranks(features: DataFrame, keys: Sequence[str], bin_count: int = BIN_CO
 
     The last edge belongs to the last bin, so its rank includes the values equal to it.
     """
-    values = features.selectExpr(*keys, "label", "edges", f"posexplode({array_of(NUMERIC_FEATURES)}) AS (feature_no, value)")
-    below = array_of(f"count_if(value < get(edges[feature_no], {no}))" for no in range(bin_count))
-    top = "count_if(value <= element_at(edges[feature_no], -1))"
-    return aggregate(
-        values,
-        [*keys, "feature_no"],
-        rows_count="count(*)",
-        current_positive_rate="avg(label)",
-        values_count="count(value)",
-        current_mean="avg(value)",
-        ranks=f"array_append(slice({below}, 1, max(size(edges[feature_no])) - 1), {top})",
+    by_feature = F.posexplode(F.array(*NUMERIC_FEATURES)).alias("feature_no", "value")
+    value, edges = F.col("value"), F.expr("edges[feature_no]")
+    below = F.array(*(F.count_if(value < F.get(edges, no)) for no in range(bin_count)))
+    top = F.count_if(value <= F.element_at(edges, -1))
+    return features.select(*keys, "label", "edges", by_feature).groupBy(*keys, "feature_no").agg(
+        F.count("*").alias("rows_count"),
+        F.avg("label").alias("current_positive_rate"),
+        F.count(value).alias("values_count"),
+        F.avg(value).alias("current_mean"),
+        F.array_append(F.slice(below, 1, F.max(F.size(edges)) - 1), top).alias("ranks"),
     )
 
 
-def _in_feature_order(value: str) -> str:
-    return f"sort_array(collect_list(struct(feature_no, {value} AS item))).item"
+def with_shares(ranks: DataFrame) -> DataFrame:
+    """Add the values ``below``, ``inside`` and ``above`` the edges, the ``bin_counts`` and their ``current_shares``."""
+    return ranks.selectExpr(
+        "*",
+        "ranks[0] AS below",
+        "element_at(ranks, -1) - ranks[0] AS inside",
+        "values_count - element_at(ranks, -1) AS above",
+        "transform(slice(ranks, 2, size(ranks)), (rank, no) -> rank - ranks[no]) AS bin_counts",
+        f"transform(bin_counts, size -> greatest(size / greatest(inside, 1), double({SHARE_FLOOR}))) AS floored",
+        """aggregate(
+            floored, 0D, (total, share) -> total + share, total -> transform(floored, share -> share / total)
+        ) AS current_shares""",
+    ).drop("floored")
+
+
+def _in_feature_order(value: Column) -> Column:
+    return F.sort_array(F.collect_list(F.struct("feature_no", value.alias("item"))))["item"]
+
+
+def _without_noise(psi: Column) -> Column:
+    return F.when(psi < PSI_NOISE, 0.0).otherwise(psi)
 
 
-def build_profiles(features: DataFrame, edges: DataFrame, bin_count: int = BIN_COUNT) -> DataFrame:
+def build_profiles(features: DataFrame, outlines: DataFrame, bin_count: int = BIN_COUNT) -> DataFrame:
     """Complete the result of ``bin_edges`` with each batch's own smoothed shares."""
-    complete = Lookup(edges.where("empty_features IS NULL").drop("empty_features"), "batch_id")
+    complete = Lookup(outlines.where("empty_features IS NULL").drop("empty_features"), "batch_id")
     ranks = edge_ranks(complete.attach(features, "row_id"), ["batch_id"], bin_count)
-    shares = aggregate(ranks, ["batch_id"], shares=_in_feature_order(_SHARES))
+    shares = with_shares(ranks).groupBy("batch_id").agg(_in_feature_order(F.col("current_shares")).alias("shares"))
     return complete.attach(shares, "batch_id").withColumnRenamed("batch_id", "reference_batch_id")
 
 
+def profile_batches(features: DataFrame) -> Lookup:
+    """The profiles of all batches that have one, by ``reference_batch_id``."""
+    return Lookup(build_profiles(features, bin_edges(features)), "reference_batch_id")
+
+
 def feature_drift(ranks: DataFrame) -> DataFrame:
-    """From ranks that carry their reference's profile, each feature's shares, ``psi`` and mean shift."""
-    own = project(
-        ranks,
+    """From ranks that carry their reference's profile, each feature's ``psi`` and mean shift."""
+    own = with_shares(ranks).selectExpr(
         "* EXCEPT (means, edges, shares)",
-        feature=FEATURE_NAME,
-        reference_mean="means[feature_no]",
-        mean_delta="current_mean - means[feature_no]",
-        bin_edges="edges[feature_no]",
-        reference_shares="shares[feature_no]",
-        current_shares=_SHARES,
+        "means[feature_no] AS reference_mean",
+        "current_mean - means[feature_no] AS mean_delta",
+        "edges[feature_no] AS bin_edges",
+        "shares[feature_no] AS reference_shares",
+        "zip_with(current_shares, shares[feature_no], (now, before) -> (now - before) * ln(now / before)) AS psi_terms",
     )
-    return derive(own, psi=f"aggregate({_PSI_TERMS}, 0D, (sum, term) -> sum + term, sum -> {_without_noise('sum')})")
+    psi = F.aggregate("psi_terms", F.lit(0.0), lambda total, term: total + term, _without_noise)
+    return own.select("*", feature_name("feature_no"), psi.alias("psi"))
 
 
 def bin_breakdown(drifts: DataFrame) -> DataFrame:
     """One row per batch, feature and bin, with what the bin adds to the PSI."""
-    bins = derive_once(drifts, counts=BIN_COUNTS).selectExpr("*", f"posexplode({_PSI_TERMS}) AS (bin_no, term)")
-    return project(
-        bins,
+    bins = F.arrays_zip("bin_counts", "current_shares", "reference_shares", "psi_terms")
+    return drifts.select("batch_id", "feature", "bin_edges", F.posexplode(bins).alias("bin_no", "bin")).select(
         "batch_id",
         "feature",
         "bin_no",
-        lower_edge="bin_edges[bin_no]",
-        upper_edge="bin_edges[bin_no + 1]",
-        current_count="counts[bin_no]",
-        current_share="current_shares[bin_no]",
-        reference_share="reference_shares[bin_no]",
-        psi_term=_without_noise("term"),
+        F.expr("bin_edges[bin_no] AS lower_edge"),
+        F.expr("bin_edges[bin_no + 1] AS upper_edge"),
+        F.col("bin.bin_counts").alias("current_count"),
+        F.col("bin.current_shares").alias("current_share"),
+        F.col("bin.reference_shares").alias("reference_share"),
+        _without_noise(F.col("bin.psi_terms")).alias("psi_term"),
     )
 
 
-def verdicts(drifts: DataFrame, psi_threshold: float = PSI_THRESHOLD, rate_threshold: float = RATE_THRESHOLD) -> DataFrame:
+def verdicts(
+    drifts: DataFrame, psi_threshold: float = PSI_THRESHOLD, rate_threshold: float = RATE_THRESHOLD
+) -> DataFrame:
     """One drift result per batch and reference, with the details of all features in ``feature_results``."""
-    pairs = aggregate(
-        drifts,
-        ["batch_id", "reference_batch_id"],
-        rows_count="max(rows_count)",
-        max_feature_psi="max(psi)",
-        drifted_features=f"sort_array(collect_list(IF(psi >= {literal(psi_threshold)}, feature, NULL)))",
-        reference_positive_rate="max(reference_positive_rate)",
-        current_positive_rate="max(current_positive_rate)",
-        positive_rate_delta="max(abs(current_positive_rate - reference_positive_rate))",
-        feature_results=_in_feature_order("struct(feature, psi, reference_mean, current_mean, mean_delta)"),
+    drifted = F.when(F.col("psi") >= psi_threshold, F.col("feature"))
+    details = F.struct("feature", "psi", "reference_mean", "current_mean", "mean_delta")
+    pairs = drifts.groupBy(*PAIR).agg(
+        F.max("rows_count").alias("rows_count"),
+        F.max("psi").alias("max_feature_psi"),
+        F.sort_array(F.collect_list(drifted)).alias("drifted_features"),
+        F.max("reference_positive_rate").alias("reference_positive_rate"),
+        F.max("current_positive_rate").alias("current_positive_rate"),
+        F.expr("max(abs(current_positive_rate - reference_positive_rate)) AS positive_rate_delta"),
+        _in_feature_order(details).alias("feature_results"),
     )
-    return derive(pairs, degraded=degraded(literal(psi_threshold), literal(rate_threshold)))
-
-
-class Reference:
-    """One profile, inlined as constants: any number of rows are compared with it in one scan and without a join.
-
-    With no profile, every comparison is empty.
-    """
-
-    def __init__(self, profile: Row | dict | None):
-        self.profile = profile
-
-    @classmethod
-    def of_batch(cls, features: DataFrame, batch_id: int | None, bin_count: int = BIN_COUNT) -> "Reference":
-        """Profile one batch, reading only its rows."""
-        own = features.where(f"batch_id = {literal(batch_id)}")
-        outline = bin_edges(own, bin_count).first()
-        if outline is None or outline.empty_features:
-            return cls(None)
-        profile = outline.asDict() | {"reference_batch_id": batch_id, "shares": None}
-        shares = cls(profile).ranks(own, ["batch_id"]).selectExpr("feature_no", _SHARES).collect()
-        return cls(profile | {"shares": [feature_shares for _, feature_shares in sorted(shares)]})
-
-    def attach(self, frame: DataFrame) -> DataFrame:
-        """Add the profile's columns."""
-        values = self.profile or dict.fromkeys(PROFILE_TYPES)
-        return derive(frame, **{name: f"CAST({literal(values[name])} AS {kind})" for name, kind in PROFILE_TYPES.items()})
-
-    def others(self, features: DataFrame) -> DataFrame:
-        """The rows of every batch but the reference."""
-        return features.where(f"batch_id != {literal(self.profile and self.profile['reference_batch_id'])}")
-
-    def ranks(self, features: DataFrame, keys: Sequence[str]) -> DataFrame:
-        if not self.profile:
-            return edge_ranks(self.attach(features.where("FALSE")), keys)
-        return edge_ranks(self.attach(features), keys, max(map(len, self.profile["edges"])) - 1)
-
-    def compare(self, features: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The drift of each feature in each group of rows."""
-        return feature_drift(self.attach(self.ranks(features, keys)))
-
-    def compare_batches(self, features: DataFrame) -> DataFrame:
-        """The drift of each feature in every other batch."""
-        return self.compare(self.others(features), ["batch_id"])
-
-
-def compare_each(features: DataFrame, pairs: DataFrame, profiles: Lookup) -> DataFrame:
-    """Feature drift for ``pairs`` of ``batch_id`` and ``reference_batch_id`` that name each batch at most once."""
-    assigned = Lookup(profiles.attach(pairs.select("batch_id", "reference_batch_id"), "batch_id"), "batch_id")
-    return feature_drift(assigned.attach(edge_ranks(assigned.attach(features, "row_id"), ["batch_id"]), "feature_no"))
-
-
-class SortedBatches:
-    """Batches cut into shards of sorted values, for comparing each with many references.
-
-    The rows are read once. After that a comparison is a binary search per edge and shard, so a large batch that many
-    checks name isn't scanned, or joined, once for each of them.
-    """
-
-    def __init__(self, features: DataFrame):
-        sizes = aggregate(features, ["batch_id"], shards=f"ceil(count(*) / {SHARD_ROWS})")
-        self._large = Lookup(sizes.where("shards > 1"), "batch_id")
-        self._shards = checkpoint(
-            aggregate(
-                self._large.attach(features, "row_id", "left"),
-                ["batch_id", "pmod(xxhash64(row_id), coalesce(shards, 1)) AS shard"],
-                size="count(*)",
-                frauds="sum(label)",
-                labelled="count(label)",
-                totals=array_of(f"sum({name})" for name in NUMERIC_FEATURES),
-                columns=array_of(f"sort_array(collect_list({name}))" for name in NUMERIC_FEATURES),
-            )
-        )
-
-    @property
-    def ids(self) -> DataFrame:
-        return self._shards.select("batch_id").distinct()
-
-    def compare(self, pairs: DataFrame, profiles: Lookup, bin_count: int = BIN_COUNT) -> DataFrame:
-        """Feature drift for distinct ``pairs`` of ``batch_id`` and ``reference_batch_id``, where both have rows."""
-        keys = ["batch_id", "reference_batch_id"]
-        probes = self._large.attach(profiles.attach(pairs.selectExpr(*keys), "batch_id"), "reference_batch_id", "left")
-        probes = project(probes, *keys, "edges", shard="explode(sequence(0L, coalesce(shards, 1) - 1))")
-        searched = f"""zip_with(edges, columns, (own, sorted) -> struct(size(sorted) AS present, array_append(
-            transform(slice(own, 1, size(own) - 1), edge -> {count_sorted("sorted", "< edge")}),
-            {count_sorted("sorted", "<= element_at(own, -1)")}
-        ) AS ranks))"""
-        partial = probes.join(self._shards.hint("merge"), ["batch_id", "shard"]).selectExpr(
-            *keys, "size", "frauds", "labelled", "totals", f"posexplode({searched}) AS (feature_no, part)"
-        )
-        ranks = aggregate(
-            partial,
-            [*keys, "feature_no"],
-            rows_count="sum(size)",
-            current_positive_rate="try_divide(sum(frauds), sum(labelled))",
-            values_count="sum(part.present)",
-            current_mean="try_divide(sum(totals[feature_no]), sum(part.present))",
-            ranks=f"array_compact({array_of(f'sum(get(part.ranks, {no}))' for no in range(bin_count + 1))})",
-        )
-        return feature_drift(profiles.attach(ranks, "batch_id"))
+    return pairs.withColumn("degraded", is_degraded(psi_threshold, rate_threshold))
 
 
 def threshold_grid(results: DataFrame, psi_thresholds: Sequence[float], rate_thresholds: Sequence[float]) -> DataFrame:
     """For each pair of thresholds, how many drift results would trigger and by which measure."""
-
-    def cell(psi: float, rate: float) -> str:
-        by_psi, by_rate = f"max_feature_psi >= {literal(psi)}", f"((positive_rate_delta >= {literal(rate)}) IS TRUE)"
-        return f"""struct(
-            {literal(psi)} AS psi_threshold, {literal(rate)} AS positive_rate_threshold,
-            count_if({by_psi}) - count_if({by_psi} AND {by_rate}) AS psi_only,
-            count_if({by_rate}) - count_if({by_psi} AND {by_rate}) AS rate_only,
-            count_if({by_psi} AND {by_rate}) AS both_triggered,
-            count(*) - count_if({by_psi}) - count_if({by_rate}) + count_if({by_psi} AND {by_rate}) AS stable,
-            coalesce(sum(IF({by_psi} OR {by_rate}, rows_count, 0)), 0) AS degraded_rows
-        )"""
-
-    cells = array_of(cell(float(psi), float(rate)) for psi in psi_thresholds for rate in rate_thresholds)
-    return aggregate(results, [], cells=cells).selectExpr("inline(cells)")
-
-
-def screen(features: DataFrame, reference: Reference, sample_rows: int = 200_000) -> DataFrame:
-    """Per batch, the exact size and fraud rate shift and an estimate of the largest PSI.
-
-    Of a large batch only about ``sample_rows`` rows are binned, picked by a hash of their ids. If under a quarter of
-    them fall inside some feature's bins, the shares would be too uncertain and the batch is binned in full.
-    """
-    rows = reference.others(features)
-    sizes = Lookup(aggregate(rows, ["batch_id"], batch_rows="count(*)", batch_rate="avg(label)"), "batch_id")
-    sampled = sizes.attach(rows, "row_id").where(f"pmod(xxhash64(row_id), batch_rows) < {sample_rows}")
-    estimates = aggregate(reference.compare_batches(sampled), ["batch_id"], psi="max(psi)", support=f"min({INSIDE})")
-    estimates = checkpoint(sizes.attach(estimates, "batch_id"))
-    uncertain = Lookup(
-        estimates.where(f"batch_rows > {sample_rows} AND support < {sample_rows // 4}").select("batch_id"), "batch_id"
+    pairs = [{"psi": psi, "rate": rate} for psi, rate in product({*psi_thresholds}, {*rate_thresholds})]
+    cells = F.inline(constant(pairs, "array<struct<psi: double, rate: double>>"))
+    # A blank result counts nowhere, but makes every pair appear even if there are no results.
+    padded = results.unionByName(results.sparkSession.range(1, numPartitions=1), allowMissingColumns=True)
+    triggers = padded.select("*", cells).selectExpr(
+        "psi AS psi_threshold",
+        "rate AS positive_rate_threshold",
+        "rows_count",
+        "max_feature_psi >= psi AS by_psi",
+        "(positive_rate_delta >= rate) IS TRUE AS by_rate",
     )
-    if uncertain.count:
-        exact = aggregate(reference.compare_batches(uncertain.attach(rows, "row_id")), ["batch_id"], exact="max(psi)")
-        estimates = derive(estimates.join(exact, "batch_id", "left"), psi="coalesce(exact, psi)")
-    return project(
-        reference.attach(estimates),
-        "batch_id",
-        rows_count="batch_rows",
-        max_psi_estimate="psi",
-        rate_delta_estimate="abs(batch_rate - reference_positive_rate)",
+    by_psi, by_rate = F.col("by_psi"), F.col("by_rate")
+    return triggers.groupBy("psi_threshold", "positive_rate_threshold").agg(
+        F.count_if(by_psi & ~by_rate).alias("psi_only"),
+        F.count_if(~by_psi & by_rate).alias("rate_only"),
+        F.count_if(by_psi & by_rate).alias("both_triggered"),
+        F.count_if(~by_psi & ~by_rate).alias("stable"),
+        F.sum(F.when(by_psi | by_rate, F.col("rows_count")).otherwise(0)).alias("degraded_rows"),
     )

@@ -1,29 +1,33 @@
 """Classifier quality for many models at once.
 
-Scored rows have a finite ``score`` and a 0/1 ``label``. They are first reduced to score counts, the number of ``frauds``
-and ``others`` per group and score, from which every curve and metric follows.
+Scored rows have a finite ``score`` and a 0/1 ``label``. They are first reduced to *counts*, the ``frauds`` and
+``others`` per group and score. Cumulating those gives the *points* of the curves, from which every metric follows.
 """
 
 import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from riskflow.checkpoints import checkpoint
-from riskflow.frames import aggregate, derive, project
-from riskflow.functions.scalars import is_finite, literal, ratio
+from riskflow.checkpoints import checkpoint_and_measure
+from riskflow.frames import named
+from riskflow.functions.scalars import constant, is_finite
 from riskflow.operators.joins import Lookup
-from riskflow.operators.ordered import OVERALL, ROW_NUMBER, Running, running
+from riskflow.operators.ordered import OVERALL, SO_FAR, Running, running
 
 THRESHOLDS = tuple(0.01 + step * 0.01 for step in range(99))
 SERVED_THRESHOLD = 0.5
+ESTIMATE_BUCKETS = 8192
 
-PRECISION = ratio("tp", "tp + fp")
-RECALL = ratio("tp", "tp + fn")
-F1 = ratio("2 * tp", "2 * tp + fp + fn")
-ACCURACY = ratio("tp + tn", "tp + fp + fn + tn")
-MEASURES = {"precision": PRECISION, "recall": RECALL, "f1": F1, "accuracy": ACCURACY}
+# The measures of a decision, as numerator and denominator over its confusion counts.
+MEASURES = {
+    "precision": ("tp", "tp + fp"),
+    "recall": ("tp", "tp + fn"),
+    "f1": ("2 * tp", "2 * tp + fp + fn"),
+    "accuracy": ("tp + tn", "tp + fp + fn + tn"),
+}
 
 # The ten metrics as the experiment log names them, with their columns in the result of ``evaluate``.
 LOGGED_METRICS = {
@@ -33,138 +37,175 @@ LOGGED_METRICS = {
     "recall": "best_recall",
     "f1_score": "best_f1",
     "accuracy": "best_accuracy",
-    **{f"{measure}_threshold": f"{measure}_threshold" for measure in MEASURES},
+    **{f"{name}_threshold": f"{name}_threshold" for name in MEASURES},
 }
-METRICS_STRUCT = f"struct({', '.join(f'{column} AS {name}' for name, column in LOGGED_METRICS.items())})"
 
-ESTIMATE_BUCKETS = 8192
 
+def measure(name: str) -> Column:
+    """One of ``MEASURES``, with 0/0 as 0."""
+    return F.zeroifnull(F.try_divide(*map(F.expr, MEASURES[name])))
 
-def usable_scores(scores: DataFrame) -> DataFrame:
-    """The rows of a score log that have both a real score and a known outcome. Adding zero turns -0.0 into 0.0."""
-    usable = scores.where(f"isfraud IN (0, 1) AND {is_finite('fraud_score')}")
-    return derive(usable, score="fraud_score + 0D", label="isfraud").drop("fraud_score", "isfraud")
 
+def metrics_struct() -> Column:
+    return F.struct(*(F.col(column).alias(name) for name, column in LOGGED_METRICS.items())).alias("metrics")
+
+
+def is_flagged(score: Column) -> Column:
+    """The decision that serving makes."""
+    return score > SERVED_THRESHOLD
 
-def confusion(flagged: str, label: str = "label") -> dict[str, str]:
-    """The aggregates ``tp``, ``fp``, ``fn`` and ``tn`` of a decision."""
-    return {
-        "tp": f"count_if(({flagged}) AND {label} = 1)",
-        "fp": f"count_if(({flagged}) AND {label} = 0)",
-        "fn": f"count_if(NOT ({flagged}) AND {label} = 1)",
-        "tn": f"count_if(NOT ({flagged}) AND {label} = 0)",
-    }
 
+def confusion(flagged: Column) -> dict[str, Column]:
+    """The aggregates ``tp``, ``fp``, ``fn`` and ``tn`` of a decision. Rows where it or the label is null don't count."""
+    fraud = F.col("label") == 1
+    cells = {"tp": flagged & fraud, "fp": flagged & ~fraud, "fn": ~flagged & fraud, "tn": ~flagged & ~fraud}
+    return {name: F.count_if(condition) for name, condition in cells.items()}
 
-def as_counts(scored: DataFrame) -> DataFrame:
-    """Scored rows as counts of one row each, for operators that group them more coarsely anyway."""
-    return derive(scored, frauds="label", others="1 - label")
+
+def usable_scores(scores: DataFrame) -> DataFrame:
+    """The rows of a score log that have both a real score and a known outcome. Adding zero turns -0.0 into 0.0."""
+    usable = scores.where(F.col("isfraud").isin(0, 1) & is_finite("fraud_score"))
+    return usable.selectExpr("* EXCEPT (fraud_score, isfraud)", "fraud_score + 0D AS score", "isfraud AS label")
+
+
+def class_counts() -> list[Column]:
+    return [F.expr("sum(label) AS frauds"), F.expr("sum(1 - label) AS others")]
 
 
 def score_counts(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return aggregate(scored, [*keys, "score"], frauds="sum(label)", others="sum(1 - label)")
+    return scored.groupBy(*keys, "score").agg(*class_counts())
 
 
 def cumulate(counts: DataFrame, keys: Sequence[str], **more: Running) -> DataFrame:
     """Add ``tp`` and ``fp``, the frauds and others at or above each distinct score."""
-    return running(counts, keys, ["-score"], tp=Running("sum", "frauds"), fp=Running("sum", "others"), **more)
+    return running(counts, keys, [F.desc("score")], tp=Running(F.sum, "frauds"), fp=Running(F.sum, "others"), **more)
+
+
+def cumulate_bounded(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``cumulate``, for groups whose number of distinct scores has a small fixed bound."""
+    descending = Window.partitionBy(*keys).orderBy(F.desc("score")).rowsBetween(*SO_FAR)
+    return counts.withColumns({"tp": F.sum("frauds").over(descending), "fp": F.sum("others").over(descending)})
+
+
+def curve_points(scored: DataFrame, keys: Sequence[str], **more: Running) -> DataFrame:
+    return cumulate(score_counts(scored, keys), keys, **more)
 
 
-def curves(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def curves(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ROC and precision-recall curves, one point per distinct score."""
-    points = cumulate(
-        counts,
-        keys,
-        point_no=ROW_NUMBER,
-        all_frauds=Running("sum", "frauds", OVERALL),
-        all_others=Running("sum", "others", OVERALL),
-    )
-    return project(
-        points,
+    totals = {f"all_{name}": Running(F.sum, name, OVERALL) for name in ("frauds", "others")}
+    return curve_points(scored, keys, point_no=Running.count(), **totals).select(
         *keys,
         "point_no",
-        "score AS threshold",
+        F.col("score").alias("threshold"),
         "tp",
         "fp",
-        true_positive_rate="try_divide(tp, all_frauds)",
-        false_positive_rate="try_divide(fp, all_others)",
-        precision_score=PRECISION,
+        F.try_divide("tp", "all_frauds").alias("true_positive_rate"),
+        F.try_divide("fp", "all_others").alias("false_positive_rate"),
+        measure("precision").alias("precision_score"),
     )
 
 
-def _areas(points: DataFrame, keys: Sequence[str], **more: str) -> DataFrame:
-    """Sum cumulated counts up to the two areas. The sums are decimal, so they don't depend on the order of rows."""
-    won_halves = "sum(CAST(others AS DECIMAL(14, 0)) * CAST(2 * tp - frauds AS DECIMAL(14, 0)))"
-    precisions = "sum(IF(frauds > 0, CAST(frauds * (tp / (tp + fp)) AS DECIMAL(32, 18)), NULL))"
-    has_both = "sum(frauds) > 0 AND sum(others) > 0"
-    totals = aggregate(
-        points,
-        keys,
-        rows_count="sum(frauds + others)",
-        all_frauds="sum(frauds)",
-        roc_auc=f"IF({has_both}, double({won_halves}) / (2D * sum(frauds) * sum(others)), NULL)",
-        pr_auc=f"IF({has_both}, double({precisions}) / sum(frauds), NULL)",
-        **more,
-    )
-    return totals.withColumnRenamed("all_frauds", "frauds")
+def _area_terms() -> dict[str, Column]:
+    """What a point adds to its group's totals. They are decimal, so their sums don't depend on the order of rows."""
+    return {
+        "all_frauds": F.col("frauds"),
+        "all_others": F.col("others"),
+        "won_halves": F.expr("CAST(others AS DECIMAL(14, 0)) * CAST(2 * tp - frauds AS DECIMAL(14, 0))"),
+        "precisions": F.expr("IF(frauds > 0, CAST(frauds * (tp / (tp + fp)) AS DECIMAL(32, 18)), NULL)"),
+    }
 
 
-def ranking_metrics(counts: DataFrame, keys: Sequence[str], **more: str) -> DataFrame:
-    """Exact ``roc_auc`` (ties count half) and ``pr_auc`` (average precision); null unless both classes occur."""
-    return _areas(cumulate(counts, keys), keys, **more)
+def _with_areas(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Replace the sums of ``_area_terms`` by the two areas, which are null unless both classes occur."""
+    return totals.selectExpr(
+        *keys,
+        "all_frauds + all_others AS rows_count",
+        "all_frauds AS frauds",
+        "try_divide(double(won_halves), 2D * all_frauds * all_others) AS roc_auc",
+        "IF(all_others > 0, try_divide(double(precisions), all_frauds), NULL) AS pr_auc",
+        *(name for name in totals.columns if name not in (*keys, "all_frauds", "all_others", "won_halves", "precisions")),
+    )
 
 
-def sweep(counts: DataFrame, keys: Sequence[str], thresholds: Sequence[float] = THRESHOLDS) -> DataFrame:
-    """Confusion counts and measures at every threshold, from one pass. A score at the threshold predicts fraud.
+def ranking_metrics(points: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    """Each group's exact ``roc_auc`` (ties count half) and ``pr_auc`` (average precision), and ``more`` aggregates."""
+    sums = {name: F.sum(term) for name, term in _area_terms().items()}
+    return _with_areas(points.groupBy(*keys).agg(*named(sums), *more), keys)
 
-    Scores are counted by how many thresholds they reach, which leaves at most one row more than there are thresholds
-    in each group. Such a row stands for the thresholds that it reaches and the next lower row doesn't.
-    """
+
+def _grid(thresholds: Sequence[float]) -> list[float]:
     grid = sorted({float(threshold) + 0.0 for threshold in thresholds})
     if not grid or not all(map(math.isfinite, grid)):
         raise ValueError("At least one threshold is needed, and all must be finite.")
+    return grid
+
+
+def _spans(rows: DataFrame, keys: Sequence[str], grid: Sequence[float], terms: dict[str, Column]) -> DataFrame:
+    """The runs of thresholds, from ``first_no`` to before ``end_no``, over which a group's confusion counts stay the same.
+
+    Rows are summed by how many thresholds their score reaches, which takes one pass and leaves each group at most one
+    row more than there are thresholds. Every span carries the group's sums of the ``terms``.
+    """
     bucketizer = Bucketizer(splits=[-math.inf, *grid, math.inf], inputCol="score", outputCol="bucket")
-    buckets = aggregate(
-        bucketizer.transform(counts), [*keys, "int(bucket) AS reached"], frauds="sum(frauds)", others="sum(others)"
-    )
-    group = f"PARTITION BY {', '.join(keys)} ORDER BY reached DESC"
-    spans = derive(
-        buckets,
-        frauds_from=f"sum(frauds) OVER ({group})",
-        others_from=f"sum(others) OVER ({group})",
-        all_frauds=f"sum(frauds) OVER ({group} ROWS BETWEEN {OVERALL})",
-        all_others=f"sum(others) OVER ({group} ROWS BETWEEN {OVERALL})",
-        span_start=f"lead(reached, 1, 0) OVER ({group})",
-        span_end=f"IF(row_number() OVER ({group}) = 1, {len(grid)}, reached) - 1",
+    buckets = bucketizer.transform(rows).groupBy(*keys, F.col("bucket").cast("int").alias("reached"))
+    descending = Window.partitionBy(*keys).orderBy(F.desc("reached"))
+    steps = buckets.agg(*(F.sum(term).alias(name) for name, term in terms.items())).select(
+        *keys,
+        "reached",
+        *(F.sum(name).over(descending.rowsBetween(*OVERALL)).alias(name) for name in terms),
+        F.sum("all_frauds").over(descending).alias("frauds_from"),
+        F.sum("all_others").over(descending).alias("others_from"),
+        F.lead("reached", default=0).over(descending).alias("next_lower"),
+        F.when(F.row_number().over(descending) == 1, len(grid)).alias("beyond_all_scores"),
     )
-    steps = derive(spans.where("span_start <= span_end"), threshold_no="explode(sequence(span_start, span_end))")
-    table = project(
-        derive(steps, tp="IF(threshold_no < reached, frauds_from, 0)", fp="IF(threshold_no < reached, others_from, 0)"),
+    spans = steps.selectExpr(
         *keys,
-        "threshold_no",
-        f"{literal(grid)}[threshold_no] AS threshold",
-        "tp",
-        "fp",
-        fn="all_frauds - tp",
-        tn="all_others - fp",
+        *terms,
+        """stack(2,
+            next_lower, reached, frauds_from, others_from,
+            reached, beyond_all_scores, 0L, 0L
+        ) AS (first_no, end_no, tp, fp)""",
     )
-    return derive(table, **{f"{name}_score": formula for name, formula in MEASURES.items()})
+    return spans.where("first_no < end_no").selectExpr("*", "all_frauds - tp AS fn", "all_others - fp AS tn")
 
 
-def best_thresholds(counts: DataFrame, keys: Sequence[str], thresholds: Sequence[float] = THRESHOLDS) -> DataFrame:
+def _row_terms() -> dict[str, Column]:
+    return {"all_frauds": F.col("label"), "all_others": 1 - F.col("label")}
+
+
+def _best_of_spans(grid: Sequence[float]) -> list[Column]:
     """Each measure's maximum over the thresholds, and the lowest threshold that reaches it."""
-    return aggregate(
-        sweep(counts, keys, thresholds),
-        keys,
-        **{f"best_{name}": f"max({name}_score)" for name in MEASURES},
-        **{f"{name}_threshold": f"min(struct(-{name}_score, threshold)).threshold" for name in MEASURES},
+    thresholds = constant(grid, "array<double>")
+    lowest = {name: F.min_by("first_no", F.struct(-measure(name), "first_no")) for name in MEASURES}
+    return [
+        *(F.max(measure(name)).alias(f"best_{name}") for name in MEASURES),
+        *(F.get(thresholds, lowest[name]).alias(f"{name}_threshold") for name in MEASURES),
+    ]
+
+
+def sweep(scored: DataFrame, keys: Sequence[str], thresholds: Sequence[float] = THRESHOLDS) -> DataFrame:
+    """Confusion counts and measures at every threshold. A score at the threshold predicts fraud."""
+    grid = _grid(thresholds)
+    steps = _spans(scored, keys, grid, _row_terms()).withColumn("no", F.expr("explode(sequence(first_no, end_no - 1))"))
+    return steps.select(
+        *keys,
+        F.col("no").alias("threshold_no"),
+        F.get(constant(grid, "array<double>"), "no").alias("threshold"),
+        *("tp", "fp", "fn", "tn"),
+        *(measure(name).alias(f"{name}_score") for name in MEASURES),
     )
 
 
-def evaluate(counts: DataFrame, keys: Sequence[str], thresholds: Sequence[float] = THRESHOLDS) -> DataFrame:
+def best_thresholds(scored: DataFrame, keys: Sequence[str], thresholds: Sequence[float] = THRESHOLDS) -> DataFrame:
+    grid = _grid(thresholds)
+    return _spans(scored, keys, grid, _row_terms()).groupBy(*keys).agg(*_best_of_spans(grid))
+
+
+def evaluate(points: DataFrame, keys: Sequence[str], thresholds: Sequence[float] = THRESHOLDS) -> DataFrame:
     """All ten metrics of each group."""
-    points = cumulate(counts, keys)
-    return _areas(points, keys).join(best_thresholds(points, keys, thresholds), list(keys))
+    grid, terms = _grid(thresholds), _area_terms()
+    return _with_areas(_spans(points, keys, grid, terms).groupBy(*keys, *terms).agg(*_best_of_spans(grid)), keys)
 
 
 def estimate_ranking_metrics(
@@ -175,75 +216,20 @@ def estimate_ranking_metrics(
     The order inside a bucket is unknown, but the most it could change either area is not. The rare group whose
     histogram leaves more doubt than is tolerated is evaluated exactly.
     """
-    buckets = aggregate(
-        scored,
-        [*keys, f"int(least(greatest(score, 0D), 1D) * {ESTIMATE_BUCKETS}) AS bucket"],
-        frauds="sum(label)",
-        others="sum(1 - label)",
-        mixed="min(score) < max(score)",
-    )
-    group = f"PARTITION BY {', '.join(keys)} ORDER BY bucket DESC"
-    precision_range = "tp / (tp + fp - others) - (tp - frauds + 1) / (tp - frauds + 1 + fp)"
-    estimates = _areas(
-        derive(buckets, tp=f"sum(frauds) OVER ({group})", fp=f"sum(others) OVER ({group})"),
-        keys,
-        certain=f"""sum(IF(mixed, frauds / 2 * others, 0)) < {literal(roc_tolerance)} * sum(frauds) * sum(others)
-            AND sum(IF(mixed AND frauds > 0, frauds * ({precision_range}), 0)) < {literal(pr_tolerance)} * sum(frauds)""",
-    )
-    estimates = checkpoint(estimates.where("roc_auc IS NOT NULL"))
-    certain = estimates.where("certain").drop("certain")
-    doubtful = Lookup(estimates.where("NOT certain").selectExpr(*keys), *keys)
-    if not doubtful.count:
-        return certain
-    return certain.unionByName(ranking_metrics(score_counts(doubtful.attach(scored, "score_id"), keys), keys))
-
-
-def compare_with_champion(scored: DataFrame, champion_version: str | None) -> DataFrame:
-    """Both ROC-AUCs on the rows that the champion and a challenger have each scored, by their latest scores."""
-    latest = aggregate(scored, ["model_version", "row_id"], latest="max(struct(scored_at, score_id, score, label))")
-    champion = project(
-        latest.where(f"model_version = {literal(champion_version)}"),
-        "row_id",
-        champion_score="latest.score",
-        label="latest.label",
-    )
-    shared = latest.where(f"model_version != {literal(champion_version)}").join(champion, "row_id")
-    sides = shared.selectExpr(
-        "model_version",
-        "label",
-        f"(champion_score > {SERVED_THRESHOLD}) != (latest.score > {SERVED_THRESHOLD}) AS disagrees",
-        "stack(2, TRUE, champion_score, FALSE, latest.score) AS (is_champion, score)",
-    )
-    keys = ["model_version", "is_champion"]
-    counts = aggregate(sides, [*keys, "score"], frauds="sum(label)", others="sum(1 - label)", split="count_if(disagrees)")
-    paired = aggregate(
-        ranking_metrics(counts, keys, split="sum(split)"),
-        ["model_version"],
-        shared_rows="max(rows_count)",
-        frauds="max(frauds)",
-        champion_auc="max(IF(is_champion, roc_auc, NULL))",
-        challenger_auc="max(IF(is_champion, NULL, roc_auc))",
-        disagreements="max(split)",
-    )
-    return derive(paired, challenger_wins="(challenger_auc > champion_auc) IS TRUE")
-
-
-def transfer_threshold(scored: DataFrame, thresholds: Sequence[float] = THRESHOLDS) -> DataFrame:
-    """Tune each model's F1 threshold on the first batch it scored and try it on each of the others."""
-    starts = aggregate(scored, ["model_version", "batch_id"], started_at="min(scored_at)")
-    firsts = aggregate(starts, ["model_version"], batch_id="min(struct(started_at, batch_id)).batch_id")
-    tuning_rows = Lookup(firsts, "model_version", "batch_id").attach(scored, "score_id", "left_semi")
-    tuned = project(
-        best_thresholds(as_counts(tuning_rows), ["model_version", "batch_id"], thresholds),
-        "model_version",
-        tuning_batch_id="batch_id",
-        tuned_threshold="f1_threshold",
-    )
-    served = confusion(f"score > {SERVED_THRESHOLD}")
-    outcomes = aggregate(
-        Lookup(tuned, "model_version").attach(scored, "score_id").where("batch_id != tuning_batch_id"),
-        ["model_version", "batch_id", "tuning_batch_id", "tuned_threshold"],
-        **confusion("score >= tuned_threshold"),
-        served_f1=ratio(f"2 * {served['tp']}", f"2 * {served['tp']} + {served['fp']} + {served['fn']}"),
+    bucket = (F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0)) * ESTIMATE_BUCKETS).cast("int")
+    buckets = scored.groupBy(*keys, bucket.alias("bucket")).agg(*class_counts(), F.expr("min(score) < max(score) mixed"))
+    roc_doubt = F.expr("try_divide(sum(IF(mixed, frauds / 2 * others, 0)), double(sum(frauds)) * sum(others))")
+    precision_range = F.expr("tp / (tp + fp - others) - (tp - frauds + 1) / (tp - frauds + 1 + fp)")
+    shift = F.when(F.expr("mixed AND frauds > 0"), F.col("frauds") * precision_range).otherwise(0.0)
+    certain = (roc_doubt < roc_tolerance) & (F.try_divide(F.sum(shift), F.sum("frauds")) < pr_tolerance)
+
+    points = cumulate_bounded(buckets.withColumnRenamed("bucket", "score"), keys)
+    estimates, found = checkpoint_and_measure(
+        ranking_metrics(points, keys, certain.alias("certain")).where("roc_auc IS NOT NULL"),
+        doubtful=F.expr("count_if(NOT certain)"),
     )
-    return outcomes.selectExpr("* EXCEPT (tn, served_f1)", f"{F1} AS tuned_f1", "served_f1")
+    trusted = estimates.where("certain").drop("certain")
+    if not found["doubtful"]:
+        return trusted
+    doubtful = Lookup(estimates.where("NOT certain").select(*keys), *keys)
+    return trusted.unionByName(ranking_metrics(curve_points(doubtful.attach(scored, "score_id"), keys), keys))

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskflow.frames import derive, derive_once, project
-from riskflow.functions import strict_json
-from riskflow.functions.scalars import is_one_of, literal
+from riskflow.frames import union_all, with_costly_columns
+from riskflow.functions.addresses import content_id
+from riskflow.functions.strict_json import as_identifier, as_number, as_text, object_fields, token
 
 SCORING_SERVICE = "inference-service"
 
@@ -18,39 +19,53 @@ TOPICS = {
     "training_completed": ("model_version", "run_id", "primary_metric", "job_id"),
     "model_deployed": ("model_version", "service", "primary_metric", "model_path", "run_id"),
 }
-TEXT_FIELDS = ("dataset_version", "client_id", "job_id", "model_version", "run_id", "service", "reason")
+
+# The fields that consumers read, and how.
+FIELDS = {
+    "batch_id": as_identifier,
+    "dataset_version": as_text,
+    "client_id": as_text,
+    "job_id": as_text,
+    "model_version": as_text,
+    "run_id": as_text,
+    "service": as_text,
+    "reason": as_text,
+    "primary_metric": as_number,
+}
 
 
 def messages(
-    subjects: DataFrame, topic: str, *kept: str, at: str = "current_timestamp()", fields: Sequence[str] = ()
+    subjects: DataFrame, topic: str, *kept: str, at: str | None = None, without: Sequence[str] = ()
 ) -> DataFrame:
-    """One message on ``topic`` per row, filled from the columns named like the topic's fields. Nulls are written out."""
-    payload = f"struct('{topic}' AS event_type, {', '.join(fields or TOPICS[topic])})"
-    bodies = project(
-        subjects, *kept, queue_name=literal(topic), enqueued_at=at, body=f"to_json({payload}, map('ignoreNullFields', 'false'))"
+    """One message on ``topic`` per row, filled from the columns named like the topic's fields. Nulls are written out.
+
+    It is stamped with the time in the column ``at``, or else with the present time.
+    """
+    payload = F.struct(F.lit(topic).alias("event_type"), *(name for name in TOPICS[topic] if name not in without))
+    bodies = subjects.select(
+        *kept,
+        F.lit(topic).alias("queue_name"),
+        (F.col(at) if at else F.current_timestamp()).alias("enqueued_at"),
+        F.to_json(payload, {"ignoreNullFields": "false"}).alias("body"),
     )
-    return derive(bodies, message_id="shiftrightunsigned(xxhash64(body), 1)")
+    return bodies.withColumn("message_id", content_id("body"))
 
 
-def decode(raw: DataFrame) -> DataFrame:
-    """Add the body's fields as typed columns, and the ``fault`` of a message that can't be used.
+def decode(raw: DataFrame, names: Sequence[str] = tuple(FIELDS)) -> DataFrame:
+    """Add ``batch_id`` and the other named fields as typed columns, and the ``fault`` of a message that can't be used.
 
     ``for_scoring`` tells whether the message addresses the scoring service, as it does by naming no service at all.
     """
-    parsed = derive_once(raw, fields=strict_json.object_fields("body", ["batch_id", *TEXT_FIELDS, "primary_metric"]))
-    typed = derive_once(
-        parsed,
-        batch_id=strict_json.as_identifier("fields.batch_id"),
-        **{name: strict_json.as_text(f"fields.{name}") for name in TEXT_FIELDS},
-        primary_metric=strict_json.as_number("fields.primary_metric"),
+    tokens = {name: token(F.col("fields"), name) for name in ("batch_id", "service", *names)}
+    parsed = with_costly_columns(raw, {"fields": object_fields(F.col("body"), tokens)})
+    typed = parsed.withColumns({name: FIELDS[name](own) for name, own in tokens.items()})
+    fault = (
+        F.when(~F.col("queue_name").isin(*TOPICS), "unknown_queue")
+        .when(F.isnull("fields"), "not_a_json_object")
+        .when(F.expr("queue_name = 'data_ingested' AND batch_id IS NULL"), "no_usable_batch_id")
     )
-    fault = f"""CASE
-        WHEN NOT {is_one_of("queue_name", TOPICS)} THEN 'unknown_queue'
-        WHEN fields IS NULL THEN 'not_a_json_object'
-        WHEN queue_name = 'data_ingested' AND batch_id IS NULL THEN 'no_usable_batch_id'
-    END"""
-    for_scoring = f"fields.service IS NULL OR is_variant_null(fields.service) OR service <=> '{SCORING_SERVICE}'"
-    return project(typed, "* EXCEPT (fields)", fault=fault, for_scoring=for_scoring)
+    for_scoring = tokens["service"].isNull() | F.col("service").eqNullSafe(SCORING_SERVICE)
+    return typed.withColumns({"fault": fault, "for_scoring": for_scoring}).drop("fields")
 
 
 def lost_messages(batches: DataFrame, jobs: DataFrame, sent: DataFrame) -> DataFrame:
@@ -58,15 +73,20 @@ def lost_messages(batches: DataFrame, jobs: DataFrame, sent: DataFrame) -> DataF
 
     They are rebuilt from the catalog and the job table, which don't record a retraining's reason or a model's metric.
     """
+    batches = batches.withColumn("subject", F.col("batch_id").cast("string"))
+    jobs = jobs.withColumn("subject", F.col("job_id"))
     dispatched = jobs.where("task_id IS NOT NULL")
-    of_job = "job_id AS subject"
-    request_fields = TOPICS["training_requested"]
-    expected = messages(batches, "data_ingested", "string(batch_id) AS subject", at="created_at")
-    for subjects, topic, at, fields in [
-        (dispatched.where("NOT job_type <=> 'retraining'"), "training_requested", "created_at", request_fields),
-        (dispatched.where("job_type = 'retraining'"), "retraining_requested", "created_at", request_fields),
-        (jobs.where("status = 'completed'"), "training_completed", "finished_at", ("model_version", "run_id", "job_id")),
-    ]:
-        expected = expected.unionByName(messages(subjects, topic, of_job, at=at, fields=fields))
-    named = project(decode(sent), "queue_name", subject="IF(queue_name = 'data_ingested', string(batch_id), job_id)")
-    return expected.join(named.distinct(), ["queue_name", "subject"], "left_anti")
+    causes = {
+        "data_ingested": (batches, "created_at"),
+        "training_requested": (dispatched.where("NOT job_type <=> 'retraining'"), "created_at"),
+        "retraining_requested": (dispatched.where("job_type = 'retraining'"), "created_at"),
+        "training_completed": (jobs.where("status = 'completed'"), "finished_at"),
+    }
+    expected = union_all(
+        messages(subjects, topic, "subject", at=time, without=("reason", "primary_metric"))
+        for topic, (subjects, time) in causes.items()
+    )
+    announced = decode(sent, ["job_id"]).selectExpr(
+        "queue_name", "IF(queue_name = 'data_ingested', string(batch_id), job_id) AS subject"
+    )
+    return expected.join(announced.distinct(), ["queue_name", "subject"], "left_anti")

@@ -1,11 +1,12 @@
 """The model's view of a transaction, and per-batch summaries of it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from riskflow.frames import aggregate, derive, project
-from riskflow.functions.scalars import array_of, finite, literal
+from riskflow.functions.scalars import constant, finite
 
 # The numeric features in model order: seven given columns, then four that test whether the balances add up.
 GIVEN_FEATURES = (
@@ -21,36 +22,39 @@ NUMERIC_FEATURES = (*GIVEN_FEATURES, *BALANCE_FEATURES)
 ALL_FEATURES = (*NUMERIC_FEATURES, "type")
 TARGET = "isfraud"
 
-LABEL = f"IF({TARGET} IN (0, 1), int({TARGET}), NULL)"
-FEATURE_NAME = f"{literal(NUMERIC_FEATURES)}[feature_no]"
 
+def label() -> Column:
+    """The target where it is 0 or 1, else null."""
+    return F.when(F.col(TARGET).isin(0, 1), F.col(TARGET).cast("int")).alias("label")
 
-def numeric_features(transactions: DataFrame, *kept: str, **appended: str) -> DataFrame:
-    """The ``kept`` columns, the numeric features as finite doubles or null, and the ``appended`` columns."""
+
+def feature_name(feature_no: Column | str) -> Column:
+    return F.get(constant(NUMERIC_FEATURES, "array<string>"), feature_no).alias("feature")
+
+
+@cache
+def numeric_features() -> tuple[Column, ...]:
+    """The numeric features of a transaction, each a finite double or null."""
     formulas = {name: f"double({name})" for name in GIVEN_FEATURES} | BALANCE_FEATURES
-    return project(transactions, *kept, **{name: finite(formula) for name, formula in formulas.items()}, **appended)
+    return tuple(finite(F.expr(formula)).alias(name) for name, formula in formulas.items())
 
 
 def feature_frame(transactions: DataFrame) -> DataFrame:
     """Stored rows as ids, features and ``label``. Account names are left out: a model must not learn them."""
-    return numeric_features(transactions, "row_id", "batch_id", type="type", label=LABEL)
+    return transactions.select("row_id", "batch_id", *numeric_features(), "type", label())
 
 
-def feature_summary(features: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
-    """One row per group and feature. Each measure is an aggregate with ``{0}`` in place of the feature.
+def per_feature(measure: Callable[[str], Column]) -> Column:
+    """An array of one measure of every numeric feature."""
+    return F.array(*map(measure, NUMERIC_FEATURES))
 
-    The features are aggregated side by side and only then turned into rows, so each transaction is grouped once.
-    """
 
-    def summary(feature: str) -> str:
-        fields = ", ".join(f"{sql.format(feature)} AS {name}" for name, sql in measures.items())
-        return f"struct('{feature}' AS feature, {fields})"
+def feature_summary(features: DataFrame, keys: Sequence[str], /, **measures: Callable[[str], Column]) -> DataFrame:
+    """One row per group and ``feature``, with the group's ``rows_count`` and the given aggregates of the feature.
 
-    wide = aggregate(features, keys, summaries=array_of(map(summary, NUMERIC_FEATURES)))
-    return wide.selectExpr(*keys, "inline(summaries)")
-
-
-def label_counts(rows: DataFrame, key: str) -> DataFrame:
-    """Per ``key``, how many of the rows' ``label`` are frauds or missing."""
-    counts = aggregate(rows, [key], rows_count="count(*)", frauds="count_if(label = 1)", labelled="count(label)")
-    return derive(counts, unlabelled="rows_count - labelled").drop("labelled")
+    The features are aggregated side by side and only then turned into rows, so each transaction is grouped once.
+    """
+    arrays = [per_feature(measure).alias(name) for name, measure in measures.items()]
+    wide = features.groupBy(*keys).agg(F.count("*").alias("rows_count"), *arrays)
+    wide = wide.withColumn("feature", constant(NUMERIC_FEATURES, "array<string>"))
+    return wide.select(*keys, "rows_count", F.inline(F.arrays_zip("feature", *measures)))

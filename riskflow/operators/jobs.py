@@ -1,10 +1,10 @@
 """Training jobs as a log of status updates, and the job table that the log folds into."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from riskflow.checkpoints import checkpoint
-from riskflow.frames import aggregate, derive, project
-from riskflow.functions.scalars import literal
+from riskflow.checkpoints import checkpoint_and_measure
+from riskflow.functions.scalars import constant
 from riskflow.functions.times import seconds_between, utc_week
 from riskflow.operators.medians import exact_medians
 
@@ -13,46 +13,42 @@ SOFT_LIMIT_SECONDS = 25 * 60
 HARD_LIMIT_SECONDS = 30 * 60
 
 
-def _update(extreme: str, kinds: tuple[str, ...], *fields: str) -> str:
-    """The first (``min``) or last (``max``) update of the given kinds."""
-    listed = ", ".join(map(literal, kinds))
-    return f"{extreme}(IF(update_kind IN ({listed}), struct({', '.join(['updated_at', 'update_id', *fields])}), NULL))"
+def _update(kinds: list[str], *fields: str) -> Column:
+    """An update of one of the kinds as a struct that sorts by time; null for other updates."""
+    return F.when(F.col("update_kind").isin(kinds), F.struct("updated_at", "update_id", *fields))
 
 
 def fold_updates(updates: DataFrame) -> DataFrame:
     """One row per ``job_id`` with its state; ``created_at`` is null as long as no ``queued`` update has come.
 
     Applying updates in order leaves each field as the first or last update of some kind set it. So the fold is a plain
-    aggregate: it needs no sort, ignores the order of arrival, and works on a stream as it is. Only ``attempts`` needs
-    the updates to be free of repeats.
+    aggregate: it ignores the order of arrival, and works on a stream as it is. Only ``attempts`` needs the updates to
+    be free of repeats.
     """
-    extremes = aggregate(
-        updates,
-        ["job_id"],
-        queued=_update("min", ("queued",), "job_type", "batch_id", "dataset_version"),
-        attached=_update("max", ("task_attached",), "task_id"),
-        moved=_update("max", ("running", "completed", "failed"), "update_kind"),
-        ended=_update("max", ("completed", "failed"), "update_kind", "error_message"),
-        completed=_update("max", ("completed",), "model_version", "run_id"),
-        last_start="max(IF(update_kind = 'running', updated_at, NULL))",
-        first_failure="min(IF(update_kind = 'failed', updated_at, NULL))",
-        attempts="count_if(update_kind = 'running')",
+    extremes = updates.groupBy("job_id").agg(
+        F.min(_update(["queued"], "job_type", "batch_id", "dataset_version")).alias("queued"),
+        F.max(_update(["task_attached"], "task_id")).alias("attached"),
+        F.max(_update(["running", "completed", "failed"], "update_kind")).alias("moved"),
+        F.max(_update(["completed", "failed"], "update_kind", "error_message")).alias("ended"),
+        F.max(_update(["completed"], "model_version", "run_id")).alias("completed"),
+        F.expr("max(IF(update_kind = 'running', updated_at, NULL)) AS last_start"),
+        F.expr("min(IF(update_kind = 'failed', updated_at, NULL)) AS first_failure"),
+        F.expr("count_if(update_kind = 'running') AS attempts"),
     )
-    return project(
-        extremes,
+    return extremes.selectExpr(
         "job_id",
         "queued.job_type",
         "queued.batch_id",
         "queued.dataset_version",
         "attached.task_id",
-        status="coalesce(moved.update_kind, 'queued')",
-        created_at="queued.updated_at",
-        started_at="coalesce(last_start, first_failure)",
-        finished_at="ended.updated_at",
-        error_message="IF(ended.update_kind = 'failed', ended.error_message, NULL)",
-        model_version="completed.model_version",
-        run_id="completed.run_id",
-        attempts="attempts",
+        "coalesce(moved.update_kind, 'queued') AS status",
+        "queued.updated_at AS created_at",
+        "coalesce(last_start, first_failure) AS started_at",
+        "ended.updated_at AS finished_at",
+        "IF(ended.update_kind = 'failed', ended.error_message, NULL) AS error_message",
+        "completed.model_version",
+        "completed.run_id",
+        "attempts",
     )
 
 
@@ -61,51 +57,58 @@ def job_table(updates: DataFrame) -> DataFrame:
     return fold_updates(updates).where("created_at IS NOT NULL").drop("attempts")
 
 
-def status_updates(jobs: DataFrame, kind: str, *fields: str, at: str = "current_timestamp()") -> DataFrame:
-    """A log row for each job. ``kind`` is an expression, and ``fields`` are the columns that the update sets.
+def status_updates(jobs: DataFrame, kind: Column, *fields: str, at: str | None = None) -> DataFrame:
+    """A log row for each job that sets the given ``fields``, stamped with the column ``at`` or the present time.
 
     Ids rise along a job's life, so updates written in the same instant keep their order.
     """
-    update_id = f"shiftrightunsigned(xxhash64(job_id), 4) + array_position({literal(STATUSES)}, {kind})"
-    return project(jobs, "job_id", *fields, update_id=update_id, update_kind=kind, updated_at=at)
+    stage = F.array_position(constant(STATUSES, "array<string>"), kind)
+    return jobs.select(
+        "job_id",
+        *fields,
+        (F.shiftrightunsigned(F.xxhash64("job_id"), 4) + stage).alias("update_id"),
+        kind.alias("update_kind"),
+        (F.col(at) if at else F.current_timestamp()).alias("updated_at"),
+    )
 
 
 def timing_report(jobs: DataFrame) -> DataFrame:
     """Outcomes, queue waits and run times by week and job type."""
-    timed = project(
-        jobs,
-        "job_id",
-        "status",
-        week_start=utc_week("created_at"),
-        job_type="coalesce(job_type, 'training')",
-        wait=seconds_between("created_at", "started_at"),
-        run=f"IF(status = 'completed', {seconds_between('started_at', 'finished_at')}, NULL)",
+    status = F.col("status")
+    timed, size = checkpoint_and_measure(
+        jobs.select(
+            "job_id",
+            "status",
+            utc_week("created_at").alias("week_start"),
+            F.coalesce("job_type", F.lit("training")).alias("job_type"),
+            seconds_between("created_at", "started_at").alias("wait"),
+            F.when(status == "completed", seconds_between("started_at", "finished_at")).alias("run"),
+        ),
+        jobs=F.count("*"),
     )
-    report = exact_medians(
-        checkpoint(timed),
-        ["week_start", "job_type"],
-        ["run"],
-        "job_id",
-        jobs="count(*)",
-        **{f"{status}_jobs": f"count_if(status = '{status}')" for status in STATUSES},
-        mean_wait_seconds="avg(wait)",
-        max_wait_seconds="max(wait)",
-        longest="max(run)",
+    measures = [
+        F.count("*").alias("jobs"),
+        *(F.count_if(status == name).alias(f"{name}_jobs") for name in STATUSES),
+        F.avg("wait").alias("mean_wait_seconds"),
+        F.max("wait").alias("max_wait_seconds"),
+        F.max("run").alias("longest"),
+    ]
+    return exact_medians(timed, ["week_start", "job_type"], ["run"], "job_id", measures, size["jobs"]).selectExpr(
+        "* EXCEPT (medians, longest)", "medians[0] AS median_run_seconds", "longest AS max_run_seconds"
     )
-    return project(report, "* EXCEPT (medians, longest)", median_run_seconds="medians[0]", max_run_seconds="longest")
 
 
 def overdue(updates: DataFrame) -> DataFrame:
     """Jobs that ran, or are still running, past a time limit. 'Now' is the time of the latest update."""
-    now = aggregate(updates, [], now="unix_micros(max(updated_at))").first().now
-    end = f"IF(status = 'running', timestamp_micros({literal(now or 0)}), finished_at)"
-    timed = derive(job_table(updates), run_seconds=seconds_between("started_at", end))
-    return project(
-        timed.where(f"run_seconds > {SOFT_LIMIT_SECONDS}"),
+    now = updates.agg(F.unix_micros(F.max("updated_at"))).first()[0] or 0
+    is_running = F.col("status") == "running"
+    end = F.when(is_running, F.timestamp_micros(F.lit(now))).otherwise(F.col("finished_at"))
+    seconds = seconds_between("started_at", end)
+    return job_table(updates).where(seconds > SOFT_LIMIT_SECONDS).select(
         "job_id",
         "status",
         "batch_id",
-        "run_seconds",
-        limit_passed=f"IF(run_seconds > {HARD_LIMIT_SECONDS}, 'hard', 'soft')",
-        needs_restart=f"status = 'running' AND run_seconds > {HARD_LIMIT_SECONDS}",
+        seconds.alias("run_seconds"),
+        F.when(seconds > HARD_LIMIT_SECONDS, "hard").otherwise("soft").alias("limit_passed"),
+        (is_running & (seconds > HARD_LIMIT_SECONDS)).alias("needs_restart"),
     )

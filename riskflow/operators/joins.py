@@ -1,13 +1,11 @@
 """Joins of a per-key lookup onto rows whose keys may be hot."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.checkpoints import checkpoint, checkpoint_and_measure
-from riskflow.frames import aggregate, derive, project
-from riskflow.functions.scalars import is_one_of
 
 BROADCAST_BYTES = 64 << 20
 ROWS_PER_TASK = 1_000_000
@@ -16,18 +14,20 @@ LISTED_KEYS = 1_000
 
 
 class Lookup:
-    """A table with one row per key, computed once and measured so that joins to it can pick a safe strategy."""
+    """A table with one row per key, computed once and measured so that joins to it can pick a safe strategy.
 
-    def __init__(self, frame: DataFrame, *keys: str):
-        row_bytes = f"octet_length(string(struct(*))) + {16 * len(frame.columns)}"
-        self.frame, size = checkpoint_and_measure(frame, count="count(*)", bytes=f"coalesce(sum({row_bytes}), 0)")
+    Further aggregates can be ``measured`` in the same pass.
+    """
+
+    def __init__(self, frame: DataFrame, *keys: str, **measures: Column):
+        row_bytes = F.expr("octet_length(string(struct(*)))") + 16 * len(frame.columns)
+        self.frame, self.measured = checkpoint_and_measure(frame, rows=F.count("*"), bytes=F.sum(row_bytes), **measures)
         self.keys = list(keys)
-        self.count = size["count"]
-        self.bytes = size["bytes"]
+        self.count = self.measured["rows"]
 
     def attach(self, rows: DataFrame, salt_by: str, how: str = "inner") -> DataFrame:
         """Join to ``rows``: by broadcast if the lookup is small, else with hot keys split by their ``salt_by``."""
-        if self.bytes <= BROADCAST_BYTES:
+        if (self.measured["bytes"] or 0) <= BROADCAST_BYTES:
             return rows.join(F.broadcast(self.frame), self.keys, how)
         return salted_join(rows, self.frame, self.keys, salt_by, how)
 
@@ -38,23 +38,29 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by
     The list of heavy keys is broadcast, and holds at most ``SALTED_KEYS`` hashes. Every other key joins unsalted; it
     has no more than ``ROWS_PER_TASK`` rows or one ``SALTED_KEYS``-th of all rows.
     """
-    key_hash = f"xxhash64({', '.join(keys)})"
-    sizes = aggregate(rows, [f"{key_hash} AS _key"], size="count(*)").where(f"size > {ROWS_PER_TASK}")
-    heaviest = sizes.orderBy(F.desc("size")).limit(SALTED_KEYS)
-    ways = F.broadcast(checkpoint(project(heaviest, "_key", _ways=f"ceil(size / {ROWS_PER_TASK})")))
+    key_hash = F.xxhash64(*keys)
+    needs = rows.groupBy(key_hash.alias("_key")).agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias("_ways"))
+    heavy = F.broadcast(checkpoint(needs.where("_ways > 1").orderBy(F.desc("_ways")).limit(SALTED_KEYS)))
+    ways = F.coalesce("_ways", F.lit(1))
 
-    def salted(frame: DataFrame, salt: str) -> DataFrame:
-        return derive(derive(frame, _key=key_hash).join(ways, "_key", "left"), _salt=salt).drop("_key", "_ways")
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
+        marked = frame.withColumn("_key", key_hash).join(heavy, "_key", "left")
+        return marked.withColumn("_salt", salt).drop("_key", "_ways")
 
-    spread_rows = salted(rows, f"pmod(xxhash64({salt_by}), coalesce(_ways, 1))")
-    copies = salted(lookup, "explode(sequence(0L, coalesce(_ways, 1) - 1))")
+    spread_rows = salted(rows, F.pmod(F.xxhash64(salt_by), ways))
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), ways - 1)))
     return spread_rows.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def is_listed(key: str, ids: Iterable[int]) -> Column:
+    """Whether an integer column holds one of the ids, as a filter that scans can skip files by."""
+    return F.expr(f"{key} IN ({', '.join(f'{number:d}L' for number in ids) or 'NULL'})")
+
+
 def restrict(rows: DataFrame, wanted: DataFrame, key: str, salt_by: str) -> DataFrame:
-    """The rows whose integer ``key`` occurs in ``wanted``. Few keys become a filter that the scan can skip files by."""
-    keys = wanted.select(key).distinct()
-    listed = keys.limit(LISTED_KEYS + 1).collect()
+    """The rows whose integer ``key`` occurs in ``wanted``: by a filter if there are few keys, else by a join."""
+    keys = wanted.select(key).dropna().distinct()
+    listed = keys.orderBy(key).limit(LISTED_KEYS + 1).collect()
     if len(listed) <= LISTED_KEYS:
-        return rows.where(is_one_of(key, [row[key] for row in listed]))
+        return rows.where(is_listed(key, (row[key] for row in listed)))
     return Lookup(keys, key).attach(rows, salt_by, "left_semi")

@@ -1,77 +1,91 @@
 """Exact medians per group, in bounded memory."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from riskflow.frames import aggregate, derive, project
-from riskflow.functions.scalars import INFINITY, array_of, literal
 from riskflow.operators.joins import Lookup
+from riskflow.operators.ordered import OVERALL, SO_FAR
 
-VALUES_PER_GROUP = 200_000
-GRID_STEPS = 500
-SKETCH_ACCURACY = 10 * GRID_STEPS
+VALUES_PER_GROUP = 50_000
+BUCKETS_PER_DOUBLING = 16
 
-# A narrowed bracket spans at most four grid steps, plus the error of the sketch.
-NARROWING = GRID_STEPS // 5
-
-_UNBOUNDED = f"named_struct('low', -{INFINITY}, 'high', {INFINITY})"
+# More than the magnitude of any double's binary exponent.
+_EXPONENT_OFFSET = 1_100
 
 
 def exact_medians(
-    frame: DataFrame, keys: Sequence[str], columns: Sequence[str], salt_by: str, /, **measures: str
+    frame: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    salt_by: str,
+    measures: Sequence[Column],
+    largest_group: float = math.inf,
 ) -> DataFrame:
-    """One row per group with ``medians``, an array in the order of ``columns``, and any further ``measures``.
+    """One row per group with ``medians``, an array in the order of ``columns``, and the further ``measures``.
 
     The keys must not be null and the columns must be finite doubles or null. A group of up to ``VALUES_PER_GROUP``
-    rows is simply sorted. For a larger one, mergeable quantile sketches first narrow a bracket around the middle until
-    no more than that many values lie inside; the values outside are only counted.
+    rows is simply sorted. A larger one is never gathered: its values are only counted, in ever finer buckets around
+    the middle. Knowing the size of the ``largest_group`` saves the search for such groups.
     """
-    brackets = _narrow_brackets(frame, keys, columns, salt_by)
-    unbounded = f"array_repeat({_UNBOUNDED}, {len(columns)})"
-    if brackets.count:
-        frame = derive(brackets.attach(frame, salt_by, "left"), brackets=f"coalesce(brackets, {unbounded})")
-    else:
-        frame = derive(frame, brackets=unbounded)
-
-    def ranked(rank: str) -> str:
-        return f"IF({rank} < s.below, s.low, coalesce(get(s.inside, int(least({rank} - s.below, s.within))), s.high))"
-
-    middle = f"{ranked('(s.total - 1) DIV 2')} / 2 + {ranked('s.total DIV 2')} / 2"
-    summaries = aggregate(frame, keys, summaries=_summaries(columns, "sort_array(collect_list({}))"), **measures)
-    return derive(summaries, medians=f"transform(summaries, s -> IF(s.total > 0, {middle}, NULL))").drop("summaries")
-
 
-def _summaries(columns: Sequence[str], inside_aggregate: str) -> str:
-    """Per column: its bracket, how many values lie below and within it, and an aggregate of those within."""
+    def by_sorting(rows: DataFrame) -> DataFrame:
+        values = F.array(*(F.sort_array(F.collect_list(name)) for name in columns))
+        middles = "transform(medians, v -> get(v, int((size(v) - 1) / 2)) / 2 + get(v, int(size(v) / 2)) / 2)"
+        return rows.groupBy(*keys).agg(values.alias("medians"), *measures).withColumn("medians", F.expr(middles))
 
-    def summary(index: int, value: str) -> str:
-        low, high = f"brackets[{index}].low", f"brackets[{index}].high"
-        inside = f"IF({value} > {low} AND {value} < {high}, {value}, NULL)"
-        return f"""struct(
-            max({low}) AS low, max({high}) AS high, count({value}) AS total, count_if({value} <= {low}) AS below,
-            count({inside}) AS within, {inside_aggregate.format(inside)} AS inside
-        )"""
+    if largest_group <= VALUES_PER_GROUP:
+        return by_sorting(frame)
+    large = Lookup(frame.groupBy(*keys).count().where(F.col("count") > VALUES_PER_GROUP), *keys)
+    if not large.count:
+        return by_sorting(frame)
+    large_rows = large.attach(frame, salt_by, "left_semi")
+    counted = large_rows.groupBy(*keys).agg(*measures).join(_by_counting(large_rows, keys, columns, salt_by), list(keys))
+    return by_sorting(large.attach(frame, salt_by, "left_anti")).unionByName(counted)
 
-    return array_of(summary(index, value) for index, value in enumerate(columns))
 
+def _by_counting(frame: DataFrame, keys: Sequence[str], columns: Sequence[str], salt_by: str) -> DataFrame:
+    """Narrow a bracket around the middle of every group and column until its ends are the two middle values.
 
-def _narrow_brackets(frame: DataFrame, keys: Sequence[str], columns: Sequence[str], salt_by: str) -> Lookup:
-    """For each large group, bounds that enclose the middle values of every column and few others."""
-    large = aggregate(frame, keys, size="count(*)").where(f"size > {VALUES_PER_GROUP}")
-    brackets = Lookup(project(large, *keys, brackets=f"array_repeat({_UNBOUNDED}, {len(columns)})", wide="TRUE"), *keys)
-
-    grid = literal([step / GRID_STEPS for step in range(GRID_STEPS + 1)])
-    summaries = _summaries(columns, f"percentile_approx({{}}, {grid}, {SKETCH_ACCURACY})")
-    low_step = f"floor(((s.total - 1) DIV 2 - s.below) / s.within * {GRID_STEPS}) - 1"
-    high_step = f"ceil((s.total DIV 2 + 1 - s.below) / s.within * {GRID_STEPS}) + 1"
-    narrowed = f"""transform(summaries, s -> named_struct(
-        'low', IF(s.within = 0 OR {low_step} < 0, s.low, get(s.inside, int(least({low_step}, {GRID_STEPS})))),
-        'high', IF(s.within = 0 OR {high_step} > {GRID_STEPS}, s.high, get(s.inside, int(greatest({high_step}, 0))))
-    ))"""
-    still_wide = f"exists(summaries, s -> s.within > {NARROWING * VALUES_PER_GROUP})"
-
-    while brackets.count and not brackets.frame.where("wide").isEmpty():
-        sketched = aggregate(brackets.attach(frame, salt_by), keys, summaries=summaries)
-        brackets = Lookup(project(sketched, *keys, brackets=narrowed, wide=still_wide), *keys)
-    return brackets
+    The first buckets are logarithmic, so they suit any range. Each later pass cuts the bracket into
+    ``VALUES_PER_GROUP`` equal parts, or into its distinct values once it holds no more than that. A trillion values
+    take three or four passes.
+    """
+    series = [*keys, "column_no"]
+    values = frame.select(*keys, salt_by, F.posexplode(F.array(*columns)).alias("column_no", "value"))
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    magnitude = F.floor((F.log2(F.abs(value)) + _EXPONENT_OFFSET) * BUCKETS_PER_DOUBLING)
+    part_of_bracket = (
+        F.when(value < low, -math.inf)
+        .when(value > high, math.inf)
+        .when(F.col("settled") | (F.col("inside") <= VALUES_PER_GROUP), value)
+        .otherwise(F.floor((value - low) / (high - low) * VALUES_PER_GROUP))
+    )
+    brackets = _middle_buckets(values, series, F.signum(value) * F.zeroifnull(magnitude))
+    while not brackets.measured["all_settled"]:
+        brackets = _middle_buckets(brackets.attach(values, salt_by), series, part_of_bracket)
+    medians = F.sort_array(F.collect_list(F.struct("column_no", (low / 2 + high / 2).alias("median"))))
+    return brackets.frame.groupBy(*keys).agg(medians["median"].alias("medians"))
+
+
+def _middle_buckets(values: DataFrame, series: Sequence[str], bucket: Column) -> Lookup:
+    """The range of the bucket that holds the middle. If the middle falls between two buckets, their facing ends."""
+    buckets = values.groupBy(*series, bucket.alias("bucket")).agg(
+        F.count("value").alias("size"), F.min("value").alias("smallest"), F.max("value").alias("largest")
+    )
+    in_order = Window.partitionBy(*series).orderBy("bucket")
+    placed = buckets.withColumns(
+        {
+            "through": F.sum("size").over(in_order.rowsBetween(*SO_FAR)),
+            "total": F.sum("size").over(in_order.rowsBetween(*OVERALL)),
+        }
+    )
+    brackets = placed.where("total BETWEEN 2 * (through - size) AND 2 * through").groupBy(*series).agg(
+        F.expr("IF(count(*) = 2, min(largest), min(smallest)) AS low"),
+        F.expr("IF(count(*) = 2, max(smallest), max(largest)) AS high"),
+        F.expr("count(*) = 2 OR min(smallest) <=> max(largest) AS settled"),
+        F.sum("size").alias("inside"),
+    )
+    return Lookup(brackets, *series, all_settled=F.min("settled"))

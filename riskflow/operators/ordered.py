@@ -1,75 +1,73 @@
 """Window aggregates and as-of joins over groups too large for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskflow.checkpoints import checkpoint_and_measure
-from riskflow.frames import aggregate, derive, project
+from riskflow.frames import named
 
-BEFORE = "UNBOUNDED PRECEDING AND 1 PRECEDING"
-SO_FAR = "UNBOUNDED PRECEDING AND CURRENT ROW"
-OVERALL = "UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+BEFORE = (Window.unboundedPreceding, -1)
+SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+OVERALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 @dataclass(frozen=True)
 class Running:
-    """The ``sum`` or ``max`` of a value over a span of the group's ordered rows."""
+    """The ``F.sum`` or ``F.max`` of a value over a span of the group's ordered rows."""
 
-    function: str
-    value: str
-    span: str = SO_FAR
-
-    def combine(self, own_slice: str, other_slices: str) -> str:
-        if self.span == OVERALL:
-            return f"coalesce({other_slices}, {own_slice})"
-        if self.function == "sum":
-            return f"coalesce({other_slices}, 0) + coalesce({own_slice}, 0)"
-        return f"greatest({other_slices}, {own_slice})"
+    function: Callable[[Column | str], Column]
+    value: Column | str
+    span: tuple[int, int] = SO_FAR
 
+    @classmethod
+    def count(cls, span: tuple[int, int] = SO_FAR) -> "Running":
+        """The number of rows in the span; by default that is the row's place in its group."""
+        return cls(F.sum, F.lit(1), span)
 
-ROW_NUMBER = Running("sum", "1L")
+    def combine(self, own_slice: str, other_slices: str) -> Column:
+        if self.span == OVERALL:
+            return F.coalesce(other_slices, own_slice)
+        if self.function is F.sum:
+            return F.zeroifnull(other_slices) + F.zeroifnull(own_slice)
+        return F.greatest(other_slices, own_slice)
 
 
-def running(frame: DataFrame, keys: Sequence[str], order: Sequence[str], /, **columns: Running) -> DataFrame:
-    """Add running aggregates per group of ``keys``, in ascending ``order``.
+def running(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], /, **columns: Running) -> DataFrame:
+    """Add running aggregates per group of ``keys``, following ``order``.
 
     A plain window would sort each group in one task. Here the rows are cut into even, ordered slices, each slice is
     windowed on its own, and a group that spans slices gets the totals of its other slices added. Only a slice's first
     and last group can span, so at most two such rows per slice are broadcast.
     """
-    ranged = frame.repartitionByRange(*map(F.expr, [*keys, *order]))
-    sliced, extent = checkpoint_and_measure(derive(ranged, _slice="spark_partition_id()"), last_slice="max(_slice)")
-    in_slice = f"PARTITION BY {', '.join([*keys, '_slice'])} ORDER BY {', '.join(order)}"
-    local = {
-        name: f"{column.function}({column.value}) OVER ({in_slice} ROWS BETWEEN {column.span})"
-        for name, column in columns.items()
-    }
-    windowed = derive(sliced, **local)
+    ranged = frame.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    sliced, extent = checkpoint_and_measure(ranged, last_slice=F.max("_slice"))
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    local = {name: own.function(own.value).over(in_slice.rowsBetween(*own.span)) for name, own in columns.items()}
     if not extent["last_slice"]:
-        return windowed.drop("_slice")
+        # Spark found the rows few enough for one slice, so they need no second shuffle.
+        return sliced.coalesce(1).withColumns(local).drop("_slice")
 
-    part = f"struct({', '.join([*keys, '_slice'])})"
-    joined = derive(windowed, _part=part).join(F.broadcast(_other_slices(sliced, keys, part, columns)), "_part", "left")
-    combined = derive(joined, **{name: column.combine(name, f"_others.{name}") for name, column in columns.items()})
+    parts = sliced.withColumns(local).withColumn("_part", F.struct(*keys, "_slice"))
+    joined = parts.join(F.broadcast(_other_slices(sliced, keys, columns)), "_part", "left")
+    combined = joined.withColumns({name: own.combine(name, f"_others.{name}") for name, own in columns.items()})
     return combined.drop("_slice", "_part", "_others")
 
 
-def _other_slices(sliced: DataFrame, keys: Sequence[str], part: str, columns: dict[str, Running]) -> DataFrame:
+def _other_slices(sliced: DataFrame, keys: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
     """What the rest of a group adds to each of its slices, for the groups that have several."""
-    totals = aggregate(
-        sliced, [*keys, "_slice"], **{name: f"{column.function}({column.value})" for name, column in columns.items()}
-    )
-    group = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    others = ", ".join(
-        f"{column.function}({name}) OVER ({group} ORDER BY _slice "
-        f"ROWS BETWEEN {OVERALL if column.span == OVERALL else BEFORE}) AS {name}"
-        for name, column in columns.items()
+    totals = sliced.groupBy(*keys, "_slice").agg(*(own.function(own.value).alias(name) for name, own in columns.items()))
+    slices = Window.partitionBy(*keys).orderBy("_slice")
+    earlier, every = slices.rowsBetween(*BEFORE), slices.rowsBetween(*OVERALL)
+    others = {name: own.function(name).over(every if own.span == OVERALL else earlier) for name, own in columns.items()}
+    spans = totals.select(
+        F.struct(*keys, "_slice").alias("_part"),
+        F.struct(*named(others)).alias("_others"),
+        F.count("*").over(every).alias("slices"),
     )
-    spanning = project(totals, _part=part, _others=f"struct({others})", slices=f"count(*) OVER ({group})")
-    return spanning.where("slices > 1").drop("slices")
+    return spans.where("slices > 1").drop("slices")
 
 
 def join_as_of(
@@ -80,11 +78,12 @@ def join_as_of(
     Each order names a time and then a bigint that breaks ties. Events and states are merged into one timeline, so the
     cost is that of sorting them, however many states a key has.
     """
-    fields = [*state_order, *(name for name in states.columns if name not in state_order)]
-    (event_time, event_tie), (state_time, state_tie) = event_order, state_order
-    timeline = derive(events, _time=event_time, _is_event="TRUE", _tie=event_tie).unionByName(
-        project(states, *keys, _time=state_time, _is_event="FALSE", _tie=state_tie, _new=f"struct({', '.join(fields)})"),
-        allowMissingColumns=True,
-    )
-    carried = running(timeline, keys, ["_time", "_is_event", "_tie"], state=Running("max", "_new"))
+
+    def position(time: str, tie: str, is_event: bool) -> dict[str, Column]:
+        return {"_time": F.col(time), "_is_event": F.lit(is_event), "_tie": F.col(tie)}
+
+    state = F.struct(*state_order, *(name for name in states.columns if name not in state_order))
+    changes = states.select(*keys, *named(position(*state_order, False)), state.alias("_new"))
+    timeline = events.withColumns(position(*event_order, True)).unionByName(changes, allowMissingColumns=True)
+    carried = running(timeline, keys, ["_time", "_is_event", "_tie"], state=Running(F.max, "_new"))
     return carried.where("_is_event").drop("_time", "_is_event", "_tie", "_new")

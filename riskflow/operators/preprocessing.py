@@ -3,93 +3,96 @@
 A fitted preprocessor is a plain struct, so it can be joined to rows, stored in a table and applied without Python.
 """
 
-from pyspark.sql import DataFrame, Row
+import math
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
 from riskflow.checkpoints import checkpoint
-from riskflow.frames import aggregate, derive, project
-from riskflow.functions.scalars import array_of, literal
-from riskflow.operators.features import FEATURE_NAME, NUMERIC_FEATURES
+from riskflow.functions.scalars import constant
+from riskflow.operators.features import ALL_FEATURES, NUMERIC_FEATURES
 from riskflow.operators.joins import Lookup
 from riskflow.operators.medians import exact_medians
 from riskflow.sources.tables import PREPROCESSOR
 
-_FREQUENT_TYPE = "min(IF(type IS NULL, NULL, struct(-size, type))).type"
 
-IMPUTED_COUNT = " + ".join(
-    [
-        *(f"int({name} IS NULL AND preprocessor.medians[{no}] IS NOT NULL)" for no, name in enumerate(NUMERIC_FEATURES)),
-        "int(type IS NULL AND preprocessor.frequent_type IS NOT NULL)",
-    ]
-)
+def _frequent_type() -> Column:
+    return F.mode("type", deterministic=True).alias("frequent_type")
 
 
-def _type_counts(features: DataFrame, key: str) -> DataFrame:
-    return aggregate(features, [key, "type"], size="count(*)")
+def _fills() -> dict[str, Column]:
+    """What a row's ``preprocessor`` puts in place of each missing feature."""
+    medians = F.col("preprocessor.medians")
+    numbers = {name: F.get(medians, no) for no, name in enumerate(NUMERIC_FEATURES)}
+    return numbers | {"type": F.col("preprocessor.frequent_type")}
 
 
-def fit_preprocessors(features: DataFrame, key: str) -> DataFrame:
+def fit_preprocessors(features: DataFrame, key: str, largest_group: float = math.inf) -> DataFrame:
     """Per ``key``, a ``preprocessor``: the exact medians, the most frequent type and all distinct types."""
-    types = aggregate(
-        _type_counts(features, key), [key], frequent_type=_FREQUENT_TYPE, types="sort_array(collect_list(type))"
-    )
-    fitted = exact_medians(features, [key], NUMERIC_FEATURES, "row_id").join(types, key)
-    return project(fitted, key, preprocessor="struct(medians, frequent_type, types)")
+    type_measures = [_frequent_type(), F.sort_array(F.collect_set("type")).alias("types")]
+    fitted = exact_medians(features, [key], NUMERIC_FEATURES, "row_id", type_measures, largest_group)
+    return fitted.select(key, F.struct("medians", "frequent_type", "types").alias("preprocessor"))
 
 
 def fill_values(features: DataFrame, key: str) -> DataFrame:
     """Per ``key`` and feature, the value that would fill its gaps and the number of gaps."""
-    gaps = array_of(f"count_if({name} IS NULL)" for name in NUMERIC_FEATURES)
-    medians = exact_medians(features, [key], NUMERIC_FEATURES, "row_id", gaps=gaps)
-    numbers = project(
-        medians.selectExpr(key, "gaps", "posexplode_outer(medians) AS (feature_no, median)"),
+    gaps = F.array(*(F.count_if(F.isnull(name)) for name in ALL_FEATURES)).alias("gaps")
+    fitted = exact_medians(features, [key], NUMERIC_FEATURES, "row_id", [_frequent_type(), gaps])
+    by_feature = fitted.select("*", F.posexplode(constant(ALL_FEATURES, "array<string>")).alias("no", "feature"))
+    return by_feature.select(
         key,
-        feature=FEATURE_NAME,
-        fill_number="median",
-        fill_text="string(NULL)",
-        missing_count="gaps[feature_no]",
-    )
-    types = aggregate(
-        _type_counts(features, key),
-        [key],
-        feature="'type'",
-        fill_text=_FREQUENT_TYPE,
-        missing_count="sum(IF(type IS NULL, size, 0))",
+        "feature",
+        F.get("medians", "no").alias("fill_number"),
+        F.when(F.col("feature") == "type", F.col("frequent_type")).alias("fill_text"),
+        F.get("gaps", "no").alias("missing_count"),
     )
-    return numbers.unionByName(types, allowMissingColumns=True)
 
 
 def with_preprocessor(features: DataFrame, preprocessor: Row | None) -> DataFrame:
     """Give every row the same fitted preprocessor, as a constant."""
-    value = f"struct({', '.join(map(literal, preprocessor))})" if preprocessor else "NULL"
-    return derive(features, preprocessor=f"CAST({value} AS {PREPROCESSOR})")
+    return features.withColumn("preprocessor", constant(preprocessor and preprocessor.asDict(), PREPROCESSOR))
+
+
+def imputed_count() -> Column:
+    """How many of a row's values ``impute`` will replace."""
+    return sum((F.isnull(name) & F.isnotnull(fill)).cast("int") for name, fill in _fills().items())
+
+
+def impute(features: DataFrame) -> DataFrame:
+    """Fill the gaps by each row's own ``preprocessor``.
+
+    The added ``type_no`` is the position of the row's one-hot entry, counted from 1, or 0 for an unknown type.
+    """
+    filled = {name: F.coalesce(name, fill) for name, fill in _fills().items()}
+    type_no = F.zeroifnull(F.array_position("preprocessor.types", filled["type"])).cast("int")
+    return features.withColumns(filled | {"type_no": type_no})
 
 
-def encode(features: DataFrame) -> DataFrame:
-    """Add ``features``, the model's input vector, by each row's own ``preprocessor``.
+def feature_vector() -> Column:
+    """An imputed row as one array: its numbers, then its one-hot type.
 
     A feature that the preprocessor never saw a value of is left out, and a type that it never saw gives all zeros.
     """
-    absent = "double('nan')"
-    numbers = array_of(
-        f"IF(preprocessor.medians[{no}] IS NULL, {absent}, coalesce({name}, preprocessor.medians[{no}]))"
-        for no, name in enumerate(NUMERIC_FEATURES)
+    fills, type_no, zero = _fills(), F.col("type_no"), F.lit(0.0)
+    numbers = F.array(*(F.nvl2(fills[name], name, F.lit(math.nan)) for name in NUMERIC_FEATURES))
+    return F.concat(
+        F.array_remove(numbers, math.nan),
+        F.array_repeat(zero, type_no - 1),
+        F.array_repeat(F.lit(1.0), F.least(type_no, F.lit(1))),
+        F.array_repeat(zero, F.size("preprocessor.types") - type_no),
+    ).alias("features")
+
+
+def unseen_types(features: DataFrame, fitting_batch_id: int | None) -> DataFrame:
+    """Per batch, the types that an encoder fitted on one of the batches would turn into zeros."""
+    counts = checkpoint(
+        features.groupBy("batch_id", "type").agg(
+            F.count("*").alias("rows_count"), F.count_if(F.col("label") == 1).alias("frauds")
+        )
     )
-    type_no = "int(coalesce(array_position(preprocessor.types, coalesce(type, preprocessor.frequent_type)), 0))"
-    vector = f"""concat(
-        array_remove({numbers}, {absent}),
-        array_repeat(0D, type_no - 1),
-        array_repeat(1D, least(type_no, 1)),
-        array_repeat(0D, size(preprocessor.types) - type_no)
-    )"""
-    return derive(derive(features, type_no=type_no), features=vector).drop("type_no")
-
-
-def unseen_types(features: DataFrame, fitting_rows: DataFrame) -> DataFrame:
-    """Per batch, the types that an encoder fitted on ``fitting_rows`` would turn into zeros."""
-    counts = checkpoint(aggregate(features, ["batch_id", "type"], rows_count="count(*)", frauds="count_if(label = 1)"))
-    sizes = Lookup(aggregate(counts, ["batch_id"], batch_rows="sum(rows_count)"), "batch_id")
-    known = Lookup(fitting_rows.select("type").distinct(), "type")
-    unseen = known.attach(counts.where(f"type IS NOT NULL AND {literal(known.count > 0)}"), "batch_id", "left_anti")
-    return project(
-        sizes.attach(unseen, "type"), "batch_id", "type", "rows_count", "frauds", batch_share="rows_count / batch_rows"
+    known = Lookup(counts.where(F.col("batch_id") == fitting_batch_id).select("type"), "type")
+    unseen = known.attach(counts.where(F.isnotnull("type") & F.lit(known.count > 0)), "batch_id", "left_anti")
+    sizes = Lookup(counts.groupBy("batch_id").agg(F.sum("rows_count").alias("batch_rows")), "batch_id")
+    return sizes.attach(unseen, "type").selectExpr(
+        "batch_id", "type", "rows_count", "frauds", "rows_count / batch_rows AS batch_share"
     )

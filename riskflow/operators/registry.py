@@ -2,50 +2,57 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
-from riskflow.frames import aggregate, derive, project
+from riskflow.frames import with_costly_columns
 from riskflow.functions.addresses import version_name, version_number
-from riskflow.functions.scalars import not_nan
-from riskflow.operators.ordered import BEFORE, OVERALL, ROW_NUMBER, Running, join_as_of, running
+from riskflow.functions.scalars import constant, count_leading, not_nan
+from riskflow.operators.ordered import BEFORE, OVERALL, Running, join_as_of, running
 
 REGISTRATION_ORDER = ("created_at", "model_id")
-
-_METRIC = not_nan("primary_metric")
+INLINED_REIGNS = 1_000
 
 
 def champion(models: DataFrame) -> Row:
     """The champion's ``model_version`` and ``training_batch_id``; both are ``None`` if there is no champion."""
-    ranked = models.where("NOT isnan(primary_metric)").orderBy(
-        "primary_metric", *REGISTRATION_ORDER, ascending=[False, True, True]
-    )
-    return ranked.select("model_version", "training_batch_id").first() or Row(model_version=None, training_batch_id=None)
+    ranked = models.where("NOT isnan(primary_metric)").orderBy(F.desc("primary_metric"), *REGISTRATION_ORDER)
+    best = ranked.select("model_version", "training_batch_id").first()
+    return best or Row(model_version=None, training_batch_id=None)
+
+
+def first_registered(value: Column | str) -> Column:
+    """An aggregate over models: the value in the one that was registered first."""
+    return F.min_by(value, F.struct(*REGISTRATION_ORDER))
 
 
 def with_status(models: DataFrame) -> DataFrame:
     """Add ``registration_no``, ``metric_to_beat``, ``promoted`` and ``status``, and the number of ``registrations``."""
+    metric = not_nan("primary_metric")
     ranked = running(
         models,
         [],
         REGISTRATION_ORDER,
-        registration_no=ROW_NUMBER,
-        metric_to_beat=Running("max", _METRIC, BEFORE),
-        top_metric=Running("max", _METRIC, OVERALL),
-        registrations=Running("sum", "1L", OVERALL),
+        registration_no=Running.count(),
+        metric_to_beat=Running(F.max, metric, BEFORE),
+        top_metric=Running(F.max, metric, OVERALL),
+        registrations=Running.count(OVERALL),
+    )
+    return ranked.selectExpr(
+        "* EXCEPT (top_metric)",
+        "NOT isnan(primary_metric) AND (primary_metric > metric_to_beat) IS NOT FALSE AS promoted",
+        "CASE WHEN NOT promoted THEN 'validated' WHEN primary_metric = top_metric THEN 'best' ELSE 'archived' END status",
     )
-    promoted = "(NOT isnan(primary_metric) AND (primary_metric > metric_to_beat) IS NOT FALSE)"
-    status = f"CASE WHEN NOT {promoted} THEN 'validated' WHEN primary_metric = top_metric THEN 'best' ELSE 'archived' END"
-    return derive(ranked, promoted=promoted, status=status).drop("top_metric")
 
 
-def standings(models: DataFrame) -> DataFrame:
-    """``with_status`` for just the columns that identify and rank a model."""
-    return with_status(models.selectExpr(*REGISTRATION_ORDER, "model_version", "training_batch_id", "primary_metric"))
+def standings(models: DataFrame, *more: str) -> DataFrame:
+    """``with_status`` for just the columns that identify and rank a model, and any ``more``."""
+    return with_status(models.select(*REGISTRATION_ORDER, "model_version", "training_batch_id", "primary_metric", *more))
 
 
-def promotions(models: DataFrame) -> DataFrame:
+def promotions(models: DataFrame, *more: str) -> DataFrame:
     """The standings of every past and present champion."""
-    return standings(models).where("promoted")
+    return standings(models, *more).where("promoted")
 
 
 def timeline(models: DataFrame) -> DataFrame:
@@ -53,33 +60,45 @@ def timeline(models: DataFrame) -> DataFrame:
     reigns = running(
         promotions(models),
         [],
-        ["-registration_no"],
-        successor=Running("max", "struct(-registration_no AS rank, registration_no, created_at)", BEFORE),
-        reigns_left=ROW_NUMBER,
-        reigns=Running("sum", "1L", OVERALL),
+        [F.desc("registration_no")],
+        successor=Running(F.max, F.expr("struct(-registration_no AS rank, registration_no, created_at)"), BEFORE),
+        reigns_left=Running.count(),
+        reigns=Running.count(OVERALL),
     )
-    return project(
-        reigns,
+    return reigns.selectExpr(
         "model_version",
         "int(reigns - reigns_left + 1) AS reign_no",
         "training_batch_id",
         "primary_metric",
-        valid_from="created_at",
-        valid_to="successor.created_at",
-        metric_gain="primary_metric - metric_to_beat",
-        challengers="coalesce(successor.registration_no - 1, registrations) - registration_no",
+        "created_at AS valid_from",
+        "successor.created_at AS valid_to",
+        "primary_metric - metric_to_beat AS metric_gain",
+        "coalesce(successor.registration_no - 1, registrations) - registration_no AS challengers",
     )
 
 
 def with_champion_at(events: DataFrame, models: DataFrame, time: str, event_id: str) -> DataFrame:
-    """Add ``champion``, the model in charge at each event's ``time``; null before the first."""
-    described = [*REGISTRATION_ORDER, "model_version", "training_batch_id", "primary_metric", "model_path"]
-    champions = with_status(models.selectExpr(*described)).where("promoted").selectExpr(*described)
-    return join_as_of(events, champions, [], [time, event_id], REGISTRATION_ORDER).withColumnRenamed("state", "champion")
+    """Add ``champion``, the model in charge at each event's ``time``; null before the first.
+
+    Champions are record holders and therefore few, so each event looks its own up in a constant and no event moves.
+    Should there be more than ``INLINED_REIGNS``, an as-of join does the work. ``champion.since`` is in microseconds.
+    """
+    order = ["since", "model_id"]
+    reigns = promotions(models, "model_path").selectExpr(
+        "unix_micros(created_at) AS since", "model_id", "model_version", "training_batch_id", "model_path"
+    )
+    listed = reigns.orderBy(*order).limit(INLINED_REIGNS + 1).collect()
+    if len(listed) > INLINED_REIGNS:
+        joined = join_as_of(events.withColumn("_at", F.unix_micros(time)), reigns, [], ["_at", event_id], order)
+        return joined.drop("_at").withColumnRenamed("state", "champion")
+    starts = constant([reign.since for reign in listed], "array<bigint>")
+    champions = constant([reign.asDict() for reign in listed], f"array<{reigns.schema.simpleString()}>")
+    begun = count_leading(starts, lambda start: start <= F.unix_micros(time))
+    return with_costly_columns(events, {"champion": F.get(champions, begun - 1)})
 
 
 def with_new_versions(entries: DataFrame, order: Sequence[str], taken: DataFrame) -> DataFrame:
     """Add a ``model_version`` to each entry, numbered in ``order`` from after the highest version in ``taken``."""
-    highest = aggregate(taken, [], highest=f"max({version_number('model_version')})").first().highest or 0
-    numbered = running(entries, [], order, place=ROW_NUMBER)
-    return derive(numbered, model_version=version_name(f"{highest}BD + place")).drop("place")
+    highest = taken.agg(F.max(version_number("model_version"))).first()[0] or 0
+    numbered = running(entries, [], order, place=Running.count())
+    return numbered.withColumn("model_version", version_name(F.col("place") + highest)).drop("place")

@@ -1,10 +1,13 @@
 """Scoring requests: from raw bodies to typed transactions."""
 
-from pyspark.sql import DataFrame
+from functools import cache
 
-from riskflow.frames import derive, derive_once, project, spread
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from riskflow.frames import with_costly_columns
 from riskflow.functions.scalars import names_where
-from riskflow.functions.strict_json import as_lenient_integer, as_lenient_number, as_text, object_fields
+from riskflow.functions.strict_json import as_lenient_integer, as_lenient_number, as_text, object_fields, token
 
 # The fields of a request, in order, and how each is read.
 FIELDS = {
@@ -19,16 +22,19 @@ FIELDS = {
 }
 
 
+@cache
+def _values() -> dict[str, Column]:
+    return {name: read(token(F.col("fields"), name)) for name, read in FIELDS.items()}
+
+
 def validate(requests: DataFrame) -> DataFrame:
     """Each request once, with a ``verdict``: its ``bad_fields`` if it is invalid, and its values if it is valid."""
-    parsed = derive_once(spread(requests, "request_id").distinct(), fields=object_fields("body", FIELDS))
-    typed = derive_once(parsed, **{name: read(f"fields.{name}") for name, read in FIELDS.items()})
-    failing = names_where({name: f"{name} IS NULL" for name in FIELDS})
-    is_valid = " AND ".join(f"{name} IS NOT NULL" for name in FIELDS)
-    return project(
-        derive(typed, is_valid=is_valid),
+    parsed = with_costly_columns(requests.distinct(), {"fields": object_fields(F.col("body"), FIELDS)})
+    failing = names_where({name: F.isnull(name) for name in FIELDS})
+    is_valid = F.isnull("failing")
+    return with_costly_columns(parsed, _values()).withColumn("failing", failing).select(
         *requests.columns,
-        verdict="CASE WHEN is_valid THEN 'valid' WHEN fields IS NULL THEN 'not_object' ELSE 'invalid' END",
-        bad_fields=f"IF(fields IS NULL, NULL, {failing})",
-        **{name.lower(): f"IF(is_valid, {name}, NULL)" for name in FIELDS},
+        F.when(is_valid, "valid").when(F.isnull("fields"), "not_object").otherwise("invalid").alias("verdict"),
+        F.when(F.isnotnull("fields"), F.col("failing")).alias("bad_fields"),
+        *(F.when(is_valid, F.col(name)).alias(name.lower()) for name in FIELDS),
     )

@@ -3,17 +3,18 @@
 Which pairs of batches must be compared depends on earlier verdicts, so the walk looks sequential. It is found as a
 fixed point instead. Each possible reference is compared with the next few batches. Then all feeds are walked at once,
 in segments of bounded length, guessing the verdicts that aren't known. The guessed pairs are compared, each segment
-learns the reference that it starts with, and the walk is repeated until it needs no guess. Every repeat settles at least
-the first open step of each feed; in practice walks that start apart soon meet, and a few repeats settle everything.
+learns the reference that it starts with, and the walk is repeated until it needs no guess. Every repeat settles at
+least the first open step of each feed; in practice walks that start apart soon meet, and a few repeats settle all.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from riskflow.checkpoints import checkpoint, checkpoint_and_measure
-from riskflow.frames import aggregate, derive, derive_once, project
-from riskflow.operators.ordered import ROW_NUMBER, running
+from riskflow.operators.drift import PAIR
+from riskflow.operators.ordered import BEFORE, Running, running
 
 LOOKAHEAD = 12
 SEGMENT_BATCHES = 512
@@ -21,7 +22,7 @@ SEGMENT_BATCHES = 512
 _SEGMENT = ["client_id", "segment"]
 
 # The reference in force before each step of a segment, and after its last.
-_WALK = """aggregate(steps, array(entry), (path, step) -> array_append(path, IF(
+_PATH = """aggregate(steps, array(entry), (path, step) -> array_append(path, IF(
     step.eligible AND (
         element_at(path, -1) IS NULL OR coalesce(step.known[element_at(path, -1)].degraded, step.guess)
     ),
@@ -29,63 +30,63 @@ _WALK = """aggregate(steps, array(entry), (path, step) -> array_append(path, IF(
     element_at(path, -1)
 )))"""
 
+_STEPS_TAKEN = """inline(transform(steps, (step, no) -> struct(
+    step.batch_id AS batch_id,
+    path[no] AS reference_batch_id,
+    step.known[path[no]] AS verdict,
+    path[no + 1] <=> step.batch_id AS becomes_reference
+)))"""
+
 
 def replay(batches: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Walk each client's ``batches`` by ``created_at``; only ``eligible`` ones can become the reference.
 
     ``compare`` gives ``max_feature_psi`` and ``degraded`` for pairs of ``batch_id`` and ``reference_batch_id``.
     """
-    numbered = running(batches, ["client_id"], ["created_at", "batch_id"], place=ROW_NUMBER)
-    feeds = checkpoint(project(numbered, "client_id", "place", "batch_id", "eligible", segment=f"place DIV {SEGMENT_BATCHES}"))
-    ahead = project(
-        feeds.where("eligible"),
+
+    def verdicts(pairs: DataFrame) -> DataFrame:
+        return checkpoint(compare(pairs).select(*PAIR, F.struct("max_feature_psi", "degraded").alias("verdict")))
+
+    numbered = running(batches, ["client_id"], ["created_at", "batch_id"], place=Running.count())
+    place = F.col("place")
+    segment = F.floor(place / SEGMENT_BATCHES).alias("segment")
+    feeds = checkpoint(numbered.select("client_id", "place", "batch_id", "eligible", segment))
+    ahead = feeds.where("eligible").select(
         "client_id",
-        reference_batch_id="batch_id",
-        place=f"explode(sequence(place + 1, place + {LOOKAHEAD}))",
+        F.col("batch_id").alias("reference_batch_id"),
+        F.explode(F.sequence(place + 1, place + LOOKAHEAD)).alias("place"),
     )
-    known = checkpoint(_verdicts(compare(ahead.join(feeds, ["client_id", "place"]))))
-    entries = project(feeds.limit(0), *_SEGMENT, entry="batch_id")
+    known = verdicts(ahead.join(feeds, ["client_id", "place"]))
+    entries = feeds.limit(0).selectExpr(*_SEGMENT, "batch_id AS entry")
     while True:
         walked, open_steps = checkpoint_and_measure(
-            _walk(feeds, known, entries), guessed="count_if(guessed)", moved="count_if(NOT entry <=> next_entry)"
+            _walk(feeds, known, entries),
+            guessed=F.count_if("guessed"),
+            moved=F.expr("count_if(NOT entry <=> next_entry)"),
         )
         if not any(open_steps.values()):
             return walked.drop("segment", "entry", "next_entry", "guessed")
-        entries = aggregate(walked, _SEGMENT, entry="max(next_entry)")
+        entries = walked.groupBy(*_SEGMENT).agg(F.max("next_entry").alias("entry"))
         if open_steps["guessed"]:
-            known = checkpoint(known.unionByName(_verdicts(compare(walked.where("guessed")))))
-
-
-def _verdicts(compared: DataFrame) -> DataFrame:
-    return project(compared, "batch_id", "reference_batch_id", verdict="struct(max_feature_psi, degraded)")
+            known = known.unionByName(verdicts(walked.where("guessed")))
 
 
 def _walk(feeds: DataFrame, known: DataFrame, entries: DataFrame) -> DataFrame:
     """Walk every segment from its ``entry``. An unknown verdict is guessed as the batch's most common one."""
-    by_batch = aggregate(
-        known,
-        ["batch_id"],
-        known="map_from_entries(collect_list(struct(reference_batch_id, verdict)))",
-        guess="avg(int(verdict.degraded)) > 0.5",
-    )
-    steps = "collect_list(struct(place, batch_id, eligible, known, guess))"
-    segments = aggregate(
-        feeds.join(by_batch, "batch_id", "left"), _SEGMENT, steps=f"array_sort({steps}, (a, b) -> int(a.place - b.place))"
+    by_batch = known.groupBy("batch_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("reference_batch_id", "verdict"))).alias("known"),
+        F.expr("avg(int(verdict.degraded)) > 0.5 AS guess"),
     )
-    own_exit = "IF(element_at(path, -1) <=> entry, NULL, element_at(path, -1))"
-    earlier = "PARTITION BY client_id ORDER BY segment ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    paths = derive_once(segments.join(entries, _SEGMENT, "left"), path=_WALK)
-    exits = project(paths, *_SEGMENT, next_entry=f"last({own_exit}, TRUE) OVER ({earlier})")
-    walked = paths.selectExpr(
-        *_SEGMENT,
-        "entry",
-        """inline(transform(steps, (step, no) -> struct(
-            step.batch_id AS batch_id, path[no] AS reference_batch_id, step.known[path[no]] AS verdict,
-            path[no + 1] <=> step.batch_id AS becomes_reference
-        )))""",
-    )
-    return project(
-        walked.join(exits, _SEGMENT),
+    steps = F.collect_list(F.struct("place", "batch_id", "eligible", "known", "guess"))
+    in_order = F.array_sort(steps, lambda one, other: (one.place - other.place).cast("int"))
+    segments = feeds.join(by_batch, "batch_id", "left").groupBy(*_SEGMENT).agg(in_order.alias("steps"))
+    paths = checkpoint(segments.join(entries, _SEGMENT, "left").withColumn("path", F.expr(_PATH)))
+
+    own_exit = F.nullif(F.element_at("path", -1), "entry")
+    earlier = Window.partitionBy("client_id").orderBy("segment").rowsBetween(*BEFORE)
+    exits = paths.select(*_SEGMENT, F.last(own_exit, ignorenulls=True).over(earlier).alias("next_entry"))
+    walked = paths.join(exits, _SEGMENT).selectExpr(*_SEGMENT, "entry", "next_entry", _STEPS_TAKEN)
+    return walked.selectExpr(
         "batch_id",
         "client_id",
         "reference_batch_id",
@@ -94,5 +95,5 @@ def _walk(feeds: DataFrame, known: DataFrame, entries: DataFrame) -> DataFrame:
         "segment",
         "entry",
         "next_entry",
-        guessed="reference_batch_id IS NOT NULL AND verdict IS NULL",
+        "reference_batch_id IS NOT NULL AND verdict IS NULL AS guessed",
     )

@@ -1,12 +1,12 @@
 """Counters and latency distributions, rebuilt from the access log."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from riskflow.frames import aggregate, derive, project
 from riskflow.functions.addresses import endpoint
-from riskflow.functions.scalars import array_of, finite, literal
+from riskflow.functions.scalars import constant, finite
 
 # Upper bounds of the histogram buckets, in seconds.
 HTTP_BOUNDS = (0.01, 0.05, 0.1, 0.25, 0.5, 1.0, 2.5, 5.0, 10.0)
@@ -14,9 +14,12 @@ TRAINING_BOUNDS = (10.0, 30.0, 60.0, 120.0, 300.0, 600.0, 1200.0, 3600.0)
 INFERENCE_BOUNDS = (0.001, 0.005, 0.01, 0.025, 0.05, 0.1, 0.25, 0.5, 1.0)
 
 WINDOW_SECONDS = 15
+PERCENTILES = (50, 95, 99)
 QUANTILE_ACCURACY = 2_000
 
-IS_ERROR = "status_code >= 400"
+
+def is_error() -> Column:
+    return F.col("status_code") >= 400
 
 
 def calls(log: DataFrame, *columns: str) -> DataFrame:
@@ -24,10 +27,12 @@ def calls(log: DataFrame, *columns: str) -> DataFrame:
 
     Besides the log's own there are ``endpoint`` and the finite ``seconds``. A call that died has status 500.
     """
-    tidy = derive(
-        log, endpoint=endpoint("url_path"), status_code="coalesce(status_code, 500)", seconds=finite("duration_seconds")
-    )
-    return tidy.selectExpr("request_id", *columns).distinct()
+    tidy = {
+        "endpoint": endpoint("url_path"),
+        "status_code": F.coalesce("status_code", F.lit(500)),
+        "seconds": finite(F.col("duration_seconds")),
+    }
+    return log.withColumns(tidy).select("request_id", *columns).distinct()
 
 
 def inference_calls(log: DataFrame, *columns: str) -> DataFrame:
@@ -37,44 +42,48 @@ def inference_calls(log: DataFrame, *columns: str) -> DataFrame:
 
 def request_counts(log: DataFrame) -> DataFrame:
     keys = ["service", "http_method", "endpoint", "status_code"]
-    return aggregate(calls(log, *keys), keys, requests="count(*)", errors=f"count_if({IS_ERROR})")
+    return calls(log, *keys).groupBy(*keys).agg(F.count("*").alias("requests"), F.count_if(is_error()).alias("errors"))
+
+
+def counters(rows: DataFrame, conditions: Mapping[tuple[str, str], Column]) -> DataFrame:
+    """One row per metric and label with the ``total`` of rows that meet its condition, zero included."""
+    counts = (
+        F.struct(F.lit(metric).alias("metric"), F.lit(label).alias("label"), F.count_if(condition).alias("total"))
+        for (metric, label), condition in conditions.items()
+    )
+    return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
 def histogram(observations: DataFrame, keys: Sequence[str], bounds: Sequence[float]) -> DataFrame:
     """Cumulative buckets of ``seconds``: one row per group and upper bound ``le``, empty buckets included."""
-    buckets = [f"struct('{bound}' AS le, count_if(seconds <= {literal(bound)}) AS bucket_count)" for bound in bounds]
-    totals = aggregate(
-        observations.where("seconds IS NOT NULL"),
-        keys,
-        buckets=array_of([*buckets, "struct('+Inf' AS le, count(*) AS bucket_count)"]),
-        total_count="count(*)",
-        total_seconds="coalesce(sum(seconds), 0D)",
+    seconds = F.col("seconds")
+    totals = observations.where(seconds.isNotNull()).groupBy(*keys).agg(
+        constant([*map(str, bounds), "+Inf"], "array<string>").alias("le"),
+        F.array(*(F.count_if(seconds <= bound) for bound in bounds), F.count("*")).alias("bucket_count"),
+        F.count("*").alias("total_count"),
+        F.zeroifnull(F.sum(seconds)).alias("total_seconds"),
     )
-    return totals.selectExpr(*keys, "inline(buckets)", "total_count", "total_seconds")
+    return totals.select(*keys, F.inline(F.arrays_zip("le", "bucket_count")), "total_count", "total_seconds")
 
 
 def latency_quantiles(log: DataFrame) -> DataFrame:
     """Median and tail latency per endpoint, from mergeable sketches with a rank error of 1/``QUANTILE_ACCURACY``."""
     keys = ["service", "endpoint"]
-    sketched = aggregate(
-        calls(log, *keys, "seconds").where("seconds IS NOT NULL"),
-        keys,
-        requests="count(*)",
-        quantiles=f"percentile_approx(seconds, array(0.5, 0.95, 0.99), {QUANTILE_ACCURACY})",
-        slowest="max(seconds)",
+    sketch = F.percentile_approx("seconds", [percent / 100 for percent in PERCENTILES], QUANTILE_ACCURACY)
+    return calls(log, *keys, "seconds").where("seconds IS NOT NULL").groupBy(*keys).agg(
+        F.count("*").alias("requests"),
+        *(sketch[no].alias(f"p{percent}_seconds") for no, percent in enumerate(PERCENTILES)),
+        F.max("seconds").alias("max_seconds"),
     )
-    quantiles = {f"p{percent}_seconds": f"quantiles[{no}]" for no, percent in enumerate((50, 95, 99))}
-    return project(sketched, *keys, "requests", **quantiles, max_seconds="slowest")
 
 
 def request_windows(log: DataFrame) -> DataFrame:
     """Requests, errors and mean latency per service in fixed windows aligned to the epoch."""
-    windows = aggregate(
-        calls(log, "service", "started_at", "status_code", "seconds"),
-        ["service", f"window(started_at, '{WINDOW_SECONDS} seconds')"],
-        requests="count(*)",
-        errors=f"count_if({IS_ERROR})",
-        requests_per_second=f"count(*) / {WINDOW_SECONDS}",
-        mean_seconds="avg(seconds)",
+    distinct_calls = calls(log, "service", "started_at", "status_code", "seconds")
+    windows = distinct_calls.groupBy("service", F.window("started_at", f"{WINDOW_SECONDS} seconds")).agg(
+        F.count("*").alias("requests"),
+        F.count_if(is_error()).alias("errors"),
+        (F.count("*") / WINDOW_SECONDS).alias("requests_per_second"),
+        F.avg("seconds").alias("mean_seconds"),
     )
-    return project(windows, "* EXCEPT (window)", window_start="window.start")
+    return windows.withColumn("window_start", F.col("window.start")).drop("window")

@@ -2,45 +2,64 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from riskflow.frames import aggregate, derive, project
-from riskflow.functions.scalars import literal
-from riskflow.operators.features import ALL_FEATURES, LABEL, TARGET, label_counts
+from riskflow.functions.scalars import constant, text_for
+from riskflow.operators.features import ALL_FEATURES, TARGET
 from riskflow.operators.joins import Lookup
 
 VALIDATION_SHARE = 0.2
 SEED = 42
 MIN_CLASS_ROWS = 3
-BUCKET_BITS = 16
+
+# The k-th smallest of n uniform draws lies within BAND / sqrt(n) of k / n, except with a probability below 1e-13
+# (the Dvoretzky-Kiefer-Wolfowitz inequality).
+BAND = 4
 
 UNREADY_REASONS = {
-    "empty": "has no rows",
-    "unlabelled": "has rows whose label is neither 0 nor 1",
-    "one_class": "holds only one class",
-    "too_few": f"has fewer than {MIN_CLASS_ROWS} rows of one class",
+    "empty": "The batch has no rows.",
+    "unlabelled": "The batch has rows whose label is neither 0 nor 1.",
+    "one_class": "The batch holds only one class.",
+    "too_few": f"The batch has fewer than {MIN_CLASS_ROWS} rows of one class.",
 }
 
-READINESS = f"""CASE
-    WHEN rows_count = 0 THEN 'empty'
-    WHEN unlabelled > 0 THEN 'unlabelled'
-    WHEN frauds IN (0, rows_count) THEN 'one_class'
-    WHEN least(frauds, rows_count - frauds) < {MIN_CLASS_ROWS} THEN 'too_few'
-    ELSE 'ready'
-END"""
+
+def label_counts(transactions: DataFrame, key: Column | str) -> DataFrame:
+    """Per ``key``: the ``rows_count``, and how many of the rows are ``frauds`` or ``unlabelled``."""
+    target = F.col(TARGET)
+    return transactions.groupBy(key).agg(
+        F.count("*").alias("rows_count"),
+        F.count_if(target == 1).alias("frauds"),
+        (F.count("*") - F.count_if(target.isin(0, 1))).alias("unlabelled"),
+    )
 
 
-def readiness(transactions: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
-    """Per batch, its label counts and a ``verdict`` on whether it can be split, with the ``reason`` if not.
+def with_readiness(counts: DataFrame) -> DataFrame:
+    """Add a ``verdict`` on whether a batch with these label counts can be split, and the ``reason`` if it can't.
 
-    With a catalog, batches without rows are reported as well.
+    Null counts stand for a batch without rows.
     """
-    counts = label_counts(project(transactions, "batch_id", label=LABEL), "batch_id")
-    if catalog is not None:
-        counts = counts.join(catalog.select("batch_id"), "batch_id", "full").fillna(0)
-    reasons = " ".join(f"WHEN '{verdict}' THEN 'The batch {text}.'" for verdict, text in UNREADY_REASONS.items())
-    judged = derive(counts, positive_rate="try_divide(frauds, rows_count - unlabelled)", verdict=READINESS)
-    return derive(judged, reason=f"CASE verdict {reasons} END")
+    rows, rarer_class = F.col("rows_count"), F.expr("least(frauds, rows_count - frauds)")
+    verdict = (
+        F.when(rows == 0, "empty")
+        .when(F.col("unlabelled") > 0, "unlabelled")
+        .when(rarer_class == 0, "one_class")
+        .when(rarer_class < MIN_CLASS_ROWS, "too_few")
+        .otherwise("ready")
+    )
+    return counts.fillna(0, ["rows_count", "frauds", "unlabelled"]).withColumns(
+        {
+            "positive_rate": F.try_divide("frauds", rows - F.col("unlabelled")),
+            "verdict": verdict,
+            "reason": text_for(verdict, UNREADY_REASONS),
+        }
+    )
+
+
+def readiness(transactions: DataFrame) -> DataFrame:
+    """The label counts and the verdict of every batch that has rows."""
+    return with_readiness(label_counts(transactions, "batch_id"))
 
 
 def with_quotas(counts: DataFrame, validation_share: float = VALIDATION_SHARE) -> DataFrame:
@@ -51,53 +70,54 @@ def with_quotas(counts: DataFrame, validation_share: float = VALIDATION_SHARE) -
     if not 0 < validation_share < 1:
         raise ValueError(f"The validation share must lie strictly between 0 and 1, not {validation_share}.")
     parts, whole = Fraction(str(validation_share)).as_integer_ratio()
-    sized = derive(counts, validation_rows=f"(CAST(rows_count AS DECIMAL(19, 0)) * {parts} + {whole - 1}) DIV {whole}")
-    sized = derive(
-        sized,
-        validation_frauds="(CAST(2 * frauds AS DECIMAL(19, 0)) * validation_rows + rows_count) DIV (2 * rows_count)",
+    return counts.selectExpr(
+        "*",
+        f"(CAST(rows_count AS DECIMAL(19, 0)) * {parts} + {whole - 1}) DIV {whole} AS validation_rows",
+        "(CAST(2 * frauds AS DECIMAL(19, 0)) * validation_rows + rows_count) DIV (2 * rows_count) AS validation_frauds",
+        "rows_count - validation_rows AS train_rows",
+        "frauds - validation_frauds AS train_frauds",
     )
-    return derive(sized, train_rows="rows_count - validation_rows", train_frauds="frauds - validation_frauds")
 
 
-def describe_datasets(counts: DataFrame, validation_share: float = VALIDATION_SHARE) -> DataFrame:
+def describe_datasets(batches: DataFrame, validation_share: float = VALIDATION_SHARE) -> DataFrame:
     """The metadata of the dataset that each ready batch yields. It follows from the label counts alone."""
-    return project(
-        with_quotas(counts.where("verdict = 'ready'"), validation_share),
+    return with_quotas(batches.where("verdict = 'ready'"), validation_share).select(
         "batch_id",
-        target_column=literal(TARGET),
-        feature_columns=literal(ALL_FEATURES),
-        raw_rows_count="rows_count",
-        train_rows_count="train_rows",
-        validation_rows_count="validation_rows",
-        train_positive_rate="try_divide(train_frauds, train_rows)",
-        validation_positive_rate="validation_frauds / validation_rows",
+        F.lit(TARGET).alias("target_column"),
+        constant(ALL_FEATURES, "array<string>").alias("feature_columns"),
+        F.col("rows_count").alias("raw_rows_count"),
+        F.col("train_rows").alias("train_rows_count"),
+        F.col("validation_rows").alias("validation_rows_count"),
+        F.try_divide("train_frauds", "train_rows").alias("train_positive_rate"),
+        F.try_divide("validation_frauds", "validation_rows").alias("validation_positive_rate"),
+    )
+
+
+def dataset_sizes(counts: DataFrame, validation_share: float = VALIDATION_SHARE) -> Lookup:
+    """The quotas of each ``dataset_id``, with the ``total`` rows and those of the ``largest`` dataset measured."""
+    quotas = with_quotas(counts.select("dataset_id", "rows_count", "frauds"), validation_share)
+    return Lookup(
+        quotas, "dataset_id", total=F.zeroifnull(F.sum("rows_count")), largest=F.zeroifnull(F.max("rows_count"))
     )
 
 
-def split_rows(rows: DataFrame, validation_share: float = VALIDATION_SHARE, seed: int = SEED) -> DataFrame:
-    """Add ``split`` to rows with ``dataset_id``, ``row_id`` and a 0/1 ``label``.
+def split_rows(rows: DataFrame, sizes: Lookup, seed: int = SEED) -> DataFrame:
+    """Add ``split`` to rows with ``dataset_id``, ``row_id`` and a 0/1 ``label``, given their ``dataset_sizes``.
 
     Each row draws a hash of its id, and the lowest draws of each class fill its validation quota. The hash is a
-    permutation of 64-bit numbers, so draws never tie. No class is sorted: counting draws by their leading bits finds
-    the one bucket in which the quota ends, and only that bucket is ranked.
+    permutation of 64-bit numbers, so draws never tie. No class is sorted: draws are uniform, so the last one to make
+    the quota lies in a narrow band, and only the few times sqrt(n) draws in that band are ranked.
     """
-    draw = f"xxhash64({literal(seed)}, row_id)"
-    draws = project(rows, "dataset_id", "label", draw=draw, bucket=f"shiftright({draw}, {64 - BUCKET_BITS})")
-    buckets = derive(
-        aggregate(draws, ["dataset_id", "label", "bucket"], size="count(*)"),
-        rows_count="sum(size) OVER (PARTITION BY dataset_id)",
-        frauds="sum(size * label) OVER (PARTITION BY dataset_id)",
-        lower="sum(size) OVER (PARTITION BY dataset_id, label ORDER BY bucket ROWS UNBOUNDED PRECEDING) - size",
-    )
-    needs = derive(
-        with_quotas(buckets, validation_share),
-        needed="IF(label = 1, validation_frauds, validation_rows - validation_frauds) - lower",
-    )
-    last_buckets = needs.where("needed BETWEEN 1 AND size").selectExpr("dataset_id", "label", "bucket", "needed")
-    ranked = derive(
-        Lookup(last_buckets, "dataset_id", "label", "bucket").attach(draws, "draw"),
-        place="row_number() OVER (PARTITION BY dataset_id, label ORDER BY draw)",
+    draw = F.xxhash64(F.lit(seed).cast("bigint"), "row_id")
+    quota = F.expr("IF(label = 1, validation_frauds, validation_rows - validation_frauds)")
+    size = F.expr("IF(label = 1, frauds, rows_count - frauds)")
+    offset = (draw / 2.0**64 + 0.5 - quota / size) * F.sqrt(size)
+    bands = sizes.attach(rows, "row_id").groupBy("dataset_id", "label", quota.alias("quota")).agg(
+        F.count_if(offset < -BAND).alias("below"),
+        F.sort_array(F.collect_list(F.when(F.abs(offset) <= BAND, draw))).alias("band"),
     )
-    cutoffs = project(ranked.where("place = needed"), "dataset_id", "label", cutoff="draw")
-    with_cutoff = Lookup(cutoffs, "dataset_id", "label").attach(rows, "row_id", "left")
-    return derive(with_cutoff, split=f"IF({draw} <= cutoff, 'validation', 'train')").drop("cutoff")
+    missed = F.raise_error("The validation quota could not be located; were the rows changed while they were split?")
+    cutoff = F.when(F.col("quota") > 0, F.coalesce(F.expr("get(band, int(quota - below - 1))"), missed))
+    cutoffs = Lookup(bands.select("dataset_id", "label", cutoff.alias("cutoff")), "dataset_id", "label")
+    side = F.when(draw <= F.col("cutoff"), "validation").otherwise("train")
+    return cutoffs.attach(rows, "row_id").withColumn("split", side).drop("cutoff")

@@ -2,7 +2,7 @@
 
 A model sees the numeric features and ``type`` by name, with gaps filled. It is one of:
 
-* a SQL expression that gives the fraud probability;
+* a SQL expression or Column that gives the fraud probability;
 * a Spark ML model that adds a ``probability`` vector;
 * an object whose ``predict_proba`` takes a pandas frame and returns the fraud probabilities, or one column per class.
 """
@@ -14,10 +14,10 @@ import numpy as np
 import pandas as pd
 from pyspark.ml import Transformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from riskflow.frames import derive, project
-from riskflow.operators.features import ALL_FEATURES, NUMERIC_FEATURES
+from riskflow.operators.features import ALL_FEATURES
 
 # Fraud mostly empties an account by a transfer or a cash withdrawal.
 EMPTIED_ACCOUNT_RULE = """1 / (1 + exp(
@@ -31,31 +31,27 @@ class Classifier(Protocol):
     def predict_proba(self, features: pd.DataFrame) -> np.ndarray: ...
 
 
-Model = str | Transformer | Classifier
+Model = str | Column | Transformer | Classifier
 
 
-def score(prepared: DataFrame, model: Model) -> DataFrame:
+def score(imputed: DataFrame, model: Model) -> DataFrame:
     """The ``batch_id``, ``label`` and ``score`` of each row. A score outside 0 to 1 fails the job."""
-    filled = project(
-        prepared,
-        "batch_id",
-        "label",
-        **{name: f"coalesce({name}, preprocessor.medians[{no}])" for no, name in enumerate(NUMERIC_FEATURES)},
-        type="coalesce(type, preprocessor.frequent_type)",
-    )
+    rows = imputed.select("batch_id", "label", *ALL_FEATURES)
     if isinstance(model, str):
-        scored = derive(filled, score=f"double({model})")
+        model = F.expr(model)
+    if isinstance(model, Column):
+        scored = rows.withColumn("score", model.cast("double"))
     elif isinstance(model, Transformer):
-        scored = model.transform(filled).withColumn("score", vector_to_array("probability")[1])
+        scored = model.transform(rows).withColumn("score", vector_to_array("probability")[1])
     elif hasattr(model, "predict_proba"):
-        scored = _score_with_classifier(filled, model)
+        scored = _score_with_classifier(rows, model)
     else:
-        raise ValueError("The model must be a SQL expression, a Spark ML model or have a predict_proba method.")
+        raise ValueError("The model must be an expression, a Spark ML model or have a predict_proba method.")
     checked = "IF(score BETWEEN 0 AND 1, score + 0D, raise_error('The model gave a score that is not a probability.'))"
-    return project(scored, "batch_id", "label", score=checked)
+    return scored.select("batch_id", "label", F.expr(checked).alias("score"))
 
 
-def _score_with_classifier(filled: DataFrame, classifier: Classifier) -> DataFrame:
+def _score_with_classifier(rows: DataFrame, classifier: Classifier) -> DataFrame:
     def predict(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             scores = np.asarray(classifier.predict_proba(frame[list(ALL_FEATURES)]), float)
@@ -63,4 +59,4 @@ def _score_with_classifier(filled: DataFrame, classifier: Classifier) -> DataFra
                 raise ValueError(f"predict_proba must give one or two values per row, not the shape {scores.shape}.")
             yield frame[["batch_id", "label"]].assign(score=scores.reshape(len(frame), -1)[:, -1])
 
-    return filled.mapInPandas(predict, "batch_id bigint, label int, score double")
+    return rows.mapInPandas(predict, "batch_id bigint, label int, score double")

@@ -1,20 +1,17 @@
-"""From labelled transactions to evaluated models: split, impute, encode, boost and measure."""
+"""From labelled transactions to evaluated models: split, impute, boost and measure."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from riskflow.checkpoints import checkpoint
-from riskflow.frames import derive, require_columns
-from riskflow.functions.scalars import literal
-from riskflow.operators import boosting, evaluation
-from riskflow.operators.features import GIVEN_FEATURES, TARGET, feature_frame, label_counts
-from riskflow.operators.joins import Lookup
-from riskflow.operators.preprocessing import encode, fit_preprocessors, with_preprocessor
-from riskflow.operators.split import SEED, VALIDATION_SHARE, split_rows, with_quotas
+from riskflow.functions.scalars import text_for
+from riskflow.operators import boosting, evaluation, split
+from riskflow.operators.features import TARGET, feature_frame
+from riskflow.operators.joins import Lookup, restrict
+from riskflow.operators.preprocessing import fit_preprocessors, impute
 
 ALGORITHM = "boosted_trees"
-PREDICTION = f"int(fraud_score > {evaluation.SERVED_THRESHOLD})"
 
 
 class TrainingError(RuntimeError):
@@ -23,42 +20,62 @@ class TrainingError(RuntimeError):
 
 @dataclass(frozen=True)
 class Datasets:
-    """Model-ready ``rows``, and per ``dataset_id`` the ``sizes`` of both sides and the fitted ``preprocessors``."""
+    """Split and imputed ``rows``, and per ``dataset_id`` the ``sizes`` of both sides and the fitted preprocessor."""
 
     rows: DataFrame
-    sizes: DataFrame
-    preprocessors: DataFrame
+    sizes: Lookup
+    preprocessors: Lookup
 
 
-def prepare(
-    transactions: DataFrame, dataset: str = "batch_id", validation_share: float = VALIDATION_SHARE, seed: int = SEED
+def pooled_id() -> Column:
+    """The ``dataset_id`` of rows that all form one dataset."""
+    return F.lit(0).cast("bigint").alias("dataset_id")
+
+
+def labelled(transactions: DataFrame) -> DataFrame:
+    return transactions.where(F.col(TARGET).isin(0, 1))
+
+
+def prepare_batches(
+    transactions: DataFrame,
+    batches: DataFrame,
+    validation_share: float = split.VALIDATION_SHARE,
+    seed: int = split.SEED,
 ) -> Datasets:
-    """Make a dataset of the labelled rows for each value of the ``dataset`` expression.
+    """Make a dataset of each ready one among ``batches``, which are rows of ``split.readiness``."""
+    ready = batches.where("verdict = 'ready'").withColumnRenamed("batch_id", "dataset_id")
+    sizes = split.dataset_sizes(ready, validation_share)
+    features = feature_frame(transactions).withColumn("dataset_id", F.col("batch_id"))
+    return _prepare(restrict(features, sizes.frame, "dataset_id", "row_id"), sizes, seed)
+
+
+def prepare_pooled(transactions: DataFrame) -> Datasets:
+    """Make one dataset of all labelled rows; raises ``TrainingError`` unless both classes occur."""
+    rows = labelled(transactions)
+    sizes = split.dataset_sizes(split.label_counts(rows, pooled_id()))
+    size = sizes.frame.first()
+    if size is None:
+        raise TrainingError("There are no labelled rows to train on.")
+    if size.frauds in (0, size.rows_count):
+        raise TrainingError(f"All {size.rows_count} labelled rows are of one class.")
+    return _prepare(feature_frame(rows).select("*", pooled_id()), sizes, split.SEED)
+
 
-    Medians and types are fitted on the train side alone, so nothing leaks from validation.
-    """
-    require_columns(transactions, ["row_id", "batch_id", *GIVEN_FEATURES, "type", TARGET], "training")
-    labelled = derive(feature_frame(transactions.where(f"{TARGET} IN (0, 1)")), dataset_id=f"bigint({dataset})")
-    rows = split_rows(labelled, validation_share, seed)
-    preprocessors = Lookup(fit_preprocessors(rows.where("split = 'train'"), "dataset_id"), "dataset_id")
-    sizes = with_quotas(label_counts(labelled, "dataset_id"), validation_share)
-    return Datasets(encode(preprocessors.attach(rows, "row_id")), sizes, preprocessors.frame)
+def _prepare(features: DataFrame, sizes: Lookup, seed: int) -> Datasets:
+    """Medians and types are fitted on the train side alone, so nothing leaks from validation."""
+    rows = split.split_rows(features, sizes, seed)
+    fitted = fit_preprocessors(rows.where("split = 'train'"), "dataset_id", sizes.measured["largest"])
+    preprocessors = Lookup(fitted.join(sizes.frame, "dataset_id"), "dataset_id")
+    return Datasets(impute(preprocessors.attach(rows, "row_id")), sizes, preprocessors)
 
 
 def train(datasets: Datasets, trials: boosting.Trials) -> DataFrame:
     """One row per dataset and trial, with all that describes the fit: sizes, preprocessor, model, curve and metrics."""
-    described = checkpoint(datasets.sizes.join(datasets.preprocessors, "dataset_id"))
-    fits = boosting.fit(datasets.rows, described, trials)
+    fits = boosting.fit(datasets.rows, datasets.sizes, trials)
     keys = ["dataset_id", "trial"]
-    metrics = evaluation.evaluate(fits.selectExpr(*keys, "inline(validation_counts)"), keys)
-    measured = fits.drop("validation_counts").join(
-        metrics.selectExpr(*keys, f"{evaluation.METRICS_STRUCT} AS metrics"), keys
-    )
-    settings = " ".join(f"WHEN {literal(trial)} THEN {literal(value.to_json())}" for trial, value in trials.items())
-    return derive(measured.join(described, "dataset_id"), hyperparameters=f"CASE trial {settings} END")
-
-
-def apply_model(features: DataFrame, artifact: Row) -> DataFrame:
-    """Add ``fraud_score`` and ``prediction`` by a saved model and its preprocessor."""
-    scored = boosting.score(encode(with_preprocessor(features, artifact.preprocessor)), artifact.model.asDict())
-    return derive(scored, prediction=PREDICTION)
+    # A model gives a bounded number of distinct scores, however many rows it has scored.
+    points = evaluation.cumulate_bounded(fits.select(*keys, F.inline("validation_counts")), keys)
+    metrics = evaluation.evaluate(points, keys).select(*keys, evaluation.metrics_struct())
+    described = fits.drop("validation_counts").join(metrics, keys).join(datasets.preprocessors.frame, "dataset_id")
+    settings = text_for(F.col("trial"), {trial: own.to_json() for trial, own in trials.items()})
+    return described.withColumn("hyperparameters", settings)

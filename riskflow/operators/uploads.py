@@ -5,15 +5,17 @@ work on cells happens per line, so a large file is shared among tasks, and is su
 """
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from riskflow.checkpoints import checkpoint
-from riskflow.frames import aggregate, derive, derive_once, project, spread
+from riskflow.frames import spread, with_costly_columns
 from riskflow.functions import csv_text
 from riskflow.functions.addresses import client_key, raw_file_address
-from riskflow.functions.csv_text import BINARY, BOOLEAN, MISSING, NUMBER, OTHER_NUMBER, TEXT
-from riskflow.functions.scalars import array_of, is_one_of, literal, names_where
+from riskflow.functions.csv_text import BOOLEAN, MISSING, NUMBER, TEXT
+from riskflow.functions.scalars import constant, non_empty, text_for
 from riskflow.functions.times import utc_month
 from riskflow.operators.joins import Lookup
 from riskflow.operators.ordered import Running, running
@@ -45,231 +47,218 @@ MESSAGES = {
 LINES_PER_CHUNK = 1024
 
 
+def _text() -> Column:
+    return csv_text.without_byte_order_mark(F.col("csv_text"))
+
+
+@cache
+def _line_cells() -> Column:
+    return csv_text.cells(F.col("line"))
+
+
+def _column_name() -> Column:
+    return F.get(constant(REQUIRED_COLUMNS, "array<string>"), "column_no")
+
+
+def _is_among(columns: Sequence[str]) -> Column:
+    return F.col("column_no").isin(*map(REQUIRED_COLUMNS.index, columns))
+
+
 def _with_header(uploads: DataFrame) -> DataFrame:
     """Add ``header``, the file's column names; null if it has none that can be read."""
-    texts = derive(uploads, text=csv_text.without_byte_order_mark("csv_text"))
-    return derive(derive(texts, first_line=csv_text.first_line("text")), header=csv_text.cells("first_line"))
+    return uploads.withColumn("line", csv_text.first_line(_text())).withColumn("header", _line_cells()).drop("line")
 
 
-def _lines(uploads: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+def _lines(uploads: DataFrame, carried: Sequence[str]) -> DataFrame:
     """One row per line, the header as ``row_no`` 0, with its ``cells`` and the ``places`` of the required columns."""
-    files = project(
-        _with_header(uploads),
-        "upload_id",
-        *carried,
-        "text",
-        width="array_size(header)",
-        places=f"transform({literal(REQUIRED_COLUMNS)}, name -> int(array_position(header, name)) - 1)",
+    required = constant(REQUIRED_COLUMNS, "array<string>")
+    layout = {
+        "width": F.array_size("header"),
+        "places": F.transform(required, lambda name: F.array_position("header", name).cast("int") - 1),
+    }
+    lines = _with_header(uploads).withColumns(layout).select(
+        "upload_id", *carried, *layout, F.posexplode(csv_text.lines(_text())).alias("row_no", "line")
     )
-    lines = files.selectExpr("* EXCEPT (text)", f"posexplode({csv_text.lines('text')}) AS (row_no, line)")
-    return derive_once(spread(lines, "upload_id", f"row_no DIV {LINES_PER_CHUNK}"), cells=csv_text.cells("line"))
-
-
-def _cell(column: str) -> str:
-    return f"get(cells, places[{REQUIRED_COLUMNS.index(column)}])"
+    chunks = spread(lines, "upload_id", F.floor(F.col("row_no") / LINES_PER_CHUNK))
+    return with_costly_columns(chunks, {"cells": _line_cells()})
 
 
 def _required_cells(uploads: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
-    """One row per line and required column that the header names. Cells of the header itself have no ``kind``."""
-    placed = _lines(uploads, carried).selectExpr("*", "posexplode(places) AS (column_no, place)").where("place >= 0")
-    is_flag = is_one_of("column_no", map(REQUIRED_COLUMNS.index, FLAG_COLUMNS))
-    cells = derive(placed, cell="get(cells, place)", broken="cells IS NULL OR size(cells) > width")
-    return derive(cells, kind=f"IF(row_no > 0, {csv_text.cell_kind('cell', is_flag)}, NULL)")
-
-
-def _file_summaries(uploads: DataFrame) -> DataFrame:
-    """Per file that has a line: whether it is broken, its data rows, and the kinds of cell in each required column."""
-
-    def kinds(column: str) -> str:
-        kind = csv_text.cell_kind(column, literal(column in FLAG_COLUMNS))
-        return f"IF(max(places[{REQUIRED_COLUMNS.index(column)}]) >= 0, bit_or({kind}), NULL)"
-
-    cells = derive(_lines(uploads), **{column: f"IF(row_no > 0, {_cell(column)}, NULL)" for column in REQUIRED_COLUMNS})
-    return aggregate(
-        cells,
-        ["upload_id"],
-        broken="bool_or(cells IS NULL OR size(cells) > width)",
-        data_rows="bigint(max(row_no))",
-        **{column: kinds(column) for column in REQUIRED_COLUMNS},
+    """One row per line and required column. Cells of the header itself have no ``kind``."""
+    placed = _lines(uploads, carried).select("*", F.posexplode_outer("places").alias("column_no", "place"))
+    cells = placed.selectExpr("*", "get(cells, place) AS cell", "cells IS NULL OR size(cells) > width AS broken")
+    typed = cells.withColumn("kind", F.when(F.col("row_no") > 0, csv_text.cell_kind(F.col("cell"))))
+    is_flag_number = _is_among(FLAG_COLUMNS) & (F.col("kind") == NUMBER)
+    return typed.withColumn("not_binary", is_flag_number & ~F.col("cell").try_cast("double").isin(0.0, 1.0))
+
+
+def _column_summaries(uploads: DataFrame) -> DataFrame:
+    """One row per required column of each file that has a line, with its cell counts and whether it is ``mistyped``.
+
+    As in any reader that infers types, one stray cell makes a whole column text.
+    """
+    kinds = {"missing_cells": MISSING, "number_cells": NUMBER, "boolean_cells": BOOLEAN, "text_cells": TEXT}
+    counts = _required_cells(uploads).groupBy("upload_id", "column_no").agg(
+        F.expr("max(place) >= 0 AS in_header"),
+        F.bool_or("broken").alias("unreadable"),
+        F.max("row_no").alias("data_rows"),
+        F.count_if("not_binary").alias("not_binary_cells"),
+        *(F.count_if(F.col("kind") == kind).alias(name) for name, kind in kinds.items()),
     )
+    inferred = F.expr("""CASE
+        WHEN number_cells + boolean_cells + text_cells = 0 THEN 'empty'
+        WHEN boolean_cells + text_cells = 0 THEN 'number'
+        WHEN number_cells + text_cells = 0 THEN 'boolean'
+        ELSE 'text'
+    END""")
+    mistyped = ((inferred == "text") != _is_among(TEXT_COLUMNS)) | (F.col("not_binary_cells") > 0)
+    return counts.withColumns({"inferred_kind": inferred, "mistyped": mistyped})
 
 
-def _wrong_type(column: str) -> str:
-    """Whether the kinds found in a column break its rule."""
-    allowed_numbers = BINARY if column in FLAG_COLUMNS else NUMBER
-    is_numeric = f"({column} = {BOOLEAN} OR ({column} | {allowed_numbers}) = {allowed_numbers})"
-    return is_numeric if column in TEXT_COLUMNS else f"NOT {is_numeric}"
+def _columns_where(condition: str, order: Sequence[str] = REQUIRED_COLUMNS) -> Column:
+    """An aggregate over a file's column summaries: the names of those that meet a condition; null if none does."""
+    found = F.collect_list(F.when(F.expr(condition), _column_name()))
+    return non_empty(F.array_join(F.array_intersect(constant(order, "array<string>"), found), ", "))
 
 
-def _message(verdict: str) -> str:
-    wording = " ".join(f"WHEN '{name}' THEN {literal(text)}" for name, text in MESSAGES.items())
-    return f"concat(CASE {verdict} {wording} END, coalesce(concat(': ', bad_columns), ''), '.')"
+def _message(verdict: Column) -> Column:
+    return F.concat(F.concat_ws(": ", text_for(verdict, MESSAGES), "bad_columns"), F.lit("."))
 
 
 def validate(uploads: DataFrame) -> DataFrame:
     """Replace each upload's text by its ``verdict``, ``bad_columns``, ``rows_count`` and a readable ``message``."""
-    envelopes = uploads.drop("csv_text")
-    faults = derive(
-        envelopes.join(_file_summaries(uploads), "upload_id", "left"),
-        absent=names_where({column: f"{column} IS NULL" for column in REQUIRED_COLUMNS}),
-        empty=names_where({column: f"{column} = {MISSING}" for column in REQUIRED_COLUMNS}),
-        mistyped=names_where({name: _wrong_type(name) for name in (*NUMERIC_COLUMNS, *TEXT_COLUMNS, *FLAG_COLUMNS)}),
+    faults = _column_summaries(uploads).groupBy("upload_id").agg(
+        F.bool_or("unreadable").alias("unreadable"),
+        F.max("data_rows").alias("data_rows"),
+        _columns_where("NOT in_header").alias("absent"),
+        _columns_where("inferred_kind = 'empty'").alias("empty"),
+        _columns_where("mistyped", (*NUMERIC_COLUMNS, *TEXT_COLUMNS, *FLAG_COLUMNS)).alias("mistyped"),
     )
-    verdict = r"""CASE
-        WHEN (file_name RLIKE r'(?i)\.csv\z') IS NOT TRUE THEN 'not_csv'
-        WHEN broken IS NOT FALSE THEN 'unreadable'
-        WHEN absent IS NOT NULL THEN 'missing_columns'
-        WHEN data_rows = 0 THEN 'no_rows'
-        WHEN empty IS NOT NULL THEN 'empty_columns'
-        WHEN mistyped IS NOT NULL THEN 'bad_types'
-        ELSE 'valid'
-    END"""
-    judged = project(
-        derive_once(faults, verdict=verdict),
+    envelopes = uploads.drop("csv_text")
+    judged = envelopes.join(faults, "upload_id", "left").selectExpr(
         *envelopes.columns,
-        "verdict",
-        bad_columns="""CASE verdict
+        r"""CASE
+            WHEN (file_name RLIKE r'(?i)\.csv\z') IS NOT TRUE THEN 'not_csv'
+            WHEN unreadable IS NOT FALSE THEN 'unreadable'
+            WHEN absent IS NOT NULL THEN 'missing_columns'
+            WHEN data_rows = 0 THEN 'no_rows'
+            WHEN empty IS NOT NULL THEN 'empty_columns'
+            WHEN mistyped IS NOT NULL THEN 'bad_types'
+            ELSE 'valid'
+        END AS verdict""",
+        """CASE verdict
             WHEN 'missing_columns' THEN absent WHEN 'empty_columns' THEN empty WHEN 'bad_types' THEN mistyped
-        END""",
-        rows_count="IF(verdict IN ('empty_columns', 'bad_types', 'valid'), data_rows, 0)",
+        END AS bad_columns""",
+        "IF(verdict IN ('empty_columns', 'bad_types', 'valid'), data_rows, 0L) AS rows_count",
     )
-    return derive(judged, message=_message("verdict"))
+    return judged.withColumn("message", _message(F.col("verdict")))
 
 
 def typed_rows(valid_uploads: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """The transactions of files that passed validation, numbered by ``row_no``, with the file's ``carried`` columns."""
+    placed = F.transform("places", lambda place: csv_text.text_value(F.get("cells", place)))
+    rows = with_costly_columns(_lines(valid_uploads, carried).where("row_no > 0"), {"texts": placed})
 
-    def value(column: str) -> str:
+    def value(column: str) -> Column:
+        text = F.get("texts", REQUIRED_COLUMNS.index(column))
         if column in TEXT_COLUMNS:
-            return csv_text.text_value(_cell(column))
-        return f"CAST({csv_text.number_value(_cell(column))} AS {'INT' if column in FLAG_COLUMNS else 'DOUBLE'})"
+            return text
+        return csv_text.number_value(text).cast("int" if column in FLAG_COLUMNS else "double")
 
-    values = {column.lower(): value(column) for column in REQUIRED_COLUMNS}
-    data_rows = _lines(valid_uploads, carried).where("row_no > 0")
-    return project(data_rows, "upload_id", *carried, row_no="bigint(row_no)", **values)
+    values = [value(column).alias(column.lower()) for column in REQUIRED_COLUMNS]
+    return rows.select("upload_id", *carried, F.col("row_no").cast("bigint"), *values)
 
 
 def column_profile(uploads: DataFrame) -> DataFrame:
     """Count the cells of each kind in every required column of every readable file."""
-    counts = aggregate(
-        _required_cells(uploads),
-        ["upload_id", "column_no"],
-        unreadable="bool_or(broken)",
-        missing_cells=f"count_if(kind = {MISSING})",
-        number_cells=f"count_if(kind IN ({BINARY}, {OTHER_NUMBER}))",
-        boolean_cells=f"count_if(kind = {BOOLEAN})",
-        text_cells=f"count_if(kind = {TEXT})",
-    )
-    return project(
-        counts.where("NOT unreadable"),
+    return _column_summaries(uploads).where("in_header AND NOT unreadable").select(
         "upload_id",
-        f"{literal(REQUIRED_COLUMNS)}[column_no] AS column_name",
-        "missing_cells",
-        "number_cells",
-        "boolean_cells",
-        "text_cells",
-        inferred_kind="""CASE
-            WHEN number_cells + boolean_cells + text_cells = 0 THEN 'empty'
-            WHEN boolean_cells + text_cells = 0 THEN 'number'
-            WHEN number_cells + text_cells = 0 THEN 'boolean'
-            ELSE 'text'
-        END""",
+        _column_name().alias("column_name"),
+        *("missing_cells", "number_cells", "boolean_cells", "text_cells", "inferred_kind"),
     )
 
 
 def bad_cells(uploads: DataFrame) -> DataFrame:
-    """Every cell that breaks a numeric or flag column. Only the files that have one are read a second time."""
-    faulty = array_of("FALSE" if column in TEXT_COLUMNS else _wrong_type(column) for column in REQUIRED_COLUMNS)
-    files = project(_file_summaries(uploads).where("NOT broken"), "upload_id", faulty=faulty)
-    suspects = Lookup(files.where("array_contains(faulty, TRUE)"), "upload_id").attach(uploads, "upload_id")
-    cells = derive(_required_cells(suspects, ["faulty"]), column_name=f"{literal(REQUIRED_COLUMNS)}[column_no]")
-    problem = f"""CASE
-        WHEN kind IN ({BOOLEAN}, {TEXT}) THEN 'not_number'
-        WHEN kind = {OTHER_NUMBER} AND {is_one_of("column_name", FLAG_COLUMNS)} THEN 'not_binary'
-    END"""
-    return project(
-        cells.where("faulty[column_no]"),
+    """Every cell that breaks a numeric or flag column. Only the files that have one are cut up a second time."""
+    faulty = _column_summaries(uploads).where(F.expr("mistyped AND NOT unreadable") & ~_is_among(TEXT_COLUMNS))
+    suspects = Lookup(faulty.groupBy("upload_id").agg(F.collect_list("column_no").alias("faulty")), "upload_id")
+    cells = _required_cells(suspects.attach(uploads, "upload_id"), ["faulty"]).where("array_contains(faulty, column_no)")
+    problem = F.when(F.col("kind").isin(BOOLEAN, TEXT), "not_number").when(F.col("not_binary"), "not_binary")
+    return cells.select(
         "upload_id",
-        "bigint(row_no) AS row_no",
-        "column_name",
-        cell_text="cell",
-        problem=problem,
+        F.col("row_no").cast("bigint"),
+        _column_name().alias("column_name"),
+        F.col("cell").alias("cell_text"),
+        problem.alias("problem"),
     ).where("problem IS NOT NULL")
 
 
 def header_check(uploads: DataFrame) -> DataFrame:
     """Which columns each stage of the platform would miss in a file's header, and which it would ignore."""
-    return project(
-        project(_with_header(uploads), "upload_id", names="coalesce(header, array())"),
+    required, training, monitoring = (
+        constant(columns, "array<string>") for columns in (REQUIRED_COLUMNS, TRAINING_COLUMNS, MONITORING_COLUMNS)
+    )
+    return _with_header(uploads).withColumn("names", F.coalesce("header", F.array())).select(
         "upload_id",
-        missing_for_ingest=f"array_except({literal(REQUIRED_COLUMNS)}, names)",
-        missing_for_training=f"array_except({literal(TRAINING_COLUMNS)}, names)",
-        missing_for_monitoring=f"array_except({literal(MONITORING_COLUMNS)}, names)",
-        extra_columns=f"array_except(names, {literal(REQUIRED_COLUMNS)})",
-        has_repeated_name="size(array_distinct(names)) < size(names)",
+        F.array_except(required, "names").alias("missing_for_ingest"),
+        F.array_except(training, "names").alias("missing_for_training"),
+        F.array_except(monitoring, "names").alias("missing_for_monitoring"),
+        F.array_except("names", required).alias("extra_columns"),
+        (F.size(F.array_distinct("names")) < F.size("names")).alias("has_repeated_name"),
     )
 
 
-def checksums(uploads: DataFrame) -> DataFrame:
+def checksum() -> Column:
+    return F.sha2("csv_text", 256).alias("checksum")
+
+
+def find_copies(uploads: DataFrame) -> DataFrame:
     """Each file's size and SHA-256, and how often and when first its client has sent the same bytes."""
-    digests = checkpoint(
-        project(
-            uploads,
-            "upload_id",
-            "received_at",
-            sender="struct(client_id)",
-            size_bytes="bigint(octet_length(csv_text))",
-            checksum="sha2(csv_text, 256)",
-        )
+    size = F.octet_length("csv_text").cast("bigint").alias("size_bytes")
+    # In a struct, a null client equals a null client.
+    sender = F.struct("client_id").alias("sender")
+    digests = checkpoint(uploads.select("upload_id", "received_at", sender, size, checksum()))
+    groups = digests.groupBy("checksum", "sender").agg(
+        F.count("*").alias("copies"), F.min_by("upload_id", F.struct("received_at", "upload_id")).alias("first_id")
     )
-    groups = aggregate(
-        digests, ["checksum", "sender"], copies="count(*)", first_id="min(struct(received_at, upload_id)).upload_id"
-    )
-    repeated = Lookup(groups.where("copies > 1"), "checksum", "sender")
-    return project(
-        repeated.attach(digests, "upload_id", "left"),
+    return Lookup(groups.where("copies > 1"), "checksum", "sender").attach(digests, "upload_id", "left").selectExpr(
         "upload_id",
         "size_bytes",
         "checksum",
-        copies="coalesce(copies, 1)",
-        first_upload_id="coalesce(first_id, upload_id)",
+        "coalesce(copies, 1) AS copies",
+        "coalesce(first_id, upload_id) AS first_upload_id",
     )
 
 
 def client_report(verdicts: DataFrame) -> DataFrame:
     """Sum up validated uploads by client and month."""
-    keys = [f"{client_key('client_id')} AS client_key", f"{utc_month('received_at')} AS month_start"]
-    by_verdict = aggregate(verdicts, [*keys, "verdict"], files="count(*)", data_rows="sum(rows_count)")
-    return aggregate(
-        by_verdict,
-        ["client_key", "month_start"],
-        uploads="sum(files)",
-        valid_files="sum(IF(verdict = 'valid', files, 0))",
-        valid_rows="sum(IF(verdict = 'valid', data_rows, 0))",
-        rejected_share="sum(IF(verdict = 'valid', 0, files)) / sum(files)",
-        top_fault="min(IF(verdict = 'valid', NULL, struct(-files, verdict))).verdict",
+    keys = [client_key("client_id").alias("client_key"), utc_month("received_at").alias("month_start")]
+    by_verdict = verdicts.groupBy(*keys, "verdict").agg(F.count("*").alias("files"), F.sum("rows_count").alias("size"))
+    return by_verdict.groupBy("client_key", "month_start").agg(
+        F.expr("sum(files) AS uploads"),
+        F.expr("sum(IF(verdict = 'valid', files, 0)) AS valid_files"),
+        F.expr("sum(IF(verdict = 'valid', size, 0)) AS valid_rows"),
+        F.expr("sum(IF(verdict = 'valid', 0, files)) / sum(files) AS rejected_share"),
+        F.expr("min_by(verdict, struct(-files, verdict)) FILTER (WHERE verdict != 'valid') AS top_fault"),
     )
 
 
 def decide(verdicts: DataFrame, last_batch_id: int) -> DataFrame:
     """Accept or reject validated uploads, and give the accepted ones their catalog entries in order of arrival."""
-    reason = f"""CASE
-        WHEN verdict != 'valid' THEN verdict
-        WHEN {client_key("client_id")} = '' THEN 'no_client'
-        WHEN coalesce(dataset_version, '') = '' THEN 'no_version'
-    END"""
-    numbered = running(
-        derive(verdicts, reason=reason), [], ["received_at", "upload_id"], taken=Running("sum", "int(reason IS NULL)")
+    reason = (
+        F.when(F.col("verdict") != "valid", F.col("verdict"))
+        .when(client_key("client_id") == "", "no_client")
+        .when(F.isnull(non_empty("dataset_version")), "no_version")
     )
-    entry = {
-        "batch_id": f"{literal(last_batch_id)} + taken",
-        "storage_path": raw_file_address("client_id", "dataset_version", "received_at", "upload_id"),
-        "status": "'uploaded'",
-    }
-    return derive(
-        numbered,
-        outcome="IF(reason IS NULL, 'accepted', 'rejected')",
-        message=_message("coalesce(reason, 'valid')"),
-        created_at="received_at",
-        **{name: f"IF(reason IS NULL, {value}, NULL)" for name, value in entry.items()},
+    accepted = F.isnull("reason")
+    taken = Running(F.sum, accepted.cast("int"))
+    return running(verdicts.withColumn("reason", reason), [], ["received_at", "upload_id"], taken=taken).withColumns(
+        {
+            "outcome": F.when(accepted, "accepted").otherwise("rejected"),
+            "message": _message(F.coalesce("reason", "verdict")),
+            "batch_id": F.when(accepted, F.col("taken") + last_batch_id),
+            "storage_path": F.when(accepted, raw_file_address("client_id", "dataset_version", "received_at", "upload_id")),
+            "status": F.when(accepted, "uploaded"),
+            "created_at": F.col("received_at"),
+        }
     )

@@ -58,6 +58,7 @@ def republish_lost_events(spark: SparkSession, input_dir: str, output_dir: str |
     """Publish the events that batches and jobs should have caused but that never reached their queue."""
     warehouse = Warehouse(spark, input_dir, output_dir)
     batches = catalog.uploaded(warehouse.read(tables.BATCH_METADATA))
-    lost = checkpoint(events.lost_messages(batches, records.job_table(warehouse), warehouse.read(tables.BROKER_MESSAGES)))
+    sent = warehouse.read(tables.BROKER_MESSAGES)
+    lost = checkpoint(events.lost_messages(batches, checkpoint(records.job_table(warehouse)), sent))
     warehouse.insert(tables.BROKER_MESSAGES, lost)
     return lost.selectExpr("queue_name", "subject", "enqueued_at AS event_at", "body")

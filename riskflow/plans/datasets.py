@@ -1,14 +1,13 @@
 """Turning stored batches into features, splits and model-ready datasets."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from riskflow.checkpoints import checkpoint
-from riskflow.frames import derive, project
-from riskflow.functions.scalars import literal
 from riskflow.operators import catalog, preprocessing, split, training
 from riskflow.operators.features import feature_frame, feature_summary
 from riskflow.operators.joins import Lookup
-from riskflow.operators.ordered import ROW_NUMBER, running
+from riskflow.operators.ordered import Running, running
 from riskflow.plans import records
 from riskflow.sources import tables
 from riskflow.sources.warehouse import Warehouse
@@ -21,16 +20,25 @@ def latest_batch_per_version(spark: SparkSession, input_dir: str, output_dir: st
     return catalog.newest_per_version(Warehouse(spark, input_dir, output_dir).read(tables.BATCH_METADATA))
 
 
+def look_up_batch(spark: SparkSession, input_dir: str, output_dir: str | None = None, *, batch_id: int) -> DataFrame:
+    """Show one batch's catalog entry; raises ``LookupError`` if there is none."""
+    entry = Warehouse(spark, input_dir, output_dir).read(tables.BATCH_METADATA).where(F.col("batch_id") == batch_id)
+    if entry.isEmpty():
+        raise LookupError(f"Batch {batch_id} is not in the catalog.")
+    return entry
+
+
 def batch_row_cap(spark: SparkSession, input_dir: str, output_dir: str | None = None, *, cap: int = 100) -> DataFrame:
     """Keep the first ``cap`` rows of every batch, in file order, for quick experiments."""
     shown = ("step", "type", "amount", "isfraud")
-    rows = records.transactions(Warehouse(spark, input_dir, output_dir)).selectExpr("row_id", "batch_id", *shown)
+    rows = records.transactions(Warehouse(spark, input_dir, output_dir)).select("row_id", "batch_id", *shown)
     if cap <= int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         # Up to this threshold Spark applies the cap in every task before the shuffle, so no batch is gathered whole.
-        numbered = derive(rows, row_no="row_number() OVER (PARTITION BY batch_id ORDER BY row_id)")
+        numbered = rows.withColumn("row_no", F.row_number().over(Window.partitionBy("batch_id").orderBy("row_id")))
     else:
-        numbered = running(rows, ["batch_id"], ["row_id"], row_no=ROW_NUMBER)
-    return numbered.where(f"row_no <= {cap:d}").selectExpr("row_id", "batch_id", "int(row_no) AS row_no", *shown)
+        numbered = running(rows, ["batch_id"], ["row_id"], row_no=Running.count())
+    row_no = F.col("row_no")
+    return numbered.where(row_no <= cap).select("row_id", "batch_id", row_no.cast("int"), *shown)
 
 
 def balance_features(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -40,14 +48,15 @@ def balance_features(spark: SparkSession, input_dir: str, output_dir: str | None
 
 def batch_feature_stats(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Summarise every numeric feature of every batch: values present and missing, range and mean."""
-    return feature_summary(
-        balance_features(spark, input_dir, output_dir),
-        ["batch_id"],
-        values_count="count({0})",
-        missing_count="count(*) - count({0})",
-        min_value="min({0}) + 0D",
-        max_value="max({0}) + 0D",
-        mean_value="avg({0})",
+    features = balance_features(spark, input_dir, output_dir)
+    return feature_summary(features, ["batch_id"], values_count=F.count, low=F.min, high=F.max, mean=F.avg).selectExpr(
+        "batch_id",
+        "feature",
+        "values_count",
+        "rows_count - values_count AS missing_count",
+        "low + 0D AS min_value",
+        "high + 0D AS max_value",
+        "mean AS mean_value",
     )
 
 
@@ -60,18 +69,21 @@ def approx_feature_medians(spark: SparkSession, input_dir: str, output_dir: str
     """Estimate the medians of whole dataset versions in one pass, well within one percent in rank."""
     warehouse = Warehouse(spark, input_dir, output_dir)
     versions = Lookup(warehouse.read(tables.BATCH_METADATA).select("batch_id", "dataset_version"), "batch_id")
-    return feature_summary(
+    summary = feature_summary(
         versions.attach(feature_frame(records.transactions(warehouse)), "row_id"),
         ["dataset_version"],
-        values_count="count({0})",
-        median_estimate=f"percentile_approx({{0}}, 0.5, {MEDIAN_ACCURACY})",
-    ).where("values_count > 0")
+        values_count=F.count,
+        median_estimate=lambda feature: F.percentile_approx(feature, 0.5, MEDIAN_ACCURACY),
+    )
+    return summary.where("values_count > 0").drop("rows_count")
 
 
 def training_readiness(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tell for every batch whether a training job could use it, and if not, why."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    return split.readiness(records.transactions(warehouse), warehouse.read(tables.BATCH_METADATA)).drop("reason")
+    counts = split.label_counts(records.transactions(warehouse), "batch_id")
+    every_batch = counts.join(warehouse.read(tables.BATCH_METADATA).select("batch_id"), "batch_id", "full")
+    return split.with_readiness(every_batch).drop("reason")
 
 
 def stratified_split(
@@ -83,9 +95,10 @@ def stratified_split(
     seed: int = split.SEED,
 ) -> DataFrame:
     """Split all labelled transactions, as one dataset, into train and validation with exact class quotas."""
-    labelled = records.transactions(Warehouse(spark, input_dir, output_dir)).where("isfraud IN (0, 1)")
-    rows = project(labelled, "row_id", label="isfraud", dataset_id="0L")
-    return split.split_rows(rows, validation_share, seed).select("row_id", "label", "split")
+    rows = training.labelled(records.transactions(Warehouse(spark, input_dir, output_dir)))
+    sizes = split.dataset_sizes(split.label_counts(rows, training.pooled_id()), validation_share)
+    pooled = rows.select("row_id", F.col("isfraud").alias("label"), training.pooled_id())
+    return split.split_rows(pooled, sizes, seed).select("row_id", "label", "split")
 
 
 def dataset_metadata(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -108,40 +121,37 @@ def prepare_training_dataset(
     Batches that can't be trained on are stored with the reason. Those prepared by an earlier run are left as they are.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    batches = checkpoint(split.readiness(records.transactions(warehouse)))
-    options = {"validation_share": literal(float(validation_share)), "seed": literal(seed)}
-    described = derive(split.describe_datasets(batches, validation_share), **options)
     if warehouse.has_written(tables.DATASETS):
-        differs = " OR ".join(f"{name} != {value}" for name, value in options.items())
+        differs = (F.col("validation_share") != validation_share) | (F.col("seed") != seed)
         if not warehouse.written(tables.DATASETS).where(differs).isEmpty():
             raise ValueError("The output folder holds datasets with another validation share or seed.")
-    warehouse.insert(tables.DATASETS, described)
+    rows = records.training_rows(warehouse)
+    batches = checkpoint(split.readiness(rows))
+    options = {"validation_share": F.lit(validation_share), "seed": F.lit(seed)}
+    warehouse.insert(tables.DATASETS, split.describe_datasets(batches, validation_share).withColumns(options))
     warehouse.insert(tables.UNTRAINABLE_BATCHES, batches.where("verdict != 'ready'"))
 
-    rows = records.transactions_of(warehouse, warehouse.unwritten(tables.PREPARED_ROWS, described))
-    datasets = training.prepare(rows, "batch_id", validation_share, seed)
-    warehouse.insert(tables.TRAINING_PREPROCESSORS, datasets.preprocessors.withColumnRenamed("dataset_id", "batch_id"))
-    warehouse.append(tables.PREPARED_ROWS, datasets.rows)
+    datasets = training.prepare_batches(rows, warehouse.unwritten(tables.PREPARED_ROWS, batches), validation_share, seed)
+    preprocessors = datasets.preprocessors.frame.withColumnRenamed("dataset_id", "batch_id")
+    warehouse.insert(tables.TRAINING_PREPROCESSORS, preprocessors)
+    warehouse.append(tables.PREPARED_ROWS, datasets.rows.select("*", preprocessing.feature_vector()))
     return warehouse.written(tables.PREPARED_ROWS)
 
 
-def _champion_batch(warehouse: Warehouse) -> str:
-    """A condition that picks the champion's training batch."""
-    return f"batch_id = {literal(records.champion(warehouse).training_batch_id)}"
-
-
 def encode_for_champion(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save a preprocessor on the champion's whole training batch, and encode every stored row with it."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    features, own = feature_frame(records.transactions(warehouse)), _champion_batch(warehouse)
-    warehouse.insert(tables.BATCH_PREPROCESSORS, preprocessing.fit_preprocessors(features.where(own), "batch_id"))
-    saved = warehouse.written(tables.BATCH_PREPROCESSORS).where(own).first()
+    features = feature_frame(records.transactions(warehouse))
+    is_own = F.col("batch_id") == records.champion(warehouse).training_batch_id
+    warehouse.insert(tables.BATCH_PREPROCESSORS, preprocessing.fit_preprocessors(features.where(is_own), "batch_id"))
+    saved = warehouse.written(tables.BATCH_PREPROCESSORS).where(is_own).first()
     rows = preprocessing.with_preprocessor(features if saved else features.limit(0), saved and saved.preprocessor)
-    return project(preprocessing.encode(rows), "row_id", "features", imputed_count=preprocessing.IMPUTED_COUNT)
+    imputed = preprocessing.impute(rows.withColumn("imputed_count", preprocessing.imputed_count()))
+    return imputed.select("row_id", preprocessing.feature_vector(), "imputed_count")
 
 
 def unseen_types(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find the transaction types that the champion's encoder doesn't know and silently turns into zeros."""
     warehouse = Warehouse(spark, input_dir, output_dir)
     features = feature_frame(records.transactions(warehouse))
-    return preprocessing.unseen_types(features, features.where(_champion_batch(warehouse)))
+    return preprocessing.unseen_types(features, records.champion(warehouse).training_batch_id)

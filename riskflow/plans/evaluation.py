@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskflow.checkpoints import checkpoint
-from riskflow.frames import aggregate, derive, project
-from riskflow.functions.scalars import finite, not_nan
-from riskflow.operators import evaluation, runs, split, supplied_models, training
+from riskflow.functions.scalars import not_nan
+from riskflow.operators import comparisons, evaluation, registry, runs, split, supplied_models, training
 from riskflow.operators.joins import Lookup
 from riskflow.plans import records
 from riskflow.sources import tables
@@ -29,12 +29,16 @@ def evaluate_models(
 ) -> DataFrame:
     """Compute the ten metrics of every model in the score log, store them as JSON and add them to the run log."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    results = checkpoint(evaluation.evaluate(evaluation.score_counts(_scored(warehouse), BY_MODEL), BY_MODEL, thresholds))
-    described = derive(results, metrics=evaluation.METRICS_STRUCT, run_id="md5(concat('evaluation of ', model_version))")
-    warehouse.upsert(tables.EVALUATIONS, described)
-    metrics = ", ".join(f"'{name}', {column}" for name, column in evaluation.LOGGED_METRICS.items())
-    tags = "map('run_name', 'evaluation_run', 'model_version', model_version)"
-    warehouse.insert(tables.RUN_LOGS, runs.log_entries(described, metrics=f"map({metrics})", tags=tags))
+    points = evaluation.curve_points(_scored(warehouse), BY_MODEL)
+    results = checkpoint(evaluation.evaluate(points, BY_MODEL, thresholds))
+    warehouse.upsert(tables.EVALUATIONS, results.select("*", evaluation.metrics_struct()))
+    entries = runs.log_entries(
+        results.withColumn("run_id", F.md5(F.concat(F.lit("evaluation of "), "model_version"))),
+        params=runs.entry_map({name: F.col(name) for name in ("model_version", "rows_count", "frauds")}, "string"),
+        metrics=runs.entry_map({name: F.col(column) for name, column in evaluation.LOGGED_METRICS.items()}, "double"),
+        tags=runs.entry_map({"run_name": F.lit("evaluation_run")}, "string"),
+    )
+    warehouse.insert(tables.RUN_LOGS, entries)
     return results
 
 
@@ -46,12 +50,12 @@ def threshold_sweep(
     thresholds: Sequence[float] = evaluation.THRESHOLDS,
 ) -> DataFrame:
     """Give every model's confusion counts, precision, recall, F1 and accuracy at each threshold."""
-    return evaluation.sweep(evaluation.as_counts(_scored(Warehouse(spark, input_dir, output_dir))), BY_MODEL, thresholds)
+    return evaluation.sweep(_scored(Warehouse(spark, input_dir, output_dir)), BY_MODEL, thresholds)
 
 
 def roc_pr_curve(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compute each model's full ROC and precision-recall curves."""
-    return evaluation.curves(evaluation.score_counts(_scored(Warehouse(spark, input_dir, output_dir)), BY_MODEL), BY_MODEL)
+    return evaluation.curves(_scored(Warehouse(spark, input_dir, output_dir)), BY_MODEL)
 
 
 def approx_ranking_metrics(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -64,43 +68,27 @@ def model_quality_by_batch(spark: SparkSession, input_dir: str, output_dir: str
     """Track each model's quality on every batch that it scored, against the metric it was registered with."""
     warehouse = Warehouse(spark, input_dir, output_dir)
     keys = [*BY_MODEL, "batch_id"]
-    measured = evaluation.ranking_metrics(evaluation.score_counts(_scored(warehouse), keys), keys)
-    metric = not_nan("min(struct(created_at, model_id, primary_metric)).primary_metric")
-    registered = Lookup(aggregate(records.models(warehouse), BY_MODEL, registered_auc=metric), *BY_MODEL)
-    return derive(registered.attach(measured, "batch_id", "left"), auc_drop="registered_auc - roc_auc")
+    measured = evaluation.ranking_metrics(evaluation.curve_points(_scored(warehouse), keys), keys)
+    metric = not_nan(registry.first_registered("primary_metric")).alias("registered_auc")
+    registered = Lookup(records.models(warehouse).groupBy(*BY_MODEL).agg(metric), *BY_MODEL)
+    return registered.attach(measured, "batch_id", "left").selectExpr("*", "registered_auc - roc_auc AS auc_drop")
 
 
 def model_quality_by_type(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Break each model's served decisions down by transaction type, with the fraud amounts caught and missed."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    rows = project(records.transactions(warehouse), "row_id", type="coalesce(type, '(missing)')", amount=finite("amount"))
-    flagged = f"score > {evaluation.SERVED_THRESHOLD}"
-    counts = aggregate(
-        _scored(warehouse).join(rows, "row_id"),
-        [*BY_MODEL, "type"],
-        **evaluation.confusion(flagged),
-        caught=f"sum(IF(label = 1 AND {flagged}, amount, NULL))",
-        missed=f"sum(IF(label = 1 AND NOT {flagged}, amount, NULL))",
-    )
-    return project(
-        counts,
-        "* EXCEPT (caught, missed)",
-        precision_score=evaluation.PRECISION,
-        recall_score=evaluation.RECALL,
-        caught_amount="coalesce(caught, 0D)",
-        missed_amount="coalesce(missed, 0D)",
-    )
+    return comparisons.decisions_by_type(_scored(warehouse), records.transactions(warehouse))
 
 
 def champion_challenger(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare the champion with every other model on exactly the transactions that both have scored."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    return evaluation.compare_with_champion(_scored(warehouse), records.champion(warehouse).model_version)
+    return comparisons.compare_with_champion(_scored(warehouse), records.champion(warehouse).model_version)
 
 
 def tuned_threshold_transfer(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show whether a threshold tuned on a model's first batch beats the served one on its other batches."""
-    return evaluation.transfer_threshold(_scored(Warehouse(spark, input_dir, output_dir)))
+    return comparisons.transfer_threshold(_scored(Warehouse(spark, input_dir, output_dir)))
 
 
 def evaluate_supplied_model(
@@ -116,8 +104,7 @@ def evaluate_supplied_model(
     These are the rows that the platform's models are judged on, so the metrics compare directly. ``supplied_models``
     lists the kinds of model that are taken; the default is a hand-written rule that serves as a baseline.
     """
-    warehouse = Warehouse(spark, input_dir, output_dir)
-    ready = split.readiness(records.transactions(warehouse)).where("verdict = 'ready'")
-    validation = training.prepare(records.transactions_of(warehouse, ready)).rows.where("split = 'validation'")
-    counts = evaluation.score_counts(supplied_models.score(validation, model), ["batch_id"])
-    return evaluation.evaluate(counts, ["batch_id"], thresholds)
+    rows = records.training_rows(Warehouse(spark, input_dir, output_dir))
+    validation = training.prepare_batches(rows, split.readiness(rows)).rows.where("split = 'validation'")
+    points = evaluation.curve_points(supplied_models.score(validation, model), ["batch_id"])
+    return evaluation.evaluate(points, ["batch_id"], thresholds)

@@ -1,17 +1,15 @@
 """Checking uploaded files and taking them in as batches."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskflow.checkpoints import checkpoint
-from riskflow.frames import aggregate, derive
+from riskflow.frames import spread
 from riskflow.operators import events, uploads
 from riskflow.operators.joins import Lookup
 from riskflow.sources import landing, tables
 from riskflow.sources.warehouse import Warehouse
 
-# An ingested row's id holds its batch in the upper half and its place in the file in the lower.
-INGESTED_ROW_ID = "shiftleft(batch_id, 32) | row_no"
-
 
 def take_in(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Validate, store, catalog and announce uploads, and return the decision on each.
@@ -20,23 +18,27 @@ def take_in(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     stop the next run completes the same batches. A batch is catalogued after its data and announced last.
     """
 
-    def contents(decided: DataFrame, *columns: str) -> DataFrame:
-        return Lookup(decided.selectExpr("upload_id", *columns), "upload_id").attach(files, "upload_id")
+    def unwritten_files(table: tables.Table, about: DataFrame) -> DataFrame:
+        """The files that a table lacks, with the columns of ``about``. The texts stay where they are read."""
+        return Lookup(warehouse.unwritten(table, about), "upload_id").attach(files, "upload_id")
 
-    undecided = files
-    if warehouse.has_written(tables.UPLOAD_DECISIONS):
-        undecided = contents(warehouse.unwritten(tables.UPLOAD_DECISIONS, files.select("upload_id")))
-    verdicts = checkpoint(uploads.validate(derive(undecided, checksum="sha2(csv_text, 256)")))
+    upload_ids = files.select("upload_id")
+    is_first_run = not warehouse.has_written(tables.UPLOAD_DECISIONS)
+    undecided = files if is_first_run else unwritten_files(tables.UPLOAD_DECISIONS, upload_ids)
+    verdicts = checkpoint(uploads.validate(undecided.select("*", uploads.checksum())))
     warehouse.append(tables.UPLOAD_DECISIONS, uploads.decide(verdicts, _last_batch_id(warehouse)))
-
-    decisions = checkpoint(warehouse.written(tables.UPLOAD_DECISIONS).join(files.select("upload_id"), "upload_id", "left_semi"))
-    accepted = decisions.where("outcome = 'accepted'")
-    rejected = warehouse.unwritten(tables.REJECTED_UPLOADS, decisions.where("outcome = 'rejected'"))
-    warehouse.append(tables.REJECTED_UPLOADS, contents(rejected, "reason", "message"))
-    raw = contents(warehouse.unwritten(tables.RAW_FILES, accepted), "batch_id", "storage_path")
-    warehouse.append(tables.RAW_FILES, raw)
-    rows = uploads.typed_rows(contents(warehouse.unwritten(tables.INGESTED_ROWS, accepted), "batch_id"), ["batch_id"])
-    warehouse.append(tables.INGESTED_ROWS, derive(rows, row_id=INGESTED_ROW_ID))
+    decisions = warehouse.written(tables.UPLOAD_DECISIONS)
+    if not is_first_run:
+        decisions = checkpoint(decisions.join(upload_ids, "upload_id", "left_semi"))
+
+    accepted, rejected = decisions.where("outcome = 'accepted'"), decisions.where("outcome = 'rejected'")
+    refused = unwritten_files(tables.REJECTED_UPLOADS, rejected.select("upload_id", "reason", "message"))
+    warehouse.append(tables.REJECTED_UPLOADS, refused)
+    unstored = unwritten_files(tables.RAW_FILES, accepted.select("upload_id", "batch_id", "storage_path"))
+    warehouse.append(tables.RAW_FILES, spread(unstored, "upload_id"))
+    unparsed = unwritten_files(tables.INGESTED_ROWS, accepted.select("upload_id", "batch_id"))
+    row_id = F.shiftleft("batch_id", 32) + F.col("row_no")
+    warehouse.append(tables.INGESTED_ROWS, uploads.typed_rows(unparsed, ["batch_id"]).withColumn("row_id", row_id))
     warehouse.insert(tables.BATCH_METADATA, accepted)
     warehouse.insert(tables.BROKER_MESSAGES, events.messages(accepted, "data_ingested"))
     return decisions
@@ -46,7 +48,7 @@ def _last_batch_id(warehouse: Warehouse) -> int:
     """The highest batch id that is catalogued or already promised to an upload."""
     taken = warehouse.given(tables.BATCH_METADATA).select("batch_id")
     taken = taken.union(warehouse.written(tables.UPLOAD_DECISIONS).select("batch_id"))
-    return aggregate(taken, [], last="coalesce(max(batch_id), 0)").first().last
+    return taken.agg(F.max("batch_id")).first()[0] or 0
 
 
 def _new_batches(warehouse: Warehouse, files: DataFrame) -> DataFrame:
@@ -65,7 +67,13 @@ def ingest_uploads(
 
 
 def ingest_files(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, path: str, client_id: str, dataset_version: str
+    spark: SparkSession,
+    input_dir: str | None,
+    output_dir: str | None = None,
+    *,
+    path: str,
+    client_id: str,
+    dataset_version: str,
 ) -> DataFrame:
     """Take in one client's CSV file or folder of files; returns their catalog rows."""
     files = landing.read_client_files(spark, path, client_id, dataset_version)
@@ -106,7 +114,7 @@ def upload_header_check(spark: SparkSession, input_dir: str, output_dir: str | N
 
 def upload_checksums(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Checksum every upload and point files that a client sent again to their first copy."""
-    return uploads.checksums(Warehouse(spark, input_dir, output_dir).given(tables.CSV_UPLOADS))
+    return uploads.find_copies(Warehouse(spark, input_dir, output_dir).given(tables.CSV_UPLOADS))
 
 
 def client_ingest_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,10 +1,10 @@
 """The job table, and reports on how jobs fare."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskflow.checkpoints import checkpoint
-from riskflow.frames import aggregate, project
-from riskflow.functions.scalars import literal
+from riskflow.functions.scalars import is_true
 from riskflow.functions.times import seconds_between
 from riskflow.operators import catalog, jobs, registry
 from riskflow.operators.joins import Lookup
@@ -26,7 +26,7 @@ def job_status_table(spark: SparkSession, input_dir: str, output_dir: str | None
 
 def look_up_job(spark: SparkSession, input_dir: str, output_dir: str | None = None, *, job_id: str) -> DataFrame:
     """Show the current state of one job; raises ``LookupError`` if it was never queued."""
-    job = records.job_table(Warehouse(spark, input_dir, output_dir)).where(f"job_id = {literal(job_id)}")
+    job = records.job_table(Warehouse(spark, input_dir, output_dir)).where(F.col("job_id") == job_id)
     if job.isEmpty():
         raise LookupError(f"Job {job_id!r} is unknown.")
     return job
@@ -46,18 +46,18 @@ def retraining_latency(spark: SparkSession, input_dir: str, output_dir: str | No
     """Measure the time from a batch's arrival to its retraining job being queued, started and registered."""
     warehouse = Warehouse(spark, input_dir, output_dir)
     arrivals = warehouse.read(tables.BATCH_METADATA).selectExpr("batch_id", "created_at AS arrived_at")
-    standings = registry.standings(records.models(warehouse))
-    entries = aggregate(standings, ["model_version"], entry="min(struct(registration_no, created_at, promoted))")
-    retrainings = Lookup(arrivals, "batch_id").attach(records.job_table(warehouse).where("job_type = 'retraining'"), "job_id")
-    return project(
-        Lookup(entries, "model_version").attach(retrainings, "job_id", "left"),
+    entry = registry.first_registered(F.struct("created_at", "promoted")).alias("entry")
+    entries = registry.standings(records.models(warehouse)).groupBy("model_version").agg(entry)
+    retrainings = records.job_table(warehouse).where("job_type = 'retraining'")
+    traced = Lookup(entries, "model_version").attach(Lookup(arrivals, "batch_id").attach(retrainings, "job_id"), "job_id", "left")
+    return traced.select(
         "job_id",
         "batch_id",
         "status",
-        seconds_to_queued=seconds_between("arrived_at", "created_at"),
-        seconds_to_started=seconds_between("arrived_at", "started_at"),
-        seconds_to_registered=seconds_between("arrived_at", "entry.created_at"),
-        became_champion="entry.promoted IS TRUE",
+        seconds_between("arrived_at", "created_at").alias("seconds_to_queued"),
+        seconds_between("arrived_at", "started_at").alias("seconds_to_started"),
+        seconds_between("arrived_at", "entry.created_at").alias("seconds_to_registered"),
+        is_true(F.col("entry.promoted")).alias("became_champion"),
     )
 
 
@@ -66,12 +66,11 @@ def untrained_batches(spark: SparkSession, input_dir: str, output_dir: str | Non
     warehouse = Warehouse(spark, input_dir, output_dir)
     trained = records.models(warehouse).selectExpr("training_batch_id AS batch_id").distinct()
     batches = catalog.uploaded(warehouse.read(tables.BATCH_METADATA)).select("batch_id", "client_id", "dataset_version")
-    attempts = aggregate(
-        records.job_table(warehouse),
-        ["batch_id"],
-        jobs="count(*)",
-        failed_jobs="count_if(status = 'failed')",
-        open_jobs="count_if(status IN ('queued', 'running'))",
-        last_error="max(IF(status = 'failed', struct(finished_at, job_id, error_message), NULL)).error_message",
+    failed = F.col("status") == "failed"
+    attempts = records.job_table(warehouse).groupBy("batch_id").agg(
+        F.count("*").alias("jobs"),
+        F.count_if(failed).alias("failed_jobs"),
+        F.count_if(F.col("status").isin("queued", "running")).alias("open_jobs"),
+        F.max_by("error_message", F.when(failed, F.struct("finished_at", "job_id"))).alias("last_error"),
     )
     return batches.join(trained, "batch_id", "left_anti").join(attempts, "batch_id", "left").fillna(0)

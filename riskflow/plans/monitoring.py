@@ -1,20 +1,22 @@
 """Drift checks of stored batches and of scoring traffic."""
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from riskflow.checkpoints import checkpoint
-from riskflow.frames import derive, project
+from riskflow.frames import union_all
 from riskflow.functions.addresses import drift_result_address, profile_address
-from riskflow.functions.scalars import literal
+from riskflow.functions.scalars import constant, is_true
 from riskflow.functions.times import utc_week
-from riskflow.operators import catalog, drift, registry, requests, rolling_reference, split
-from riskflow.operators.features import FEATURE_NAME, NUMERIC_FEATURES, numeric_features
-from riskflow.operators.joins import LISTED_KEYS, Lookup
-from riskflow.plans import records
+from riskflow.operators import catalog, drift, drift_checks, registry, requests, rolling_reference, split
+from riskflow.operators.drift import PAIR, VERDICT
+from riskflow.operators.drift_checks import Reference, SortedBatches
+from riskflow.operators.features import NUMERIC_FEATURES, numeric_features
+from riskflow.operators.joins import LISTED_KEYS
+from riskflow.plans import drift_store, records
 from riskflow.sources import tables
 from riskflow.sources.warehouse import Warehouse
 
@@ -25,74 +27,27 @@ RATE_GRID = (0.01, 0.02, 0.05, 0.1)
 SUSPECT_PSI = 0.16
 SUSPECT_RATE_DELTA = 0.045
 
-PAIR = ["batch_id", "reference_batch_id"]
-VERDICT = ("max_feature_psi", "positive_rate_delta", "degraded")
 
-_PROFILE_FEATURES = f"""transform(sequence(0, {len(NUMERIC_FEATURES) - 1}), feature_no -> struct(
-    {FEATURE_NAME} AS feature, means[feature_no] AS mean_value, edges[feature_no] AS edges, shares[feature_no] AS shares
-))"""
+def _profile_by_feature() -> Column:
+    """A profile as one struct per feature."""
+    names = constant(NUMERIC_FEATURES, "array<string>")
+    return F.arrays_zip(names, "means", "edges", "shares").cast(tables.FEATURE_PROFILES)
 
 
-def features(warehouse: Warehouse, batches: DataFrame | None = None) -> DataFrame:
-    """The monitored features of the named ``batches``, or of all."""
-    rows = records.transactions(warehouse) if batches is None else records.transactions_of(warehouse, batches)
-    return drift.monitored_features(rows)
-
-
-def profile(rows: DataFrame) -> Lookup:
-    """The profiles of all batches in ``rows`` that have one, by ``reference_batch_id``."""
-    return Lookup(drift.build_profiles(rows, drift.bin_edges(rows)), "reference_batch_id")
-
-
-def store_profiles(warehouse: Warehouse, rows: DataFrame) -> None:
-    """Store the profile of each batch in ``rows``, or the features for lack of which it has none."""
-    edges = checkpoint(drift.bin_edges(rows))
-    warehouse.insert(tables.UNPROFILED_BATCHES, edges.where("empty_features IS NOT NULL"))
-    warehouse.insert(tables.PROFILES, drift.build_profiles(rows, edges))
-
-
-def stored_reference(warehouse: Warehouse, batch_id: int | None) -> drift.Reference:
-    """A batch's stored profile. It is built and stored the first time that it is asked for."""
-    if warehouse.has_written(tables.PROFILES):
-        if stored := warehouse.written(tables.PROFILES).where(f"reference_batch_id = {literal(batch_id)}").first():
-            return drift.Reference(stored)
-    reference = drift.Reference.of_batch(features(warehouse), batch_id)
-    if reference.profile:
-        warehouse.append(tables.PROFILES, reference.attach(warehouse.spark.range(1, numPartitions=1)))
-    return reference
-
-
-def check_pairs(warehouse: Warehouse, pairs: DataFrame) -> Lookup:
-    """The verdicts on pairs of ``batch_id`` and ``reference_batch_id``; none where rows or a profile are lacking.
-
-    Profiles and results are stored, and those already stored are used instead of being computed again.
-    """
-    pairs = checkpoint(pairs.selectExpr(*PAIR).distinct())
-    unchecked = warehouse.unwritten(tables.DRIFT_RESULTS, pairs)
-    references = unchecked.select("reference_batch_id").distinct()
-    unprofiled = warehouse.unwritten(tables.PROFILES, references).selectExpr("reference_batch_id AS batch_id")
-    store_profiles(warehouse, features(warehouse, unprofiled))
-    profiles = Lookup(warehouse.written(tables.PROFILES).join(references, "reference_batch_id"), "reference_batch_id")
-    drifts = drift.SortedBatches(features(warehouse, unchecked)).compare(unchecked, profiles)
-    warehouse.append(tables.DRIFT_RESULTS, drift.verdicts(drifts))
-    return Lookup(warehouse.written(tables.DRIFT_RESULTS).selectExpr(*PAIR, *VERDICT).join(pairs, PAIR), *PAIR)
-
-
-def _champion_reference(warehouse: Warehouse, bin_count: int = drift.BIN_COUNT) -> drift.Reference:
-    return drift.Reference.of_batch(features(warehouse), records.champion(warehouse).training_batch_id, bin_count)
+def _champion_reference(warehouse: Warehouse, features: DataFrame, bin_count: int = drift.BIN_COUNT) -> Reference:
+    return Reference.of_batch(features, records.champion(warehouse).training_batch_id, bin_count)
 
 
 def _drift_from_champion(warehouse: Warehouse, bin_count: int = drift.BIN_COUNT) -> DataFrame:
-    return _champion_reference(warehouse, bin_count).compare_batches(features(warehouse))
+    features = records.monitored_rows(warehouse)
+    return _champion_reference(warehouse, features, bin_count).compare_batches(features)
 
 
 def reference_profiles(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every batch's profile for later checks to reuse, and return one row per batch and feature."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    store_profiles(warehouse, features(warehouse))
-    stored = warehouse.written(tables.PROFILES).selectExpr("*", f"explode({_PROFILE_FEATURES}) AS own")
-    return project(
-        stored,
+    drift_store.store_profiles(warehouse, records.monitored_rows(warehouse))
+    return warehouse.written(tables.PROFILES).withColumn("own", F.explode(_profile_by_feature())).selectExpr(
         "reference_batch_id AS batch_id",
         "own.feature",
         "reference_rows AS rows_count",
@@ -108,7 +63,7 @@ def feature_drift(
 ) -> DataFrame:
     """Measure each feature's PSI and mean shift in every batch against the champion's training batch."""
     drifts = _drift_from_champion(Warehouse(spark, input_dir, output_dir), bin_count)
-    return drifts.selectExpr("batch_id", "feature", "psi", "reference_mean", "current_mean", "mean_delta")
+    return drifts.select("batch_id", "feature", "psi", "reference_mean", "current_mean", "mean_delta")
 
 
 def drift_verdicts(
@@ -132,15 +87,14 @@ def drift_bin_breakdown(spark: SparkSession, input_dir: str, output_dir: str | N
 
 def out_of_range_rates(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count what the PSI can't see: values outside the range of the champion's training batch, and missing ones."""
-    return project(
-        _drift_from_champion(Warehouse(spark, input_dir, output_dir)),
+    return _drift_from_champion(Warehouse(spark, input_dir, output_dir)).selectExpr(
         "batch_id",
         "feature",
-        below_count=drift.BELOW,
-        inside_count=drift.INSIDE,
-        above_count=drift.ABOVE,
-        missing_count="rows_count - values_count",
-        out_of_range_rate=f"try_divide({drift.BELOW} + {drift.ABOVE}, values_count)",
+        "below AS below_count",
+        "inside AS inside_count",
+        "above AS above_count",
+        "rows_count - values_count AS missing_count",
+        "try_divide(below + above, values_count) AS out_of_range_rate",
     )
 
 
@@ -159,24 +113,26 @@ def drift_threshold_grid(
 def approx_drift_screen(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Mark the batches that deserve an exact drift check, binning only a sample of each very large one."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    suspect = f"max_psi_estimate >= {literal(SUSPECT_PSI)} OR rate_delta_estimate >= {literal(SUSPECT_RATE_DELTA)}"
-    return derive(drift.screen(features(warehouse), _champion_reference(warehouse)), suspect=f"({suspect}) IS TRUE")
+    features = records.monitored_rows(warehouse)
+    suspect = (F.col("max_psi_estimate") >= SUSPECT_PSI) | (F.col("rate_delta_estimate") >= SUSPECT_RATE_DELTA)
+    estimates = drift_checks.screen(features, _champion_reference(warehouse, features))
+    return estimates.withColumn("suspect", is_true(suspect))
 
 
 def serving_drift(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare each week's valid scoring requests with the champion's training batch."""
     warehouse = Warehouse(spark, input_dir, output_dir)
     valid = requests.validate(warehouse.given(tables.PREDICT_REQUESTS)).where("verdict = 'valid'")
-    weekly = numeric_features(valid, week_start=utc_week("received_at"), label="int(NULL)")
-    return project(
-        _champion_reference(warehouse).compare(weekly, ["week_start"]),
+    no_label = F.lit(None).cast("int").alias("label")
+    weekly = valid.select(*numeric_features(), utc_week("received_at").alias("week_start"), no_label)
+    return _champion_reference(warehouse, records.monitored_rows(warehouse)).compare(weekly, ["week_start"]).select(
         "week_start",
         "feature",
-        "rows_count AS requests",
+        F.col("rows_count").alias("requests"),
         "psi",
-        f"values_count - {drift.INSIDE} AS out_of_range_count",
+        F.expr("below + above AS out_of_range_count"),
         "current_mean",
-        drifted=f"psi >= {literal(drift.PSI_THRESHOLD)}",
+        (F.col("psi") >= drift.PSI_THRESHOLD).alias("drifted"),
     )
 
 
@@ -189,10 +145,10 @@ def _feeds(warehouse: Warehouse) -> DataFrame:
 def drift_vs_previous_batch(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check each batch against the same client's previous one, to catch a sudden change in one feed."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    rows = features(warehouse)
+    features = records.monitored_rows(warehouse)
     pairs = catalog.with_previous_batch(_feeds(warehouse).drop("verdict")).where("reference_batch_id IS NOT NULL")
-    results = drift.verdicts(drift.compare_each(rows, pairs, profile(rows)))
-    return pairs.join(results, PAIR, "left").selectExpr("batch_id", "client_id", "reference_batch_id", *VERDICT)
+    results = drift.verdicts(drift_checks.compare_each(features, pairs, drift.profile_batches(features)))
+    return pairs.join(results, PAIR, "left").select("batch_id", "client_id", "reference_batch_id", *VERDICT)
 
 
 def drift_matrix(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -201,74 +157,78 @@ def drift_matrix(spark: SparkSession, input_dir: str, output_dir: str | None = N
     Champions are record holders, so their number grows like the logarithm of the registry's size.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
+    features = records.monitored_rows(warehouse)
     trained_on = registry.promotions(records.models(warehouse)).selectExpr("training_batch_id AS batch_id")
-    profiles = profile(features(warehouse, trained_on))
-    batches = drift.SortedBatches(features(warehouse))
+    profiles = drift.profile_batches(records.of_batches(features, trained_on))
+    batches = SortedBatches(features)
     reference_ids = (row[0] for row in profiles.frame.select("reference_batch_id").toLocalIterator())
-    pairs = reduce(
-        DataFrame.union,
-        [
-            derive(batches.ids, reference_batch_id=f"explode(CAST({literal(ids)} AS array<bigint>))")
-            for ids in list(batched(reference_ids, LISTED_KEYS)) or [()]
-        ],
+    pairs = union_all(
+        batches.ids.withColumn("reference_batch_id", F.explode(constant(ids, "array<bigint>")))
+        for ids in list(batched(reference_ids, LISTED_KEYS)) or [()]
     )
     results = drift.verdicts(batches.compare(pairs.where("batch_id != reference_batch_id"), profiles))
-    closeness = "row_number() OVER (PARTITION BY batch_id ORDER BY round(max_feature_psi, 9), reference_batch_id)"
-    return project(results, "reference_batch_id", "batch_id", *VERDICT, is_closest=f"{closeness} = 1")
+    by_closeness = Window.partitionBy("batch_id").orderBy(F.round("max_feature_psi", 9), "reference_batch_id")
+    is_closest = F.row_number().over(by_closeness) == 1
+    return results.select("reference_batch_id", "batch_id", *VERDICT, is_closest.alias("is_closest"))
 
 
 def rolling_reference_replay(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Follow each client's batches through repeated retraining, as if every retrained model became champion."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    rows = features(warehouse)
-    profiles, batches = profile(rows), drift.SortedBatches(rows)
+    features = records.monitored_rows(warehouse)
+    profiles, batches = drift.profile_batches(features), SortedBatches(features)
     profiled = profiles.frame.selectExpr("reference_batch_id AS batch_id", "TRUE AS profiled")
-    feeds = derive(_feeds(warehouse).join(profiled, "batch_id", "left"), eligible="(profiled AND verdict = 'ready') IS TRUE")
+    eligible = is_true(F.expr("profiled AND verdict = 'ready'"))
+    feeds = _feeds(warehouse).join(profiled, "batch_id", "left").withColumn("eligible", eligible)
     return rolling_reference.replay(feeds, lambda pairs: drift.verdicts(batches.compare(pairs, profiles)))
 
 
 def export_drift_artifacts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the champion's reference profile and every drift result as JSON documents, and read the results back."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    reference = _champion_reference(warehouse)
-    batches = warehouse.read(tables.BATCH_METADATA)
-    profile_document = project(
-        reference.attach(batches).where("batch_id = reference_batch_id"),
+    features, batches = records.monitored_rows(warehouse), warehouse.read(tables.BATCH_METADATA)
+    reference = _champion_reference(warehouse, features)
+    profile_document = reference.attach(batches.where(F.col("batch_id") == reference.batch_id)).select(
         "batch_id",
         "dataset_version",
-        path=profile_address("dataset_version", "batch_id", "created_at"),
-        rows_count="reference_rows",
-        positive_rate="reference_positive_rate",
-        features=_PROFILE_FEATURES,
+        profile_address("dataset_version", "batch_id", "created_at").alias("path"),
+        F.col("reference_rows").alias("rows_count"),
+        F.col("reference_positive_rate").alias("positive_rate"),
+        _profile_by_feature().alias("features"),
     )
-    origin = profile_document.select("batch_id", "dataset_version", "path").first()
-    if origin:
+    if origin := profile_document.select("dataset_version", "path").first():
         warehouse.insert(tables.PROFILE_DOCUMENTS, profile_document)
-        results = drift.verdicts(reference.compare_batches(features(warehouse)))
-        documents = derive(
-            results.join(batches.select("batch_id", "created_at"), "batch_id"),
-            path=drift_result_address(literal(origin.dataset_version), "reference_batch_id", "batch_id", "created_at"),
-            reference_profile_path=literal(origin.path),
-            dataset_version=literal(origin.dataset_version),
-            psi_threshold=literal(drift.PSI_THRESHOLD),
-            positive_rate_threshold=literal(drift.RATE_THRESHOLD),
+        version = F.lit(origin.dataset_version)
+        results = drift.verdicts(reference.compare_batches(features))
+        documents = results.join(batches.select("batch_id", "created_at"), "batch_id").withColumns(
+            {
+                "path": drift_result_address(version, "reference_batch_id", "batch_id", "created_at"),
+                "reference_profile_path": F.lit(origin.path),
+                "dataset_version": version,
+                "psi_threshold": F.lit(drift.PSI_THRESHOLD),
+                "positive_rate_threshold": F.lit(drift.RATE_THRESHOLD),
+            }
         )
         warehouse.insert(tables.DRIFT_DOCUMENTS, documents)
-    stored = warehouse.written(tables.DRIFT_DOCUMENTS).where(f"reference_batch_id = {literal(origin and origin.batch_id)}")
-    return stored.selectExpr(
-        "batch_id", "reference_profile_path", "path AS drift_result_path", "size(feature_results) AS feature_count", *VERDICT
+    return warehouse.written(tables.DRIFT_DOCUMENTS, F.col("reference") == str(reference.batch_id)).selectExpr(
+        "batch_id",
+        "reference_profile_path",
+        "path AS drift_result_path",
+        "size(feature_results) AS feature_count",
+        *VERDICT,
     )
 
 
-def answer_requests(warehouse: Warehouse, checks: DataFrame) -> DataFrame:
+def _answer(warehouse: Warehouse, checks: DataFrame) -> DataFrame:
     """Resolve and run drift checks. Each gets an ``outcome``, so a bad one doesn't stop the others."""
     resolved = checkpoint(catalog.resolve_monitor_requests(checks, warehouse.read(tables.BATCH_METADATA)))
-    results = check_pairs(warehouse, resolved.where("refusal IS NULL"))
-    return derive(
-        results.attach(resolved, "request_id", "left"),
-        outcome="coalesce(refusal, IF(max_feature_psi IS NULL, 'failed', 'completed'))",
-        current_batch_id="batch_id",
-        degraded=drift.degraded("psi_threshold", "positive_rate_threshold"),
+    results = drift_store.check_pairs(warehouse, resolved.where("refusal IS NULL"))
+    return results.attach(resolved, "request_id", "left").withColumns(
+        {
+            "outcome": F.expr("coalesce(refusal, IF(max_feature_psi IS NULL, 'failed', 'completed'))"),
+            "current_batch_id": F.col("batch_id"),
+            "degraded": drift.is_degraded(F.col("psi_threshold"), F.col("positive_rate_threshold")),
+        }
     )
 
 
@@ -276,8 +236,8 @@ def run_monitor_requests(spark: SparkSession, input_dir: str, output_dir: str |
     """Answer every requested drift check as of the time that it was asked for, storing profiles and results."""
     warehouse = Warehouse(spark, input_dir, output_dir)
     checks = warehouse.given(tables.WORK_REQUESTS).where("request_kind = 'monitor'").drop("notes")
-    warehouse.append(tables.MONITOR_ANSWERS, answer_requests(warehouse, warehouse.unwritten(tables.MONITOR_ANSWERS, checks)))
-    return warehouse.written(tables.MONITOR_ANSWERS).selectExpr("request_id", "outcome", "current_batch_id", *VERDICT)
+    warehouse.append(tables.MONITOR_ANSWERS, _answer(warehouse, warehouse.unwritten(tables.MONITOR_ANSWERS, checks)))
+    return warehouse.written(tables.MONITOR_ANSWERS).select("request_id", "outcome", "current_batch_id", *VERDICT)
 
 
 def monitor_batch(
@@ -291,16 +251,20 @@ def monitor_batch(
     psi_threshold: float = drift.PSI_THRESHOLD,
     rate_threshold: float = drift.RATE_THRESHOLD,
 ) -> DataFrame:
-    """Check one batch against a reference: ``batch_id``, else the newest of ``dataset_version`` or of the reference's."""
-    check = project(
-        spark.range(1, numPartitions=1),
-        request_id="id",
-        requested_at="current_timestamp()",
-        reference_batch_id=f"bigint({literal(reference_batch_id)})",
-        batch_id=f"bigint({literal(batch_id)})",
-        dataset_version=f"string({literal(dataset_version)})",
-        psi_threshold=literal(float(psi_threshold)),
-        positive_rate_threshold=literal(float(rate_threshold)),
+    """Check one batch against a reference batch, storing the profile and the result.
+
+    The batch is ``batch_id``, else the newest of ``dataset_version``, else the newest of the reference's version.
+    """
+    check = spark.range(1, numPartitions=1).withColumns(
+        {
+            "request_id": F.col("id"),
+            "requested_at": F.current_timestamp(),
+            "reference_batch_id": F.lit(reference_batch_id).cast("bigint"),
+            "batch_id": F.lit(batch_id).cast("bigint"),
+            "dataset_version": F.lit(dataset_version).cast("string"),
+            "psi_threshold": F.lit(float(psi_threshold)),
+            "positive_rate_threshold": F.lit(float(rate_threshold)),
+        }
     )
-    answer = answer_requests(Warehouse(spark, input_dir, output_dir), check)
-    return answer.selectExpr("outcome", "reference_batch_id", "current_batch_id", *VERDICT)
+    answer = _answer(Warehouse(spark, input_dir, output_dir), check)
+    return answer.select("outcome", "reference_batch_id", "current_batch_id", *VERDICT)

@@ -173,7 +173,8 @@ SELECT request_id,
        CASE WHEN has_reference THEN p.batch_id END AS current_batch_id, max_feature_psi, positive_rate_delta,
        max_feature_psi >= psi_limit OR coalesce(positive_rate_delta >= rate_limit, FALSE) AS degraded
 FROM pairs p LEFT JOIN verdicts v
-    ON v.batch_id = p.batch_id AND v.reference_batch_id = p.reference_batch_id AND v.batch_id != v.reference_batch_id
+    ON v.batch_id = p.batch_id AND v.reference_batch_id = p.reference_batch_id
+    AND has_reference AND v.batch_id != v.reference_batch_id
 """
 
 ROLLING_REFERENCE_REPLAY = f"""

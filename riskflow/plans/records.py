@@ -1,14 +1,22 @@
 """Views over the warehouse that many jobs start from."""
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
-from riskflow.frames import derive, project
+from riskflow.frames import union_all
 from riskflow.functions import addresses
-from riskflow.operators import jobs, registry
+from riskflow.operators import drift, jobs, registry
 from riskflow.operators.joins import restrict
+from riskflow.operators.uploads import MONITORING_COLUMNS, TRAINING_COLUMNS
 from riskflow.sources import tables
 from riskflow.sources.warehouse import Warehouse
 
+_ARTIFACT_FILES = {
+    "model": addresses.MODEL_FILE,
+    "preprocessor": addresses.PREPROCESSOR_FILE,
+    "metrics": addresses.METRICS_FILE,
+}
+
 
 def transactions(warehouse: Warehouse) -> DataFrame:
     """The rows of all stored batches, given or ingested. Files may hold fractional steps, so ``step`` may widen."""
@@ -18,14 +26,26 @@ def transactions(warehouse: Warehouse) -> DataFrame:
     return rows
 
 
-def transactions_of(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
-    """The rows of the batches that ``batches`` names in its ``batch_id``."""
-    return restrict(transactions(warehouse), batches, "batch_id", "row_id")
+def of_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
+    """Those of ``rows`` that belong to a batch that ``batches`` names in its ``batch_id``."""
+    return restrict(rows, batches, "batch_id", "row_id")
+
+
+def training_rows(warehouse: Warehouse) -> DataFrame:
+    """The stored transactions, after checking that they have the columns that training needs."""
+    warehouse.require_given_columns(tables.BATCH_ROWS, TRAINING_COLUMNS, "training")
+    return transactions(warehouse)
+
+
+def monitored_rows(warehouse: Warehouse) -> DataFrame:
+    """The monitored features of the stored transactions, after checking that their columns are there."""
+    warehouse.require_given_columns(tables.BATCH_ROWS, MONITORING_COLUMNS, "monitoring")
+    return drift.monitored_features(transactions(warehouse))
 
 
 def models(warehouse: Warehouse) -> DataFrame:
     """All registered models; ``is_new`` marks those that jobs have added."""
-    given = derive(warehouse.given(tables.MODEL_REGISTRY), is_new="FALSE")
+    given = warehouse.given(tables.MODEL_REGISTRY).withColumn("is_new", F.lit(False))
     if warehouse.has_written(tables.REGISTRY):
         return given.unionByName(warehouse.written(tables.REGISTRY).where("is_new").drop("status"))
     return given
@@ -35,18 +55,24 @@ def champion(warehouse: Warehouse) -> Row:
     return registry.champion(models(warehouse))
 
 
+def job_table(warehouse: Warehouse) -> DataFrame:
+    return jobs.job_table(warehouse.read(tables.JOB_UPDATES))
+
+
 def stored_objects(warehouse: Warehouse) -> DataFrame:
     """The object store's listing, with the raw files and artifacts in the output folder under their addresses."""
-    listing = warehouse.given(tables.STORED_OBJECTS).drop("modified_at")
-    parts = {addresses.MODEL_FILE: "model", addresses.PREPROCESSOR_FILE: "preprocessor", addresses.METRICS_FILE: "metrics"}
-    artifacts = ", ".join(f"{addresses.model_address('model_version', name)}, to_json({part})" for name, part in parts.items())
-    for table, contents in ((tables.RAW_FILES, "storage_path, csv_text"), (tables.MODEL_ARTIFACTS, artifacts)):
-        if warehouse.has_written(table):
-            files = warehouse.written(table).selectExpr(f"explode(map({contents})) AS (path, content)")
-            key, bucket = addresses.key_of("path"), addresses.bucket_of("path")
-            listing = listing.union(project(files, key, bucket, "bigint(octet_length(content))"))
-    return listing
 
+    def listing(table: tables.Table, path: Column, content: Column) -> DataFrame:
+        return warehouse.written(table).select(
+            addresses.key_of(path).alias("object_key"),
+            addresses.bucket_of(path).alias("bucket_name"),
+            F.octet_length(content).alias("size_bytes"),
+        )
 
-def job_table(warehouse: Warehouse) -> DataFrame:
-    return jobs.job_table(warehouse.read(tables.JOB_UPDATES))
+    parts = [warehouse.given(tables.STORED_OBJECTS)]
+    if warehouse.has_written(tables.RAW_FILES):
+        parts.append(listing(tables.RAW_FILES, F.col("storage_path"), F.col("csv_text")))
+    if warehouse.has_written(tables.MODEL_ARTIFACTS):
+        for part, name in _ARTIFACT_FILES.items():
+            parts.append(listing(tables.MODEL_ARTIFACTS, addresses.model_address("model_version", name), F.to_json(part)))
+    return union_all(parts)

@@ -1,22 +1,20 @@
 """Registering models and following who is champion."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskflow.frames import aggregate, derive, project
+from riskflow.frames import union_all
 from riskflow.functions.addresses import METRICS_FILE, MODEL_FILE, model_address, version_number
-from riskflow.functions.scalars import literal
-from riskflow.functions.times import seconds_between
 from riskflow.operators import events, hyperparameters, registry, runs
-from riskflow.operators.ordered import ROW_NUMBER, running
 from riskflow.plans import records
 from riskflow.sources import tables
 from riskflow.sources.warehouse import Warehouse
 
 
 def taken_versions(warehouse: Warehouse) -> DataFrame:
-    """The versions that are registered, or claimed by saved artifacts whose job was stopped before it registered."""
-    claimed = warehouse.written(tables.MODEL_ARTIFACTS).select("model_version")
-    return records.models(warehouse).select("model_version").union(claimed)
+    """The versions and runs that are registered, or claimed by the artifacts of a job that hasn't finished yet."""
+    owners = (records.models(warehouse), warehouse.written(tables.MODEL_ARTIFACTS))
+    return union_all(owner.select("model_version", "run_id") for owner in owners)
 
 
 def register(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
@@ -25,21 +23,24 @@ def register(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
     They follow all existing models, unless they bring their own ``created_at``. New rows and changed statuses are one
     revision, so readers never see two champions. Promotions are announced after it.
     """
-    known = records.models(warehouse)
-    last = aggregate(known, [], id="coalesce(max(model_id), 0)", time="coalesce(unix_micros(max(created_at)), 0)").first()
-    fresh = entries.join(known.select("model_version"), "model_version", "left_anti")
-    now = f"greatest(current_timestamp(), timestamp_micros({literal(last.time)}))"
-    additions = derive(
-        running(fresh, [], [version_number("model_version")], place=ROW_NUMBER),
-        model_id=f"{literal(last.id)} + place",
-        created_at="created_at" if "created_at" in entries.columns else now,
-        model_path=model_address("model_version", MODEL_FILE),
-        metrics_path=model_address("model_version", METRICS_FILE),
-        is_new="TRUE",
+    known, number = records.models(warehouse), version_number("model_version")
+    extent = union_all([known.select("model_id", "created_at"), entries.select(number.alias("number"))])
+    last_id, last_time, first_number = (
+        extent.agg(F.max("model_id"), F.unix_micros(F.max("created_at")), F.min("number")).fillna(0).first()
     )
-    warehouse.upsert(tables.REGISTRY, registry.with_status(known.unionByName(additions, allowMissingColumns=True)))
+    now = F.greatest(F.current_timestamp(), F.timestamp_micros(F.lit(last_time)))
+    additions = entries.join(known.select("model_version"), "model_version", "left_anti").withColumns(
+        {
+            "model_id": (number - first_number).cast("bigint") + (last_id + 1),
+            "created_at": F.col("created_at") if "created_at" in entries.columns else now,
+            "model_path": model_address("model_version", MODEL_FILE),
+            "metrics_path": model_address("model_version", METRICS_FILE),
+            "is_new": F.lit(True),
+        }
+    )
+    warehouse.upsert(tables.REGISTRY, registry.with_status(union_all([known, additions]).select(*known.columns)))
     stored = warehouse.written(tables.REGISTRY)
-    promoted = derive(stored.where("is_new AND status != 'validated'"), service=literal(events.SCORING_SERVICE))
+    promoted = stored.where("is_new AND status != 'validated'").withColumn("service", F.lit(events.SCORING_SERVICE))
     warehouse.insert(tables.BROKER_MESSAGES, events.messages(promoted, "model_deployed"))
     return stored
 
@@ -47,18 +48,29 @@ def register(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
 def register_finished_runs(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give a version to every evaluated run that the registry lacks, moving the champion if one beats it."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    owned = records.models(warehouse).select("run_id").union(warehouse.written(tables.MODEL_ARTIFACTS).select("run_id"))
-    waiting = runs.evaluated_runs(warehouse.read(tables.RUN_LOGS)).join(owned.distinct(), "run_id", "left_anti")
-    entries = registry.with_new_versions(waiting, ["evaluated_at", "run_id"], taken_versions(warehouse))
-    return register(warehouse, entries).selectExpr(
+    taken = taken_versions(warehouse)
+    evaluated = runs.evaluated_runs(warehouse.read(tables.RUN_LOGS))
+    waiting = evaluated.join(taken.select("run_id").distinct(), "run_id", "left_anti")
+    return register(warehouse, registry.with_new_versions(waiting, ["evaluated_at", "run_id"], taken)).select(
         "model_version", "run_id", "dataset_version", "training_batch_id", "primary_metric", "status", "is_new"
     )
 
 
+def look_up_model(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, model_version: str | None = None
+) -> DataFrame:
+    """Show the registry entry and status of a version, or of the champion; raises ``LookupError`` if there is none."""
+    models = registry.with_status(records.models(Warehouse(spark, input_dir, output_dir)))
+    entry = models.where("status = 'best'" if model_version is None else F.col("model_version") == model_version)
+    if entry.isEmpty():
+        raise LookupError("There is no champion." if model_version is None else f"Model {model_version} is unknown.")
+    return entry.drop("is_new", "registration_no", "metric_to_beat", "registrations", "promoted")
+
+
 def registry_status(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay all registrations under the champion rule and give each model its status."""
     standings = registry.standings(records.models(Warehouse(spark, input_dir, output_dir)))
-    return standings.selectExpr("model_version", "registration_no", "metric_to_beat", "promoted", "status")
+    return standings.select("model_version", "registration_no", "metric_to_beat", "promoted", "status")
 
 
 def champion_timeline(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -70,13 +82,12 @@ def champion_at_request(spark: SparkSession, input_dir: str, output_dir: str | N
     """Attribute every scoring request to the model that was champion when it came in."""
     warehouse = Warehouse(spark, input_dir, output_dir)
     requests = warehouse.given(tables.PREDICT_REQUESTS).select("request_id", "received_at").distinct()
-    return project(
-        registry.with_champion_at(requests, records.models(warehouse), "received_at", "request_id"),
+    return registry.with_champion_at(requests, records.models(warehouse), "received_at", "request_id").selectExpr(
         "request_id",
         "received_at",
         "champion.model_version",
         "champion.training_batch_id",
-        model_age_seconds=seconds_between("champion.created_at", "received_at"),
+        "(unix_micros(received_at) - champion.since) / 1e6 AS model_age_seconds",
     )
 
 

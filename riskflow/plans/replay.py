@@ -1,23 +1,26 @@
 """The whole loop over recorded history: ingest, check for drift, retrain, promote and serve."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskflow.checkpoints import checkpoint
-from riskflow.frames import derive, project
+from riskflow.frames import union_all
 from riskflow.operators import drift, registry, split
+from riskflow.operators.drift import PAIR
+from riskflow.operators.drift_checks import SortedBatches
 from riskflow.operators.hyperparameters import Hyperparameters
 from riskflow.operators.joins import Lookup
-from riskflow.plans import ingestion, monitoring, records, serving, training
+from riskflow.plans import ingestion, job_runner, records, serving
 from riskflow.sources import tables
 from riskflow.sources.warehouse import Warehouse
 
 # A retrained model takes effect right after its batch has arrived.
-_REGISTERED_AT = "arrived_at + INTERVAL 1 MICROSECOND"
-_NEEDS_MODEL = "(degraded OR reference_batch_id IS NULL) IS TRUE"
+_REGISTERED_AT = "arrived_at + INTERVAL 1 MICROSECOND AS created_at"
+_NEEDS_MODEL = "degraded OR reference_batch_id IS NULL"
 
 
 def closed_loop_replay(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay history as if every upload had been taken in on arrival, and return what happened to each upload and request.
+    """Replay history as if every upload had been taken in on arrival; returns the fate of each upload and request.
 
     An accepted file is checked against the training batch of the champion of its time. If it has drifted, or there is
     no champion yet, a model is trained on it and competes with the recorded registrations from then on. Requests are
@@ -26,20 +29,20 @@ def closed_loop_replay(spark: SparkSession, input_dir: str, output_dir: str | No
     warehouse = Warehouse(spark, input_dir, output_dir)
     uploads = ingestion.take_in(warehouse, warehouse.given(tables.CSV_UPLOADS))
     arrivals = uploads.where("outcome = 'accepted'").selectExpr("batch_id", "created_at AS arrived_at")
-    recorded = registry.with_status(warehouse.given(tables.MODEL_REGISTRY)).where("promoted")
+    recorded = registry.promotions(warehouse.given(tables.MODEL_REGISTRY), "model_path")
+    recorded = recorded.drop("registration_no", "metric_to_beat", "registrations", "promoted", "status")
 
     # A model depends on its batch alone, so all that the loop could ask for are fitted side by side, once.
     involved = arrivals.select("batch_id").union(recorded.select("training_batch_id"))
-    rows = records.transactions_of(warehouse, involved)
-    fitted = training.fit_batches(warehouse, split.readiness(rows).where("verdict = 'ready'"), Hyperparameters())
+    rows = records.of_batches(records.transactions(warehouse), involved)
+    fitted = job_runner.fit_batches(warehouse, split.readiness(rows), Hyperparameters())
     checks = _settle_checks(arrivals, recorded, fitted, drift.monitored_features(rows))
 
     warehouse.insert(tables.DRIFT_RESULTS, checks.where("degraded IS NOT NULL"))
-    jobs = training.queue_retraining(warehouse, checks.where(_NEEDS_MODEL))
-    jobs = jobs.join(project(arrivals, "batch_id", created_at=_REGISTERED_AT), "batch_id")
-    trained = training.run_jobs(warehouse, jobs, Hyperparameters(), fitted)
-    serving.restore_models(warehouse, recorded, fitted)
-    serving.serve_as_of_arrival(warehouse, warehouse.given(tables.PREDICT_REQUESTS))
+    jobs = job_runner.queue_retraining(warehouse, checks.where(_NEEDS_MODEL))
+    jobs = jobs.join(arrivals.selectExpr("batch_id", _REGISTERED_AT), "batch_id")
+    trained = job_runner.run_jobs(warehouse, jobs, Hyperparameters(), fitted)
+    serving.serve_as_of_arrival(warehouse, warehouse.given(tables.PREDICT_REQUESTS), fitted)
     return _history(uploads, checks, trained, warehouse.written(tables.REQUEST_PREDICTIONS))
 
 
@@ -50,57 +53,42 @@ def _settle_checks(arrivals: DataFrame, recorded: DataFrame, fitted: Lookup, fea
     once, again and again, until the references stay the same. Nothing affects the past, so each pass gets at least one
     more promotion right, and promotions are few.
     """
-    profiles, batches = monitoring.profile(features), drift.SortedBatches(features)
+    profiles, batches = drift.profile_batches(features), SortedBatches(features)
 
-    def references(models: DataFrame) -> DataFrame:
-        assigned = registry.with_champion_at(arrivals, models, "arrived_at", "batch_id")
-        return checkpoint(project(assigned, "batch_id", "arrived_at", reference_batch_id="champion.training_batch_id"))
+    def references(retrained_on: DataFrame) -> DataFrame:
+        retrained = fitted.attach(retrained_on.select("batch_id", "arrived_at"), "batch_id").selectExpr(
+            "batch_id AS model_id", "batch_id AS training_batch_id", "metrics.roc_auc AS primary_metric", _REGISTERED_AT
+        )
+        assigned = registry.with_champion_at(arrivals, union_all([recorded, retrained]), "arrived_at", "batch_id")
+        return assigned.selectExpr("batch_id", "arrived_at", "champion.training_batch_id AS reference_batch_id")
 
-    pairs = references(recorded)
+    pairs = references(retrained_on=arrivals)
     while True:
-        checks = checkpoint(pairs.join(drift.verdicts(batches.compare(pairs, profiles)), monitoring.PAIR, "left"))
-        retrained = project(
-            fitted.attach(checks.where(_NEEDS_MODEL).select("batch_id", "arrived_at"), "batch_id"),
-            model_id="batch_id",
-            training_batch_id="batch_id",
-            primary_metric="metrics.roc_auc",
-            created_at=_REGISTERED_AT,
-        )
-        previous, pairs = pairs, references(recorded.unionByName(retrained, allowMissingColumns=True))
+        checks = checkpoint(pairs.join(drift.verdicts(batches.compare(pairs, profiles)), PAIR, "left"))
+        previous, pairs = pairs, references(retrained_on=checks.where(_NEEDS_MODEL))
         if pairs.subtract(previous).isEmpty():
             return checks
 
 
 def _history(uploads: DataFrame, checks: DataFrame, trained: DataFrame, answers: DataFrame) -> DataFrame:
     """One row per upload and per request."""
-    batches = checks.selectExpr(*monitoring.PAIR, "max_feature_psi", "degraded").join(
-        trained.selectExpr("batch_id", "status AS job_status", "model_version", "model_status", "metrics.roc_auc"),
-        "batch_id",
-        "left",
-    )
-    subjects = project(uploads, "batch_id", kind="'upload'", subject_id="upload_id", occurred_at="created_at")
     outcome = """CASE
         WHEN model_status IN ('best', 'archived') THEN 'promoted'
-        WHEN job_status = 'completed' THEN 'retrained'
-        WHEN job_status = 'failed' THEN 'untrainable'
+        WHEN status = 'completed' THEN 'retrained'
+        WHEN status = 'failed' THEN 'untrainable'
         WHEN degraded IS NULL THEN 'unchecked'
         ELSE 'stable'
     END"""
-    log = derive(subjects.join(batches, "batch_id"), outcome=outcome)
-    for part in (
-        derive(subjects.where("batch_id IS NULL"), outcome="'rejected'"),
-        derive(answers, kind="'request'", subject_id="request_id", occurred_at="received_at"),
-    ):
-        log = log.unionByName(part, allowMissingColumns=True)
-    return log.selectExpr(
-        "kind",
-        "subject_id",
-        "occurred_at",
-        "outcome",
-        *monitoring.PAIR,
-        "max_feature_psi",
-        "model_version",
-        "roc_auc",
-        "fraud_score",
-        "prediction",
+    models = trained.select("batch_id", "status", "model_version", "model_status", "metrics.roc_auc")
+    batches = checks.select(*PAIR, "max_feature_psi", "degraded").join(models, "batch_id", "left")
+    files = uploads.selectExpr("'upload' AS kind", "upload_id AS subject_id", "created_at AS occurred_at", "batch_id")
+    parts = [
+        files.join(batches, "batch_id").withColumn("outcome", F.expr(outcome)),
+        files.where("batch_id IS NULL").withColumn("outcome", F.lit("rejected")),
+        answers.selectExpr("*", "'request' AS kind", "request_id AS subject_id", "received_at AS occurred_at"),
+    ]
+    return union_all(parts).select(
+        *("kind", "subject_id", "occurred_at", "outcome"),
+        *(*PAIR, "max_feature_psi"),
+        *("model_version", "roc_auc", "fraud_score", "prediction"),
     )

@@ -1,11 +1,9 @@
 """The platform's counters and latency histograms, rebuilt from its logs."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskflow.frames import aggregate, project
-from riskflow.functions.scalars import array_of
+from riskflow.frames import union_all
 from riskflow.functions.times import seconds_between
 from riskflow.operators import registry, service_metrics
 from riskflow.plans import records
@@ -34,7 +32,7 @@ def model_latency_histograms(spark: SparkSession, input_dir: str, output_dir: st
     """Build the cumulative histograms of training time and of inference time."""
     warehouse = Warehouse(spark, input_dir, output_dir)
     completed = records.job_table(warehouse).where("status = 'completed'")
-    trainings = project(completed, seconds=seconds_between("started_at", "finished_at"))
+    trainings = completed.select(seconds_between("started_at", "finished_at").alias("seconds"))
     inferences = service_metrics.inference_calls(warehouse.given(tables.API_REQUESTS), "seconds")
     training = service_metrics.histogram(trainings, [], service_metrics.TRAINING_BOUNDS)
     inference = service_metrics.histogram(inferences, [], service_metrics.INFERENCE_BOUNDS)
@@ -43,32 +41,29 @@ def model_latency_histograms(spark: SparkSession, input_dir: str, output_dir: st
     )
 
 
-def _counters(rows: DataFrame, conditions: dict[tuple[str, str], str]) -> DataFrame:
-    """One row per metric and label with the number of rows that meet its condition, zero included."""
-    counters = array_of(
-        f"struct('{metric}' AS metric, '{label}' AS label, count_if({condition}) AS total)"
-        for (metric, label), condition in conditions.items()
-    )
-    return aggregate(rows, [], counters=counters).selectExpr("inline(counters)")
-
-
 def platform_counters(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the job, registry and inference counters, and the gauge that names the active model."""
     warehouse = Warehouse(spark, input_dir, output_dir)
     updates = warehouse.read(tables.JOB_UPDATES).select("update_id", "update_kind").distinct()
     standings = registry.standings(records.models(warehouse))
     inferences = service_metrics.inference_calls(warehouse.given(tables.API_REQUESTS), "status_code")
-    by_kind = {("training_jobs_total", kind): f"update_kind = '{kind}'" for kind in ("queued", "completed", "failed")}
-    parts = [
-        _counters(updates, {**by_kind, ("training_jobs_failed_total", ""): "update_kind = 'failed'"}),
-        _counters(
-            standings,
-            {("models_registered_total", "best"): "promoted", ("models_registered_total", "validated"): "NOT promoted"},
-        ),
-        _counters(
-            inferences,
-            {("inference_requests_total", ""): "TRUE", ("inference_errors_total", ""): service_metrics.IS_ERROR},
-        ),
-        project(standings.where("status = 'best'"), metric="'active_model_version_info'", label="model_version", total="1L"),
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    kind, promoted = F.col("update_kind"), F.col("promoted")
+    of_jobs = {
+        ("training_jobs_total", "queued"): kind == "queued",
+        ("training_jobs_total", "completed"): kind == "completed",
+        ("training_jobs_total", "failed"): kind == "failed",
+        ("training_jobs_failed_total", ""): kind == "failed",
+    }
+    of_models = {
+        ("models_registered_total", "best"): promoted,
+        ("models_registered_total", "validated"): ~promoted,
+    }
+    of_inferences = {
+        ("inference_requests_total", ""): F.lit(True),
+        ("inference_errors_total", ""): service_metrics.is_error(),
+    }
+    gauge = standings.where("status = 'best'").selectExpr(
+        "'active_model_version_info' AS metric", "model_version AS label", "1L AS total"
+    )
+    counted = [(updates, of_jobs), (standings, of_models), (inferences, of_inferences)]
+    return union_all([*(service_metrics.counters(rows, conditions) for rows, conditions in counted), gauge])

@@ -1,91 +1,52 @@
 """Scoring requests and stored transactions with registered models."""
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskflow.checkpoints import checkpoint, checkpoint_and_measure
-from riskflow.frames import derive, project
+from riskflow.checkpoints import checkpoint_and_measure
+from riskflow.frames import union_all
 from riskflow.functions.addresses import folder_name
-from riskflow.functions.scalars import literal
-from riskflow.operators import boosting, preprocessing, registry, requests, split, training
+from riskflow.operators import preprocessing, registry, requests, scoring
+from riskflow.operators.boosting import MODEL_INPUTS
 from riskflow.operators.features import feature_frame, numeric_features
-from riskflow.operators.hyperparameters import Hyperparameters
 from riskflow.operators.joins import Lookup
-from riskflow.plans import records
-from riskflow.plans.training import fit_batches
+from riskflow.plans import model_store, records
 from riskflow.sources import tables
 from riskflow.sources.warehouse import Warehouse
 
-_IS_DAMAGED = "preprocessor.medians IS NULL OR preprocessor.types IS NULL OR model.leaves IS NULL"
+_REQUEST = ("request_id", "received_at")
+_PREDICTION = ("model_version", "fraud_score", "prediction")
 
 
-class ArtifactError(RuntimeError):
-    """A saved model can't be used. Scoring without its preprocessor would give wrong answers that look right."""
-
-
-def restore_models(warehouse: Warehouse, models: DataFrame, fitted: Lookup | None = None) -> None:
-    """Fit and save those registered ``models`` that have no artifacts here, if their training batch allows it."""
-    wanted = models.selectExpr("model_version", "training_batch_id AS batch_id").distinct()
-    missing = checkpoint(warehouse.unwritten(tables.MODEL_ARTIFACTS, wanted))
-    if fitted is None:
-        ready = Lookup(split.readiness(records.transactions_of(warehouse, missing)).where("verdict = 'ready'"))
-        if not ready.count:
-            return
-        fitted = fit_batches(warehouse, ready.frame, Hyperparameters())
-    warehouse.append(tables.MODEL_ARTIFACTS, fitted.attach(missing, "model_version"))
-
-
-def load_models(warehouse: Warehouse, models: DataFrame) -> DataFrame:
-    """The saved ``model`` and ``preprocessor`` of each of ``models`` that has or can get them."""
-    restore_models(warehouse, models)
-    saved = warehouse.written(tables.MODEL_ARTIFACTS).selectExpr("model_version", "preprocessor", "model")
-    loaded, found = checkpoint_and_measure(
-        saved.join(models.select("model_version").distinct(), "model_version"),
-        damaged=f"min(IF({_IS_DAMAGED}, model_version, NULL))",
-    )
-    if found["damaged"]:
-        raise ArtifactError(f"The preprocessor or model saved for {found['damaged']} can't be loaded.")
-    return loaded
-
-
-def _load_champion(warehouse: Warehouse) -> Row | None:
-    """The champion's artifacts; ``None`` if there is no champion or it can't be restored."""
-    champion = records.champion(warehouse)
-    own = f"model_version = {literal(champion.model_version)} AND training_batch_id = {literal(champion.training_batch_id)}"
-    return load_models(warehouse, records.models(warehouse).where(own)).first()
-
-
-def _validate_new(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
-    """Validate the requests that have no answer yet, and keep the rejected ones with their reasons."""
-    checked = checkpoint(requests.validate(warehouse.unwritten(tables.REQUEST_PREDICTIONS, raw)))
+def _validate_new(warehouse: Warehouse, raw: DataFrame) -> tuple[DataFrame, int]:
+    """Validate and count the requests that have no answer yet, and keep the rejected ones with their reasons."""
+    unanswered = warehouse.unwritten(tables.REQUEST_PREDICTIONS, raw.distinct())
+    checked, size = checkpoint_and_measure(requests.validate(unanswered), requests=F.count("*"))
     warehouse.insert(tables.REJECTED_REQUESTS, checked.where("verdict != 'valid'"))
-    return checked.drop("body")
+    return checked.drop("body"), size["requests"]
 
 
-def _write_answers(warehouse: Warehouse, scored: DataFrame | None, unscored: DataFrame) -> None:
-    answers = project(unscored, "request_id", "received_at", outcome="IF(verdict = 'valid', 'no_model', 'rejected')")
+def _write_answers(warehouse: Warehouse, unscored: DataFrame, scored: DataFrame | None = None) -> None:
+    answers = [unscored.selectExpr(*_REQUEST, "IF(verdict = 'valid', 'no_model', 'rejected') AS outcome")]
     if scored is not None:
-        served = project(
-            scored, "request_id", "received_at", "model_version", "fraud_score", outcome="'scored'", prediction=training.PREDICTION
-        )
-        answers = served.unionByName(answers, allowMissingColumns=True)
-    warehouse.append(tables.REQUEST_PREDICTIONS, answers)
+        answers.append(scored.selectExpr(*_REQUEST, "'scored' AS outcome", *_PREDICTION))
+    warehouse.append(tables.REQUEST_PREDICTIONS, union_all(answers))
 
 
-def serve_as_of_arrival(warehouse: Warehouse, raw: DataFrame) -> None:
+def serve_as_of_arrival(warehouse: Warehouse, raw: DataFrame, fitted: Lookup | None = None) -> None:
     """Answer each new request with the model that was champion when it was received."""
-    checked = _validate_new(warehouse, raw)
+    checked, size = _validate_new(warehouse, raw)
     assigned = registry.with_champion_at(checked, records.models(warehouse), "received_at", "request_id")
-    assigned, size = checkpoint_and_measure(
-        derive(assigned, model_version="IF(verdict = 'valid', champion.model_version, NULL)"), rows="count(*)"
+    assigned = assigned.withColumn("model_version", F.expr("IF(verdict = 'valid', champion.model_version, NULL)"))
+    serving = assigned.where("model_version IS NOT NULL").select("model_version", "champion.training_batch_id")
+    artifacts = model_store.load_models(warehouse, serving, fitted)
+    matched = Lookup(artifacts.drop("model"), "model_version").attach(assigned, "request_id", "left")
+    features = matched.where("preprocessor IS NOT NULL").select(
+        *_REQUEST, "model_version", "preprocessor", "type", *numeric_features()
     )
-    serving = assigned.where("model_version IS NOT NULL").selectExpr("model_version", "champion.training_batch_id")
-    artifacts = load_models(warehouse, serving)
-    prepared = Lookup(artifacts.drop("model"), "model_version").attach(assigned, "request_id", "left")
-    kept = ("request_id", "received_at", "model_version")
-    features = numeric_features(prepared.where("preprocessor IS NOT NULL"), *kept, "preprocessor", "type")
-    encoded = preprocessing.encode(features).selectExpr(*kept, "features")
-    scored = boosting.score_by_model(encoded, artifacts, "model_version", "request_id", size["rows"])
-    _write_answers(warehouse, scored, prepared.where("preprocessor IS NULL"))
+    inputs = preprocessing.impute(features).select(*_REQUEST, "model_version", *MODEL_INPUTS)
+    scored = scoring.score_by_version(inputs, artifacts, "request_id", size)
+    _write_answers(warehouse, matched.where("preprocessor IS NULL"), scored)
 
 
 def validate_predict_requests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -97,27 +58,43 @@ def validate_predict_requests(spark: SparkSession, input_dir: str, output_dir: s
 def score_predict_requests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer every scoring request with the present champion, loaded from its saved artifacts."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    artifact = _load_champion(warehouse)
-    checked = _validate_new(warehouse, warehouse.given(tables.PREDICT_REQUESTS))
+    artifact = model_store.load_champion(warehouse)
+    checked, _ = _validate_new(warehouse, warehouse.given(tables.PREDICT_REQUESTS))
     if artifact:
-        features = numeric_features(checked.where("verdict = 'valid'"), "request_id", "received_at", "type")
-        scored = derive(training.apply_model(features, artifact), model_version=literal(artifact.model_version))
-        _write_answers(warehouse, scored, checked.where("verdict != 'valid'"))
+        features = checked.where("verdict = 'valid'").select(*_REQUEST, "type", *numeric_features())
+        scored = scoring.score(features, artifact).withColumn("model_version", F.lit(artifact.model_version))
+        _write_answers(warehouse, checked.where("verdict != 'valid'"), scored)
     else:
-        _write_answers(warehouse, None, checked)
+        _write_answers(warehouse, checked)
     return warehouse.written(tables.REQUEST_PREDICTIONS).drop("received_at")
 
 
+def score_transaction(spark: SparkSession, input_dir: str, output_dir: str | None = None, *, body: str) -> DataFrame:
+    """Score one JSON request with the champion.
+
+    An invalid request raises ``ValueError``, and the lack of a model raises ``LookupError``.
+    """
+    checked = requests.validate(spark.range(1, numPartitions=1).select(F.lit(body).alias("body")))
+    if fault := checked.where("verdict != 'valid'").first():
+        problem = f"has bad fields: {fault.bad_fields}" if fault.bad_fields else "is not a JSON object"
+        raise ValueError(f"The request {problem}.")
+    artifact = model_store.load_champion(Warehouse(spark, input_dir, output_dir))
+    if not artifact:
+        raise LookupError("There is no model to score with.")
+    scored = scoring.score(checked.select("type", *numeric_features()), artifact)
+    return scored.withColumn("model_version", F.lit(artifact.model_version)).select(*_PREDICTION)
+
+
 def score_stored_batches(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score every stored transaction with the champion, without a shuffle, replacing its earlier predictions.
 
     Each file is ordered by batch, so that a read of one batch skips the rest.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    artifact = _load_champion(warehouse)
-    version = literal(artifact and artifact.model_version)
-    if artifact:
-        rows = feature_frame(records.transactions(warehouse))
-        scored = derive(training.apply_model(rows, artifact), model_version=version)
-        warehouse.append(tables.BATCH_PREDICTIONS, scored)
-    return warehouse.last_written(tables.BATCH_PREDICTIONS, f"version = {folder_name(version)}")
+    artifact = model_store.load_champion(warehouse)
+    if not artifact:
+        return warehouse.written(tables.BATCH_PREDICTIONS).limit(0)
+    version = F.lit(artifact.model_version)
+    scored = scoring.score(feature_frame(records.transactions(warehouse)), artifact)
+    warehouse.append(tables.BATCH_PREDICTIONS, scored.withColumn("model_version", version))
+    return warehouse.last_written(tables.BATCH_PREDICTIONS, F.col("version") == folder_name(version))

@@ -3,146 +3,27 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskflow.checkpoints import checkpoint
-from riskflow.frames import derive, project
 from riskflow.functions.addresses import job_name
-from riskflow.functions.scalars import literal
-from riskflow.operators import catalog, drift, events, runs, split, training
-from riskflow.operators.evaluation import LOGGED_METRICS
+from riskflow.operators import catalog, drift, registry, split
 from riskflow.operators.hyperparameters import Hyperparameters
-from riskflow.operators.jobs import status_updates
-from riskflow.operators.joins import Lookup
-from riskflow.operators.registry import champion, with_new_versions
-from riskflow.plans import monitoring, records
-from riskflow.plans.registry import register, taken_versions
+from riskflow.operators.training import TrainingError
+from riskflow.plans import drift_store, job_runner, records
 from riskflow.sources import tables
 from riskflow.sources.warehouse import Warehouse
 
-DRIFTED = "drift_threshold_exceeded"
-NOT_DRIFTED = "drift_threshold_not_exceeded"
-
-
-def run_log(fits: DataFrame, run_name: str, *origin: str) -> DataFrame:
-    """The experiment log's rows for fitted models. ``origin`` names the columns that say which data they saw."""
-    dataset = {
-        **{name: name for name in origin},
-        "train_rows_count": "train_rows",
-        "validation_rows_count": "validation_rows",
-        "train_positive_rate": "try_divide(train_frauds, train_rows)",
-        "validation_positive_rate": "validation_frauds / validation_rows",
-    }
-    metrics = {
-        **{name: f"metrics.{name}" for name in LOGGED_METRICS},
-        "best_iteration": "trees - 1",
-        "training_duration_seconds": "training_seconds",
-    }
-    tags = {"run_name": run_name, "model_name": literal(training.ALGORITHM), **{name: name for name in origin}}
-
-    def as_map(values: dict[str, str], kind: str) -> str:
-        return f"""map({", ".join(f"'{name}', {kind}({value})" for name, value in values.items())})"""
-
-    params = f"map_concat(from_json(hyperparameters, 'map<string, string>'), {as_map(dataset, 'string')})"
-    return runs.log_entries(fits, params, as_map(metrics, "double"), as_map(tags, "string"))
-
-
-def fit_batches(warehouse: Warehouse, batches: DataFrame, settings: Hyperparameters) -> Lookup:
-    """A model for each of the ready ``batches``, by ``batch_id``."""
-    fits = training.train(training.prepare(records.transactions_of(warehouse, batches)), {"job": settings})
-    return Lookup(fits.selectExpr("dataset_id AS batch_id", "* EXCEPT (dataset_id, trial, curve)"), "batch_id")
-
-
-def queue(warehouse: Warehouse, jobs: DataFrame, topic: str, at: str = "current_timestamp()") -> None:
-    """Record jobs as queued, then announce them on ``topic``. A job that is already there stays as it is."""
-    warehouse.insert(tables.JOB_UPDATES, status_updates(jobs, "'queued'", "job_type", "batch_id", "dataset_version", at=at))
-    warehouse.insert(tables.BROKER_MESSAGES, events.messages(jobs, topic, at=at))
-
-
-def queue_retraining(warehouse: Warehouse, pairs: DataFrame) -> DataFrame:
-    """Queue one retraining job per drifted pair of ``batch_id`` and ``reference_batch_id``, and return the jobs."""
-    versions = warehouse.read(tables.BATCH_METADATA).select("batch_id", "dataset_version")
-    reason = f"""IF(
-        reference_batch_id IS NULL,
-        'no_reference_to_compare_with',
-        format_string('{DRIFTED}: batch %d against batch %d', batch_id, reference_batch_id)
-    )"""
-    jobs = derive(
-        pairs.select("batch_id", "reference_batch_id").distinct().join(versions, "batch_id"),
-        job_id=job_name("batch_id", "'retraining'", "reference_batch_id"),
-        job_type="'retraining'",
-        reason=reason,
-        notes=reason,
-    )
-    jobs = checkpoint(jobs)
-    queue(warehouse, jobs, "retraining_requested")
-    return jobs
-
-
-def run_jobs(warehouse: Warehouse, jobs: DataFrame, settings: Hyperparameters, fitted: Lookup | None = None) -> DataFrame:
-    """Run ``jobs`` side by side and return each with its ``status`` and, if completed, its model and ``model_status``.
-
-    Jobs have a ``job_id``, ``job_type``, ``batch_id`` and ``notes``. A job whose batch can't be trained on fails by
-    itself. The others save their artifacts first, which claims their versions, and are then logged, registered,
-    announced and marked completed. After a stop, a job with artifacts picks up from there. ``fitted`` may bring models
-    that ``fit_batches`` has already made.
-    """
-    jobs = checkpoint(_with_errors(warehouse, jobs))
-    warehouse.insert(tables.JOB_UPDATES, status_updates(jobs, "'running'"))
-
-    unsaved = jobs.where("error_message IS NULL").select("job_id", "batch_id")
-    if warehouse.has_written(tables.MODEL_ARTIFACTS):
-        unsaved = checkpoint(unsaved.join(warehouse.written(tables.MODEL_ARTIFACTS).select("job_id"), "job_id", "left_anti"))
-    if not unsaved.isEmpty():
-        fitted = fitted or fit_batches(warehouse, unsaved, settings)
-        claims = with_new_versions(unsaved, ["batch_id", "job_id"], taken_versions(warehouse))
-        warehouse.append(tables.MODEL_ARTIFACTS, derive(fitted.attach(claims, "job_id"), run_id="md5(job_id)"))
-
-    saved = warehouse.written(tables.MODEL_ARTIFACTS).drop("batch_id", "model", "preprocessor")
-    status = "IF(error_message IS NULL, 'completed', 'failed')"
-    outcomes = checkpoint(derive(jobs.join(saved, "job_id", "left"), status=status, primary_metric="metrics.roc_auc"))
-    completed = outcomes.where("status = 'completed'")
-    run_name = "IF(job_type = 'retraining', 'retraining_run', 'training_run')"
-    warehouse.insert(tables.RUN_LOGS, run_log(completed, run_name, "batch_id", "dataset_version"))
-    entries = project(
-        completed,
-        *(name for name in ("created_at", "notes", "dataset_version") if name in jobs.columns),
-        "model_version",
-        "run_id",
-        "primary_metric",
-        "hyperparameters",
-        training_batch_id="batch_id",
-        algorithm=literal(training.ALGORITHM),
-    )
-    stored = register(warehouse, entries)
-    warehouse.insert(tables.BROKER_MESSAGES, events.messages(completed, "training_completed"))
-    warehouse.insert(tables.JOB_UPDATES, status_updates(outcomes, "status", "error_message", "model_version", "run_id"))
-    statuses = stored.where("is_new").selectExpr("model_version", "status AS model_status")
-    return completed.join(statuses, "model_version").unionByName(outcomes.where("status = 'failed'"), allowMissingColumns=True)
-
-
-def _with_errors(warehouse: Warehouse, jobs: DataFrame) -> DataFrame:
-    """Add the ``dataset_version`` of each job's batch, and the ``error_message`` of jobs that are bound to fail."""
-    named = jobs.select("batch_id").distinct()
-    entries = warehouse.read(tables.BATCH_METADATA).select("batch_id", "dataset_version").join(named, "batch_id")
-    batches = entries.join(split.readiness(records.transactions_of(warehouse, named)), "batch_id", "left")
-    checked = Lookup(batches.select("batch_id", "dataset_version", "verdict", "reason"), "batch_id")
-    error = f"""CASE
-        WHEN batch_id IS NULL THEN 'No uploaded batch has the dataset version of the job.'
-        WHEN dataset_version IS NULL THEN 'The batch is not in the catalog.'
-        WHEN verdict IS NULL THEN 'The batch {split.UNREADY_REASONS["empty"]}.'
-        ELSE reason
-    END"""
-    found = checked.attach(jobs.drop("dataset_version", "reason"), "job_id", "left")
-    return project(found, "* EXCEPT (verdict, reason)", error_message=error)
+_SPLIT_SIZES = ("train_rows", "validation_rows", "validation_frauds")
 
 
 def submit_training_requests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Queue a job for every training request, on the batch that it names or the newest of its version at that time."""
     warehouse = Warehouse(spark, input_dir, output_dir)
     requests = warehouse.given(tables.WORK_REQUESTS).where("request_kind = 'train'")
-    requests = requests.selectExpr("request_id", "requested_at", "batch_id", "dataset_version")
-    answers = checkpoint(catalog.resolve_training_requests(requests, warehouse.read(tables.BATCH_METADATA)))
-    queue(warehouse, derive(answers.where("outcome = 'queued'"), job_type="'training'"), "training_requested", "requested_at")
+    requests = requests.select("request_id", "requested_at", "batch_id", "dataset_version")
+    answers = catalog.resolve_training_requests(requests, warehouse.read(tables.BATCH_METADATA))
+    job_runner.queue(warehouse, answers.where("outcome = 'queued'"), "training", at="requested_at")
     return answers.drop("requested_at")
 
 
@@ -165,25 +46,22 @@ def train_and_register(
     settings = Hyperparameters.with_overrides(overrides)
     batches = warehouse.read(tables.BATCH_METADATA)
     target = _choose_batch(warehouse, batches, batch_id, dataset_version)
-    job = project(
-        batches.where(f"batch_id = {literal(target)}"),
+    job = batches.where(F.col("batch_id") == target).select(
         "batch_id",
         "dataset_version",
-        job_id=job_name("batch_id", literal(settings.to_json())),
-        job_type="'training'",
-        notes=f"string({literal(notes)})",
+        job_name(F.col("batch_id"), F.lit(settings.to_json())).alias("job_id"),
+        F.lit("training").alias("job_type"),
+        F.lit(notes).cast("string").alias("notes"),
     )
-    queue(warehouse, job, "training_requested")
-    outcome = run_jobs(warehouse, job, settings)
-    if failure := outcome.where("status = 'failed'").first():
-        raise training.TrainingError(f"Job {failure.job_id} on batch {target} failed: {failure.error_message}")
+    job_runner.queue(warehouse, job, "training")
+    outcome = job_runner.run_jobs(warehouse, job, settings)
+    if failure := outcome.where("error_message IS NOT NULL").select("job_id", "error_message").first():
+        raise TrainingError(f"Job {failure.job_id} on batch {target} failed: {failure.error_message}")
     return outcome.selectExpr(
         "batch_id",
         "model_version",
         "model_status AS status",
-        "train_rows",
-        "validation_rows",
-        "validation_frauds",
+        *_SPLIT_SIZES,
         "trees",
         "metrics.roc_auc",
         "metrics.pr_auc",
@@ -194,7 +72,7 @@ def train_and_register(
 
 def _choose_batch(warehouse: Warehouse, batches: DataFrame, batch_id: int | None, version: str | None) -> int | None:
     if batch_id is not None:
-        if batches.where(f"batch_id = {literal(batch_id)}").isEmpty():
+        if batches.where(F.col("batch_id") == batch_id).isEmpty():
             raise LookupError(f"Batch {batch_id} is not in the catalog.")
         return batch_id
     if version is not None:
@@ -202,21 +80,23 @@ def _choose_batch(warehouse: Warehouse, batches: DataFrame, batch_id: int | None
             raise LookupError(f"No uploaded batch has dataset version {version!r}.")
         return newest
     ready = split.readiness(records.transactions(warehouse)).where("verdict = 'ready'")
-    largest = ready.join(batches, "batch_id", "left_semi").orderBy("rows_count", "batch_id", ascending=[False, True]).first()
+    largest = ready.join(batches, "batch_id", "left_semi").orderBy(F.desc("rows_count"), "batch_id").first()
     return largest and largest.batch_id
 
 
 def run_queued_jobs(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Work off the training queue in one go, along with the jobs that a stopped run on this output left running."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    started_here = warehouse.written(tables.JOB_UPDATES).where("update_kind = 'running'").selectExpr("job_id", "TRUE AS ours")
-    waiting = records.job_table(warehouse).join(started_here, "job_id", "left")
-    waiting = waiting.where("status = 'queued' OR (status = 'running' AND ours)")
-    waiting = project(waiting, "job_id", "job_type", "batch_id", "dataset_version", notes="concat('Queued job ', job_id)")
-    jobs = checkpoint(catalog.resolve_job_batches(waiting, warehouse.read(tables.BATCH_METADATA)))
-    return run_jobs(warehouse, jobs, Hyperparameters()).selectExpr(
-        "job_id", "batch_id", "status", "train_rows", "validation_rows", "validation_frauds", "metrics.roc_auc", "model_version"
-    )
+    job_table = records.job_table(warehouse)
+    waiting = job_table.where("status = 'queued'")
+    if warehouse.has_written(tables.JOB_UPDATES):
+        started_here = warehouse.written(tables.JOB_UPDATES).where("update_kind = 'running'")
+        waiting = waiting.union(job_table.where("status = 'running'").join(started_here, "job_id", "left_semi"))
+    notes = F.concat(F.lit("Queued job "), "job_id").alias("notes")
+    jobs = waiting.select("job_id", "job_type", "batch_id", "dataset_version", notes)
+    jobs = checkpoint(catalog.resolve_job_batches(jobs, warehouse.read(tables.BATCH_METADATA)))
+    outcomes = job_runner.run_jobs(warehouse, jobs, Hyperparameters())
+    return outcomes.select("job_id", "batch_id", "status", *_SPLIT_SIZES, "metrics.roc_auc", "model_version")
 
 
 def retrain_on_drift(
@@ -224,24 +104,34 @@ def retrain_on_drift(
 ) -> DataFrame:
     """Check every uploaded batch for drift, and train and register a model on each one that has drifted.
 
-    The reference defaults to the training batch of the input registry's champion. Models that this job registers
-    don't move it, so a second run finishes the same jobs instead of starting others.
+    The reference defaults to the training batch of the best model that didn't come from retraining on this output
+    folder. So a second run finishes the same jobs instead of starting others.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
     if reference_batch_id is None:
-        reference_batch_id = champion(warehouse.given(tables.MODEL_REGISTRY)).training_batch_id
-    reference = monitoring.stored_reference(warehouse, reference_batch_id)
-    warehouse.insert(tables.DRIFT_RESULTS, drift.verdicts(reference.compare_batches(monitoring.features(warehouse))))
-    results = warehouse.written(tables.DRIFT_RESULTS).where(f"reference_batch_id = {literal(reference_batch_id)}")
+        reference_batch_id = registry.champion(_models_not_retrained_here(warehouse)).training_batch_id
+    reference = drift_store.stored_reference(warehouse, reference_batch_id)
+    warehouse.insert(tables.DRIFT_RESULTS, drift.verdicts(reference.compare_batches(records.monitored_rows(warehouse))))
+    results = warehouse.written(tables.DRIFT_RESULTS).where(F.col("reference_batch_id") == reference_batch_id)
     checked = results.join(catalog.uploaded(warehouse.read(tables.BATCH_METADATA)), "batch_id", "left_semi")
-    outcomes = run_jobs(warehouse, queue_retraining(warehouse, checked.where("degraded")), Hyperparameters())
-    return checked.select("batch_id", "degraded").join(outcomes, "batch_id", "left").selectExpr(
+    jobs = job_runner.queue_retraining(warehouse, checked.where("degraded"))
+    outcomes = job_runner.run_jobs(warehouse, jobs, Hyperparameters())
+    return checked.select("batch_id", "degraded").join(outcomes, "batch_id", "left").select(
         "batch_id",
-        "degraded AS triggered",
-        f"IF(degraded, '{DRIFTED}', '{NOT_DRIFTED}') AS reason",
-        "status AS job_status",
+        F.col("degraded").alias("triggered"),
+        F.when(F.col("degraded"), job_runner.DRIFTED).otherwise(job_runner.NOT_DRIFTED).alias("reason"),
+        F.col("status").alias("job_status"),
         "validation_frauds",
         "metrics.roc_auc",
         "model_version",
         "model_status",
     )
+
+
+def _models_not_retrained_here(warehouse: Warehouse) -> DataFrame:
+    models = records.models(warehouse)
+    if not warehouse.has_written(tables.REGISTRY):
+        return models
+    retrainings = warehouse.written(tables.JOB_UPDATES).where("job_type = 'retraining'")
+    retrained = warehouse.written(tables.MODEL_ARTIFACTS).join(retrainings, "job_id", "left_semi")
+    return models.join(retrained.select("model_version"), "model_version", "left_anti")

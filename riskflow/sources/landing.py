@@ -1,44 +1,49 @@
 """CSV files in a landing folder, read as uploads."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskflow.frames import derive, project
-from riskflow.functions.scalars import literal
+from riskflow.functions.addresses import content_id
 from riskflow.operators.joins import Lookup
 
-MANIFEST_SCHEMA = "upload_id bigint, client_id string, dataset_version string, file_name string, received_at timestamp"
+MANIFEST_SCHEMA = (
+    "upload_id bigint, client_id string, dataset_version string, file_name string, received_at timestamp, "
+    "size_bytes bigint"
+)
 MANIFEST_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
-# Bytes that aren't UTF-8 give no text, and validation then finds the file unreadable.
-_TEXT = "try_validate_utf8(string(content))"
-_FILE_NAME = "substring_index(path, '/', -1)"
+
+def _read_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file. Bytes that aren't UTF-8 give no text, and validation then finds the file unreadable."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.withColumns(
+        {"base_name": F.substring_index("path", "/", -1), "csv_text": F.expr("try_validate_utf8(string(content))")}
+    )
 
 
 def read_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The uploads of many senders: ``files/<upload_id>.csv``, described by JSON lines under ``manifest``.
 
-    A file counts once the manifest lists it, so senders write the file first.
+    An upload counts once its file has the ``size_bytes`` that the manifest states, so a file that is still being
+    written waits for a later run.
     """
     reader = spark.read.schema(MANIFEST_SCHEMA).options(mode="FAILFAST", timestampFormat=MANIFEST_TIME_FORMAT)
-    manifest = Lookup(reader.json(f"{landing_dir}/manifest").distinct(), "upload_id")
-    files = project(
-        spark.read.format("binaryFile").load(f"{landing_dir}/files"),
-        upload_id=f"try_cast(replace({_FILE_NAME}, '.csv') AS BIGINT)",
-        csv_text=_TEXT,
+    manifest = Lookup(reader.json(f"{landing_dir}/manifest").distinct(), "upload_id", "size_bytes")
+    files = _read_files(spark, f"{landing_dir}/files").selectExpr(
+        "try_cast(replace(base_name, '.csv') AS BIGINT) AS upload_id", "length AS size_bytes", "csv_text"
     )
     # Spark doesn't list files without bytes.
-    empty = derive(manifest.frame.join(files.select("upload_id"), "upload_id", "left_anti"), csv_text="''")
-    return manifest.attach(files, "upload_id").unionByName(empty)
+    empty = manifest.frame.where("size_bytes = 0").withColumn("csv_text", F.lit(""))
+    return manifest.attach(files, "upload_id").unionByName(empty).drop("size_bytes")
 
 
 def read_client_files(spark: SparkSession, path: str, client_id: str, dataset_version: str) -> DataFrame:
     """The uploads of one sender: every file at ``path``. A file that was modified since counts as a new upload."""
-    return project(
-        spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path),
-        upload_id="shiftrightunsigned(xxhash64(path, modificationTime), 1)",
-        client_id=f"string({literal(client_id)})",
-        dataset_version=f"string({literal(dataset_version)})",
-        file_name=_FILE_NAME,
-        received_at="modificationTime",
-        csv_text=_TEXT,
+    return _read_files(spark, path).select(
+        content_id("path", "modificationTime").alias("upload_id"),
+        F.lit(client_id).cast("string").alias("client_id"),
+        F.lit(dataset_version).cast("string").alias("dataset_version"),
+        F.col("base_name").alias("file_name"),
+        F.col("modificationTime").alias("received_at"),
+        "csv_text",
     )

@@ -1,8 +1,11 @@
 """Every table that the jobs read or write, with its declared schema."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from riskflow.functions.addresses import client_key, folder_name
 from riskflow.functions.times import utc_day
 
@@ -12,14 +15,14 @@ class Table:
     """A table's layout.
 
     ``key`` names what must not be written twice. In a ``mutable`` table a later row replaces the earlier one with its
-    key. ``folders`` are the partition columns of the written files, as expressions over a row. Inside a file, rows
+    key. ``folders`` are the partition columns of the written files, computed from a row. Inside a file, rows
     follow ``order``, which lets a filter on those columns skip most of it.
     """
 
     name: str
     schema: str
     key: tuple[str, ...]
-    folders: Mapping[str, str] = field(default_factory=dict)
+    folders: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
     order: tuple[str, ...] = ()
     mutable: bool = False
     format: str = "parquet"
@@ -88,7 +91,7 @@ BROKER_MESSAGES = Table(
     "broker_messages",
     "message_id bigint, queue_name string, enqueued_at timestamp, body string",
     key=("queue_name", "body"),
-    folders={"topic": "queue_name"},
+    folders={"topic": lambda: F.col("queue_name")},
 )
 STORED_OBJECTS = Table(
     "stored_objects",
@@ -120,9 +123,9 @@ RAW_FILES = Table(
     f"batch_id bigint, storage_path string, {CSV_UPLOADS.schema}",
     key=("batch_id",),
     folders={
-        "client": folder_name(client_key("client_id")),
-        "version": folder_name("dataset_version"),
-        "day": f"string({utc_day('received_at')})",
+        "client": lambda: folder_name(client_key("client_id")),
+        "version": lambda: folder_name("dataset_version"),
+        "day": lambda: utc_day("received_at"),
     },
 )
 INGESTED_ROWS = Table(
@@ -148,7 +151,7 @@ PREPARED_ROWS = Table(
     "prepared_rows",
     "row_id bigint, batch_id bigint, label int, split string, features array<double>",
     key=("batch_id",),
-    folders={"side": "split"},
+    folders={"side": lambda: F.col("split")},
 )
 TRAINING_PREPROCESSORS = Table(
     "training_preprocessors", f"batch_id bigint, preprocessor {PREPROCESSOR}", key=("batch_id",)
@@ -165,10 +168,12 @@ MODEL_ARTIFACTS = Table(
     "model_artifacts",
     f"model_version string, job_id string, batch_id bigint, {_FITTED}",
     key=("model_version",),
-    folders={"version": folder_name("model_version")},
+    folders={"version": lambda: folder_name("model_version")},
     format="json",
 )
-RUN_ARTIFACTS = Table("run_artifacts", _FITTED, key=("run_id",), folders={"run": "run_id"}, format="json")
+RUN_ARTIFACTS = Table(
+    "run_artifacts", _FITTED, key=("run_id",), folders={"run": lambda: F.col("run_id")}, format="json"
+)
 REGISTRY = Table("registry", f"{MODEL_REGISTRY.schema}, status string, is_new boolean", key=("model_id",), mutable=True)
 EVALUATIONS = Table(
     "evaluations",
@@ -202,7 +207,7 @@ ROUTED_EVENTS = Table(
     "client_id string, job_id string, model_version string, run_id string, service string, reason string, "
     "primary_metric double",
     key=("message_id",),
-    folders={"topic": "route"},
+    folders={"topic": lambda: F.col("route")},
 )
 QUARANTINED_MESSAGES = Table(
     "quarantined_messages", f"{BROKER_MESSAGES.schema}, consumer string, fault string", key=("message_id", "consumer")
@@ -214,7 +219,7 @@ BATCH_PREDICTIONS = Table(
     "batch_predictions",
     "row_id bigint, batch_id bigint, model_version string, fraud_score double, prediction int",
     key=("row_id", "model_version"),
-    folders={"version": folder_name("model_version")},
+    folders={"version": lambda: folder_name("model_version")},
     order=("batch_id", "row_id"),
 )
 REQUEST_PREDICTIONS = Table(
@@ -240,6 +245,7 @@ ACTIVE_MODEL = Table(
 
 # Monitoring.
 
+FEATURE_PROFILES = "array<struct<feature: string, mean_value: double, edges: array<double>, shares: array<double>>>"
 FEATURE_RESULTS = (
     "array<struct<feature: string, psi: double, reference_mean: double, current_mean: double, mean_delta: double>>"
 )
@@ -260,9 +266,9 @@ DRIFT_RESULTS = Table(
 PROFILE_DOCUMENTS = Table(
     "profile_documents",
     "path string, batch_id bigint, dataset_version string, rows_count bigint, positive_rate double, "
-    "features array<struct<feature: string, mean_value: double, edges: array<double>, shares: array<double>>>",
+    f"features {FEATURE_PROFILES}",
     key=("batch_id",),
-    folders={"version": folder_name("dataset_version")},
+    folders={"version": lambda: folder_name("dataset_version")},
     format="json",
 )
 DRIFT_DOCUMENTS = Table(
@@ -270,7 +276,7 @@ DRIFT_DOCUMENTS = Table(
     "path string, reference_profile_path string, dataset_version string, psi_threshold double, "
     f"positive_rate_threshold double, {DRIFT_RESULTS.schema}",
     key=DRIFT_RESULTS.key,
-    folders={"version": folder_name("dataset_version"), "reference": "string(reference_batch_id)"},
+    folders={"version": lambda: folder_name("dataset_version"), "reference": lambda: F.col("reference_batch_id")},
     format="json",
 )
 MONITOR_ANSWERS = Table(

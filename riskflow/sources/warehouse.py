@@ -2,19 +2,23 @@
 
 from functools import cache, cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskflow.checkpoints import fresh_folder
-from riskflow.frames import aggregate, derive, project
-from riskflow.functions.scalars import literal
+from riskflow.frames import require_columns
 from riskflow.sources.tables import Table
 
-FILES_PER_TRIGGER = 1_000
+# A revision whose number is a multiple of this holds the whole table, and so supersedes all before it.
+SNAPSHOT_STEP = 10**9
 
 _COMPLETE = "/_SUCCESS"
 _WRITE_OPTIONS = {"ignoreNullFields": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# No file is too old to be picked up, and a backlog is worked off in micro-batches of bounded size.
+_STREAM_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d", "maxFilesPerTrigger": 1_000}
+
 
 @cache
 def _column_types(schema: str) -> dict[str, str]:
@@ -33,6 +37,7 @@ class Warehouse:
         self.spark = spark
         self.input_dir = input_dir
         self._output_dir = output_dir
+        self._checked = set()
 
     @property
     def output_dir(self) -> str:
@@ -41,23 +46,31 @@ class Warehouse:
 
     def given(self, table: Table) -> DataFrame:
         """The table's rows in the input folder; none for a platform that starts without one."""
-        paths = [f"{self.input_dir}/{table.name}.parquet"] if self.input_dir else []
+        paths = [self._input_path(table)] if self.input_dir else []
         return self.spark.read.schema(table.schema).parquet(*paths)
 
-    def written(self, table: Table) -> DataFrame:
-        """The table's current rows in the output folder."""
-        revisions = self._revisions(table, _COMPLETE)
+    def require_given_columns(self, table: Table, columns: tuple[str, ...], purpose: str) -> None:
+        """Raise ``ValueError`` unless the input files have the columns; ``given`` would read an absent one as null."""
+        if self.input_dir and (table.name, columns) not in self._checked:
+            require_columns(self.spark.read.parquet(self._input_path(table)), columns, purpose)
+            self._checked.add((table.name, columns))
+
+    def written(self, table: Table, folders: Column | None = None) -> DataFrame:
+        """The table's current rows in the output folder, or in those of its ``folders`` that pass a condition."""
+        revisions = self.live_revisions(table)
         rows = self._load(table, revisions)
+        if folders is not None:
+            rows = rows.where(folders)
         if table.mutable and len(revisions) > 1:
-            age = f"row_number() OVER (PARTITION BY {', '.join(table.key)} ORDER BY revision DESC)"
-            rows = derive(rows, age=age).where("age = 1")
+            age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("revision")))
+            rows = rows.withColumn("age", age).where("age = 1").drop("age")
         return rows.drop("revision", *table.folders)
 
-    def last_written(self, table: Table, folders: str) -> DataFrame:
+    def last_written(self, table: Table, folders: Column) -> DataFrame:
         """What the latest write to the ``folders`` that pass a condition put there."""
-        rows = self._load(table, self._revisions(table, _COMPLETE)).where(folders)
-        latest = aggregate(rows, [], latest="max(revision)").first().latest
-        return rows.where(f"revision = {literal(latest)}").drop("revision", *table.folders)
+        rows = self._load(table, self.live_revisions(table)).where(folders)
+        latest = rows.agg(F.max("revision")).first()[0]
+        return rows.where(F.col("revision") == latest).drop("revision", *table.folders)
 
     def read(self, table: Table) -> DataFrame:
         """The given rows together with those that jobs have added."""
@@ -65,26 +78,17 @@ class Warehouse:
         return rows.unionByName(self.written(table)) if self.has_written(table) else rows
 
     def has_written(self, table: Table) -> bool:
-        return bool(self._revisions(table, _COMPLETE))
+        return bool(self.live_revisions(table))
 
     def unwritten(self, table: Table, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key the output table doesn't hold yet."""
         if not self.has_written(table):
             return rows
-        return rows.join(self.written(table).selectExpr(*table.key).distinct(), list(table.key), "left_anti")
+        return rows.join(self.written(table).select(*table.key).distinct(), list(table.key), "left_anti")
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Write the rows as one revision. Columns of the table that they lack are null."""
-        present = set(rows.columns)
-        columns = {
-            name: f"CAST({name if name in present else 'NULL'} AS {data_type})"
-            for name, data_type in _column_types(table.schema).items()
-        }
-        laid_out = project(rows, **columns, **table.folders)
-        if table.order:
-            laid_out = laid_out.sortWithinPartitions(*table.folders, *table.order)
-        writer = laid_out.write.format(table.format).partitionBy(*table.folders)
-        writer.options(**_WRITE_OPTIONS).save(self._path(table, max(self._revisions(table), default=0) + 1))
+        self._write(table, rows, max(self._revisions(table), default=0) + 1)
 
     def insert(self, table: Table, rows: DataFrame) -> None:
         """Add the rows whose key is new, so that repeating a step repeats none of its output."""
@@ -93,9 +97,21 @@ class Warehouse:
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Bring a mutable table up to date, writing only the rows that are new or changed."""
         if self.has_written(table):
-            rows = rows.selectExpr(*_column_types(table.schema)).subtract(self.written(table))
+            rows = self._conform(table, rows).subtract(self.written(table))
         self.append(table, rows)
 
+    def compact(self, table: Table) -> int:
+        """Write the table's current rows as a revision that supersedes all others, and return its number."""
+        snapshot = (max(self._revisions(table), default=0) // SNAPSHOT_STEP + 1) * SNAPSHOT_STEP
+        self._write(table, self.written(table).hint("rebalance"), snapshot)
+        return snapshot
+
+    def live_revisions(self, table: Table) -> list[int]:
+        """The complete revisions that no snapshot has superseded."""
+        complete = self._revisions(table, _COMPLETE)
+        snapshot = max((revision for revision in complete if revision % SNAPSHOT_STEP == 0), default=0)
+        return [revision for revision in complete if revision >= snapshot]
+
     def stream_given(self, table: Table) -> DataFrame:
         """The input table as a stream of its files. A pattern is used because the table may be a single file."""
         return self._stream(table, f"{self.input_dir}/{table.name}.{{parquet}}")
@@ -104,16 +120,36 @@ class Warehouse:
         """The rows that jobs add to the table, each at least once."""
         return self._stream(table, self._path(table, "*"))
 
+    @staticmethod
+    def _conform(table: Table, rows: DataFrame) -> DataFrame:
+        present = set(rows.columns)
+        casts = (
+            f"CAST({name if name in present else 'NULL'} AS {data_type}) AS {name}"
+            for name, data_type in _column_types(table.schema).items()
+        )
+        return rows.selectExpr(*casts)
+
+    def _write(self, table: Table, rows: DataFrame, revision: int) -> None:
+        laid_out = self._conform(table, rows)
+        if table.folders:
+            laid_out = laid_out.withColumns({name: value() for name, value in table.folders.items()})
+        if table.order:
+            laid_out = laid_out.sortWithinPartitions(*table.folders, *table.order)
+        writer = laid_out.write.format(table.format).partitionBy(*table.folders).options(**_WRITE_OPTIONS)
+        writer.save(self._path(table, revision))
+
     def _load(self, table: Table, revisions: list[int]) -> DataFrame:
-        schema = ", ".join([table.schema, "revision int", *(f"{name} string" for name in table.folders)])
+        schema = ", ".join([table.schema, "revision bigint", *(f"{name} string" for name in table.folders)])
         reader = self.spark.read.schema(schema).format(table.format)
         if revisions:
             reader = reader.option("basePath", f"{self.output_dir}/{table.name}")
         return reader.load([self._path(table, revision) for revision in revisions])
 
     def _stream(self, table: Table, pattern: str) -> DataFrame:
-        reader = self.spark.readStream.schema(table.schema)
-        return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_TRIGGER, maxFileAge="36500d").parquet(pattern)
+        return self.spark.readStream.schema(table.schema).options(**_STREAM_OPTIONS).parquet(pattern)
+
+    def _input_path(self, table: Table) -> str:
+        return f"{self.input_dir}/{table.name}.parquet"
 
     def _path(self, table: Table, revision: int | str) -> str:
         return f"{self.output_dir}/{table.name}/revision={revision}"

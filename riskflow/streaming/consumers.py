@@ -5,28 +5,44 @@ counts once however late it is delivered again. Messages that can't be used go t
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskflow.checkpoints import checkpoint
-from riskflow.frames import aggregate, derive, project
-from riskflow.functions.scalars import literal
 from riskflow.operators import events, registry
+from riskflow.operators.drift import PAIR
 from riskflow.operators.joins import Lookup
-from riskflow.plans import monitoring, records, training
+from riskflow.plans import drift_store, job_runner, records
 from riskflow.sources import tables
 from riskflow.sources.warehouse import Warehouse
 from riskflow.streaming.runner import run_stream
 
+_RELOAD_OUTCOME = """CASE
+    WHEN fault IS NOT NULL THEN 'malformed'
+    WHEN NOT for_scoring THEN 'ignored'
+    WHEN coalesce(champion.model_path, '') = '' THEN 'failed'
+    ELSE 'reloaded'
+END AS outcome"""
+
+_RETRAINING_DECISION = """CASE
+    WHEN batch_id IS NULL THEN 'malformed'
+    WHEN reference_batch_id IS NULL THEN 'no_champion'
+    WHEN batch_id = reference_batch_id THEN 'same_batch'
+    WHEN degraded IS NULL THEN 'failed'
+    WHEN degraded THEN 'retrain'
+    ELSE 'stable'
+END AS decision"""
+
 
 def _messages(warehouse: Warehouse, topic: str | None = None) -> DataFrame:
     """The given messages and those that jobs publish to the output folder."""
     stream = warehouse.stream_written(tables.BROKER_MESSAGES)
     if warehouse.input_dir:
         stream = warehouse.stream_given(tables.BROKER_MESSAGES).unionByName(stream)
-    return stream.where(f"queue_name = '{topic}'") if topic else stream
+    return stream.where(F.col("queue_name") == topic) if topic else stream
 
 
 def _unseen(warehouse: Warehouse, record: tables.Table, messages: DataFrame) -> DataFrame:
-    return events.decode(warehouse.unwritten(record, messages.distinct()))
+    return warehouse.unwritten(record, messages.distinct())
 
 
 def _with_champion(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
@@ -34,7 +50,8 @@ def _with_champion(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
 
 
 def _quarantine(warehouse: Warehouse, consumer: str, messages: DataFrame) -> None:
-    warehouse.insert(tables.QUARANTINED_MESSAGES, derive(messages.where("fault IS NOT NULL"), consumer=literal(consumer)))
+    faulty = messages.where("fault IS NOT NULL").withColumn("consumer", F.lit(consumer))
+    warehouse.insert(tables.QUARANTINED_MESSAGES, faulty)
 
 
 def route_messages_stream(
@@ -44,10 +61,12 @@ def route_messages_stream(
     warehouse = Warehouse(spark, input_dir, output_dir)
 
     def route(messages: DataFrame) -> None:
-        decoded = checkpoint(_unseen(warehouse, tables.ROUTED_EVENTS, messages))
+        decoded = checkpoint(events.decode(_unseen(warehouse, tables.ROUTED_EVENTS, messages)))
         _quarantine(warehouse, "router", decoded)
-        fields = {name: f"IF(fault IS NULL, {name}, NULL)" for name in ("batch_id", *events.TEXT_FIELDS, "primary_metric")}
-        warehouse.append(tables.ROUTED_EVENTS, derive(decoded, route="IF(fault IS NULL, queue_name, 'quarantine')", **fields))
+        is_usable = F.isnull("fault")
+        fields = {name: F.when(is_usable, F.col(name)) for name in events.FIELDS}
+        topic = F.when(is_usable, F.col("queue_name")).otherwise("quarantine")
+        warehouse.append(tables.ROUTED_EVENTS, decoded.withColumns(fields | {"route": topic}))
 
     run_stream(warehouse, "router", _messages(warehouse), route, interval)
     return warehouse.written(tables.ROUTED_EVENTS)
@@ -58,59 +77,48 @@ def model_reload_stream(
 ) -> DataFrame:
     """Keep the record of the active model. A deploy event is only a signal; the registry says which model to load."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    outcome = """CASE
-        WHEN fault IS NOT NULL THEN 'malformed'
-        WHEN NOT for_scoring THEN 'ignored'
-        WHEN coalesce(champion.model_path, '') = '' THEN 'failed'
-        ELSE 'reloaded'
-    END"""
 
     def reload(messages: DataFrame) -> None:
-        signals = derive(_with_champion(warehouse, _unseen(warehouse, tables.MODEL_RELOADS, messages)), outcome=outcome)
-        signals = checkpoint(derive(signals, loaded_version="IF(outcome = 'reloaded', champion.model_version, NULL)"))
+        decoded = events.decode(_unseen(warehouse, tables.MODEL_RELOADS, messages), ["service"])
+        loaded_version = "IF(outcome = 'reloaded', champion.model_version, NULL) AS loaded_version"
+        signals = checkpoint(_with_champion(warehouse, decoded).selectExpr("*", _RELOAD_OUTCOME, loaded_version))
         _quarantine(warehouse, "model_reload", signals)
-        loads = project(
-            signals.where("outcome = 'reloaded'"),
+        loads = signals.where("outcome = 'reloaded'").select(
+            F.lit(events.SCORING_SERVICE).alias("service"),
+            F.col("loaded_version").alias("model_version"),
             "message_id",
-            service=literal(events.SCORING_SERVICE),
-            model_version="loaded_version",
-            loaded_at="enqueued_at",
-        ).unionByName(warehouse.written(tables.ACTIVE_MODEL))
-        latest = aggregate(loads, ["service"], latest="max(struct(loaded_at, message_id, model_version))")
-        warehouse.append(tables.ACTIVE_MODEL, latest.selectExpr("service", "latest.*"))
+            F.col("enqueued_at").alias("loaded_at"),
+        )
+        latest = F.max(F.struct("loaded_at", "message_id", "model_version")).alias("latest")
+        active = loads.unionByName(warehouse.written(tables.ACTIVE_MODEL)).groupBy("service").agg(latest)
+        warehouse.append(tables.ACTIVE_MODEL, active.select("service", "latest.*"))
         warehouse.append(tables.MODEL_RELOADS, signals)
 
     run_stream(warehouse, "model_reload", _messages(warehouse, "model_deployed"), reload, interval)
     active = warehouse.written(tables.ACTIVE_MODEL).first()
     reloads = warehouse.written(tables.MODEL_RELOADS).drop("enqueued_at")
-    return derive(reloads, is_active=f"message_id <=> {literal(active and active.message_id)}")
+    return reloads.withColumn("is_active", F.col("message_id").eqNullSafe(active and active.message_id))
 
 
 def auto_retraining_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, interval: str | None = None
 ) -> DataFrame:
-    """Check each announced batch against the training batch of the champion of that time, and queue retraining on drift."""
+    """Check each announced batch against the training batch of the champion of its time; queue retraining on drift."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    decision = """CASE
-        WHEN batch_id IS NULL THEN 'malformed'
-        WHEN reference_batch_id IS NULL THEN 'no_champion'
-        WHEN batch_id = reference_batch_id THEN 'same_batch'
-        WHEN degraded IS NULL THEN 'failed'
-        WHEN degraded THEN 'retrain'
-        ELSE 'stable'
-    END"""
 
     def decide(messages: DataFrame) -> None:
-        announced = _with_champion(warehouse, _unseen(warehouse, tables.RETRAINING_DECISIONS, messages))
-        announced = checkpoint(derive(announced, reference_batch_id="champion.training_batch_id"))
+        decoded = events.decode(_unseen(warehouse, tables.RETRAINING_DECISIONS, messages), ["batch_id"])
+        reference = "champion.training_batch_id AS reference_batch_id"
+        announced = checkpoint(_with_champion(warehouse, decoded).selectExpr("*", reference))
         pairs = announced.where("batch_id != reference_batch_id")
         catalogued = Lookup(warehouse.read(tables.BATCH_METADATA).selectExpr("batch_id AS listed"), "listed")
-        for side in monitoring.PAIR:
-            pairs = catalogued.attach(derive(pairs, listed=side), "message_id", "left_semi")
-        decided = derive(monitoring.check_pairs(warehouse, pairs).attach(announced, "message_id", "left"), decision=decision)
-        decided = checkpoint(derive(decided, fault="IF(decision = 'failed', 'batches_cannot_be_compared', fault)"))
+        for side in PAIR:
+            pairs = catalogued.attach(pairs.withColumn("listed", F.col(side)), "message_id", "left_semi")
+        checked = drift_store.check_pairs(warehouse, pairs).attach(announced, "message_id", "left")
+        fault = F.expr("IF(decision = 'failed', 'batches_cannot_be_compared', fault)")
+        decided = checkpoint(checked.selectExpr("*", _RETRAINING_DECISION).withColumn("fault", fault))
         _quarantine(warehouse, "auto_retraining", decided)
-        training.queue_retraining(warehouse, decided.where("decision = 'retrain'"))
+        job_runner.queue_retraining(warehouse, decided.where("decision = 'retrain'"))
         warehouse.append(tables.RETRAINING_DECISIONS, decided)
 
     run_stream(warehouse, "auto_retraining", _messages(warehouse, "data_ingested"), decide, interval)

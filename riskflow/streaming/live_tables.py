@@ -4,31 +4,19 @@ Spark's state store holds the aggregates and commits them with the stream's prog
 micro-batch writes only the groups that changed. No record is too late to count, so there are no watermarks.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskflow.frames import aggregate, derive
-from riskflow.functions.scalars import finite, literal
-from riskflow.functions.times import utc_day
-from riskflow.operators import drift, evaluation, jobs, service_metrics
-from riskflow.operators.features import LABEL
+from riskflow.operators import comparisons, drift, jobs, service_metrics
 from riskflow.operators.ordered import Running, running
-from riskflow.plans import monitoring, records
+from riskflow.plans import drift_store, records
 from riskflow.sources import tables
 from riskflow.sources.warehouse import Warehouse
 from riskflow.streaming.runner import run_stream
 
 
-def _maintain(
-    warehouse: Warehouse,
-    table: tables.Table,
-    groups: DataFrame,
-    interval: str | None,
-    finish: Callable[[DataFrame], DataFrame] = lambda changed: changed,
-    variant: str = "",
-) -> DataFrame:
-    run_stream(warehouse, table.name + variant, groups, lambda changed: warehouse.append(table, finish(changed)), interval)
+def _maintain(warehouse: Warehouse, table: tables.Table, groups: DataFrame, interval: str | None) -> DataFrame:
+    run_stream(warehouse, table.name, groups, lambda changed: warehouse.append(table, changed), interval)
     return warehouse.written(table)
 
 
@@ -46,15 +34,8 @@ def model_quality_stream(
 ) -> DataFrame:
     """Maintain each model's daily confusion counts and mean score as scores flow in."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    days = aggregate(
-        derive(warehouse.stream_given(tables.MODEL_SCORES), score=finite("fraud_score"), label=LABEL),
-        ["model_version", f"{utc_day('scored_at')} AS score_day"],
-        unscored="count_if(score IS NULL)",
-        unlabelled="count_if(score IS NOT NULL AND label IS NULL)",
-        **evaluation.confusion(f"score > {evaluation.SERVED_THRESHOLD}"),
-        mean_score="avg(score)",
-    )
-    return _maintain(warehouse, tables.DAILY_QUALITY, derive(days, f1_score=evaluation.F1), interval)
+    days = comparisons.daily_quality(warehouse.stream_given(tables.MODEL_SCORES))
+    return _maintain(warehouse, tables.DAILY_QUALITY, days, interval)
 
 
 def request_rates_stream(
@@ -67,7 +48,7 @@ def request_rates_stream(
     warehouse = Warehouse(spark, input_dir, output_dir)
     windows = service_metrics.request_windows(warehouse.stream_given(tables.API_REQUESTS))
     stored = _maintain(warehouse, tables.REQUEST_WINDOWS, windows, interval)
-    return running(stored, ["service"], ["window_start"], running_total=Running("sum", "requests"))
+    return running(stored, ["service"], ["window_start"], running_total=Running(F.sum, "requests"))
 
 
 def drift_rows_stream(
@@ -78,17 +59,13 @@ def drift_rows_stream(
     The state is a few counts per batch and feature. They hold for one set of bins, so each reference has its own.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    reference_batch_id = records.champion(warehouse).training_batch_id
-    reference = monitoring.stored_reference(warehouse, reference_batch_id)
+    reference = drift_store.stored_reference(warehouse, records.champion(warehouse).training_batch_id)
+
+    def judge(ranks: DataFrame) -> None:
+        warehouse.append(tables.LIVE_DRIFT, drift.verdicts(drift.feature_drift(reference.attach(ranks))))
+
     if reference.profile:
         rows = reference.others(drift.monitored_features(warehouse.stream_given(tables.BATCH_ROWS)))
-        _maintain(
-            warehouse,
-            tables.LIVE_DRIFT,
-            reference.ranks(rows, ["batch_id"]),
-            interval,
-            finish=lambda ranks: drift.verdicts(drift.feature_drift(reference.attach(ranks))),
-            variant=f"_from_{reference_batch_id}",
-        )
+        run_stream(warehouse, f"drift_from_{reference.batch_id}", reference.ranks(rows, ["batch_id"]), judge, interval)
     stored = warehouse.written(tables.LIVE_DRIFT)
-    return stored.where(f"reference_batch_id = {literal(reference_batch_id)}").drop("reference_batch_id")
+    return stored.where(F.col("reference_batch_id") == reference.batch_id).drop("reference_batch_id")

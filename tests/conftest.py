@@ -1,8 +1,10 @@
 import os
+from contextlib import contextmanager
 
 import pytest
 
 from riskflow.session import build_session
+from riskflow.sources.warehouse import Warehouse
 from tests import platform_data
 
 
@@ -10,9 +12,9 @@ from tests import platform_data
 def spark(tmp_path_factory):
     """A session whose time zone is far from UTC, so that any result that depends on it shows."""
     session = build_session(
-        "local[8]",
+        "local[4]",
         {
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "8g",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -38,6 +40,11 @@ def empty_dir(tmp_path_factory) -> str:
     return platform_data.write_platform(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample_dir", "messy_dir"])
+def any_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def output_dir(tmp_path) -> str:
     return str(tmp_path / "output")
@@ -50,11 +57,12 @@ def as_if_large(spark, monkeypatch):
         "joins.BROADCAST_BYTES": -1,
         "joins.ROWS_PER_TASK": 20,
         "joins.LISTED_KEYS": 1,
-        "medians.VALUES_PER_GROUP": 3,
-        "drift.SHARD_ROWS": 25,
+        "medians.VALUES_PER_GROUP": 8,
+        "drift_checks.SHARD_ROWS": 25,
+        "registry.INLINED_REIGNS": 1,
         "rolling_reference.LOOKAHEAD": 2,
         "rolling_reference.SEGMENT_BATCHES": 5,
-        "boosting.SCORING_ROWS": 10,
+        "scoring.SHARD_ROWS": 100,
     }
     for name, value in limits.items():
         monkeypatch.setattr(f"riskflow.operators.{name}", value)
@@ -64,3 +72,24 @@ def as_if_large(spark, monkeypatch):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def stopped_before(monkeypatch):
+    """A context in which a job is cut off just before its ``nth`` write to a table."""
+
+    @contextmanager
+    def context(table, nth: int = 1):
+        append, writes = Warehouse.append, []
+
+        def interrupted(warehouse, target, rows):
+            writes.append(target)
+            if writes.count(table) == nth:
+                raise InterruptedError("stopped by the test")
+            append(warehouse, target, rows)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Warehouse, "append", interrupted)
+            yield
+
+    return context

@@ -1,5 +1,6 @@
 """Reading and comparing results."""
 
+import json
 import math
 from collections.abc import Iterable
 from datetime import datetime
@@ -10,6 +11,9 @@ import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from riskflow.sources import tables
+from riskflow.sources.warehouse import Warehouse
+
 
 def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
@@ -19,6 +23,17 @@ def input_rows(folder: str, table: str) -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
 
+def distinct_rows(folder: str, table: str) -> list[dict]:
+    """An input table without its repeats, which are the rows that share the first column."""
+    return list({next(iter(row.values())): row for row in input_rows(folder, table)}.values())
+
+
+def sent_events(warehouse: Warehouse, topic: str) -> list[dict]:
+    """The bodies of the messages that jobs have published on a topic."""
+    messages = rows_of(warehouse.written(tables.BROKER_MESSAGES))
+    return [json.loads(message["body"]) for message in messages if message["queue_name"] == topic]
+
+
 def by_key(rows: DataFrame | Iterable[dict], key: str) -> dict:
     rows = rows_of(rows) if isinstance(rows, DataFrame) else list(rows)
     keyed = {row[key]: row for row in rows}
@@ -30,7 +45,7 @@ def run_sql(folder: str, statement: str) -> list[dict]:
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
             connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
-        return connection.execute(statement).to_arrow_table().to_pylist()
+        return connection.sql(statement).to_arrow_table().to_pylist()
 
 
 def _same(left, right) -> bool:
