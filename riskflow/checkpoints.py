@@ -1,9 +1,10 @@
 """Intermediate results that outlive any executor, kept in the cluster's shared checkpoint folder."""
 
+import json
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from riskflow.frames import named
 
@@ -37,5 +38,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 def checkpoint_and_measure(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Checkpoint the rows and evaluate the given aggregates over them in the same pass."""
-    observation = Observation()
-    return checkpoint(frame.observe(observation, *named(measures))), observation.get
+    observed = frame.observe("measures", *named(measures))
+    saved = checkpoint(observed)
+    # An Observation would do, but in Spark 4.1 it leaves the session unable to ship MLlib models to its tasks.
+    return saved, json.loads(observed._jdf.queryExecution().observedMetrics().apply("measures").json())

@@ -71,18 +71,19 @@ def as_identifier(value: Column) -> Column:
     return F.when(matches(value, f"[-{MARK}]?[0-9]++"), _unmarked(value).try_cast("bigint"))
 
 
-def _lenient_spelling(value: Column) -> Column:
+def lenient_numeral(value: Column) -> Column:
+    """The spelling of a JSON number, of a boolean as 1 or 0, or of a string that holds a plain decimal; else null."""
     is_number = matches(value, f"[-0-9].*+|{MARK}{_PLAIN_DECIMAL}")
     return F.when(is_number, _unmarked(value)).when(value == "true", "1").when(value == "false", "0")
 
 
-def as_lenient_number(value: Column) -> Column:
-    """A finite JSON number, a boolean as 1 or 0, or a string that spells a plain decimal."""
-    return finite(_lenient_spelling(value).try_cast("double"))
+def finite_value(numeral: Column) -> Column:
+    return finite(numeral.try_cast("double"))
 
 
-def as_lenient_integer(value: Column) -> Column:
-    """A lenient number that is whole and fits 64 bits, read without the precision loss of a double."""
-    spelling = _lenient_spelling(value)
-    exact = spelling.try_cast("decimal(38, 19)")
-    return F.when((spelling.try_cast("double") % 1 == 0) & (exact == F.floor(exact)), exact.try_cast("bigint"))
+def whole_value(numeral: Column) -> Column:
+    """A numeral's value if it is whole and fits 64 bits. Only one with an exponent is read by way of a double."""
+    number = numeral.try_cast("double")
+    fits = numeral.contains("E") & (number % 1 == 0) & (number < 2.0**63)
+    digits = F.substring_index(numeral, ".", 1).try_cast("bigint")
+    return F.when(matches(numeral, r"[+-]?[0-9]++(?:\.0++)?"), digits).when(fits, number.try_cast("bigint"))

@@ -34,10 +34,13 @@ def _with_file_sizes(records: DataFrame, objects: DataFrame, record_id: str, /,
 
 def parse_addresses(catalog: DataFrame, models: DataFrame) -> DataFrame:
     """Every recorded address, split into bucket, key and base name."""
-    of_batches = catalog.selectExpr("batch_id AS owner_id", "'storage_path' AS path_kind", "storage_path AS path")
-    of_models = models.unpivot(F.col("model_id").alias("owner_id"), ["model_path", "metrics_path"], "path_kind", "path")
+
+    def paths(records: DataFrame, owner_id: str, kind: str) -> DataFrame:
+        return records.select(owner_id, F.lit(kind), kind).toDF("owner_id", "path_kind", "path")
+
+    of_models = [paths(models, "model_id", kind) for kind in ("model_path", "metrics_path")]
     key = addresses.key_of("path")
-    return of_batches.unionByName(of_models).select(
+    return union_all([paths(catalog, "batch_id", "storage_path"), *of_models]).select(
         "path_kind",
         "owner_id",
         key.isNotNull().alias("is_valid"),

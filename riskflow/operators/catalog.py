@@ -33,9 +33,9 @@ def newest_batch_id(catalog: DataFrame, dataset_version: str | None = None) -> i
 
 def newest_per_version(catalog: DataFrame) -> DataFrame:
     """Each version's newest uploaded batch."""
+    entry = F.struct("batch_id", "client_id", "storage_path", "created_at")
     versions = uploaded(catalog).groupBy("dataset_version").agg(
-        F.max_by(F.struct("batch_id", "client_id", "storage_path", "created_at"), F.struct(*ARRIVAL_ORDER)).alias("newest"),
-        F.count("*").alias("uploaded_batches"),
+        F.max_by(entry, F.struct(*ARRIVAL_ORDER)).alias("newest"), F.count("*").alias("uploaded_batches")
     )
     is_newest = F.col("newest.batch_id") == newest_batch_id(catalog)
     return versions.select("dataset_version", "newest.*", "uploaded_batches", is_newest.alias("is_newest_overall"))

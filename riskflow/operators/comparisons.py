@@ -18,7 +18,8 @@ MISSING_TYPE = "(missing)"
 
 def compare_with_champion(scored: DataFrame, champion_version: str | None) -> DataFrame:
     """Both ROC-AUCs on the rows that the champion and a challenger have each scored, by their latest scores."""
-    latest = scored.groupBy("model_version", "row_id").agg(F.expr("max(struct(scored_at, score_id, score, label)) latest"))
+    last_score = F.max_by(F.struct("score", "label"), F.struct("scored_at", "score_id"))
+    latest = scored.groupBy("model_version", "row_id").agg(last_score.alias("latest"))
     is_champion = F.col("model_version") == champion_version
     champion = latest.where(is_champion).selectExpr("row_id", "latest.score AS champion_score", "latest.label")
     sides = latest.where(~is_champion).join(champion, "row_id").select(
@@ -44,7 +45,8 @@ def transfer_threshold(scored: DataFrame, thresholds: Sequence[float] = evaluati
     """Tune each model's F1 threshold on the first batch it scored and try it on each of the others."""
     keys = ["model_version", "batch_id"]
     starts = scored.groupBy(*keys).agg(F.min("scored_at").alias("started_at"))
-    firsts = starts.groupBy("model_version").agg(F.min_by("batch_id", F.struct("started_at", "batch_id")).alias("batch_id"))
+    first_batch = F.min_by("batch_id", F.struct("started_at", "batch_id"))
+    firsts = starts.groupBy("model_version").agg(first_batch.alias("batch_id"))
     tuning_rows = Lookup(firsts, *keys).attach(scored, "score_id", "left_semi")
     tuned = evaluation.best_thresholds(tuning_rows, keys, thresholds).selectExpr(
         "model_version", "batch_id AS tuning_batch_id", "f1_threshold AS tuned_threshold"

@@ -1,6 +1,6 @@
 """Ways to bring rows and reference profiles together, by how many references a batch is compared with.
 
-``Reference`` is for one reference for all, ``compare_each`` for one per batch, and ``SortedBatches`` for many per batch.
+``Reference`` is for one reference for all, ``compare_each`` for one per batch, ``SortedBatches`` for many per batch.
 """
 
 from collections.abc import Sequence

@@ -56,7 +56,7 @@ def is_flagged(score: Column) -> Column:
 
 
 def confusion(flagged: Column) -> dict[str, Column]:
-    """The aggregates ``tp``, ``fp``, ``fn`` and ``tn`` of a decision. Rows where it or the label is null don't count."""
+    """The aggregates ``tp``, ``fp``, ``fn`` and ``tn`` of a decision, over the rows that have it and a label."""
     fraud = F.col("label") == 1
     cells = {"tp": flagged & fraud, "fp": flagged & ~fraud, "fn": ~flagged & fraud, "tn": ~flagged & ~fraud}
     return {name: F.count_if(condition) for name, condition in cells.items()}
@@ -124,7 +124,7 @@ def _with_areas(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
         "all_frauds AS frauds",
         "try_divide(double(won_halves), 2D * all_frauds * all_others) AS roc_auc",
         "IF(all_others > 0, try_divide(double(precisions), all_frauds), NULL) AS pr_auc",
-        *(name for name in totals.columns if name not in (*keys, "all_frauds", "all_others", "won_halves", "precisions")),
+        f"* EXCEPT ({', '.join(keys)}, all_frauds, all_others, won_halves, precisions)",
     )
 
 
@@ -142,7 +142,7 @@ def _grid(thresholds: Sequence[float]) -> list[float]:
 
 
 def _spans(rows: DataFrame, keys: Sequence[str], grid: Sequence[float], terms: dict[str, Column]) -> DataFrame:
-    """The runs of thresholds, from ``first_no`` to before ``end_no``, over which a group's confusion counts stay the same.
+    """The runs of thresholds, from ``first_no`` to before ``end_no``, that give a group the same confusion counts.
 
     Rows are summed by how many thresholds their score reaches, which takes one pass and leaves each group at most one
     row more than there are thresholds. Every span carries the group's sums of the ``terms``.
@@ -217,7 +217,8 @@ def estimate_ranking_metrics(
     histogram leaves more doubt than is tolerated is evaluated exactly.
     """
     bucket = (F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0)) * ESTIMATE_BUCKETS).cast("int")
-    buckets = scored.groupBy(*keys, bucket.alias("bucket")).agg(*class_counts(), F.expr("min(score) < max(score) mixed"))
+    is_mixed = (F.min("score") < F.max("score")).alias("mixed")
+    buckets = scored.groupBy(*keys, bucket.alias("bucket")).agg(*class_counts(), is_mixed)
     roc_doubt = F.expr("try_divide(sum(IF(mixed, frauds / 2 * others, 0)), double(sum(frauds)) * sum(others))")
     precision_range = F.expr("tp / (tp + fp - others) - (tp - frauds + 1) / (tp - frauds + 1 + fp)")
     shift = F.when(F.expr("mixed AND frauds > 0"), F.col("frauds") * precision_range).otherwise(0.0)

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskflow.checkpoints import checkpoint_and_measure
+from riskflow.checkpoints import checkpoint
 from riskflow.functions.scalars import constant
 from riskflow.functions.times import seconds_between, utc_week
+from riskflow.operators.joins import GroupSizes
 from riskflow.operators.medians import exact_medians
 
 STATUSES = ("queued", "running", "completed", "failed")
@@ -75,7 +76,7 @@ def status_updates(jobs: DataFrame, kind: Column, *fields: str, at: str | None =
 def timing_report(jobs: DataFrame) -> DataFrame:
     """Outcomes, queue waits and run times by week and job type."""
     status = F.col("status")
-    timed, size = checkpoint_and_measure(
+    timed = checkpoint(
         jobs.select(
             "job_id",
             "status",
@@ -83,8 +84,7 @@ def timing_report(jobs: DataFrame) -> DataFrame:
             F.coalesce("job_type", F.lit("training")).alias("job_type"),
             seconds_between("created_at", "started_at").alias("wait"),
             F.when(status == "completed", seconds_between("started_at", "finished_at")).alias("run"),
-        ),
-        jobs=F.count("*"),
+        )
     )
     measures = [
         F.count("*").alias("jobs"),
@@ -93,7 +93,7 @@ def timing_report(jobs: DataFrame) -> DataFrame:
         F.max("wait").alias("max_wait_seconds"),
         F.max("run").alias("longest"),
     ]
-    return exact_medians(timed, ["week_start", "job_type"], ["run"], "job_id", measures, size["jobs"]).selectExpr(
+    return exact_medians(timed, GroupSizes.of(timed, "week_start", "job_type"), ["run"], "job_id", measures).selectExpr(
         "* EXCEPT (medians, longest)", "medians[0] AS median_run_seconds", "longest AS max_run_seconds"
     )
 

@@ -32,6 +32,19 @@ class Lookup:
         return salted_join(rows, self.frame, self.keys, salt_by, how)
 
 
+class GroupSizes(Lookup):
+    """A lookup of each group's ``rows_count`` that also knows their ``total`` and the ``largest``."""
+
+    def __init__(self, sizes: DataFrame, *keys: str):
+        super().__init__(sizes, *keys, total=F.sum("rows_count"), largest=F.max("rows_count"))
+        self.total = self.measured["total"] or 0
+        self.largest = self.measured["largest"] or 0
+
+    @classmethod
+    def of(cls, rows: DataFrame, *keys: str) -> "GroupSizes":
+        return cls(rows.groupBy(*keys).agg(F.count("*").alias("rows_count")), *keys)
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: str, how: str) -> DataFrame:
     """A shuffle join in which each of the heaviest keys is spread over as many tasks as its rows call for.
 

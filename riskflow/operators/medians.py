@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskflow.operators.joins import Lookup
+from riskflow.operators.joins import GroupSizes, Lookup
 from riskflow.operators.ordered import OVERALL, SO_FAR
 
 VALUES_PER_GROUP = 50_000
@@ -17,36 +17,33 @@ _EXPONENT_OFFSET = 1_100
 
 
 def exact_medians(
-    frame: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    salt_by: str,
-    measures: Sequence[Column],
-    largest_group: float = math.inf,
+    frame: DataFrame, groups: GroupSizes, columns: Sequence[str], salt_by: str, measures: Sequence[Column]
 ) -> DataFrame:
     """One row per group with ``medians``, an array in the order of ``columns``, and the further ``measures``.
 
     The keys must not be null and the columns must be finite doubles or null. A group of up to ``VALUES_PER_GROUP``
     rows is simply sorted. A larger one is never gathered: its values are only counted, in ever finer buckets around
-    the middle. Knowing the size of the ``largest_group`` saves the search for such groups.
+    the middle.
     """
+    keys = groups.keys
 
     def by_sorting(rows: DataFrame) -> DataFrame:
         values = F.array(*(F.sort_array(F.collect_list(name)) for name in columns))
         middles = "transform(medians, v -> get(v, int((size(v) - 1) / 2)) / 2 + get(v, int(size(v) / 2)) / 2)"
         return rows.groupBy(*keys).agg(values.alias("medians"), *measures).withColumn("medians", F.expr(middles))
 
-    if largest_group <= VALUES_PER_GROUP:
-        return by_sorting(frame)
-    large = Lookup(frame.groupBy(*keys).count().where(F.col("count") > VALUES_PER_GROUP), *keys)
-    if not large.count:
+    def by_counting(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*measures).join(_narrow_brackets(rows, keys, columns, salt_by), keys)
+
+    if groups.largest <= VALUES_PER_GROUP:
         return by_sorting(frame)
-    large_rows = large.attach(frame, salt_by, "left_semi")
-    counted = large_rows.groupBy(*keys).agg(*measures).join(_by_counting(large_rows, keys, columns, salt_by), list(keys))
-    return by_sorting(large.attach(frame, salt_by, "left_anti")).unionByName(counted)
+    if groups.count == 1:
+        return by_counting(frame)
+    sized, is_large = groups.attach(frame, salt_by), F.col("rows_count") > VALUES_PER_GROUP
+    return by_sorting(sized.where(~is_large)).unionByName(by_counting(sized.where(is_large)))
 
 
-def _by_counting(frame: DataFrame, keys: Sequence[str], columns: Sequence[str], salt_by: str) -> DataFrame:
+def _narrow_brackets(frame: DataFrame, keys: Sequence[str], columns: Sequence[str], salt_by: str) -> DataFrame:
     """Narrow a bracket around the middle of every group and column until its ends are the two middle values.
 
     The first buckets are logarithmic, so they suit any range. Each later pass cuts the bracket into

@@ -50,7 +50,8 @@ def running(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
         # Spark found the rows few enough for one slice, so they need no second shuffle.
         return sliced.coalesce(1).withColumns(local).drop("_slice")
 
-    parts = sliced.withColumns(local).withColumn("_part", F.struct(*keys, "_slice"))
+    slice_per_task = sliced.repartitionById(extent["last_slice"] + 1, "_slice")
+    parts = slice_per_task.withColumns(local).withColumn("_part", F.struct(*keys, "_slice"))
     joined = parts.join(F.broadcast(_other_slices(sliced, keys, columns)), "_part", "left")
     combined = joined.withColumns({name: own.combine(name, f"_others.{name}") for name, own in columns.items()})
     return combined.drop("_slice", "_part", "_others")
@@ -58,7 +59,8 @@ def running(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 
 def _other_slices(sliced: DataFrame, keys: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
     """What the rest of a group adds to each of its slices, for the groups that have several."""
-    totals = sliced.groupBy(*keys, "_slice").agg(*(own.function(own.value).alias(name) for name, own in columns.items()))
+    sums = {name: own.function(own.value) for name, own in columns.items()}
+    totals = sliced.groupBy(*keys, "_slice").agg(*named(sums))
     slices = Window.partitionBy(*keys).orderBy("_slice")
     earlier, every = slices.rowsBetween(*BEFORE), slices.rowsBetween(*OVERALL)
     others = {name: own.function(name).over(every if own.span == OVERALL else earlier) for name, own in columns.items()}

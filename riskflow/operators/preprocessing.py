@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskflow.checkpoints import checkpoint
 from riskflow.functions.scalars import constant
 from riskflow.operators.features import ALL_FEATURES, NUMERIC_FEATURES
-from riskflow.operators.joins import Lookup
+from riskflow.operators.joins import GroupSizes, Lookup
 from riskflow.operators.medians import exact_medians
 from riskflow.sources.tables import PREPROCESSOR
 
@@ -27,17 +27,17 @@ def _fills() -> dict[str, Column]:
     return numbers | {"type": F.col("preprocessor.frequent_type")}
 
 
-def fit_preprocessors(features: DataFrame, key: str, largest_group: float = math.inf) -> DataFrame:
-    """Per ``key``, a ``preprocessor``: the exact medians, the most frequent type and all distinct types."""
+def fit_preprocessors(features: DataFrame, groups: GroupSizes) -> DataFrame:
+    """Per group, a ``preprocessor``: the exact medians, the most frequent type and all distinct types."""
     type_measures = [_frequent_type(), F.sort_array(F.collect_set("type")).alias("types")]
-    fitted = exact_medians(features, [key], NUMERIC_FEATURES, "row_id", type_measures, largest_group)
-    return fitted.select(key, F.struct("medians", "frequent_type", "types").alias("preprocessor"))
+    fitted = exact_medians(features, groups, NUMERIC_FEATURES, "row_id", type_measures)
+    return fitted.select(*groups.keys, F.struct("medians", "frequent_type", "types").alias("preprocessor"))
 
 
 def fill_values(features: DataFrame, key: str) -> DataFrame:
     """Per ``key`` and feature, the value that would fill its gaps and the number of gaps."""
     gaps = F.array(*(F.count_if(F.isnull(name)) for name in ALL_FEATURES)).alias("gaps")
-    fitted = exact_medians(features, [key], NUMERIC_FEATURES, "row_id", [_frequent_type(), gaps])
+    fitted = exact_medians(features, GroupSizes.of(features, key), NUMERIC_FEATURES, "row_id", [_frequent_type(), gaps])
     by_feature = fitted.select("*", F.posexplode(constant(ALL_FEATURES, "array<string>")).alias("no", "feature"))
     return by_feature.select(
         key,

@@ -41,13 +41,14 @@ def with_status(models: DataFrame) -> DataFrame:
     return ranked.selectExpr(
         "* EXCEPT (top_metric)",
         "NOT isnan(primary_metric) AND (primary_metric > metric_to_beat) IS NOT FALSE AS promoted",
-        "CASE WHEN NOT promoted THEN 'validated' WHEN primary_metric = top_metric THEN 'best' ELSE 'archived' END status",
+        "IF(promoted, IF(primary_metric = top_metric, 'best', 'archived'), 'validated') AS status",
     )
 
 
 def standings(models: DataFrame, *more: str) -> DataFrame:
     """``with_status`` for just the columns that identify and rank a model, and any ``more``."""
-    return with_status(models.select(*REGISTRATION_ORDER, "model_version", "training_batch_id", "primary_metric", *more))
+    described = ("model_version", "training_batch_id", "primary_metric", *more)
+    return with_status(models.select(*REGISTRATION_ORDER, *described))
 
 
 def promotions(models: DataFrame, *more: str) -> DataFrame:

@@ -1,40 +1,36 @@
 """Scoring requests: from raw bodies to typed transactions."""
 
-from functools import cache
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.frames import with_costly_columns
 from riskflow.functions.scalars import names_where
-from riskflow.functions.strict_json import as_lenient_integer, as_lenient_number, as_text, object_fields, token
-
-# The fields of a request, in order, and how each is read.
-FIELDS = {
-    "step": as_lenient_integer,
-    "type": as_text,
-    "amount": as_lenient_number,
-    "oldbalanceOrg": as_lenient_number,
-    "newbalanceOrig": as_lenient_number,
-    "oldbalanceDest": as_lenient_number,
-    "newbalanceDest": as_lenient_number,
-    "isFlaggedFraud": as_lenient_integer,
-}
+from riskflow.functions.strict_json import as_text, finite_value, lenient_numeral, object_fields, token, whole_value
 
-
-@cache
-def _values() -> dict[str, Column]:
-    return {name: read(token(F.col("fields"), name)) for name, read in FIELDS.items()}
+# The fields of a request, in order. Apart from the type, all are numbers.
+FIELDS = (
+    "step", "type", "amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest", "isFlaggedFraud",
+)
+WHOLE_FIELDS = ("step", "isFlaggedFraud")
 
 
 def validate(requests: DataFrame) -> DataFrame:
     """Each request once, with a ``verdict``: its ``bad_fields`` if it is invalid, and its values if it is valid."""
     parsed = with_costly_columns(requests.distinct(), {"fields": object_fields(F.col("body"), FIELDS)})
-    failing = names_where({name: F.isnull(name) for name in FIELDS})
+    fields = F.col("fields")
+    numerals = F.transform(F.array(*(token(fields, name) for name in FIELDS)), lenient_numeral)
+    numbers = {
+        name: (whole_value if name in WHOLE_FIELDS else finite_value)(F.get("numerals", no))
+        for no, name in enumerate(FIELDS)
+        if name != "type"
+    }
+    typed = with_costly_columns(
+        with_costly_columns(parsed, {"numerals": numerals}), numbers | {"type": as_text(token(fields, "type"))}
+    )
     is_valid = F.isnull("failing")
-    return with_costly_columns(parsed, _values()).withColumn("failing", failing).select(
+    return typed.withColumn("failing", names_where({name: F.isnull(name) for name in FIELDS})).select(
         *requests.columns,
-        F.when(is_valid, "valid").when(F.isnull("fields"), "not_object").otherwise("invalid").alias("verdict"),
-        F.when(F.isnotnull("fields"), F.col("failing")).alias("bad_fields"),
+        F.when(is_valid, "valid").when(fields.isNull(), "not_object").otherwise("invalid").alias("verdict"),
+        F.when(fields.isNotNull(), F.col("failing")).alias("bad_fields"),
         *(F.when(is_valid, F.col(name)).alias(name.lower()) for name in FIELDS),
     )

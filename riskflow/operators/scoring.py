@@ -43,6 +43,7 @@ def score_by_version(imputed: DataFrame, artifacts: DataFrame, row_key: str, row
         return scored.select(arrow_schema.names).cast(arrow_schema)
 
     sharded = imputed.withColumn("shard", F.pmod(F.xxhash64(row_key), F.lit(shards)).cast("int"))
-    copies = artifacts.select("model_version", "model", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
+    every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")
+    copies = artifacts.select("model_version", "model", every_shard)
     grouped = sharded.groupBy("model_version", "shard").cogroup(copies.groupBy("model_version", "shard"))
     return _with_prediction(grouped.applyInArrow(score_shard, schema))

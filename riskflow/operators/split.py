@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskflow.functions.scalars import constant, text_for
 from riskflow.operators.features import ALL_FEATURES, TARGET
-from riskflow.operators.joins import Lookup
+from riskflow.operators.joins import GroupSizes, Lookup
 
 VALIDATION_SHARE = 0.2
 SEED = 42
@@ -93,15 +93,12 @@ def describe_datasets(batches: DataFrame, validation_share: float = VALIDATION_S
     )
 
 
-def dataset_sizes(counts: DataFrame, validation_share: float = VALIDATION_SHARE) -> Lookup:
-    """The quotas of each ``dataset_id``, with the ``total`` rows and those of the ``largest`` dataset measured."""
-    quotas = with_quotas(counts.select("dataset_id", "rows_count", "frauds"), validation_share)
-    return Lookup(
-        quotas, "dataset_id", total=F.zeroifnull(F.sum("rows_count")), largest=F.zeroifnull(F.max("rows_count"))
-    )
+def dataset_sizes(counts: DataFrame, validation_share: float = VALIDATION_SHARE) -> GroupSizes:
+    """The label counts and quotas of each ``dataset_id``."""
+    return GroupSizes(with_quotas(counts.select("dataset_id", "rows_count", "frauds"), validation_share), "dataset_id")
 
 
-def split_rows(rows: DataFrame, sizes: Lookup, seed: int = SEED) -> DataFrame:
+def split_rows(rows: DataFrame, sizes: GroupSizes, seed: int = SEED) -> DataFrame:
     """Add ``split`` to rows with ``dataset_id``, ``row_id`` and a 0/1 ``label``, given their ``dataset_sizes``.
 
     Each row draws a hash of its id, and the lowest draws of each class fill its validation quota. The hash is a

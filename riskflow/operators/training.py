@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskflow.functions.scalars import text_for
 from riskflow.operators import boosting, evaluation, split
 from riskflow.operators.features import TARGET, feature_frame
-from riskflow.operators.joins import Lookup, restrict
+from riskflow.operators.joins import GroupSizes, Lookup, restrict
 from riskflow.operators.preprocessing import fit_preprocessors, impute
 
 ALGORITHM = "boosted_trees"
@@ -23,7 +23,7 @@ class Datasets:
     """Split and imputed ``rows``, and per ``dataset_id`` the ``sizes`` of both sides and the fitted preprocessor."""
 
     rows: DataFrame
-    sizes: Lookup
+    sizes: GroupSizes
     preprocessors: Lookup
 
 
@@ -61,10 +61,10 @@ def prepare_pooled(transactions: DataFrame) -> Datasets:
     return _prepare(feature_frame(rows).select("*", pooled_id()), sizes, split.SEED)
 
 
-def _prepare(features: DataFrame, sizes: Lookup, seed: int) -> Datasets:
+def _prepare(features: DataFrame, sizes: GroupSizes, seed: int) -> Datasets:
     """Medians and types are fitted on the train side alone, so nothing leaks from validation."""
     rows = split.split_rows(features, sizes, seed)
-    fitted = fit_preprocessors(rows.where("split = 'train'"), "dataset_id", sizes.measured["largest"])
+    fitted = fit_preprocessors(rows.where("split = 'train'"), sizes)
     preprocessors = Lookup(fitted.join(sizes.frame, "dataset_id"), "dataset_id")
     return Datasets(impute(preprocessors.attach(rows, "row_id")), sizes, preprocessors)
 

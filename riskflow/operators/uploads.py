@@ -182,9 +182,9 @@ def bad_cells(uploads: DataFrame) -> DataFrame:
     """Every cell that breaks a numeric or flag column. Only the files that have one are cut up a second time."""
     faulty = _column_summaries(uploads).where(F.expr("mistyped AND NOT unreadable") & ~_is_among(TEXT_COLUMNS))
     suspects = Lookup(faulty.groupBy("upload_id").agg(F.collect_list("column_no").alias("faulty")), "upload_id")
-    cells = _required_cells(suspects.attach(uploads, "upload_id"), ["faulty"]).where("array_contains(faulty, column_no)")
+    cells = _required_cells(suspects.attach(uploads, "upload_id"), ["faulty"])
     problem = F.when(F.col("kind").isin(BOOLEAN, TEXT), "not_number").when(F.col("not_binary"), "not_binary")
-    return cells.select(
+    return cells.where("array_contains(faulty, column_no)").select(
         "upload_id",
         F.col("row_no").cast("bigint"),
         _column_name().alias("column_name"),
@@ -252,12 +252,13 @@ def decide(verdicts: DataFrame, last_batch_id: int) -> DataFrame:
     )
     accepted = F.isnull("reason")
     taken = Running(F.sum, accepted.cast("int"))
+    address = raw_file_address("client_id", "dataset_version", "received_at", "upload_id")
     return running(verdicts.withColumn("reason", reason), [], ["received_at", "upload_id"], taken=taken).withColumns(
         {
             "outcome": F.when(accepted, "accepted").otherwise("rejected"),
             "message": _message(F.coalesce("reason", "verdict")),
             "batch_id": F.when(accepted, F.col("taken") + last_batch_id),
-            "storage_path": F.when(accepted, raw_file_address("client_id", "dataset_version", "received_at", "upload_id")),
+            "storage_path": F.when(accepted, address),
             "status": F.when(accepted, "uploaded"),
             "created_at": F.col("received_at"),
         }

@@ -1,6 +1,6 @@
 """DuckDB statements of the audits' results."""
 
-from riskflow.plans.records_sql import JOBS, OBJECTS, RUN_VALUES
+from riskflow.plans.records_sql import HAS_METRIC, JOBS, OBJECTS, RUN_VALUES
 
 STORAGE_URI_PARSE = """
 WITH paths AS (
@@ -53,7 +53,7 @@ links AS (
            coalesce(m.run_id = j.run_id, FALSE) AS run_matches,
            EXISTS (FROM run_logs r WHERE r.run_id = j.run_id) AS run_found,
            EXISTS (FROM run_values r WHERE r.run_id = j.run_id AND entry_kind = 'metric' AND entry_key = 'roc_auc'
-                   AND metric_value = primary_metric AND NOT isnan(metric_value)) AS metric_matches,
+                   AND metric_value = primary_metric AND {HAS_METRIC}) AS metric_matches,
            EXISTS (FROM objects WHERE address = model_path) AND EXISTS (FROM objects WHERE address = metrics_path)
                AS artifacts_found
     FROM jobs j LEFT JOIN batch_metadata b USING (batch_id) LEFT JOIN model_registry m USING (model_version)

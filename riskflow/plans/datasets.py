@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from riskflow.checkpoints import checkpoint
 from riskflow.operators import catalog, preprocessing, split, training
 from riskflow.operators.features import feature_frame, feature_summary
-from riskflow.operators.joins import Lookup
+from riskflow.operators.joins import GroupSizes, Lookup
 from riskflow.operators.ordered import Running, running
+from riskflow.parallel import in_parallel
 from riskflow.plans import records
 from riskflow.sources import tables
 from riskflow.sources.warehouse import Warehouse
@@ -128,10 +129,14 @@ def prepare_training_dataset(
     rows = records.training_rows(warehouse)
     batches = checkpoint(split.readiness(rows))
     options = {"validation_share": F.lit(validation_share), "seed": F.lit(seed)}
-    warehouse.insert(tables.DATASETS, split.describe_datasets(batches, validation_share).withColumns(options))
-    warehouse.insert(tables.UNTRAINABLE_BATCHES, batches.where("verdict != 'ready'"))
-
-    datasets = training.prepare_batches(rows, warehouse.unwritten(tables.PREPARED_ROWS, batches), validation_share, seed)
+    metadata = split.describe_datasets(batches, validation_share).withColumns(options)
+    unprepared = warehouse.unwritten(tables.PREPARED_ROWS, batches)
+    datasets, *_ = in_parallel(
+        spark,
+        lambda: training.prepare_batches(rows, unprepared, validation_share, seed),
+        lambda: warehouse.insert(tables.DATASETS, metadata),
+        lambda: warehouse.insert(tables.UNTRAINABLE_BATCHES, batches.where("verdict != 'ready'")),
+    )
     preprocessors = datasets.preprocessors.frame.withColumnRenamed("dataset_id", "batch_id")
     warehouse.insert(tables.TRAINING_PREPROCESSORS, preprocessors)
     warehouse.append(tables.PREPARED_ROWS, datasets.rows.select("*", preprocessing.feature_vector()))
@@ -143,7 +148,8 @@ def encode_for_champion(spark: SparkSession, input_dir: str, output_dir: str | N
     warehouse = Warehouse(spark, input_dir, output_dir)
     features = feature_frame(records.transactions(warehouse))
     is_own = F.col("batch_id") == records.champion(warehouse).training_batch_id
-    warehouse.insert(tables.BATCH_PREPROCESSORS, preprocessing.fit_preprocessors(features.where(is_own), "batch_id"))
+    own = features.where(is_own)
+    warehouse.insert(tables.BATCH_PREPROCESSORS, preprocessing.fit_preprocessors(own, GroupSizes.of(own, "batch_id")))
     saved = warehouse.written(tables.BATCH_PREPROCESSORS).where(is_own).first()
     rows = preprocessing.with_preprocessor(features if saved else features.limit(0), saved and saved.preprocessor)
     imputed = preprocessing.impute(rows.withColumn("imputed_count", preprocessing.imputed_count()))

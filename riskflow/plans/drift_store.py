@@ -8,6 +8,7 @@ from riskflow.operators import drift
 from riskflow.operators.drift import PAIR, VERDICT
 from riskflow.operators.drift_checks import Reference, SortedBatches
 from riskflow.operators.joins import Lookup
+from riskflow.parallel import in_parallel
 from riskflow.plans import records
 from riskflow.sources import tables
 from riskflow.sources.warehouse import Warehouse
@@ -31,15 +32,23 @@ def stored_reference(warehouse: Warehouse, batch_id: int | None) -> Reference:
     return reference
 
 
+def _profiles_for(warehouse: Warehouse, features: DataFrame, pairs: DataFrame) -> Lookup:
+    references = pairs.select("reference_batch_id").distinct()
+    unprofiled = warehouse.unwritten(tables.PROFILES, references).toDF("batch_id")
+    if not unprofiled.isEmpty():
+        store_profiles(warehouse, records.of_batches(features, unprofiled))
+    return Lookup(warehouse.written(tables.PROFILES).join(references, "reference_batch_id"), "reference_batch_id")
+
+
 def check_pairs(warehouse: Warehouse, pairs: DataFrame) -> Lookup:
     """The verdicts on pairs of ``batch_id`` and ``reference_batch_id``; none where rows or a profile are lacking."""
     features = records.monitored_rows(warehouse)
     pairs = checkpoint(pairs.select(*PAIR).distinct())
     unchecked = warehouse.unwritten(tables.DRIFT_RESULTS, pairs)
-    references = unchecked.select("reference_batch_id").distinct()
-    unprofiled = warehouse.unwritten(tables.PROFILES, references).toDF("batch_id")
-    store_profiles(warehouse, records.of_batches(features, unprofiled))
-    profiles = Lookup(warehouse.written(tables.PROFILES).join(references, "reference_batch_id"), "reference_batch_id")
-    drifts = SortedBatches(records.of_batches(features, unchecked)).compare(unchecked, profiles)
-    warehouse.append(tables.DRIFT_RESULTS, drift.verdicts(drifts))
+    profiles, batches = in_parallel(
+        warehouse.spark,
+        lambda: _profiles_for(warehouse, features, unchecked),
+        lambda: SortedBatches(records.of_batches(features, unchecked)),
+    )
+    warehouse.append(tables.DRIFT_RESULTS, drift.verdicts(batches.compare(unchecked, profiles)))
     return Lookup(warehouse.written(tables.DRIFT_RESULTS).select(*PAIR, *VERDICT).join(pairs, PAIR), *PAIR)

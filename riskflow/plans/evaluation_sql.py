@@ -85,7 +85,8 @@ FROM decisions GROUP BY model_version, type
 CHAMPION_CHALLENGER = f"""
 WITH {_USABLE}, {CHAMPION},
 latest AS (
-    FROM usable QUALIFY row_number() OVER (PARTITION BY model_version, row_id ORDER BY scored_at DESC, score_id DESC) = 1
+    FROM usable
+    QUALIFY row_number() OVER (PARTITION BY model_version, row_id ORDER BY scored_at DESC, score_id DESC) = 1
 ),
 shared AS (
     SELECT other.model_version, own.isfraud, own.score AS champion_score, other.score

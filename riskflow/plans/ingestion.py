@@ -7,6 +7,7 @@ from riskflow.checkpoints import checkpoint
 from riskflow.frames import spread
 from riskflow.operators import events, uploads
 from riskflow.operators.joins import Lookup
+from riskflow.parallel import in_parallel
 from riskflow.sources import landing, tables
 from riskflow.sources.warehouse import Warehouse
 
@@ -17,31 +18,51 @@ def take_in(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     Decisions are written first, which fixes the batch ids. Every later step adds only what its table lacks, so after a
     stop the next run completes the same batches. A batch is catalogued after its data and announced last.
     """
+    decisions = _decide(warehouse, files)
+    accepted = decisions.where("outcome = 'accepted'")
+    in_parallel(
+        warehouse.spark,
+        lambda: _store_texts(warehouse, files, accepted),
+        lambda: _store_rows(warehouse, files, accepted),
+        lambda: _keep_rejected(warehouse, files, decisions.where("outcome = 'rejected'")),
+    )
+    warehouse.insert(tables.BATCH_METADATA, accepted)
+    warehouse.insert(tables.BROKER_MESSAGES, events.messages(accepted, "data_ingested"))
+    return decisions
+
 
-    def unwritten_files(table: tables.Table, about: DataFrame) -> DataFrame:
-        """The files that a table lacks, with the columns of ``about``. The texts stay where they are read."""
-        return Lookup(warehouse.unwritten(table, about), "upload_id").attach(files, "upload_id")
+def _unwritten_files(warehouse: Warehouse, table: tables.Table, files: DataFrame, about: DataFrame) -> DataFrame:
+    """Those of the files in ``about`` that a table lacks, with its columns. The texts stay where they are read."""
+    return Lookup(warehouse.unwritten(table, about), "upload_id").attach(files, "upload_id")
 
+
+def _decide(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """The stored decision on each file, made now if there is none yet."""
     upload_ids = files.select("upload_id")
     is_first_run = not warehouse.has_written(tables.UPLOAD_DECISIONS)
-    undecided = files if is_first_run else unwritten_files(tables.UPLOAD_DECISIONS, upload_ids)
+    undecided = files if is_first_run else _unwritten_files(warehouse, tables.UPLOAD_DECISIONS, files, upload_ids)
     verdicts = checkpoint(uploads.validate(undecided.select("*", uploads.checksum())))
     warehouse.append(tables.UPLOAD_DECISIONS, uploads.decide(verdicts, _last_batch_id(warehouse)))
     decisions = warehouse.written(tables.UPLOAD_DECISIONS)
-    if not is_first_run:
-        decisions = checkpoint(decisions.join(upload_ids, "upload_id", "left_semi"))
+    return decisions if is_first_run else checkpoint(decisions.join(upload_ids, "upload_id", "left_semi"))
+
 
-    accepted, rejected = decisions.where("outcome = 'accepted'"), decisions.where("outcome = 'rejected'")
-    refused = unwritten_files(tables.REJECTED_UPLOADS, rejected.select("upload_id", "reason", "message"))
-    warehouse.append(tables.REJECTED_UPLOADS, refused)
-    unstored = unwritten_files(tables.RAW_FILES, accepted.select("upload_id", "batch_id", "storage_path"))
+def _store_texts(warehouse: Warehouse, files: DataFrame, accepted: DataFrame) -> None:
+    places = accepted.select("upload_id", "batch_id", "storage_path")
+    unstored = _unwritten_files(warehouse, tables.RAW_FILES, files, places)
     warehouse.append(tables.RAW_FILES, spread(unstored, "upload_id"))
-    unparsed = unwritten_files(tables.INGESTED_ROWS, accepted.select("upload_id", "batch_id"))
+
+
+def _store_rows(warehouse: Warehouse, files: DataFrame, accepted: DataFrame) -> None:
+    """An ingested row's id holds its batch in the upper half and its place in the file in the lower."""
+    unparsed = _unwritten_files(warehouse, tables.INGESTED_ROWS, files, accepted.select("upload_id", "batch_id"))
     row_id = F.shiftleft("batch_id", 32) + F.col("row_no")
     warehouse.append(tables.INGESTED_ROWS, uploads.typed_rows(unparsed, ["batch_id"]).withColumn("row_id", row_id))
-    warehouse.insert(tables.BATCH_METADATA, accepted)
-    warehouse.insert(tables.BROKER_MESSAGES, events.messages(accepted, "data_ingested"))
-    return decisions
+
+
+def _keep_rejected(warehouse: Warehouse, files: DataFrame, rejected: DataFrame) -> None:
+    reasons = rejected.select("upload_id", "reason", "message")
+    warehouse.append(tables.REJECTED_UPLOADS, _unwritten_files(warehouse, tables.REJECTED_UPLOADS, files, reasons))
 
 
 def _last_batch_id(warehouse: Warehouse) -> int:

@@ -49,7 +49,8 @@ def retraining_latency(spark: SparkSession, input_dir: str, output_dir: str | No
     entry = registry.first_registered(F.struct("created_at", "promoted")).alias("entry")
     entries = registry.standings(records.models(warehouse)).groupBy("model_version").agg(entry)
     retrainings = records.job_table(warehouse).where("job_type = 'retraining'")
-    traced = Lookup(entries, "model_version").attach(Lookup(arrivals, "batch_id").attach(retrainings, "job_id"), "job_id", "left")
+    catalogued = Lookup(arrivals, "batch_id").attach(retrainings, "job_id")
+    traced = Lookup(entries, "model_version").attach(catalogued, "job_id", "left")
     return traced.select(
         "job_id",
         "batch_id",

@@ -23,7 +23,8 @@ FROM timed GROUP BY week_start, job_type
 OVERDUE_JOBS = f"""
 WITH {JOBS},
 timed AS (
-    SELECT *, CASE WHEN status = 'running' THEN (SELECT max(updated_at) FROM job_updates) ELSE finished_at END AS ended_at
+    SELECT *,
+           CASE WHEN status = 'running' THEN (SELECT max(updated_at) FROM job_updates) ELSE finished_at END AS ended_at
     FROM jobs
 )
 SELECT job_id, status, batch_id, (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS run_seconds,

@@ -11,14 +11,17 @@ BULK_TABLES = (
 )
 
 
-def compact_tables(spark: SparkSession, input_dir: str | None, output_dir: str, *, min_revisions: int = 50) -> DataFrame:
+def compact_tables(
+    spark: SparkSession, input_dir: str | None, output_dir: str, *, min_revisions: int = 50
+) -> DataFrame:
     """Rewrite every table that has many revisions as a single one, and list those tables.
 
     Run it while no other job writes to the folder. Nothing is deleted: once no query reads them any more, the revision
     folders numbered below ``first_live_revision`` can be expired.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    candidates = [table for table in vars(tables).values() if isinstance(table, tables.Table) and table not in BULK_TABLES]
+    declared = [value for value in vars(tables).values() if isinstance(value, tables.Table)]
+    candidates = [table for table in declared if table not in BULK_TABLES]
     report = [
         (table.name, revisions, warehouse.compact(table))
         for table in candidates

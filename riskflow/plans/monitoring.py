@@ -16,6 +16,7 @@ from riskflow.operators.drift import PAIR, VERDICT
 from riskflow.operators.drift_checks import Reference, SortedBatches
 from riskflow.operators.features import NUMERIC_FEATURES, numeric_features
 from riskflow.operators.joins import LISTED_KEYS
+from riskflow.parallel import in_parallel
 from riskflow.plans import drift_store, records
 from riskflow.sources import tables
 from riskflow.sources.warehouse import Warehouse
@@ -146,8 +147,11 @@ def drift_vs_previous_batch(spark: SparkSession, input_dir: str, output_dir: str
     """Check each batch against the same client's previous one, to catch a sudden change in one feed."""
     warehouse = Warehouse(spark, input_dir, output_dir)
     features = records.monitored_rows(warehouse)
-    pairs = catalog.with_previous_batch(_feeds(warehouse).drop("verdict")).where("reference_batch_id IS NOT NULL")
-    results = drift.verdicts(drift_checks.compare_each(features, pairs, drift.profile_batches(features)))
+    profiles, feeds = in_parallel(
+        spark, lambda: drift.profile_batches(features), lambda: catalog.with_previous_batch(_feeds(warehouse))
+    )
+    pairs = feeds.where("reference_batch_id IS NOT NULL")
+    results = drift.verdicts(drift_checks.compare_each(features, pairs, profiles))
     return pairs.join(results, PAIR, "left").select("batch_id", "client_id", "reference_batch_id", *VERDICT)
 
 
@@ -159,8 +163,9 @@ def drift_matrix(spark: SparkSession, input_dir: str, output_dir: str | None = N
     warehouse = Warehouse(spark, input_dir, output_dir)
     features = records.monitored_rows(warehouse)
     trained_on = registry.promotions(records.models(warehouse)).selectExpr("training_batch_id AS batch_id")
-    profiles = drift.profile_batches(records.of_batches(features, trained_on))
-    batches = SortedBatches(features)
+    profiles, batches = in_parallel(
+        spark, lambda: drift.profile_batches(records.of_batches(features, trained_on)), lambda: SortedBatches(features)
+    )
     reference_ids = (row[0] for row in profiles.frame.select("reference_batch_id").toLocalIterator())
     pairs = union_all(
         batches.ids.withColumn("reference_batch_id", F.explode(constant(ids, "array<bigint>")))
@@ -176,7 +181,7 @@ def rolling_reference_replay(spark: SparkSession, input_dir: str, output_dir: st
     """Follow each client's batches through repeated retraining, as if every retrained model became champion."""
     warehouse = Warehouse(spark, input_dir, output_dir)
     features = records.monitored_rows(warehouse)
-    profiles, batches = drift.profile_batches(features), SortedBatches(features)
+    profiles, batches = in_parallel(spark, lambda: drift.profile_batches(features), lambda: SortedBatches(features))
     profiled = profiles.frame.selectExpr("reference_batch_id AS batch_id", "TRUE AS profiled")
     eligible = is_true(F.expr("profiled AND verdict = 'ready'"))
     feeds = _feeds(warehouse).join(profiled, "batch_id", "left").withColumn("eligible", eligible)

@@ -90,7 +90,9 @@ FROM shares
 """
 
 OUT_OF_RANGE_RATES = f"""{_AGAINST_CHAMPION},
-spans AS (SELECT reference_batch_id, feature, min(lower_edge) AS low, max(upper_edge) AS high FROM profiles GROUP BY ALL)
+spans AS (
+    SELECT reference_batch_id, feature, min(lower_edge) AS low, max(upper_edge) AS high FROM profiles GROUP BY ALL
+)
 SELECT batch_id, feature, count(*) FILTER (value < low) AS below_count,
        count(*) FILTER (value BETWEEN low AND high) AS inside_count, count(*) FILTER (value > high) AS above_count,
        count(*) - count(value) AS missing_count,
@@ -146,7 +148,9 @@ pairs AS (
     FROM standings JOIN label_counts ON promoted AND batch_id != training_batch_id
 ), {_COMPARISONS}
 SELECT reference_batch_id, batch_id, max_feature_psi, positive_rate_delta, degraded,
-       row_number() OVER (PARTITION BY batch_id ORDER BY round(max_feature_psi, 9), reference_batch_id) = 1 AS is_closest
+       row_number() OVER (
+           PARTITION BY batch_id ORDER BY round(max_feature_psi, 9), reference_batch_id
+       ) = 1 AS is_closest
 FROM verdicts
 """
 
@@ -154,8 +158,8 @@ MONITOR_ANSWERS = f"""
 WITH {_PROFILES},
 pairs AS (
     SELECT request_id, reference_batch_id, base.batch_id IS NOT NULL AS has_reference,
-           coalesce(nullif(psi_threshold, 'nan'::DOUBLE), 0.2) AS psi_limit,
-           coalesce(nullif(positive_rate_threshold, 'nan'::DOUBLE), 0.05) AS rate_limit,
+           if(psi_threshold::VARCHAR NOT LIKE '%nan', psi_threshold, 0.2) AS psi_limit,
+           if(positive_rate_threshold::VARCHAR NOT LIKE '%nan', positive_rate_threshold, 0.05) AS rate_limit,
            (SELECT last(b.batch_id ORDER BY b.created_at, b.batch_id) FROM batch_metadata b
             WHERE b.created_at <= requested_at AND CASE WHEN r.batch_id IS NOT NULL THEN b.batch_id = r.batch_id
                 ELSE b.status = 'uploaded'

@@ -74,5 +74,6 @@ def stored_objects(warehouse: Warehouse) -> DataFrame:
         parts.append(listing(tables.RAW_FILES, F.col("storage_path"), F.col("csv_text")))
     if warehouse.has_written(tables.MODEL_ARTIFACTS):
         for part, name in _ARTIFACT_FILES.items():
-            parts.append(listing(tables.MODEL_ARTIFACTS, addresses.model_address("model_version", name), F.to_json(part)))
+            path = addresses.model_address("model_version", name)
+            parts.append(listing(tables.MODEL_ARTIFACTS, path, F.to_json(part)))
     return union_all(parts)

@@ -33,17 +33,20 @@ label_counts AS (
     FROM batch_rows GROUP BY batch_id
 )"""
 
-CHAMPION = """
+# Parquet's statistics leave NaN out, and DuckDB may answer isnan() from them. The value's text can be trusted.
+HAS_METRIC = "primary_metric::VARCHAR NOT LIKE '%nan'"
+
+CHAMPION = f"""
 champion AS (
-    FROM model_registry WHERE NOT isnan(primary_metric) ORDER BY primary_metric DESC, created_at, model_id LIMIT 1
+    FROM model_registry WHERE {HAS_METRIC} ORDER BY primary_metric DESC, created_at, model_id LIMIT 1
 )"""
 
-STANDINGS = """
+STANDINGS = f"""
 standings AS (
-    SELECT *, NOT isnan(primary_metric) AND coalesce(primary_metric > metric_to_beat, TRUE) AS promoted
+    SELECT *, {HAS_METRIC} AND coalesce(primary_metric > metric_to_beat, TRUE) AS promoted
     FROM (
         SELECT *, row_number() OVER (ORDER BY created_at, model_id) AS registration_no,
-               max(CASE WHEN NOT isnan(primary_metric) THEN primary_metric END) OVER (
+               max(CASE WHEN {HAS_METRIC} THEN primary_metric END) OVER (
                    ORDER BY created_at, model_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
                ) AS metric_to_beat
         FROM model_registry

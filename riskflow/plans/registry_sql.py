@@ -1,6 +1,6 @@
 """DuckDB statements of the registry jobs' results."""
 
-from riskflow.plans.records_sql import RUN_VALUES, STANDINGS
+from riskflow.plans.records_sql import HAS_METRIC, RUN_VALUES, STANDINGS
 
 _STATUS = """CASE WHEN NOT promoted THEN 'validated'
     WHEN registration_no = max(registration_no) FILTER (promoted) OVER () THEN 'best' ELSE 'archived' END"""
@@ -19,10 +19,10 @@ SELECT model_version, reign_no::INT AS reign_no, training_batch_id, primary_metr
 FROM reigns WHERE promoted
 """
 
-CHAMPION_AT_REQUEST = """
+CHAMPION_AT_REQUEST = f"""
 SELECT request_id, received_at, model_version, training_batch_id,
        (epoch_us(received_at) - epoch_us(created_at)) / 1e6 AS model_age_seconds
-FROM predict_requests LEFT JOIN model_registry ON created_at <= received_at AND NOT isnan(primary_metric)
+FROM predict_requests LEFT JOIN model_registry ON created_at <= received_at AND {HAS_METRIC}
 QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY primary_metric DESC, created_at, model_id) = 1
 """
 
@@ -52,11 +52,12 @@ merged AS (
     FROM waiting
 ),
 judged AS (
-    SELECT *, NOT isnan(primary_metric) AND NOT EXISTS (
+    SELECT *, {HAS_METRIC} AND NOT EXISTS (
         FROM merged earlier WHERE earlier.registration_no < merged.registration_no
-            AND NOT isnan(earlier.primary_metric) AND earlier.primary_metric >= merged.primary_metric
+            AND earlier.{HAS_METRIC} AND earlier.primary_metric >= merged.primary_metric
     ) AS promoted
     FROM merged
 )
-SELECT model_version, run_id, dataset_version, training_batch_id, primary_metric, {_STATUS} AS status, is_new FROM judged
+SELECT model_version, run_id, dataset_version, training_batch_id, primary_metric, {_STATUS} AS status, is_new
+FROM judged
 """

@@ -1,5 +1,7 @@
 """The whole loop over recorded history: ingest, check for drift, retrain, promote and serve."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from riskflow.operators.drift import PAIR
 from riskflow.operators.drift_checks import SortedBatches
 from riskflow.operators.hyperparameters import Hyperparameters
 from riskflow.operators.joins import Lookup
+from riskflow.parallel import in_parallel
 from riskflow.plans import ingestion, job_runner, records, serving
 from riskflow.sources import tables
 from riskflow.sources.warehouse import Warehouse
@@ -35,8 +38,14 @@ def closed_loop_replay(spark: SparkSession, input_dir: str, output_dir: str | No
     # A model depends on its batch alone, so all that the loop could ask for are fitted side by side, once.
     involved = arrivals.select("batch_id").union(recorded.select("training_batch_id"))
     rows = records.of_batches(records.transactions(warehouse), involved)
-    fitted = job_runner.fit_batches(warehouse, split.readiness(rows), Hyperparameters())
-    checks = _settle_checks(arrivals, recorded, fitted, drift.monitored_features(rows))
+    features = drift.monitored_features(rows)
+    fitted, profiles, batches = in_parallel(
+        spark,
+        lambda: job_runner.fit_batches(warehouse, split.readiness(rows), Hyperparameters()),
+        lambda: drift.profile_batches(features),
+        lambda: SortedBatches(features),
+    )
+    checks = _settle_checks(arrivals, recorded, fitted, lambda pairs: drift.verdicts(batches.compare(pairs, profiles)))
 
     warehouse.insert(tables.DRIFT_RESULTS, checks.where("degraded IS NOT NULL"))
     jobs = job_runner.queue_retraining(warehouse, checks.where(_NEEDS_MODEL))
@@ -46,14 +55,15 @@ def closed_loop_replay(spark: SparkSession, input_dir: str, output_dir: str | No
     return _history(uploads, checks, trained, warehouse.written(tables.REQUEST_PREDICTIONS))
 
 
-def _settle_checks(arrivals: DataFrame, recorded: DataFrame, fitted: Lookup, features: DataFrame) -> DataFrame:
+def _settle_checks(
+    arrivals: DataFrame, recorded: DataFrame, fitted: Lookup, compare: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Each arrival's drift result against the champion of its time.
 
     A promotion changes the reference of later arrivals, and so which of them are retrained. All arrivals are checked at
     once, again and again, until the references stay the same. Nothing affects the past, so each pass gets at least one
     more promotion right, and promotions are few.
     """
-    profiles, batches = drift.profile_batches(features), SortedBatches(features)
 
     def references(retrained_on: DataFrame) -> DataFrame:
         retrained = fitted.attach(retrained_on.select("batch_id", "arrived_at"), "batch_id").selectExpr(
@@ -64,7 +74,7 @@ def _settle_checks(arrivals: DataFrame, recorded: DataFrame, fitted: Lookup, fea
 
     pairs = references(retrained_on=arrivals)
     while True:
-        checks = checkpoint(pairs.join(drift.verdicts(batches.compare(pairs, profiles)), PAIR, "left"))
+        checks = checkpoint(pairs.join(compare(pairs), PAIR, "left"))
         previous, pairs = pairs, references(retrained_on=checks.where(_NEEDS_MODEL))
         if pairs.subtract(previous).isEmpty():
             return checks

@@ -48,8 +48,10 @@ FROM bounds LEFT JOIN observations USING (metric) GROUP BY metric, le
 PLATFORM_COUNTERS = f"""
 WITH {_CALLS}, {STANDINGS}, {CHAMPION}
 SELECT 'training_jobs_total' AS metric, kind AS label, count(DISTINCT update_id) AS total
-FROM (SELECT unnest(['queued', 'completed', 'failed']) AS kind) LEFT JOIN job_updates ON update_kind = kind GROUP BY kind
-UNION ALL SELECT 'training_jobs_failed_total', '', count(DISTINCT update_id) FROM job_updates WHERE update_kind = 'failed'
+FROM (SELECT unnest(['queued', 'completed', 'failed']) AS kind) LEFT JOIN job_updates ON update_kind = kind
+GROUP BY kind
+UNION ALL SELECT 'training_jobs_failed_total', '', count(DISTINCT update_id)
+FROM job_updates WHERE update_kind = 'failed'
 UNION ALL SELECT 'models_registered_total', 'best', count(*) FROM standings WHERE promoted
 UNION ALL SELECT 'models_registered_total', 'validated', count(*) FROM standings WHERE NOT promoted
 UNION ALL SELECT 'inference_requests_total', '', count(*) FROM inferences

@@ -10,6 +10,7 @@ from riskflow.operators import preprocessing, registry, requests, scoring
 from riskflow.operators.boosting import MODEL_INPUTS
 from riskflow.operators.features import feature_frame, numeric_features
 from riskflow.operators.joins import Lookup
+from riskflow.parallel import in_parallel
 from riskflow.plans import model_store, records
 from riskflow.sources import tables
 from riskflow.sources.warehouse import Warehouse
@@ -58,8 +59,11 @@ def validate_predict_requests(spark: SparkSession, input_dir: str, output_dir: s
 def score_predict_requests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer every scoring request with the present champion, loaded from its saved artifacts."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    artifact = model_store.load_champion(warehouse)
-    checked, _ = _validate_new(warehouse, warehouse.given(tables.PREDICT_REQUESTS))
+    artifact, (checked, _) = in_parallel(
+        spark,
+        lambda: model_store.load_champion(warehouse),
+        lambda: _validate_new(warehouse, warehouse.given(tables.PREDICT_REQUESTS)),
+    )
     if artifact:
         features = checked.where("verdict = 'valid'").select(*_REQUEST, "type", *numeric_features())
         scored = scoring.score(features, artifact).withColumn("model_version", F.lit(artifact.model_version))

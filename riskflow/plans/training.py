@@ -54,7 +54,11 @@ def train_and_register(
         F.lit(notes).cast("string").alias("notes"),
     )
     job_runner.queue(warehouse, job, "training")
-    outcome = job_runner.run_jobs(warehouse, job, settings)
+    try:
+        outcome = job_runner.run_jobs(warehouse, job, settings)
+    except Exception as error:
+        job_runner.record_failure(warehouse, job, error)
+        raise TrainingError(f"The job on batch {target} broke off: {error}") from error
     if failure := outcome.where("error_message IS NOT NULL").select("job_id", "error_message").first():
         raise TrainingError(f"Job {failure.job_id} on batch {target} failed: {failure.error_message}")
     return outcome.selectExpr(

@@ -1,5 +1,6 @@
 """The tables of one platform: a read-only input folder, and an output folder that jobs add to."""
 
+import time
 from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,8 +11,9 @@ from riskflow.checkpoints import fresh_folder
 from riskflow.frames import require_columns
 from riskflow.sources.tables import Table
 
-# A revision whose number is a multiple of this holds the whole table, and so supersedes all before it.
-SNAPSHOT_STEP = 10**9
+# A revision's number is the microsecond in which its write began, followed by a digit that tells its kind.
+# A snapshot holds the whole table, and so supersedes all revisions before it.
+ADDITION, SNAPSHOT = 0, 1
 
 _COMPLETE = "/_SUCCESS"
 _WRITE_OPTIONS = {"ignoreNullFields": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -29,21 +31,16 @@ class Warehouse:
     """Reads ``input_dir/NAME.parquet`` and writes ``output_dir/NAME/revision=N``.
 
     Nothing is ever overwritten. Each write is a new revision that counts once Spark has marked it successful, so
-    readers see all of it or none, and a DataFrame keeps showing the revisions it was made from. A table takes one
-    writer at a time. Without an ``output_dir``, results go to a new folder in the session's checkpoint folder.
+    readers see all of it or none, a DataFrame keeps showing the revisions it was made from, and different jobs can add
+    to a table at once. Without an ``output_dir``, results go to a new folder in the session's checkpoint folder.
     """
 
     def __init__(self, spark: SparkSession, input_dir: str | None, output_dir: str | None = None):
         self.spark = spark
         self.input_dir = input_dir
-        self._output_dir = output_dir
+        self.output_dir = output_dir or fresh_folder(spark)
         self._checked = set()
 
-    @property
-    def output_dir(self) -> str:
-        self._output_dir = self._output_dir or fresh_folder(self.spark)
-        return self._output_dir
-
     def given(self, table: Table) -> DataFrame:
         """The table's rows in the input folder; none for a platform that starts without one."""
         paths = [self._input_path(table)] if self.input_dir else []
@@ -88,7 +85,7 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Write the rows as one revision. Columns of the table that they lack are null."""
-        self._write(table, rows, max(self._revisions(table), default=0) + 1)
+        self._write(table, rows, ADDITION)
 
     def insert(self, table: Table, rows: DataFrame) -> None:
         """Add the rows whose key is new, so that repeating a step repeats none of its output."""
@@ -102,14 +99,12 @@ class Warehouse:
 
     def compact(self, table: Table) -> int:
         """Write the table's current rows as a revision that supersedes all others, and return its number."""
-        snapshot = (max(self._revisions(table), default=0) // SNAPSHOT_STEP + 1) * SNAPSHOT_STEP
-        self._write(table, self.written(table).hint("rebalance"), snapshot)
-        return snapshot
+        return self._write(table, self.written(table).hint("rebalance"), SNAPSHOT)
 
     def live_revisions(self, table: Table) -> list[int]:
         """The complete revisions that no snapshot has superseded."""
         complete = self._revisions(table, _COMPLETE)
-        snapshot = max((revision for revision in complete if revision % SNAPSHOT_STEP == 0), default=0)
+        snapshot = max((revision for revision in complete if revision % 10 == SNAPSHOT), default=0)
         return [revision for revision in complete if revision >= snapshot]
 
     def stream_given(self, table: Table) -> DataFrame:
@@ -129,7 +124,9 @@ class Warehouse:
         )
         return rows.selectExpr(*casts)
 
-    def _write(self, table: Table, rows: DataFrame, revision: int) -> None:
+    def _write(self, table: Table, rows: DataFrame, kind: int) -> int:
+        latest = max(self._revisions(table), default=0) // 10
+        revision = max(time.time_ns() // 1000, latest + 1) * 10 + kind
         laid_out = self._conform(table, rows)
         if table.folders:
             laid_out = laid_out.withColumns({name: value() for name, value in table.folders.items()})
@@ -137,6 +134,7 @@ class Warehouse:
             laid_out = laid_out.sortWithinPartitions(*table.folders, *table.order)
         writer = laid_out.write.format(table.format).partitionBy(*table.folders).options(**_WRITE_OPTIONS)
         writer.save(self._path(table, revision))
+        return revision
 
     def _load(self, table: Table, revisions: list[int]) -> DataFrame:
         schema = ", ".join([table.schema, "revision bigint", *(f"{name} string" for name in table.folders)])
@@ -156,8 +154,6 @@ class Warehouse:
 
     def _revisions(self, table: Table, marker: str = "") -> list[int]:
         """The numbers of the table's revision folders, or of those that hold ``marker``."""
-        if not self._output_dir:
-            return []
         pattern = self._hadoop_path(self._path(table, "*") + marker)
         found = self._file_system.globStatus(pattern) or []
         return sorted(int(status.getPath().toString().removesuffix(marker).rpartition("=")[2]) for status in found)

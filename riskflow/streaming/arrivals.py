@@ -24,7 +24,8 @@ def ingest_uploads_stream(
     sent = events.decode(warehouse.written(tables.BROKER_MESSAGES, F.col("topic") == "data_ingested"), ["batch_id"])
     announced = sent.groupBy("batch_id").agg(F.count("*").alias("announcements"))
     decisions = warehouse.written(tables.UPLOAD_DECISIONS).select("upload_id", "outcome", "batch_id")
-    accepted = decisions.where("outcome = 'accepted'").join(stored, "batch_id", "left").join(announced, "batch_id", "left")
+    accepted = decisions.where("outcome = 'accepted'")
+    accepted = accepted.join(stored, "batch_id", "left").join(announced, "batch_id", "left")
     return union_all([decisions.where("outcome = 'rejected'"), accepted]).fillna(0, ["stored_rows", "announcements"])
 
 

@@ -26,7 +26,9 @@ FROM scores GROUP BY model_version, score_day
 """
 
 REQUEST_WINDOWS = """
-WITH calls AS (SELECT DISTINCT *, to_timestamp(floor(epoch_us(started_at) / 15e6) * 15) AS window_start FROM api_requests)
+WITH calls AS (
+    SELECT DISTINCT *, to_timestamp(floor(epoch_us(started_at) / 15e6) * 15) AS window_start FROM api_requests
+)
 SELECT service, window_start, count(*) AS requests,
        count(*) FILTER (status_code IS NULL OR status_code >= 400) AS errors, count(*) / 15 AS requests_per_second,
        avg(duration_seconds) FILTER (isfinite(duration_seconds)) AS mean_seconds,

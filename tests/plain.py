@@ -13,7 +13,10 @@ REQUIRED = HEADER.split(",")
 TEXTS = ["type", "nameOrig", "nameDest"]
 FLAGS = ["isFraud", "isFlaggedFraud"]
 NUMBERS = [name for name in REQUIRED if name not in TEXTS + FLAGS]
-MISSING = "|#N/A|#N/A N/A|#NA|-1.#IND|-1.#QNAN|-NaN|-nan|1.#IND|1.#QNAN|<NA>|N/A|NA|NULL|NaN|None|n/a|nan|null".split("|")
+MISSING = {
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+}
 
 
 def grouped(rows: list[dict], key: str) -> dict[object, list[dict]]:
@@ -25,7 +28,7 @@ def grouped(rows: list[dict], key: str) -> dict[object, list[dict]]:
 
 def read_csv(text: str) -> list[list[str] | None]:
     """The lines of a file as cells, read character by character; a line with an open quote is ``None``."""
-    text = text.removeprefix("﻿")
+    text = text.removeprefix("\ufeff")
     lines, cells, state, position = [], [""], "new line", 0
     while position < len(text):
         char, pair = text[position], text[position : position + 2]
@@ -55,7 +58,8 @@ def required_columns(text: str) -> dict[str, list[str]] | None:
     if not lines or None in lines or max(map(len, lines)) > len(lines[0]):
         return None
     header, *rows = lines
-    return {name: [(row + [""] * len(header))[header.index(name)] for row in rows] for name in REQUIRED if name in header}
+    padded = [row + [""] * len(header) for row in rows]
+    return {name: [row[header.index(name)] for row in padded] for name in REQUIRED if name in header}
 
 
 def cell_kind(cell: str) -> str:
@@ -80,7 +84,8 @@ def is_mistyped(name: str, cells: list[str]) -> bool:
 
 def judge_upload(upload: dict) -> dict:
     def verdict(name: str, bad: list[str] | None = None, rows: int = 0) -> dict:
-        return {"upload_id": upload["upload_id"], "verdict": name, "bad_columns": bad and ", ".join(bad), "rows_count": rows}
+        listed = bad and ", ".join(bad)
+        return {"upload_id": upload["upload_id"], "verdict": name, "bad_columns": listed, "rows_count": rows}
 
     columns = required_columns(upload["csv_text"])
     if not (upload["file_name"] or "").lower().endswith(".csv"):

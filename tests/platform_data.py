@@ -33,6 +33,8 @@ HEADER = (
 )
 REQUEST_FIELDS = [name for name in HEADER.split(",") if name not in ("nameOrig", "nameDest", "isFraud")]
 NAN, INF = math.nan, math.inf
+ODD_ADDRESSES = ("s3://raw-data/", "S3://a/b", "s3:///b", "s3://a/b\n/")
+ODD_SCORES = (None, NAN, INF, -0.0, 0.0, 0.06, 0.5, 1.5)
 
 
 def at(hours: float) -> datetime:
@@ -139,7 +141,8 @@ def _messy_rows(rng: random.Random) -> list[dict]:
     for batch_id in range(3, 31):
         like_first = rng.random() < 0.6
         size = rng.choice([1, 7, 60, 200]) if not like_first else 300
-        rows += batch(batch_id, size, size // 10 if like_first else rng.choice([0, 2, 3, 20]), rng.choice([1, 1, 1, 0.3]))
+        frauds = size // 10 if like_first else rng.choice([0, 2, 3, 20])
+        rows += batch(batch_id, size, frauds, rng.choice([1, 1, 1, 0.3]))
     oddities = {
         "step": [None, 500],
         "type": [None, "transfer", " TRANSFER", "送金", "it's", "a\\b", "${x}", "", "\U0001f4b8", "Ａ"],
@@ -178,7 +181,8 @@ def _messy_json(rng: random.Random, fields: dict) -> str | None:
         name, value = pairs.pop(rng.randrange(len(pairs)))
         pairs += rng.choice([[], [(name.upper(), value)]])
     text = "{" + ", ".join(f'"{name}": {value}' for name, value in pairs) + "}"
-    broken = [None, "", "null", "7", "{}", text[:-9], f"[{text}]", text + " x", text + "]", f"{text},{text}", f" {text}\n"]
+    broken = [None, "", "null", "7", "{}", text[:-9], f"[{text}]", text + " x", text + "]", f"{text},{text}"]
+    broken.append(f" {text}\n")
     return rng.choice(broken) if rng.random() < 0.15 else text
 
 
@@ -200,7 +204,7 @@ def write_messy_platform(folder: Path) -> str:
             rows_count=pick([300, 60]),
             status=pick(["uploaded"] * 9 + ["pending"]),
             created_at=hour(),
-            **pick([{}] * 9 + [{"storage_path": path} for path in ("s3://raw-data/", "S3://a/b", "s3:///b", "s3://a/b\n/")]),
+            **pick([{}] * 9 + [{"storage_path": path} for path in ODD_ADDRESSES]),
         )
         for batch_id in [*range(1, 29), 32, 33]
     ]
@@ -233,7 +237,8 @@ def write_messy_platform(folder: Path) -> str:
         }
         for number in range(320)
     ]
-    logged = [("metric", "roc_auc"), ("metric", "pr_auc"), ("metric", "f1_score"), ("param", "batch_id"), ("param", "depth")]
+    logged = [("metric", "roc_auc"), ("metric", "pr_auc"), ("metric", "f1_score")]
+    logged += [("param", "batch_id"), ("param", "depth")]
     logged += [("param", "dataset_version"), ("tag", "dataset_version"), ("tag", "run_name"), ("param", "roc_auc")]
     entries = [
         {
@@ -253,7 +258,7 @@ def write_messy_platform(folder: Path) -> str:
             "model_version": version,
             "batch_id": row["batch_id"],
             "row_id": pick([row["row_id"]] * 20 + [-1]),
-            "fraud_score": pick([rng.random(), round(rng.random(), 2), pick([None, NAN, INF, -0.0, 0.0, 0.06, 0.5, 1.5])]),
+            "fraud_score": pick([rng.random(), round(rng.random(), 2), pick(ODD_SCORES)]),
             "isfraud": 0 if version == "v003" else pick([0, 0, 0, 1, 1, None, 2]),
             "scored_at": hour(),
         }
@@ -265,7 +270,9 @@ def write_messy_platform(folder: Path) -> str:
         {"request_id": number, "received_at": hour(), "body": _messy_json(rng, json.loads(as_request(row)))}
         for number, row in enumerate(batch(99, 900, 90))
     ]
-    paths = ["/predict", "/predict", "/predict/", "/jobs/", "/jobs/a/models/b/", "/models/jobs/x", "/Jobs/a", "/jobs/a\nb"]
+    paths = [
+        "/predict", "/predict", "/predict/", "/jobs/", "/jobs/a/models/b/", "/models/jobs/x", "/Jobs/a", "/jobs/a\nb",
+    ]
     calls = [
         {
             "request_id": number,
@@ -285,12 +292,14 @@ def write_messy_platform(folder: Path) -> str:
             "queue_name": pick(queues),
             "enqueued_at": hour(),
             "body": _messy_json(
-                rng, {"batch_id": pick(batch_ids), "job_id": f"job{number % 70}", "service": None, "primary_metric": 0.5}
+                rng,
+                {"batch_id": pick(batch_ids), "job_id": f"job{number % 70}", "service": None, "primary_metric": 0.5},
             ),
         }
         for number in range(300)
     ]
-    keys = [("raw-data", f"{number}.csv") for number in range(1, 40)] + [("models", "models/x"), ("other", "models/x/y")]
+    keys = [("raw-data", f"{number}.csv") for number in range(1, 40)]
+    keys += [("models", "models/x"), ("other", "models/x/y")]
     keys += [
         ("models", f"models/{name}/{file}")
         for name in ["pending", *model_versions]

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from riskflow.operators.joins import GroupSizes
 from riskflow.operators.medians import exact_medians
 from riskflow.plans import datasets, monitoring
 from riskflow.sources import tables
@@ -40,7 +41,8 @@ def test_the_split_depends_on_the_seed_alone(spark, messy_dir, tmp_path):
 
 @pytest.mark.parametrize("share", [0.0001, 0.35, 0.9999])
 def test_other_validation_shares(spark, messy_dir, share):
-    assert_exact_quotas(rows_of(datasets.stratified_split(spark, messy_dir, validation_share=share)), Fraction(str(share)))
+    sides = rows_of(datasets.stratified_split(spark, messy_dir, validation_share=share))
+    assert_exact_quotas(sides, Fraction(str(share)))
 
 
 @pytest.mark.parametrize("share", [0, 1, -0.2, float("nan")])
@@ -55,7 +57,8 @@ def check_prepared_rows(prepared: list[dict], folder: str) -> None:
         assert_exact_quotas([sides[row["row_id"]] for row in rows])
         encoder = plain.Encoder([row for row in rows if sides[row["row_id"]]["split"] == "train"])
         expected += [
-            sides[row["row_id"]] | {"batch_id": row["batch_id"], "label": row["isfraud"], "features": encoder.encode(row)}
+            sides[row["row_id"]]
+            | {"batch_id": row["batch_id"], "label": row["isfraud"], "features": encoder.encode(row)}
             for row in rows
         ]
     assert_same_rows(prepared, expected)
@@ -116,7 +119,8 @@ def test_medians_of_large_groups_are_exact(spark, monkeypatch):
     }
     rows = [(name, no, value) for name, values in groups.items() for no, value in enumerate(values)]
     frame = spark.createDataFrame(rows, "name string, no int, value double").withColumn("negated", -F.col("value"))
-    found = by_key(exact_medians(frame, ["name"], ["value", "negated"], "no", [F.count("*").alias("size")]), "name")
+    sizes, measures = GroupSizes.of(frame, "name"), [F.count("*").alias("size")]
+    found = by_key(exact_medians(frame, sizes, ["value", "negated"], "no", measures), "name")
     for name, values in groups.items():
         present = [value for value in values if value is not None]
         medians = [statistics.median(present), -statistics.median(present)] if present else [None, None]

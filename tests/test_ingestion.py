@@ -17,7 +17,7 @@ TEXT = as_csv(batch(1, 7, 3))
 UPLOADS = [
     upload(1, TEXT, client_id=" north bank ", received_at=at(5.000001)),
     upload(2, TEXT, client_id=" north bank ", received_at=at(5.000001)),
-    upload(3, "﻿" + TEXT.replace("\n", "\r\n"), dataset_version="é/../%s", received_at=at(3.9)),
+    upload(3, "\ufeff" + TEXT.replace("\n", "\r\n"), dataset_version="é/../%s", received_at=at(3.9)),
     upload(4, TEXT, client_id="  "),
     upload(5, TEXT, dataset_version=""),
     upload(6, TEXT, file_name=None),
@@ -58,7 +58,8 @@ def assert_taken_in_once(warehouse: Warehouse, new_batches) -> None:
     assert_same_rows(warehouse.written(tables.RAW_FILES), [known | files[known["upload_id"]] for known in CATALOG])
     assert len(by_key(warehouse.written(tables.INGESTED_ROWS), "row_id")) == 21
     assert sorted(event["batch_id"] for event in sent_events(warehouse, "data_ingested")) == [42, 43, 44]
-    reasons = {key: row["reason"] for key, row in by_key(warehouse.written(tables.REJECTED_UPLOADS), "upload_id").items()}
+    reasons = dict(warehouse.written(tables.REJECTED_UPLOADS).select("upload_id", "reason").collect())
+    assert warehouse.written(tables.REJECTED_UPLOADS).count() == 4
     assert reasons == {4: "no_client", 5: "no_version", 6: "not_csv", 7: "unreadable"}
 
 
@@ -75,7 +76,8 @@ def test_landed_files_are_stored_unchanged_and_only_once(spark, folder, tmp_path
 def test_a_half_written_file_waits(spark, folder, tmp_path, output_dir):
     landing_dir = land(tmp_path / "landing", UPLOADS[:2])
     (tmp_path / "landing/files/1.csv").write_text(TEXT[:200])
-    assert list(by_key(ingestion.ingest_uploads(spark, folder, output_dir, landing_dir=landing_dir), "upload_id")) == [2]
+    catalog = by_key(ingestion.ingest_uploads(spark, folder, output_dir, landing_dir=landing_dir), "upload_id")
+    assert list(catalog) == [2]
     land(tmp_path / "landing", UPLOADS[:2])
     catalog = by_key(ingestion.ingest_uploads(spark, folder, output_dir, landing_dir=landing_dir), "upload_id")
     assert (catalog[2]["batch_id"], catalog[1]["batch_id"], catalog[1]["rows_count"]) == (42, 43, 7)

@@ -1,9 +1,8 @@
-"""Everything that reads JSON, compared with Python's parser. The bodies are made up, and most are corrupted on purpose."""
+"""Everything that reads JSON, compared with Python's parser. The bodies are made up and corrupted on purpose."""
 
 import json
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from riskflow.functions import strict_json
@@ -21,7 +20,7 @@ DEFAULTS = {
 
 def mutated_objects() -> list[str]:
     rng = random.Random(11)
-    pieces = [*'{}[]",:\\ \n\t~$1e-.', "null", "NaN", "'", "\x00", "﻿", '{"end":1}', "]}", '"unparsed":1', "/**/"]
+    pieces = [*'{}[]",:\\ \n\t~$1e-.', "null", "NaN", "'", "\x00", "\ufeff", '{"end":1}', "]}", '"unparsed":1', "/**/"]
     texts = ['{},{"end":1}]}', '{}],"items":[{}', '{"a":"' + '\\"' * 200_000, '{"a":"' + "\\n" * 200_000 + '"}']
     for _ in range(20_000):
         text = list('{"a": "x\\"y", "b": [1, {"c": "~"}], "a": "$1", "n": -1.5e3}')
@@ -45,7 +44,8 @@ def test_only_whole_strict_objects_are_read(spark):
     for no, row in by_key(read, "no").items():
         body = plain.json_object(texts[no])
         text, number = (body or {}).get("a"), (body or {}).get("n")
-        expected = [no, body is not None, body is not None, text if isinstance(text, str) else None, plain.json_number(number)]
+        is_object = body is not None
+        expected = [no, is_object, is_object, text if isinstance(text, str) else None, plain.json_number(number)]
         assert list(row.values()) == expected, texts[no]
 
 
@@ -75,9 +75,9 @@ def test_lost_events_are_published_once(spark, any_dir, output_dir):
         return {"queue_name": topic, "subject": str(subject), "event_at": time, "body": body}
 
     due = [
-        event("data_ingested", entry["batch_id"], entry["created_at"], entry, "batch_id", "dataset_version", "client_id")
-        for entry in input_rows(any_dir, "batch_metadata")
-        if entry["status"] == "uploaded"
+        event("data_ingested", row["batch_id"], row["created_at"], row, "batch_id", "dataset_version", "client_id")
+        for row in input_rows(any_dir, "batch_metadata")
+        if row["status"] == "uploaded"
     ]
     for job in run_sql(any_dir, jobs_sql.JOB_STATUS_TABLE):
         if job["task_id"] is not None:

@@ -13,7 +13,9 @@ def with_noisy_labels(rows: list[dict], every: int) -> list[dict]:
 
 
 def test_every_step_follows_from_the_steps_before(spark, tmp_path, output_dir):
-    poor, fair, good = with_noisy_labels(batch(1, 400, 40), 3), with_noisy_labels(batch(2, 400, 80), 12), batch(3, 400, 160)
+    poor = with_noisy_labels(batch(1, 400, 40), every=3)
+    fair = with_noisy_labels(batch(2, 400, 80), every=12)
+    good = batch(3, 400, 160)
     files = [poor, poor, fair, fair, poor, batch(4, 50, 0), good, good, fair, good]
     uploads = [upload(number, as_csv(rows)) for number, rows in enumerate(files, 1)] + [upload(11, "")]
     recorded = [model(7, 9, 1.5, created_at=at(9.5))]
@@ -24,7 +26,7 @@ def test_every_step_follows_from_the_steps_before(spark, tmp_path, output_dir):
         batch_metadata=[catalog_entry(9)],
         model_registry=recorded,
         predict_requests=[
-            {"request_id": number, "received_at": at(number + 0.75), "body": as_request(good[0])} for number in range(11)
+            {"request_id": hour, "received_at": at(hour + 0.75), "body": as_request(good[0])} for hour in range(11)
         ],
     )
     history = sorted(rows_of(replay.closed_loop_replay(spark, folder, output_dir)), key=lambda row: row["occurred_at"])
@@ -39,7 +41,8 @@ def test_every_step_follows_from_the_steps_before(spark, tmp_path, output_dir):
             assert row["reference_batch_id"] == champion.get("training_batch_id")
         if row["roc_auc"] is not None:
             assert (row["outcome"] == "promoted") == (row["roc_auc"] > champion.get("primary_metric", 0))
-            registration = {"model_version": row["model_version"], "created_at": row["occurred_at"] + timedelta.resolution}
+            registered_at = row["occurred_at"] + timedelta(microseconds=1)
+            registration = {"model_version": row["model_version"], "created_at": registered_at}
             models.append(model(row["batch_id"], row["batch_id"], row["roc_auc"], **registration))
     fates = [row for row in history if row["kind"] == "upload"]
     assert [row["outcome"] for row in fates] == [

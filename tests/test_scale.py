@@ -42,7 +42,8 @@ def test_a_lookup_too_large_to_broadcast_spreads_hot_keys(spark, as_if_large, ho
 
 def test_running_aggregates_equal_a_plain_window(spark, as_if_large):
     rng = random.Random(4)
-    rows = [(rng.choice(["hot"] * 8 + [None, "a", "z"]), no, rng.choice([None, rng.randrange(no + 1)])) for no in range(900)]
+    keys = ["hot"] * 8 + [None, "a", "z"]
+    rows = [(rng.choice(keys), no, rng.choice([None, rng.randrange(no + 1)])) for no in range(900)]
     frame = spark.createDataFrame(rows, "key string, no int, value int")
     columns = {
         "sum_so_far": Running(F.sum, "no", SO_FAR),

@@ -25,12 +25,14 @@ def request(row: dict, hour: float = 50, **changes) -> dict:
 
 def test_requests_score_like_stored_rows_with_the_same_values(spark, tmp_path, output_dir):
     requests = [*map(request, UNSEEN), request(UNSEEN[0]), request(ODD[0], body="[]")]
-    folder = write_platform(tmp_path / "input", batch_rows=ROWS, model_registry=[model(1, 1, 0.9)], predict_requests=requests)
+    models = [model(1, 1, 0.9)]
+    folder = write_platform(tmp_path / "input", batch_rows=ROWS, model_registry=models, predict_requests=requests)
     for _ in range(2):
         stored = by_key(serving.score_stored_batches(spark, folder, output_dir), "row_id")
         answers = by_key(serving.score_predict_requests(spark, folder, output_dir), "request_id")
     assert stored.keys() == {row["row_id"] for row in ROWS}
-    assert all(0 < row["fraud_score"] < 1 and row["prediction"] == (row["fraud_score"] > 0.5) for row in stored.values())
+    for row in stored.values():
+        assert 0 < row["fraud_score"] < 1 and row["prediction"] == (row["fraud_score"] > 0.5)
     scores = [stored[row["row_id"]]["fraud_score"] for row in UNSEEN]
     assert pairwise_auc(scores, [row["isfraud"] for row in UNSEEN]) > 0.9
     assert [answers[row["row_id"]]["fraud_score"] for row in UNSEEN] == scores
@@ -57,13 +59,15 @@ def test_a_single_request_is_refused_clearly(spark, empty_dir):
 
 
 def test_a_champion_that_cannot_be_fitted_scores_nothing(spark, tmp_path):
-    folder = write_platform(tmp_path, batch_rows=ROWS, model_registry=[model(1, 4, 0.9)], predict_requests=[request(UNSEEN[0])])
+    models = [model(1, 4, 0.9)]
+    folder = write_platform(tmp_path, batch_rows=ROWS, model_registry=models, predict_requests=[request(UNSEEN[0])])
     assert serving.score_predict_requests(spark, folder).first().outcome == "no_model"
     assert serving.score_stored_batches(spark, folder).isEmpty()
 
 
 def test_the_stream_serves_each_request_once_by_the_champion_of_its_time(spark, tmp_path, output_dir, stopped_before):
-    too_early, first, late, second = (request(UNSEEN[1], hour, request_id=no) for no, hour in enumerate([0.9, 1, 4.9, 5]))
+    hours = [0.9, 1, 4.9, 5]
+    too_early, first, late, second = (request(UNSEEN[1], hour, request_id=no) for no, hour in enumerate(hours))
     folder = write_platform(
         tmp_path / "input", batch_rows=ROWS, model_registry=[model(1, 1, 0.8)], predict_requests=[too_early, first]
     )
@@ -78,17 +82,18 @@ def test_the_stream_serves_each_request_once_by_the_champion_of_its_time(spark,
 
 
 def test_messy_requests_on_the_paths_for_large_data(spark, messy_dir, as_if_large):
-    batches, models = plain.grouped(input_rows(messy_dir, "batch_rows"), "batch_id"), input_rows(messy_dir, "model_registry")
+    batches = plain.grouped(input_rows(messy_dir, "batch_rows"), "batch_id")
+    models = input_rows(messy_dir, "model_registry")
 
     def answer(call: dict) -> dict:
         champion = plain.champion_at(models, call["received_at"])
         outcome = "scored" if champion and plain.is_ready(batches[champion["training_batch_id"]]) else "no_model"
         outcome = outcome if plain.judge_request(call)["verdict"] == "valid" else "rejected"
         version = champion["model_version"] if outcome == "scored" else None
-        return {"request_id": call["request_id"], "outcome": outcome, "model_version": version, "has_score": bool(version)}
+        return {"request_id": call["request_id"], "outcome": outcome, "model_version": version, "scored": bool(version)}
 
     answers = score_predict_stream(spark, messy_dir)
     assert_same_rows(
-        answers.selectExpr("request_id", "outcome", "model_version", "fraud_score IS NOT NULL AS has_score"),
+        answers.selectExpr("request_id", "outcome", "model_version", "fraud_score IS NOT NULL AS scored"),
         map(answer, distinct_rows(messy_dir, "predict_requests")),
     )

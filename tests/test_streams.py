@@ -23,14 +23,20 @@ def copy_platform(source: str, target: Path, **replaced: list[dict]) -> str:
 
 @pytest.fixture
 def run_in_pieces(spark, messy_dir, tmp_path, output_dir, stopped_before):
-    """Feed a messy table to a stream in two shuffled halves, and stop it once in the middle of the second."""
+    """Feed a messy table to a stream in two shuffled halves, and stop it once in the middle of the second.
+
+    The champion's training batch is there from the start, as it must have been for the champion to exist.
+    """
 
     def run(job, source: str, last_written: tables.Table):
         rows = input_rows(messy_dir, source)
         random.Random(1).shuffle(rows)
-        folder = copy_platform(messy_dir, tmp_path / "input", **{source: rows[::2]})
+        if source == "batch_rows":
+            champion = plain.champion_at(input_rows(messy_dir, "model_registry"))
+            rows.sort(key=lambda row: row["batch_id"] != champion["training_batch_id"])
+        folder = copy_platform(messy_dir, tmp_path / "input", **{source: rows[: len(rows) // 2]})
         job(spark, folder, output_dir)
-        add_file(folder, source, rows[1::2])
+        add_file(folder, source, rows[len(rows) // 2 :])
         with stopped_before(last_written):
             job(spark, folder, output_dir)
         return job(spark, folder, output_dir)
@@ -96,8 +102,10 @@ def test_deploy_signals_reload_the_champion_of_their_time(spark, run_in_pieces,
 
 
 def test_drifted_batches_get_one_retraining_job(spark, run_in_pieces, messy_dir, output_dir):
-    models, catalog = input_rows(messy_dir, "model_registry"), by_key(input_rows(messy_dir, "batch_metadata"), "batch_id")
-    verdicts = {(row["batch_id"], row["reference_batch_id"]): row for row in run_sql(messy_dir, monitoring_sql.DRIFT_MATRIX)}
+    models = input_rows(messy_dir, "model_registry")
+    catalog = by_key(input_rows(messy_dir, "batch_metadata"), "batch_id")
+    matrix = run_sql(messy_dir, monitoring_sql.DRIFT_MATRIX)
+    verdicts = {(row["batch_id"], row["reference_batch_id"]): row for row in matrix}
 
     def decided(message: dict) -> dict:
         batch_id = plain.json_identifier((plain.json_object(message["body"]) or {}).get("batch_id"))
@@ -118,7 +126,8 @@ def test_drifted_batches_get_one_retraining_job(spark, run_in_pieces, messy_dir,
             "max_feature_psi": verdict.get("max_feature_psi"),
         }
 
-    expected = list(map(decided, plain.grouped(distinct_rows(messy_dir, "broker_messages"), "queue_name")["data_ingested"]))
+    messages = distinct_rows(messy_dir, "broker_messages")
+    expected = [decided(message) for message in messages if message["queue_name"] == "data_ingested"]
     decisions = run_in_pieces(consumers.auto_retraining_stream, "broker_messages", tables.RETRAINING_DECISIONS)
     assert_same_rows(decisions, expected)
     warehouse = Warehouse(spark, None, output_dir)

@@ -20,7 +20,7 @@ def queued(number: int, **fields) -> dict:
 
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory) -> str:
-    """Batch 2 copies the champion's batch 1, 3 and 4 have drifted, 5 has one class, 6 no rows and 7 no catalog entry."""
+    """Batch 2 copies the champion's batch 1; 3 and 4 have drifted; 5 has one class, 6 no rows, 7 no catalog entry."""
     rows = batch(1, 500, 50) + batch(2, 500, 50, seed=1) + batch(3, 600, 150) + batch(4, 300, 90) + batch(5, 40, 0)
     return write_platform(
         tmp_path_factory.mktemp("training"),
@@ -52,8 +52,12 @@ def assert_consistent_platform(spark, folder: str, output_dir: str, new_models:
     assert sorted(event["model_version"] for event in sent_events(warehouse, "training_completed")) == new
     deployed = sorted(event["model_version"] for event in sent_events(warehouse, "model_deployed"))
     assert deployed == [version for version in new if models[version]["status"] != "validated"]
-    chains = by_key(audits.lineage_audit(spark, folder, output_dir).drop("raw_file_found", "consistent"), "model_version")
-    assert sorted(chains) == new and all(all(chain.values()) for chain in chains.values())
+    chains = by_key(audits.lineage_audit(spark, folder, output_dir), "model_version")
+    assert sorted(chains) == new
+    for chain in chains.values():
+        assert chain["run_matches"] and chain["metric_matches"] and chain["artifacts_found"]
+        # A job that was queued by dataset version has no batch of its own to trace.
+        assert chain["batch_found"] == chain["batch_matches"] == (chain["batch_id"] is not None)
 
 
 def test_requests_become_jobs_on_the_batch_of_their_time(spark, any_dir, output_dir):
@@ -81,7 +85,10 @@ def test_requests_become_jobs_on_the_batch_of_their_time(spark, any_dir, output_
 def test_a_stopped_training_registers_its_model_once(spark, folder, output_dir, stopped_before):
     with stopped_before(tables.REGISTRY):
         training.train_and_register(spark, folder, output_dir)
-    assert not sent_events(Warehouse(spark, folder, output_dir), "model_deployed")
+    warehouse = Warehouse(spark, folder, output_dir)
+    assert not sent_events(warehouse, "model_deployed")
+    failure = by_key(warehouse.written(tables.JOB_UPDATES), "update_kind")["failed"]
+    assert "stopped by the test" in failure["error_message"]
     with stopped_before(tables.JOB_UPDATES, nth=3):
         training.train_and_register(spark, folder, output_dir)
     (result,) = rows_of(training.train_and_register(spark, folder, output_dir))

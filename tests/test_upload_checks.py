@@ -18,8 +18,9 @@ from tests.support import assert_same_rows, by_key, input_rows
 ROW = "1,PAYMENT,9.5,C1,10,0.5,M2,0,9.5,0,0"
 ODD_CELLS = [
     "", "NA", "n/a", "#N/A N/A", " NA", "na", " 2 ", "\t2", "1e5", "+5", "1.", ".5", ".", "1e", "-0.0", "1.0", "2",
-    "inf", "-Infinity", "+INF", "1e999", "12d", "1f", "0x1F", "1_000", "٣", "True", "FALSE", " true", '"1"', '""', '"NA"',
-    '"a,b"', '"two\nlines"', '"cr\r\nlf"', '"say ""hi"""', 'in"side', '"after"ward', "back\\", '"back\\"', "lone\rcr", "送金",
+    "inf", "-Infinity", "+INF", "1e999", "12d", "1f", "0x1F", "1_000", "\N{ARABIC-INDIC DIGIT THREE}", "True", "FALSE",
+    " true", '"1"', '""', '"NA"', '"a,b"', '"two\nlines"', '"cr\r\nlf"', '"say ""hi"""', 'in"side', '"after"ward',
+    "back\\", '"back\\"', "lone\rcr", "送金",
 ]
 
 
@@ -30,7 +31,7 @@ def with_cells(**columns: list[str]) -> str:
 
 VERDICTS = [
     ("", "unreadable", None, 0),
-    ("﻿\r\n\n", "unreadable", None, 0),
+    ("\ufeff\r\n\n", "unreadable", None, 0),
     (f"{HEADER}\n{ROW},extra", "unreadable", None, 0),
     (f'{HEADER}\n{ROW}\n"open', "unreadable", None, 0),
     (HEADER.replace("step", "Step").replace(",isFraud", ""), "missing_columns", "step, isFraud", 0),
@@ -40,21 +41,23 @@ VERDICTS = [
     (with_cells(isFraud=["2", "1"], type=["1", "2"], amount=["1d", "2"]), "bad_types", "amount, type, isFraud", 2),
     (with_cells(isFraud=["True", "1"], nameDest=["true", "NA"]), "bad_types", "nameDest, isFraud", 2),
     (with_cells(isFraud=["TRUE", "false"], amount=["True", ""], type=["True", "1"]), "valid", None, 2),
-    (f"﻿\r\n{HEADER},step\r\n\r\n{ROW},x\r\n{ROW}\r\n", "valid", None, 2),
+    (f"\ufeff\r\n{HEADER},step\r\n\r\n{ROW},x\r\n{ROW}\r\n", "valid", None, 2),
     (with_cells(type=['"' + 'x"",\n' * 50_000 + '"']), "valid", None, 1),
 ]
 
 
 def random_file(rng: random.Random) -> str:
     columns = dict(zip(plain.REQUIRED, ROW.split(",")))
-    names = rng.sample(plain.REQUIRED, rng.choice([11] * 9 + [9])) + rng.choices(["note", "", "step"], k=rng.randrange(3))
+    extra = rng.choices(["note", "", "step"], k=rng.randrange(3))
+    names = rng.sample(plain.REQUIRED, rng.choice([11] * 9 + [9])) + extra
     odd = {name: rng.sample(ODD_CELLS, 2) for name in rng.sample(names, rng.randrange(4))}
     lines = [",".join(f'"{name}"' if rng.random() < 0.05 else name for name in names)]
     for _ in range(rng.randrange(6)):
         cells = [rng.choice(odd.get(name, [columns.get(name, "x")])) for name in names]
         line = ",".join(cells)
         lines.append(rng.choice([line] * 40 + ["", " ", '""', ",".join(cells[:4]), line + ",", line + '\n"']))
-    return rng.choice(["", "", "﻿", "\n"]) + rng.choice(["\n", "\r\n"]).join(lines) + rng.choice(["", "\n", "\r\n"])
+    start, line_break = rng.choice(["", "", "\N{ZERO WIDTH NO-BREAK SPACE}", "\n"]), rng.choice(["\n", "\r\n"])
+    return start + line_break.join(lines) + rng.choice(["", "\n", "\r\n"])
 
 
 @pytest.fixture(scope="module", params=["random", "sample"])
@@ -120,7 +123,10 @@ def test_typed_rows(spark, folder):
 def test_column_profile(spark, folder):
     expected = [
         {"upload_id": upload_id, "column_name": name, "inferred_kind": plain.column_kind(cells)}
-        | {f"{kind}_cells": [*map(plain.cell_kind, cells)].count(kind) for kind in ("missing", "number", "boolean", "text")}
+        | {
+            f"{kind}_cells": sum(plain.cell_kind(cell) == kind for cell in cells)
+            for kind in ("missing", "number", "boolean", "text")
+        }
         for upload_id, name, cells in readable_columns(folder)
     ]
     assert_same_rows(ingestion.upload_column_profile(spark, folder), expected)
@@ -133,11 +139,11 @@ def test_bad_cells(spark, folder):
         return None if cell in plain.MISSING else "not_number"
 
     expected = [
-        {"upload_id": upload_id, "row_no": row_no, "column_name": name, "cell_text": cell, "problem": problem(name, cell)}
+        {"upload_id": upload_id, "row_no": row_no, "column_name": name, "cell_text": cell, "problem": found}
         for upload_id, name, cells in readable_columns(folder)
         if name not in plain.TEXTS and plain.column_kind(cells) != "boolean"
         for row_no, cell in enumerate(cells, 1)
-        if problem(name, cell)
+        if (found := problem(name, cell))
     ]
     assert expected
     assert_same_rows(ingestion.upload_bad_cells(spark, folder), expected)

@@ -1,11 +1,13 @@
 """Stored tables, the checkpoint folder and the command line."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from riskflow import checkpoints, cli
+from riskflow.parallel import in_parallel
 from riskflow.plans import datasets, evaluation, ingestion, jobs, maintenance, replay, serving, training
 from riskflow.sources import tables
 from riskflow.sources.warehouse import Warehouse
@@ -26,12 +28,18 @@ def test_a_write_counts_only_once_it_is_complete(spark, output_dir):
     warehouse = Warehouse(spark, None, output_dir)
     set_statuses(warehouse, a="queued")
     set_statuses(warehouse, a="running", b="queued")
-    Path(output_dir, "jobs/revision=2/_SUCCESS").unlink()
+    max(Path(output_dir).glob("jobs/*/_SUCCESS")).unlink()
     assert statuses(warehouse) == {"a": "queued"}
     set_statuses(warehouse, c="queued")
     assert statuses(warehouse) == {"a": "queued", "c": "queued"}
 
 
+def test_jobs_can_add_to_a_table_at_once(spark, output_dir):
+    writers = [partial(set_statuses, Warehouse(spark, None, output_dir), **{job_id: "queued"}) for job_id in "abcd"]
+    in_parallel(spark, *writers)
+    assert statuses(Warehouse(spark, None, output_dir)) == dict.fromkeys("abcd", "queued")
+
+
 def test_compaction_keeps_the_rows_and_later_writes_still_count(spark, output_dir):
     warehouse = Warehouse(spark, None, output_dir)
     set_statuses(warehouse, a="queued", b="queued")
