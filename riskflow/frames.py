@@ -21,10 +21,15 @@ def with_costly_columns(frame: DataFrame, columns: Mapping[str, Column]) -> Data
     return frame.select("*", F.inline(F.array(F.struct(*named(columns)))))
 
 
-def spread(frame: DataFrame, *by: Column | str) -> DataFrame:
-    """Deal the rows out to all cores ahead of heavy per-row work, unless the input has enough files to do that."""
+def spread(frame: DataFrame, *by: Column | str, always: Column | None = None) -> DataFrame:
+    """Deal the rows out to all cores ahead of heavy per-row work.
+
+    An input of many files is spread already, so then only the rows that meet the condition ``always`` are shuffled.
+    """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame if len(frame.inputFiles()) > cores else frame.repartition(cores, *by)
+    if len(frame.inputFiles()) <= cores:
+        return frame.repartition(cores, *by)
+    return frame if always is None else frame.where(~always).union(frame.where(always).repartition(cores, *by))
 
 
 def require_columns(frame: DataFrame, required: Iterable[str], purpose: str) -> None:

@@ -13,6 +13,7 @@ MONITORING_BUCKET = "monitoring-artifacts"
 MODEL_FILE = "model.joblib"
 PREPROCESSOR_FILE = "preprocessor.joblib"
 METRICS_FILE = "metrics.json"
+ARTIFACTS = {"model": MODEL_FILE, "preprocessor": PREPROCESSOR_FILE, "metrics": METRICS_FILE}
 
 ADDRESS = r"(?s)\As3://([^/]+)/(.+)"
 

@@ -72,7 +72,7 @@ def reconcile_catalog(catalog: DataFrame, transactions: DataFrame, objects: Data
 
 def audit_artifacts(models: DataFrame, objects: DataFrame) -> DataFrame:
     """Whether each model's files exist, aren't empty, and lie in its version's own folder."""
-    parts = ("model", "preprocessor", "metrics")
+    parts = list(addresses.ARTIFACTS)
     paths = models.withColumn("preprocessor_path", addresses.preprocessor_address("model_path"))
     flags = _with_file_sizes(paths, objects, "model_id", **{f"{part}_bytes": f"{part}_path" for part in parts}).select(
         "model_version",
@@ -83,6 +83,26 @@ def audit_artifacts(models: DataFrame, objects: DataFrame) -> DataFrame:
     return flags.withColumn("servable", F.expr("model_found AND preprocessor_found AND own_folder"))
 
 
+def repoint_artifacts(models: DataFrame, objects: DataFrame) -> DataFrame:
+    """The paths that each model should have, and whether it ``kept`` them, was ``repointed`` or is ``stranded``.
+
+    A model is pointed to its version's own folder only if all three of its files lie there and none is empty.
+    """
+    own = {f"own_{part}": addresses.model_address("model_version", name) for part, name in addresses.ARTIFACTS.items()}
+    sized = _with_file_sizes(models.withColumns(own), objects, "model_id", **{f"{path}_bytes": path for path in own})
+    return sized.selectExpr(
+        "model_id",
+        "model_version",
+        """CASE
+            WHEN model_path = own_model AND metrics_path = own_metrics THEN 'kept'
+            WHEN own_model_bytes > 0 AND own_preprocessor_bytes > 0 AND own_metrics_bytes > 0 THEN 'repointed'
+            ELSE 'stranded'
+        END AS outcome""",
+        "IF(outcome = 'repointed', own_model, model_path) AS model_path",
+        "IF(outcome = 'repointed', own_metrics, metrics_path) AS metrics_path",
+    )
+
+
 def audit_lineage(
     jobs: DataFrame, catalog: DataFrame, models: DataFrame, entries: DataFrame, objects: DataFrame
 ) -> DataFrame:

@@ -44,6 +44,7 @@ MESSAGES = {
     "valid": "The file passed all checks",
 }
 
+LARGE_FILE_BYTES = 8 << 20
 LINES_PER_CHUNK = 1024
 
 
@@ -73,13 +74,14 @@ def _lines(uploads: DataFrame, carried: Sequence[str]) -> DataFrame:
     """One row per line, the header as ``row_no`` 0, with its ``cells`` and the ``places`` of the required columns."""
     required = constant(REQUIRED_COLUMNS, "array<string>")
     layout = {
+        "is_large": F.octet_length("csv_text") > LARGE_FILE_BYTES,
         "width": F.array_size("header"),
         "places": F.transform(required, lambda name: F.array_position("header", name).cast("int") - 1),
     }
     lines = _with_header(uploads).withColumns(layout).select(
         "upload_id", *carried, *layout, F.posexplode(csv_text.lines(_text())).alias("row_no", "line")
     )
-    chunks = spread(lines, "upload_id", F.floor(F.col("row_no") / LINES_PER_CHUNK))
+    chunks = spread(lines, "upload_id", F.floor(F.col("row_no") / LINES_PER_CHUNK), always=F.col("is_large"))
     return with_costly_columns(chunks, {"cells": _line_cells()})
 
 

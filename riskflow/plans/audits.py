@@ -1,4 +1,4 @@
-"""Audits of whether the platform's stores agree with each other, and repair of lost events."""
+"""Audits of whether the platform's stores agree with each other, and repair of lost events and stale paths."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +29,17 @@ def artifact_audit(spark: SparkSession, input_dir: str, output_dir: str | None =
     return audits.audit_artifacts(records.models(warehouse), records.stored_objects(warehouse))
 
 
+def repoint_model_artifacts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Point registry entries whose paths are missing, malformed or still pending to their version's own files.
+
+    Other jobs overwrite the shared pending folder, so a model that is served from there may be the wrong one.
+    """
+    warehouse = Warehouse(spark, input_dir, output_dir)
+    paths = checkpoint(audits.repoint_artifacts(records.models(warehouse), records.stored_objects(warehouse)))
+    warehouse.append(tables.ARTIFACT_PATHS, paths.where("outcome = 'repointed'"))
+    return paths
+
+
 def lineage_audit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Verify each completed job's chain across catalog, registry, experiment log and object store."""
     warehouse = Warehouse(spark, input_dir, output_dir)

@@ -44,6 +44,27 @@ flags AS (
 SELECT *, model_found AND preprocessor_found AND own_folder AS servable FROM flags
 """
 
+REPOINTED_ARTIFACTS = f"""
+WITH {OBJECTS},
+judged AS (
+    SELECT *, 's3://models/models/' || model_version || '/' AS folder,
+           CASE WHEN model_path = folder || 'model.joblib' AND metrics_path = folder || 'metrics.json' THEN 'kept'
+                WHEN model_version IN (
+                    SELECT model_version FROM model_registry JOIN objects ON size_bytes > 0 AND address IN (
+                        's3://models/models/' || model_version || '/model.joblib',
+                        's3://models/models/' || model_version || '/preprocessor.joblib',
+                        's3://models/models/' || model_version || '/metrics.json'
+                    ) GROUP BY model_version HAVING count(DISTINCT address) = 3
+                ) THEN 'repointed'
+                ELSE 'stranded' END AS outcome
+    FROM model_registry
+)
+SELECT model_id, model_version, outcome,
+       if(outcome = 'repointed', folder || 'model.joblib', model_path) AS model_path,
+       if(outcome = 'repointed', folder || 'metrics.json', metrics_path) AS metrics_path
+FROM judged
+"""
+
 LINEAGE_AUDIT = f"""
 WITH {JOBS}, {OBJECTS}, {RUN_VALUES},
 links AS (

@@ -19,12 +19,12 @@ class ArtifactError(RuntimeError):
 
 
 def load_models(warehouse: Warehouse, models: DataFrame, fitted: Lookup | None = None) -> DataFrame:
-    """The saved ``model`` and ``preprocessor`` of each of the registered ``models``.
+    """The saved ``model`` and ``preprocessor`` of each of the distinct registered ``models``.
 
     A version without artifacts in the output folder is first fitted on its training batch and saved, unless ``fitted``
     already holds that fit. It is left out if the batch can't be trained on.
     """
-    wanted = models.selectExpr("model_version", "training_batch_id AS batch_id").distinct()
+    wanted = models.selectExpr("model_version", "training_batch_id AS batch_id")
     folders = _folders_of(wanted)
 
     def saved() -> DataFrame:

@@ -11,12 +11,6 @@ from riskflow.operators.uploads import MONITORING_COLUMNS, TRAINING_COLUMNS
 from riskflow.sources import tables
 from riskflow.sources.warehouse import Warehouse
 
-_ARTIFACT_FILES = {
-    "model": addresses.MODEL_FILE,
-    "preprocessor": addresses.PREPROCESSOR_FILE,
-    "metrics": addresses.METRICS_FILE,
-}
-
 
 def transactions(warehouse: Warehouse) -> DataFrame:
     """The rows of all stored batches, given or ingested. Files may hold fractional steps, so ``step`` may widen."""
@@ -44,8 +38,13 @@ def monitored_rows(warehouse: Warehouse) -> DataFrame:
 
 
 def models(warehouse: Warehouse) -> DataFrame:
-    """All registered models; ``is_new`` marks those that jobs have added."""
+    """All registered models with their present artifact paths; ``is_new`` marks those that jobs have added."""
     given = warehouse.given(tables.MODEL_REGISTRY).withColumn("is_new", F.lit(False))
+    if warehouse.has_written(tables.ARTIFACT_PATHS):
+        paths = ("model_path", "metrics_path")
+        moves = warehouse.written(tables.ARTIFACT_PATHS).select("model_id", F.struct(*paths).alias("moved"))
+        present = {name: F.coalesce(f"moved.{name}", name) for name in paths}
+        given = given.join(moves, "model_id", "left").withColumns(present).drop("moved")
     if warehouse.has_written(tables.REGISTRY):
         return given.unionByName(warehouse.written(tables.REGISTRY).where("is_new").drop("status"))
     return given
@@ -73,7 +72,7 @@ def stored_objects(warehouse: Warehouse) -> DataFrame:
     if warehouse.has_written(tables.RAW_FILES):
         parts.append(listing(tables.RAW_FILES, F.col("storage_path"), F.col("csv_text")))
     if warehouse.has_written(tables.MODEL_ARTIFACTS):
-        for part, name in _ARTIFACT_FILES.items():
+        for part, name in addresses.ARTIFACTS.items():
             path = addresses.model_address("model_version", name)
             parts.append(listing(tables.MODEL_ARTIFACTS, path, F.to_json(part)))
     return union_all(parts)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskflow.checkpoints import checkpoint_and_measure
+from riskflow.checkpoints import checkpoint, checkpoint_and_measure
 from riskflow.frames import union_all
 from riskflow.functions.addresses import folder_name
 from riskflow.operators import preprocessing, registry, requests, scoring
@@ -40,7 +40,7 @@ def serve_as_of_arrival(warehouse: Warehouse, raw: DataFrame, fitted: Lookup | N
     assigned = registry.with_champion_at(checked, records.models(warehouse), "received_at", "request_id")
     assigned = assigned.withColumn("model_version", F.expr("IF(verdict = 'valid', champion.model_version, NULL)"))
     serving = assigned.where("model_version IS NOT NULL").select("model_version", "champion.training_batch_id")
-    artifacts = model_store.load_models(warehouse, serving, fitted)
+    artifacts = model_store.load_models(warehouse, checkpoint(serving.distinct()), fitted)
     matched = Lookup(artifacts.drop("model"), "model_version").attach(assigned, "request_id", "left")
     features = matched.where("preprocessor IS NOT NULL").select(
         *_REQUEST, "model_version", "preprocessor", "type", *numeric_features()

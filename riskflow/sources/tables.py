@@ -175,6 +175,9 @@ RUN_ARTIFACTS = Table(
     "run_artifacts", _FITTED, key=("run_id",), folders={"run": lambda: F.col("run_id")}, format="json"
 )
 REGISTRY = Table("registry", f"{MODEL_REGISTRY.schema}, status string, is_new boolean", key=("model_id",), mutable=True)
+ARTIFACT_PATHS = Table(
+    "artifact_paths", "model_id bigint, model_path string, metrics_path string", key=("model_id",), mutable=True
+)
 EVALUATIONS = Table(
     "evaluations",
     f"model_version string, rows_count bigint, frauds bigint, metrics {METRICS}",

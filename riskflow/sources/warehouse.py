@@ -1,5 +1,6 @@
 """The tables of one platform: a read-only input folder, and an output folder that jobs add to."""
 
+import threading
 import time
 from functools import cache, cached_property
 
@@ -38,9 +39,16 @@ class Warehouse:
     def __init__(self, spark: SparkSession, input_dir: str | None, output_dir: str | None = None):
         self.spark = spark
         self.input_dir = input_dir
-        self.output_dir = output_dir or fresh_folder(spark)
+        self._output_dir = output_dir
+        self._naming = threading.Lock()
         self._checked = set()
 
+    @property
+    def output_dir(self) -> str:
+        with self._naming:
+            self._output_dir = self._output_dir or fresh_folder(self.spark)
+        return self._output_dir
+
     def given(self, table: Table) -> DataFrame:
         """The table's rows in the input folder; none for a platform that starts without one."""
         paths = [self._input_path(table)] if self.input_dir else []
@@ -154,6 +162,8 @@ class Warehouse:
 
     def _revisions(self, table: Table, marker: str = "") -> list[int]:
         """The numbers of the table's revision folders, or of those that hold ``marker``."""
+        if not self._output_dir:
+            return []
         pattern = self._hadoop_path(self._path(table, "*") + marker)
         found = self._file_system.globStatus(pattern) or []
         return sorted(int(status.getPath().toString().removesuffix(marker).rpartition("=")[2]) for status in found)

@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskflow.operators import uploads
 from riskflow.operators.joins import Lookup, restrict
 from riskflow.operators.ordered import BEFORE, OVERALL, SO_FAR, Running, running
 from riskflow.plans import datasets, evaluation, monitoring, records, registry, service_metrics
+from riskflow.sources import tables
 from riskflow.sources.warehouse import Warehouse
+from tests.platform_data import add_file, as_csv, batch, upload
 from tests.support import assert_same_rows
 
 
@@ -59,6 +62,15 @@ def test_one_ordered_group_is_shared_among_tasks(spark, as_if_large):
     assert largest_share(running(spark.range(4000), [], ["id"], place=Running.count())) < 0.4
 
 
+def test_a_large_file_among_many_is_shared_among_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(uploads, "LARGE_FILE_BYTES", 10_000)
+    monkeypatch.setattr(uploads, "LINES_PER_CHUNK", 50)
+    for upload_id, size in enumerate([3000] + [10] * 9):
+        add_file(tmp_path, "csv_uploads", [upload(upload_id, as_csv(batch(upload_id, size, 3)))])
+    rows = uploads.typed_rows(Warehouse(spark, str(tmp_path)).given(tables.CSV_UPLOADS))
+    assert rows.distinct().count() == 3090 and largest_share(rows) < 0.5
+
+
 def test_a_few_batches_are_picked_out_by_the_scan(spark, sample_dir, plan):
     rows = records.transactions(Warehouse(spark, sample_dir))
     assert "In(batch_id, [0,1,2])" in plan(restrict(rows, spark.range(3).toDF("batch_id"), "batch_id", "row_id"))

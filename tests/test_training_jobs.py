@@ -165,6 +165,16 @@ def test_each_drifted_batch_is_retrained_once(spark, folder, output_dir, stopped
     assert_consistent_platform(spark, folder, output_dir, new_models=2)
 
 
+def test_repointed_models_become_servable(spark, messy_dir, output_dir):
+    def repoint() -> list[dict]:
+        return rows_of(audits.repoint_model_artifacts(spark, messy_dir, output_dir).where("outcome = 'repointed'"))
+
+    repointed = repoint()
+    audited = by_key(audits.artifact_audit(spark, messy_dir, output_dir), "model_version")
+    assert repointed and all(audited[entry["model_version"]]["servable"] for entry in repointed)
+    assert not repoint()
+
+
 def test_finished_runs_are_registered_once(spark, messy_dir, output_dir, stopped_before):
     with stopped_before(tables.BROKER_MESSAGES):
         registry.register_finished_runs(spark, messy_dir, output_dir)
