@@ -27,7 +27,8 @@ def spread(frame: DataFrame, *by: Column | str, always: Column | None = None) ->
     An input of many files is spread already, so then only the rows that meet the condition ``always`` are shuffled.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if len(frame.inputFiles()) <= cores:
+    # The JVM counts the files, because fetching their names would take a call for each.
+    if len(frame._jdf.inputFiles()) <= cores:
         return frame.repartition(cores, *by)
     return frame if always is None else frame.where(~always).union(frame.where(always).repartition(cores, *by))
 

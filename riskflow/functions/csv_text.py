@@ -1,6 +1,6 @@
 """The CSV dialect of uploaded files.
 
-Spark's CSV reader applies one header to all files and forgives broken quoting. Validation has to judge each file by
+Spark's CSV reader applies one header to all files and forgives broken quoting. Validation has to check each file by
 its own header and see every fault, so lines and cells are cut with patterns instead. All repetition in them is
 possessive: they run in linear time and constant stack, however long a cell is.
 """

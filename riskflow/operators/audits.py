@@ -27,7 +27,7 @@ def _with_file_sizes(records: DataFrame, objects: DataFrame, record_id: str, /,
     by_address = objects.groupBy(addresses.address("bucket_name", "object_key").alias("address"))
     sizes = Lookup(by_address.agg(F.max("size_bytes").alias("size_bytes")), "address")
     for name, path in paths.items():
-        found = sizes.attach(records.withColumn("address", F.col(path)), record_id, "left")
+        found = sizes.attach(records.withColumn("address", F.col(path)), "left", salt_by=record_id)
         records = found.drop("address").withColumnRenamed("size_bytes", name)
     return records
 
@@ -116,7 +116,7 @@ def audit_lineage(
         Lookup(models.groupBy("model_version").agg(registry.first_registered(model).alias("model")), "model_version"),
         Lookup(entries.groupBy("run_id").agg(F.count("*").alias("logged"), logged_auc), "run_id"),
     ):
-        traced = lookup.attach(traced, "job_id", "left")
+        traced = lookup.attach(traced, "left", salt_by="job_id")
     paths = {"raw_bytes": "storage_path", "model_bytes": "model.model_path", "metrics_bytes": "model.metrics_path"}
     checks = [is_true(F.expr(condition)).alias(name) for name, condition in LINEAGE_CHECKS.items()]
     checked = _with_file_sizes(traced, objects, "job_id", **paths).select(*job_columns, *checks)
@@ -169,4 +169,5 @@ def find_orphans(
         has(entries, "logged run", "run_id"),
     ]
     known = Lookup(union_all(present).distinct(), "kind", "name")
-    return known.attach(union_all(needed).distinct(), "subject", "left_anti").select("finding", "subject").distinct()
+    unmet = known.attach(union_all(needed).distinct(), "left_anti", salt_by="subject")
+    return unmet.select("finding", "subject").distinct()

@@ -51,7 +51,7 @@ def resolve_job_batches(jobs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Give jobs without a ``batch_id`` the newest uploaded batch of their ``dataset_version``."""
     newest_id = F.max_by("batch_id", F.struct(*ARRIVAL_ORDER)).alias("newest_id")
     newest = Lookup(_by_scope(catalog).groupBy("scope").agg(newest_id), "scope")
-    found = newest.attach(jobs.withColumn("scope", F.coalesce("dataset_version", F.lit(""))), "job_id", "left")
+    found = newest.attach(jobs.withColumn("scope", F.coalesce("dataset_version", F.lit(""))), "left", salt_by="job_id")
     return found.withColumn("batch_id", F.coalesce("batch_id", "newest_id")).drop("scope", "newest_id")
 
 
@@ -62,7 +62,7 @@ def _entries(catalog: DataFrame) -> Lookup:
 
 def _with_entry(requests: DataFrame, entries: Lookup, id_column: str, name: str) -> DataFrame:
     """Add the catalog entry that ``id_column`` names, if it existed at ``requested_at``."""
-    found = entries.attach(requests.withColumn("entry_id", F.col(id_column)), "request_id", "left")
+    found = entries.attach(requests.withColumn("entry_id", F.col(id_column)), "left", salt_by="request_id")
     return found.withColumn(name, F.expr("IF(entry.created_at <= requested_at, entry, NULL)")).drop("entry_id", "entry")
 
 

@@ -47,11 +47,11 @@ def transfer_threshold(scored: DataFrame, thresholds: Sequence[float] = evaluati
     starts = scored.groupBy(*keys).agg(F.min("scored_at").alias("started_at"))
     first_batch = F.min_by("batch_id", F.struct("started_at", "batch_id"))
     firsts = starts.groupBy("model_version").agg(first_batch.alias("batch_id"))
-    tuning_rows = Lookup(firsts, *keys).attach(scored, "score_id", "left_semi")
+    tuning_rows = Lookup(firsts, *keys).attach(scored, "left_semi", salt_by="score_id")
     tuned = evaluation.best_thresholds(tuning_rows, keys, thresholds).selectExpr(
         "model_version", "batch_id AS tuning_batch_id", "f1_threshold AS tuned_threshold"
     )
-    others = Lookup(tuned, "model_version").attach(scored, "score_id").where("batch_id != tuning_batch_id")
+    others = Lookup(tuned, "model_version").attach(scored, salt_by="score_id").where("batch_id != tuning_batch_id")
     tp, fp, fn, _ = confusion(is_flagged(F.col("score"))).values()
     outcomes = others.groupBy(*keys, "tuning_batch_id", "tuned_threshold").agg(
         *named(confusion(F.expr("score >= tuned_threshold"))), ratio(2 * tp, 2 * tp + fp + fn).alias("served_f1")

@@ -110,9 +110,9 @@ def _without_noise(psi: Column) -> Column:
 def build_profiles(features: DataFrame, outlines: DataFrame, bin_count: int = BIN_COUNT) -> DataFrame:
     """Complete the result of ``bin_edges`` with each batch's own smoothed shares."""
     complete = Lookup(outlines.where("empty_features IS NULL").drop("empty_features"), "batch_id")
-    ranks = edge_ranks(complete.attach(features, "row_id"), ["batch_id"], bin_count)
+    ranks = edge_ranks(complete.attach(features, salt_by="row_id"), ["batch_id"], bin_count)
     shares = with_shares(ranks).groupBy("batch_id").agg(_in_feature_order(F.col("current_shares")).alias("shares"))
-    return complete.attach(shares, "batch_id").withColumnRenamed("batch_id", "reference_batch_id")
+    return complete.attach(shares, salt_by="batch_id").withColumnRenamed("batch_id", "reference_batch_id")
 
 
 def profile_batches(features: DataFrame) -> Lookup:

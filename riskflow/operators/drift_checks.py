@@ -66,9 +66,9 @@ class Reference:
 
 def compare_each(features: DataFrame, pairs: DataFrame, profiles: Lookup) -> DataFrame:
     """Feature drift for ``pairs`` of ``batch_id`` and ``reference_batch_id`` that name each batch at most once."""
-    assigned = Lookup(profiles.attach(pairs.select(*PAIR), "batch_id"), "batch_id")
-    ranks = drift.edge_ranks(assigned.attach(features, "row_id"), ["batch_id"])
-    return drift.feature_drift(assigned.attach(ranks, "feature_no"))
+    assigned = Lookup(profiles.attach(pairs.select(*PAIR), salt_by="batch_id"), "batch_id")
+    ranks = drift.edge_ranks(assigned.attach(features, salt_by="row_id"), ["batch_id"])
+    return drift.feature_drift(assigned.attach(ranks, salt_by="feature_no"))
 
 
 class SortedBatches:
@@ -83,7 +83,7 @@ class SortedBatches:
         self._sizes = Lookup(sizes, "batch_id")
         shard = F.pmod(F.xxhash64("row_id"), "shards").alias("shard")
         self._shards = checkpoint(
-            self._sizes.attach(features, "row_id").groupBy("batch_id", shard).agg(
+            self._sizes.attach(features, salt_by="row_id").groupBy("batch_id", shard).agg(
                 F.count("*").alias("size"),
                 F.sum("label").alias("frauds"),
                 F.count("label").alias("labelled"),
@@ -98,7 +98,8 @@ class SortedBatches:
 
     def compare(self, pairs: DataFrame, profiles: Lookup) -> DataFrame:
         """Feature drift for distinct ``pairs`` of ``batch_id`` and ``reference_batch_id``, where both have rows."""
-        sized = self._sizes.attach(profiles.attach(pairs.select(*PAIR), "batch_id"), "reference_batch_id")
+        profiled = profiles.attach(pairs.select(*PAIR), salt_by="batch_id")
+        sized = self._sizes.attach(profiled, salt_by="reference_batch_id")
         probes = sized.selectExpr(*PAIR, "edges", "explode(sequence(0L, shards - 1)) AS shard")
         searches = F.posexplode(F.zip_with("edges", "columns", _search)).alias("feature_no", "part")
         partial = probes.join(self._shards.hint("merge"), ["batch_id", "shard"]).select("*", searches)
@@ -109,7 +110,7 @@ class SortedBatches:
             F.expr("try_divide(sum(totals[feature_no]), sum(part.present)) AS current_mean"),
             F.array_compact(F.array(*(F.sum(F.get("part.ranks", no)) for no in range(BIN_COUNT + 1)))).alias("ranks"),
         )
-        return drift.feature_drift(profiles.attach(ranks, "batch_id"))
+        return drift.feature_drift(profiles.attach(ranks, salt_by="batch_id"))
 
 
 def _search(edges: Column, values: Column) -> Column:
@@ -129,17 +130,18 @@ def screen(features: DataFrame, reference: Reference) -> DataFrame:
     rows = reference.others(features)
     totals = rows.groupBy("batch_id").agg(F.count("*").alias("batch_rows"), F.avg("label").alias("batch_rate"))
     sizes = Lookup(totals, "batch_id")
-    sample = sizes.attach(rows, "row_id").where(F.pmod(F.xxhash64("row_id"), "batch_rows") < SCREEN_ROWS)
+    sample = sizes.attach(rows, salt_by="row_id").where(F.pmod(F.xxhash64("row_id"), "batch_rows") < SCREEN_ROWS)
 
     def largest_psi(binned: DataFrame) -> DataFrame:
         by_batch = reference.compare_batches(binned).groupBy("batch_id")
-        return sizes.attach(by_batch.agg(F.max("psi").alias("psi"), F.min("inside").alias("support")), "batch_id")
+        extremes = by_batch.agg(F.max("psi").alias("psi"), F.min("inside").alias("support"))
+        return sizes.attach(extremes, salt_by="batch_id")
 
     is_uncertain = (F.col("batch_rows") > SCREEN_ROWS) & (F.col("support") < SCREEN_ROWS / 4)
     estimates, found = checkpoint_and_measure(largest_psi(sample), uncertain=F.count_if(is_uncertain))
     if found["uncertain"]:
         uncertain = Lookup(estimates.where(is_uncertain).select("batch_id"), "batch_id")
-        estimates = estimates.where(~is_uncertain).unionByName(largest_psi(uncertain.attach(rows, "row_id")))
+        estimates = estimates.where(~is_uncertain).unionByName(largest_psi(uncertain.attach(rows, salt_by="row_id")))
     return reference.attach(estimates).selectExpr(
         "batch_id",
         "batch_rows AS rows_count",

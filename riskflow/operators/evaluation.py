@@ -192,7 +192,10 @@ def sweep(scored: DataFrame, keys: Sequence[str], thresholds: Sequence[float] =
         *keys,
         F.col("no").alias("threshold_no"),
         F.get(constant(grid, "array<double>"), "no").alias("threshold"),
-        *("tp", "fp", "fn", "tn"),
+        "tp",
+        "fp",
+        "fn",
+        "tn",
         *(measure(name).alias(f"{name}_score") for name in MEASURES),
     )
 
@@ -233,4 +236,4 @@ def estimate_ranking_metrics(
     if not found["doubtful"]:
         return trusted
     doubtful = Lookup(estimates.where("NOT certain").select(*keys), *keys)
-    return trusted.unionByName(ranking_metrics(curve_points(doubtful.attach(scored, "score_id"), keys), keys))
+    return trusted.unionByName(ranking_metrics(curve_points(doubtful.attach(scored, salt_by="score_id"), keys), keys))

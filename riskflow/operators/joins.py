@@ -25,7 +25,7 @@ class Lookup:
         self.keys = list(keys)
         self.count = self.measured["rows"]
 
-    def attach(self, rows: DataFrame, salt_by: str, how: str = "inner") -> DataFrame:
+    def attach(self, rows: DataFrame, how: str = "inner", *, salt_by: str) -> DataFrame:
         """Join to ``rows``: by broadcast if the lookup is small, else with hot keys split by their ``salt_by``."""
         if (self.measured["bytes"] or 0) <= BROADCAST_BYTES:
             return rows.join(F.broadcast(self.frame), self.keys, how)
@@ -76,4 +76,4 @@ def restrict(rows: DataFrame, wanted: DataFrame, key: str, salt_by: str) -> Data
     listed = keys.orderBy(key).limit(LISTED_KEYS + 1).collect()
     if len(listed) <= LISTED_KEYS:
         return rows.where(is_listed(key, (row[key] for row in listed)))
-    return Lookup(keys, key).attach(rows, salt_by, "left_semi")
+    return Lookup(keys, key).attach(rows, "left_semi", salt_by=salt_by)

@@ -39,7 +39,7 @@ def exact_medians(
         return by_sorting(frame)
     if groups.count == 1:
         return by_counting(frame)
-    sized, is_large = groups.attach(frame, salt_by), F.col("rows_count") > VALUES_PER_GROUP
+    sized, is_large = groups.attach(frame, salt_by=salt_by), F.col("rows_count") > VALUES_PER_GROUP
     return by_sorting(sized.where(~is_large)).unionByName(by_counting(sized.where(is_large)))
 
 
@@ -62,7 +62,7 @@ def _narrow_brackets(frame: DataFrame, keys: Sequence[str], columns: Sequence[st
     )
     brackets = _middle_buckets(values, series, F.signum(value) * F.zeroifnull(magnitude))
     while not brackets.measured["all_settled"]:
-        brackets = _middle_buckets(brackets.attach(values, salt_by), series, part_of_bracket)
+        brackets = _middle_buckets(brackets.attach(values, salt_by=salt_by), series, part_of_bracket)
     medians = F.sort_array(F.collect_list(F.struct("column_no", (low / 2 + high / 2).alias("median"))))
     return brackets.frame.groupBy(*keys).agg(medians["median"].alias("medians"))
 

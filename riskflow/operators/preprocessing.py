@@ -91,8 +91,8 @@ def unseen_types(features: DataFrame, fitting_batch_id: int | None) -> DataFrame
         )
     )
     known = Lookup(counts.where(F.col("batch_id") == fitting_batch_id).select("type"), "type")
-    unseen = known.attach(counts.where(F.isnotnull("type") & F.lit(known.count > 0)), "batch_id", "left_anti")
+    unseen = known.attach(counts.where(F.isnotnull("type") & F.lit(known.count > 0)), "left_anti", salt_by="batch_id")
     sizes = Lookup(counts.groupBy("batch_id").agg(F.sum("rows_count").alias("batch_rows")), "batch_id")
-    return sizes.attach(unseen, "type").selectExpr(
+    return sizes.attach(unseen, salt_by="type").selectExpr(
         "batch_id", "type", "rows_count", "frauds", "rows_count / batch_rows AS batch_share"
     )

@@ -109,7 +109,7 @@ def split_rows(rows: DataFrame, sizes: GroupSizes, seed: int = SEED) -> DataFram
     quota = F.expr("IF(label = 1, validation_frauds, validation_rows - validation_frauds)")
     size = F.expr("IF(label = 1, frauds, rows_count - frauds)")
     offset = (draw / 2.0**64 + 0.5 - quota / size) * F.sqrt(size)
-    bands = sizes.attach(rows, "row_id").groupBy("dataset_id", "label", quota.alias("quota")).agg(
+    bands = sizes.attach(rows, salt_by="row_id").groupBy("dataset_id", "label", quota.alias("quota")).agg(
         F.count_if(offset < -BAND).alias("below"),
         F.sort_array(F.collect_list(F.when(F.abs(offset) <= BAND, draw))).alias("band"),
     )
@@ -117,4 +117,4 @@ def split_rows(rows: DataFrame, sizes: GroupSizes, seed: int = SEED) -> DataFram
     cutoff = F.when(F.col("quota") > 0, F.coalesce(F.expr("get(band, int(quota - below - 1))"), missed))
     cutoffs = Lookup(bands.select("dataset_id", "label", cutoff.alias("cutoff")), "dataset_id", "label")
     side = F.when(draw <= F.col("cutoff"), "validation").otherwise("train")
-    return cutoffs.attach(rows, "row_id").withColumn("split", side).drop("cutoff")
+    return cutoffs.attach(rows, salt_by="row_id").withColumn("split", side).drop("cutoff")

@@ -66,7 +66,7 @@ def _prepare(features: DataFrame, sizes: GroupSizes, seed: int) -> Datasets:
     rows = split.split_rows(features, sizes, seed)
     fitted = fit_preprocessors(rows.where("split = 'train'"), sizes)
     preprocessors = Lookup(fitted.join(sizes.frame, "dataset_id"), "dataset_id")
-    return Datasets(impute(preprocessors.attach(rows, "row_id")), sizes, preprocessors)
+    return Datasets(impute(preprocessors.attach(rows, salt_by="row_id")), sizes, preprocessors)
 
 
 def train(datasets: Datasets, trials: boosting.Trials) -> DataFrame:

@@ -137,7 +137,7 @@ def validate(uploads: DataFrame) -> DataFrame:
         _columns_where("mistyped", (*NUMERIC_COLUMNS, *TEXT_COLUMNS, *FLAG_COLUMNS)).alias("mistyped"),
     )
     envelopes = uploads.drop("csv_text")
-    judged = envelopes.join(faults, "upload_id", "left").selectExpr(
+    rated = envelopes.join(faults, "upload_id", "left").selectExpr(
         *envelopes.columns,
         r"""CASE
             WHEN (file_name RLIKE r'(?i)\.csv\z') IS NOT TRUE THEN 'not_csv'
@@ -153,7 +153,7 @@ def validate(uploads: DataFrame) -> DataFrame:
         END AS bad_columns""",
         "IF(verdict IN ('empty_columns', 'bad_types', 'valid'), data_rows, 0L) AS rows_count",
     )
-    return judged.withColumn("message", _message(F.col("verdict")))
+    return rated.withColumn("message", _message(F.col("verdict")))
 
 
 def typed_rows(valid_uploads: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
@@ -176,7 +176,11 @@ def column_profile(uploads: DataFrame) -> DataFrame:
     return _column_summaries(uploads).where("in_header AND NOT unreadable").select(
         "upload_id",
         _column_name().alias("column_name"),
-        *("missing_cells", "number_cells", "boolean_cells", "text_cells", "inferred_kind"),
+        "missing_cells",
+        "number_cells",
+        "boolean_cells",
+        "text_cells",
+        "inferred_kind",
     )
 
 
@@ -184,7 +188,7 @@ def bad_cells(uploads: DataFrame) -> DataFrame:
     """Every cell that breaks a numeric or flag column. Only the files that have one are cut up a second time."""
     faulty = _column_summaries(uploads).where(F.expr("mistyped AND NOT unreadable") & ~_is_among(TEXT_COLUMNS))
     suspects = Lookup(faulty.groupBy("upload_id").agg(F.collect_list("column_no").alias("faulty")), "upload_id")
-    cells = _required_cells(suspects.attach(uploads, "upload_id"), ["faulty"])
+    cells = _required_cells(suspects.attach(uploads, salt_by="upload_id"), ["faulty"])
     problem = F.when(F.col("kind").isin(BOOLEAN, TEXT), "not_number").when(F.col("not_binary"), "not_binary")
     return cells.where("array_contains(faulty, column_no)").select(
         "upload_id",
@@ -223,7 +227,8 @@ def find_copies(uploads: DataFrame) -> DataFrame:
     groups = digests.groupBy("checksum", "sender").agg(
         F.count("*").alias("copies"), F.min_by("upload_id", F.struct("received_at", "upload_id")).alias("first_id")
     )
-    return Lookup(groups.where("copies > 1"), "checksum", "sender").attach(digests, "upload_id", "left").selectExpr(
+    repeated = Lookup(groups.where("copies > 1"), "checksum", "sender")
+    return repeated.attach(digests, "left", salt_by="upload_id").selectExpr(
         "upload_id",
         "size_bytes",
         "checksum",

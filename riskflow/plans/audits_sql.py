@@ -46,7 +46,7 @@ SELECT *, model_found AND preprocessor_found AND own_folder AS servable FROM fla
 
 REPOINTED_ARTIFACTS = f"""
 WITH {OBJECTS},
-judged AS (
+rated AS (
     SELECT *, 's3://models/models/' || model_version || '/' AS folder,
            CASE WHEN model_path = folder || 'model.joblib' AND metrics_path = folder || 'metrics.json' THEN 'kept'
                 WHEN model_version IN (
@@ -62,7 +62,7 @@ judged AS (
 SELECT model_id, model_version, outcome,
        if(outcome = 'repointed', folder || 'model.joblib', model_path) AS model_path,
        if(outcome = 'repointed', folder || 'metrics.json', metrics_path) AS metrics_path
-FROM judged
+FROM rated
 """
 
 LINEAGE_AUDIT = f"""

@@ -71,7 +71,7 @@ def approx_feature_medians(spark: SparkSession, input_dir: str, output_dir: str
     warehouse = Warehouse(spark, input_dir, output_dir)
     versions = Lookup(warehouse.read(tables.BATCH_METADATA).select("batch_id", "dataset_version"), "batch_id")
     summary = feature_summary(
-        versions.attach(feature_frame(records.transactions(warehouse)), "row_id"),
+        versions.attach(feature_frame(records.transactions(warehouse)), salt_by="row_id"),
         ["dataset_version"],
         values_count=F.count,
         median_estimate=lambda feature: F.percentile_approx(feature, 0.5, MEDIAN_ACCURACY),

@@ -71,7 +71,8 @@ def model_quality_by_batch(spark: SparkSession, input_dir: str, output_dir: str
     measured = evaluation.ranking_metrics(evaluation.curve_points(_scored(warehouse), keys), keys)
     metric = not_nan(registry.first_registered("primary_metric")).alias("registered_auc")
     registered = Lookup(records.models(warehouse).groupBy(*BY_MODEL).agg(metric), *BY_MODEL)
-    return registered.attach(measured, "batch_id", "left").selectExpr("*", "registered_auc - roc_auc AS auc_drop")
+    compared = registered.attach(measured, "left", salt_by="batch_id")
+    return compared.withColumn("auc_drop", F.col("registered_auc") - F.col("roc_auc"))
 
 
 def model_quality_by_type(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -101,7 +102,7 @@ def evaluate_supplied_model(
 ) -> DataFrame:
     """Evaluate your own ``model`` on the validation rows of every trainable batch, over your own ``thresholds``.
 
-    These are the rows that the platform's models are judged on, so the metrics compare directly. ``supplied_models``
+    These are the rows that the platform's models are measured on, so the metrics compare directly. ``supplied_models``
     lists the kinds of model that are taken; the default is a hand-written rule that serves as a baseline.
     """
     rows = records.training_rows(Warehouse(spark, input_dir, output_dir))

@@ -33,7 +33,7 @@ def take_in(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 
 def _unwritten_files(warehouse: Warehouse, table: tables.Table, files: DataFrame, about: DataFrame) -> DataFrame:
     """Those of the files in ``about`` that a table lacks, with its columns. The texts stay where they are read."""
-    return Lookup(warehouse.unwritten(table, about), "upload_id").attach(files, "upload_id")
+    return Lookup(warehouse.unwritten(table, about), "upload_id").attach(files, salt_by="upload_id")
 
 
 def _decide(warehouse: Warehouse, files: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ def parse_upload_rows(spark: SparkSession, input_dir: str, output_dir: str | Non
     warehouse = Warehouse(spark, input_dir, output_dir)
     files = warehouse.given(tables.CSV_UPLOADS)
     valid = uploads.validate(files).where("verdict = 'valid'").select("upload_id")
-    unparsed = Lookup(warehouse.unwritten(tables.UPLOAD_ROWS, valid), "upload_id").attach(files, "upload_id")
+    unparsed = Lookup(warehouse.unwritten(tables.UPLOAD_ROWS, valid), "upload_id").attach(files, salt_by="upload_id")
     warehouse.append(tables.UPLOAD_ROWS, uploads.typed_rows(unparsed))
     return warehouse.written(tables.UPLOAD_ROWS)
 

@@ -20,7 +20,7 @@ def job_status_table(spark: SparkSession, input_dir: str, output_dir: str | None
     states = checkpoint(jobs.fold_updates(updates))
     warehouse.upsert(tables.JOBS, states.where("created_at IS NOT NULL"))
     unknown = Lookup(states.where("created_at IS NULL").select("job_id"), "job_id")
-    warehouse.insert(tables.UNKNOWN_JOB_UPDATES, unknown.attach(updates, "update_id").distinct())
+    warehouse.insert(tables.UNKNOWN_JOB_UPDATES, unknown.attach(updates, salt_by="update_id").distinct())
     return warehouse.written(tables.JOBS)
 
 
@@ -49,8 +49,8 @@ def retraining_latency(spark: SparkSession, input_dir: str, output_dir: str | No
     entry = registry.first_registered(F.struct("created_at", "promoted")).alias("entry")
     entries = registry.standings(records.models(warehouse)).groupBy("model_version").agg(entry)
     retrainings = records.job_table(warehouse).where("job_type = 'retraining'")
-    catalogued = Lookup(arrivals, "batch_id").attach(retrainings, "job_id")
-    traced = Lookup(entries, "model_version").attach(catalogued, "job_id", "left")
+    catalogued = Lookup(arrivals, "batch_id").attach(retrainings, salt_by="job_id")
+    traced = Lookup(entries, "model_version").attach(catalogued, "left", salt_by="job_id")
     return traced.select(
         "job_id",
         "batch_id",

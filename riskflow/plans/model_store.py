@@ -35,7 +35,7 @@ def load_models(warehouse: Warehouse, models: DataFrame, fitted: Lookup | None =
         if not fitted:
             batches = split.readiness(records.of_batches(records.transactions(warehouse), missing))
             fitted = fit_batches(warehouse, batches, Hyperparameters())
-        warehouse.append(tables.MODEL_ARTIFACTS, fitted.attach(missing, "model_version"))
+        warehouse.append(tables.MODEL_ARTIFACTS, fitted.attach(missing, salt_by="model_version"))
 
     is_damaged = F.expr("preprocessor.medians IS NULL OR preprocessor.types IS NULL OR model.leaves IS NULL")
     loaded, found = checkpoint_and_measure(

@@ -228,7 +228,7 @@ def _answer(warehouse: Warehouse, checks: DataFrame) -> DataFrame:
     """Resolve and run drift checks. Each gets an ``outcome``, so a bad one doesn't stop the others."""
     resolved = checkpoint(catalog.resolve_monitor_requests(checks, warehouse.read(tables.BATCH_METADATA)))
     results = drift_store.check_pairs(warehouse, resolved.where("refusal IS NULL"))
-    return results.attach(resolved, "request_id", "left").withColumns(
+    return results.attach(resolved, "left", salt_by="request_id").withColumns(
         {
             "outcome": F.expr("coalesce(refusal, IF(max_feature_psi IS NULL, 'failed', 'completed'))"),
             "current_batch_id": F.col("batch_id"),

@@ -51,7 +51,7 @@ merged AS (
            (SELECT count(*) FROM model_registry) + place
     FROM waiting
 ),
-judged AS (
+rated AS (
     SELECT *, {HAS_METRIC} AND NOT EXISTS (
         FROM merged earlier WHERE earlier.registration_no < merged.registration_no
             AND earlier.{HAS_METRIC} AND earlier.primary_metric >= merged.primary_metric
@@ -59,5 +59,5 @@ judged AS (
     FROM merged
 )
 SELECT model_version, run_id, dataset_version, training_batch_id, primary_metric, {_STATUS} AS status, is_new
-FROM judged
+FROM rated
 """

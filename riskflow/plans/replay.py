@@ -66,7 +66,7 @@ def _settle_checks(
     """
 
     def references(retrained_on: DataFrame) -> DataFrame:
-        retrained = fitted.attach(retrained_on.select("batch_id", "arrived_at"), "batch_id").selectExpr(
+        retrained = fitted.attach(retrained_on.select("batch_id", "arrived_at"), salt_by="batch_id").selectExpr(
             "batch_id AS model_id", "batch_id AS training_batch_id", "metrics.roc_auc AS primary_metric", _REGISTERED_AT
         )
         assigned = registry.with_champion_at(arrivals, union_all([recorded, retrained]), "arrived_at", "batch_id")
@@ -98,7 +98,14 @@ def _history(uploads: DataFrame, checks: DataFrame, trained: DataFrame, answers:
         answers.selectExpr("*", "'request' AS kind", "request_id AS subject_id", "received_at AS occurred_at"),
     ]
     return union_all(parts).select(
-        *("kind", "subject_id", "occurred_at", "outcome"),
-        *(*PAIR, "max_feature_psi"),
-        *("model_version", "roc_auc", "fraud_score", "prediction"),
+        "kind",
+        "subject_id",
+        "occurred_at",
+        "outcome",
+        *PAIR,
+        "max_feature_psi",
+        "model_version",
+        "roc_auc",
+        "fraud_score",
+        "prediction",
     )

@@ -41,7 +41,7 @@ def serve_as_of_arrival(warehouse: Warehouse, raw: DataFrame, fitted: Lookup | N
     assigned = assigned.withColumn("model_version", F.expr("IF(verdict = 'valid', champion.model_version, NULL)"))
     serving = assigned.where("model_version IS NOT NULL").select("model_version", "champion.training_batch_id")
     artifacts = model_store.load_models(warehouse, checkpoint(serving.distinct()), fitted)
-    matched = Lookup(artifacts.drop("model"), "model_version").attach(assigned, "request_id", "left")
+    matched = Lookup(artifacts.drop("model"), "model_version").attach(assigned, "left", salt_by="request_id")
     features = matched.where("preprocessor IS NOT NULL").select(
         *_REQUEST, "model_version", "preprocessor", "type", *numeric_features()
     )

@@ -1,8 +1,13 @@
-"""CSV files in a landing folder, read as uploads."""
+"""CSV files in a landing folder, read as uploads.
+
+The files are read once, into a snapshot. What gets stored is therefore what was validated, even if a sender replaces
+a file in between, and later passes scan a few large files instead of many small ones.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskflow.checkpoints import checkpoint_as_parquet
 from riskflow.functions.addresses import content_id
 from riskflow.operators.joins import Lookup
 
@@ -34,12 +39,12 @@ def read_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
     # Spark doesn't list files without bytes.
     empty = manifest.frame.where("size_bytes = 0").withColumn("csv_text", F.lit(""))
-    return manifest.attach(files, "upload_id").unionByName(empty).drop("size_bytes")
+    return checkpoint_as_parquet(manifest.attach(files, salt_by="upload_id").unionByName(empty).drop("size_bytes"))
 
 
 def read_client_files(spark: SparkSession, path: str, client_id: str, dataset_version: str) -> DataFrame:
     """The uploads of one sender: every file at ``path``. A file that was modified since counts as a new upload."""
-    return _read_files(spark, path).select(
+    uploads = _read_files(spark, path).select(
         content_id("path", "modificationTime").alias("upload_id"),
         F.lit(client_id).cast("string").alias("client_id"),
         F.lit(dataset_version).cast("string").alias("dataset_version"),
@@ -47,3 +52,4 @@ def read_client_files(spark: SparkSession, path: str, client_id: str, dataset_ve
         F.col("modificationTime").alias("received_at"),
         "csv_text",
     )
+    return checkpoint_as_parquet(uploads)

@@ -113,8 +113,8 @@ def auto_retraining_stream(
         pairs = announced.where("batch_id != reference_batch_id")
         catalogued = Lookup(warehouse.read(tables.BATCH_METADATA).selectExpr("batch_id AS listed"), "listed")
         for side in PAIR:
-            pairs = catalogued.attach(pairs.withColumn("listed", F.col(side)), "message_id", "left_semi")
-        checked = drift_store.check_pairs(warehouse, pairs).attach(announced, "message_id", "left")
+            pairs = catalogued.attach(pairs.withColumn("listed", F.col(side)), "left_semi", salt_by="message_id")
+        checked = drift_store.check_pairs(warehouse, pairs).attach(announced, "left", salt_by="message_id")
         fault = F.expr("IF(decision = 'failed', 'batches_cannot_be_compared', fault)")
         decided = checkpoint(checked.selectExpr("*", _RETRAINING_DECISION).withColumn("fault", fault))
         _quarantine(warehouse, "auto_retraining", decided)

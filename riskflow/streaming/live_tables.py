@@ -61,11 +61,12 @@ def drift_rows_stream(
     warehouse = Warehouse(spark, input_dir, output_dir)
     reference = drift_store.stored_reference(warehouse, records.champion(warehouse).training_batch_id)
 
-    def judge(ranks: DataFrame) -> None:
+    def write_verdicts(ranks: DataFrame) -> None:
         warehouse.append(tables.LIVE_DRIFT, drift.verdicts(drift.feature_drift(reference.attach(ranks))))
 
     if reference.profile:
         rows = reference.others(drift.monitored_features(warehouse.stream_given(tables.BATCH_ROWS)))
-        run_stream(warehouse, f"drift_from_{reference.batch_id}", reference.ranks(rows, ["batch_id"]), judge, interval)
+        counts = reference.ranks(rows, ["batch_id"])
+        run_stream(warehouse, f"drift_from_{reference.batch_id}", counts, write_verdicts, interval)
     stored = warehouse.written(tables.LIVE_DRIFT)
     return stored.where(F.col("reference_batch_id") == reference.batch_id).drop("reference_batch_id")

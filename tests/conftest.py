@@ -76,7 +76,7 @@ def as_if_large(spark, monkeypatch):
 
 @pytest.fixture
 def stopped_before(monkeypatch):
-    """A context in which a job is cut off just before its ``nth`` write to a table."""
+    """A context in which a job is killed just before its ``nth`` write to a table, and writes nothing after that."""
 
     @contextmanager
     def context(table, nth: int = 1):
@@ -84,7 +84,7 @@ def stopped_before(monkeypatch):
 
         def interrupted(warehouse, target, rows):
             writes.append(target)
-            if writes.count(table) == nth:
+            if writes.count(table) >= nth:
                 raise InterruptedError("stopped by the test")
             append(warehouse, target, rows)
 

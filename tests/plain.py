@@ -82,7 +82,7 @@ def is_mistyped(name: str, cells: list[str]) -> bool:
     return (kind == "text") != (name in TEXTS)
 
 
-def judge_upload(upload: dict) -> dict:
+def upload_verdict(upload: dict) -> dict:
     def verdict(name: str, bad: list[str] | None = None, rows: int = 0) -> dict:
         listed = bad and ", ".join(bad)
         return {"upload_id": upload["upload_id"], "verdict": name, "bad_columns": listed, "rows_count": rows}
@@ -105,7 +105,7 @@ def judge_upload(upload: dict) -> dict:
 
 def is_accepted(upload: dict) -> bool:
     has_origin = (upload["client_id"] or "").strip(" ") and upload["dataset_version"]
-    return bool(has_origin) and judge_upload(upload)["verdict"] == "valid"
+    return bool(has_origin) and upload_verdict(upload)["verdict"] == "valid"
 
 
 def json_object(text: str | None) -> dict | None:
@@ -141,7 +141,7 @@ def request_value(name: str, value):
     return float(value)
 
 
-def judge_request(request: dict) -> dict:
+def request_verdict(request: dict) -> dict:
     body = json_object(request["body"])
     values = {name: request_value(name, (body or {}).get(name)) for name in REQUEST_FIELDS}
     bad = [name for name, value in values.items() if value is None]

@@ -50,7 +50,7 @@ def test_only_whole_strict_objects_are_read(spark):
 
 
 def test_scoring_requests(spark, any_dir):
-    expected = map(plain.judge_request, distinct_rows(any_dir, "predict_requests"))
+    expected = map(plain.request_verdict, distinct_rows(any_dir, "predict_requests"))
     assert_same_rows(serving.validate_predict_requests(spark, any_dir), expected)
 
 

@@ -38,7 +38,7 @@ def skewed(spark) -> DataFrame:
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_too_large_to_broadcast_spreads_hot_keys(spark, as_if_large, how):
     rows, names = skewed(spark), spark.range(0, 3000, 4).selectExpr("id AS key", "string(id) AS name")
-    joined = Lookup(names, "key").attach(rows, "id", how)
+    joined = Lookup(names, "key").attach(rows, how, salt_by="id")
     assert_same_rows(joined, rows.join(names, "key", how))
     assert largest_share(joined) < 0.5
 

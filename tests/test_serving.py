@@ -88,7 +88,7 @@ def test_messy_requests_on_the_paths_for_large_data(spark, messy_dir, as_if_larg
     def answer(call: dict) -> dict:
         champion = plain.champion_at(models, call["received_at"])
         outcome = "scored" if champion and plain.is_ready(batches[champion["training_batch_id"]]) else "no_model"
-        outcome = outcome if plain.judge_request(call)["verdict"] == "valid" else "rejected"
+        outcome = outcome if plain.request_verdict(call)["verdict"] == "valid" else "rejected"
         version = champion["model_version"] if outcome == "scored" else None
         return {"request_id": call["request_id"], "outcome": outcome, "model_version": version, "scored": bool(version)}
 

@@ -85,10 +85,7 @@ def test_requests_become_jobs_on_the_batch_of_their_time(spark, any_dir, output_
 def test_a_stopped_training_registers_its_model_once(spark, folder, output_dir, stopped_before):
     with stopped_before(tables.REGISTRY):
         training.train_and_register(spark, folder, output_dir)
-    warehouse = Warehouse(spark, folder, output_dir)
-    assert not sent_events(warehouse, "model_deployed")
-    failure = by_key(warehouse.written(tables.JOB_UPDATES), "update_kind")["failed"]
-    assert "stopped by the test" in failure["error_message"]
+    assert not sent_events(Warehouse(spark, folder, output_dir), "model_deployed")
     with stopped_before(tables.JOB_UPDATES, nth=3):
         training.train_and_register(spark, folder, output_dir)
     (result,) = rows_of(training.train_and_register(spark, folder, output_dir))
@@ -116,6 +113,23 @@ def test_a_failed_training_is_recorded(spark, folder, output_dir):
     assert (job.status, job.error_message) == ("failed", "The batch holds only one class.")
 
 
+def test_a_training_that_breaks_off_fails_and_can_be_run_again(spark, folder, output_dir, monkeypatch):
+    def break_off(*_):
+        raise MemoryError("made up for the test")
+
+    def state() -> tuple:
+        (request,) = sent_events(Warehouse(spark, folder, output_dir), "training_requested")
+        job = jobs.look_up_job(spark, folder, output_dir, job_id=request["job_id"]).first()
+        return job.status, job.error_message
+
+    with monkeypatch.context() as patch, pytest.raises(TrainingError, match="broke off"):
+        patch.setattr("riskflow.plans.job_runner.fit_batches", break_off)
+        training.train_and_register(spark, folder, output_dir)
+    assert state() == ("failed", "made up for the test")
+    training.train_and_register(spark, folder, output_dir)
+    assert state() == ("completed", None)
+
+
 @pytest.mark.parametrize(
     ("job", "options"),
     [

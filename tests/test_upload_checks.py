@@ -97,7 +97,7 @@ def test_the_first_failing_check_decides(spark, tmp_path, output_dir):
 
 
 def test_verdicts(spark, folder):
-    expected = map(plain.judge_upload, input_rows(folder, "csv_uploads"))
+    expected = map(plain.upload_verdict, input_rows(folder, "csv_uploads"))
     assert_same_rows(ingestion.validate_uploads(spark, folder), expected)
 
 
@@ -114,7 +114,7 @@ def test_typed_rows(spark, folder):
         {"upload_id": file["upload_id"], "row_no": row_no}
         | {name.lower(): value(name, cell) for name, cell in zip(plain.REQUIRED, cells)}
         for file in input_rows(folder, "csv_uploads")
-        if plain.judge_upload(file)["verdict"] == "valid"
+        if plain.upload_verdict(file)["verdict"] == "valid"
         for row_no, cells in enumerate(zip(*plain.required_columns(file["csv_text"]).values()), 1)
     ]
     assert_same_rows(ingestion.parse_upload_rows(spark, folder), expected)
@@ -169,7 +169,7 @@ def test_client_report(spark, folder):
     def group(file: dict) -> tuple:
         return (file["client_id"] or "").strip(" ").replace(" ", "_"), file["received_at"].date().replace(day=1)
 
-    judged = [plain.judge_upload(file) | {"group": group(file)} for file in input_rows(folder, "csv_uploads")]
+    judged = [plain.upload_verdict(file) | {"group": group(file)} for file in input_rows(folder, "csv_uploads")]
     expected = []
     for (client, month), files in plain.grouped(judged, "group").items():
         faults = Counter(file["verdict"] for file in files if file["verdict"] != "valid")
