@@ -6,6 +6,7 @@ Every job function is a command, and its keyword-only parameters are the command
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from typing import get_args
 
@@ -82,6 +83,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
     job, save_to, shown_rows = (options.pop(name) for name in ("job", "save_to", "show"))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session()
     try:
         result = job(spark, **options)

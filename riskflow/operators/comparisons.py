@@ -60,7 +60,10 @@ def transfer_threshold(scored: DataFrame, thresholds: Sequence[float] = evaluati
 
 
 def decisions_by_type(scored: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Each model's served decisions by transaction type, with the fraud amounts caught and missed."""
+    """Each model's served decisions by transaction type, with the fraud amounts caught and missed.
+
+    Both sides of the join are large. Should one row have been scored very often, Spark's adaptive skew join splits it.
+    """
     described = transactions.select(
         "row_id", F.coalesce("type", F.lit(MISSING_TYPE)).alias("type"), finite(F.col("amount")).alias("amount")
     )

@@ -72,10 +72,12 @@ def edge_ranks(features: DataFrame, keys: Sequence[str], bin_count: int = BIN_CO
     The last edge belongs to the last bin, so its rank includes the values equal to it.
     """
     by_feature = F.posexplode(F.array(*NUMERIC_FEATURES)).alias("feature_no", "value")
-    value, edges = F.col("value"), F.expr("edges[feature_no]")
+    own_edges = F.element_at("edges", F.col("feature_no") + 1)
+    values = features.select(*keys, "label", "edges", by_feature).withColumn("edges", own_edges)
+    value, edges = F.col("value"), F.col("edges")
     below = F.array(*(F.count_if(value < F.get(edges, no)) for no in range(bin_count)))
     top = F.count_if(value <= F.element_at(edges, -1))
-    return features.select(*keys, "label", "edges", by_feature).groupBy(*keys, "feature_no").agg(
+    return values.groupBy(*keys, "feature_no").agg(
         F.count("*").alias("rows_count"),
         F.avg("label").alias("current_positive_rate"),
         F.count(value).alias("values_count"),

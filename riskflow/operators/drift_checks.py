@@ -1,6 +1,6 @@
 """Ways to bring rows and reference profiles together, by how many references a batch is compared with.
 
-``Reference`` is for one reference for all, ``compare_each`` for one per batch, ``SortedBatches`` for many per batch.
+``Reference`` is for one reference for all, ``compare_each`` for a few per batch, ``SortedBatches`` for many per batch.
 """
 
 from collections.abc import Sequence
@@ -14,8 +14,8 @@ from riskflow.operators import drift
 from riskflow.operators.drift import BIN_COUNT, PAIR
 from riskflow.operators.features import per_feature
 from riskflow.operators.joins import Lookup
-from riskflow.sources.tables import PROFILES
 
+FEW_REFERENCES = 4
 SHARD_ROWS = 20_000
 SCREEN_ROWS = 200_000
 
@@ -43,8 +43,17 @@ class Reference:
 
     def attach(self, frame: DataFrame) -> DataFrame:
         """Add the profile's columns."""
-        with_profile = frame.withColumn("profile", constant(self.profile, PROFILES.schema))
-        return with_profile.selectExpr("* EXCEPT (profile)", "profile.*")
+        value = (self.profile or {}).get
+        return frame.withColumns(
+            {
+                "reference_batch_id": F.lit(self.batch_id).cast("bigint"),
+                "reference_rows": F.lit(value("reference_rows")).cast("bigint"),
+                "reference_positive_rate": F.lit(value("reference_positive_rate")).cast("double"),
+                "means": constant(value("means"), "array<double>"),
+                "edges": constant(value("edges"), "array<array<double>>"),
+                "shares": constant(value("shares"), "array<array<double>>"),
+            }
+        )
 
     def others(self, features: DataFrame) -> DataFrame:
         """The rows of every batch but the reference."""
@@ -65,10 +74,13 @@ class Reference:
 
 
 def compare_each(features: DataFrame, pairs: DataFrame, profiles: Lookup) -> DataFrame:
-    """Feature drift for ``pairs`` of ``batch_id`` and ``reference_batch_id`` that name each batch at most once."""
-    assigned = Lookup(profiles.attach(pairs.select(*PAIR), salt_by="batch_id"), "batch_id")
-    ranks = drift.edge_ranks(assigned.attach(features, salt_by="row_id"), ["batch_id"])
-    return drift.feature_drift(assigned.attach(ranks, salt_by="feature_no"))
+    """Feature drift for distinct ``pairs`` of ``batch_id`` and ``reference_batch_id``.
+
+    The edges go to the rows, which are binned once per reference. That suits up to ``FEW_REFERENCES`` per batch.
+    """
+    edges = Lookup(profiles.attach(pairs.select(*PAIR), salt_by="batch_id").select(*PAIR, "edges"), "batch_id")
+    ranks = drift.edge_ranks(edges.attach(features, salt_by="row_id"), PAIR)
+    return drift.feature_drift(profiles.attach(ranks, salt_by="batch_id"))
 
 
 class SortedBatches:

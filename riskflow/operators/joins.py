@@ -14,7 +14,7 @@ LISTED_KEYS = 1_000
 
 
 class Lookup:
-    """A table with one row per key, computed once and measured so that joins to it can pick a safe strategy.
+    """A table with one or a few rows per key, computed once and measured so that joins to it can pick a safe strategy.
 
     Further aggregates can be ``measured`` in the same pass.
     """

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.checkpoints import checkpoint
-from riskflow.operators import drift
+from riskflow.operators import drift, drift_checks
 from riskflow.operators.drift import PAIR, VERDICT
 from riskflow.operators.drift_checks import Reference, SortedBatches
-from riskflow.operators.joins import Lookup
+from riskflow.operators.joins import GroupSizes, Lookup
 from riskflow.parallel import in_parallel
 from riskflow.plans import records
 from riskflow.sources import tables
@@ -40,15 +40,24 @@ def _profiles_for(warehouse: Warehouse, features: DataFrame, pairs: DataFrame) -
     return Lookup(warehouse.written(tables.PROFILES).join(references, "reference_batch_id"), "reference_batch_id")
 
 
+def _store_results(warehouse: Warehouse, pairs: DataFrame) -> None:
+    references_per_batch = GroupSizes.of(pairs, "batch_id")
+    if not references_per_batch.count:
+        return
+    features = records.monitored_rows(warehouse)
+    rows = records.of_batches(features, references_per_batch.frame)
+    if references_per_batch.largest <= drift_checks.FEW_REFERENCES:
+        drifts = drift_checks.compare_each(rows, pairs, _profiles_for(warehouse, features, pairs))
+    else:
+        profiles, batches = in_parallel(
+            warehouse.spark, lambda: _profiles_for(warehouse, features, pairs), lambda: SortedBatches(rows)
+        )
+        drifts = batches.compare(pairs, profiles)
+    warehouse.append(tables.DRIFT_RESULTS, drift.verdicts(drifts))
+
+
 def check_pairs(warehouse: Warehouse, pairs: DataFrame) -> Lookup:
     """The verdicts on pairs of ``batch_id`` and ``reference_batch_id``; none where rows or a profile are lacking."""
-    features = records.monitored_rows(warehouse)
     pairs = checkpoint(pairs.select(*PAIR).distinct())
-    unchecked = warehouse.unwritten(tables.DRIFT_RESULTS, pairs)
-    profiles, batches = in_parallel(
-        warehouse.spark,
-        lambda: _profiles_for(warehouse, features, unchecked),
-        lambda: SortedBatches(records.of_batches(features, unchecked)),
-    )
-    warehouse.append(tables.DRIFT_RESULTS, drift.verdicts(batches.compare(unchecked, profiles)))
+    _store_results(warehouse, warehouse.unwritten(tables.DRIFT_RESULTS, pairs))
     return Lookup(warehouse.written(tables.DRIFT_RESULTS).select(*PAIR, *VERDICT).join(pairs, PAIR), *PAIR)

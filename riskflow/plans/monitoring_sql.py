@@ -32,10 +32,12 @@ _PAIR_FEATURE = "PARTITION BY reference_batch_id, batch_id, feature"
 
 # Follows a definition of ``pairs``.
 _COMPARISONS = f"""
+paired_bins AS MATERIALIZED (
+    SELECT DISTINCT profiles.*, batch_id FROM pairs JOIN profiles USING (reference_batch_id)
+),
 counts AS (
-    SELECT profiles.*, batch_id, count(*) FILTER ({_IN_BIN}) AS current_count, avg(value) AS current_mean
-    FROM (SELECT DISTINCT reference_batch_id, batch_id FROM pairs)
-    JOIN profiles USING (reference_batch_id) JOIN feature_values USING (batch_id, feature)
+    SELECT paired_bins.*, count(*) FILTER ({_IN_BIN}) AS current_count, avg(value) AS current_mean
+    FROM paired_bins JOIN feature_values USING (batch_id, feature)
     GROUP BY ALL
 ),
 shares AS (
@@ -51,7 +53,7 @@ drifts AS (
            max(mean_value) AS reference_mean, max(current_mean) AS current_mean
     FROM shares GROUP BY reference_batch_id, batch_id, feature
 ),
-verdicts AS (
+verdicts AS MATERIALIZED (
     SELECT d.batch_id, reference_batch_id, max(own.rows_count) AS rows_count, max(psi) AS max_feature_psi,
            coalesce(list(feature ORDER BY feature) FILTER (psi >= 0.2), []) AS drifted_features,
            max(base.positive_rate) AS reference_positive_rate, max(own.positive_rate) AS current_positive_rate,

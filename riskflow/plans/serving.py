@@ -39,8 +39,9 @@ def serve_as_of_arrival(warehouse: Warehouse, raw: DataFrame, fitted: Lookup | N
     checked, size = _validate_new(warehouse, raw)
     assigned = registry.with_champion_at(checked, records.models(warehouse), "received_at", "request_id")
     assigned = assigned.withColumn("model_version", F.expr("IF(verdict = 'valid', champion.model_version, NULL)"))
-    serving = assigned.where("model_version IS NOT NULL").select("model_version", "champion.training_batch_id")
-    artifacts = model_store.load_models(warehouse, checkpoint(serving.distinct()), fitted)
+    trained_on = F.min("champion.training_batch_id").alias("training_batch_id")
+    serving = checkpoint(assigned.where("model_version IS NOT NULL").groupBy("model_version").agg(trained_on))
+    artifacts = model_store.load_models(warehouse, serving, fitted)
     matched = Lookup(artifacts.drop("model"), "model_version").attach(assigned, "left", salt_by="request_id")
     features = matched.where("preprocessor IS NOT NULL").select(
         *_REQUEST, "model_version", "preprocessor", "type", *numeric_features()

@@ -1,5 +1,6 @@
 """The tables of one platform: a read-only input folder, and an output folder that jobs add to."""
 
+import logging
 import threading
 import time
 from functools import cache, cached_property
@@ -12,6 +13,8 @@ from riskflow.checkpoints import fresh_folder
 from riskflow.frames import require_columns
 from riskflow.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 # A revision's number is the microsecond in which its write began, followed by a digit that tells its kind.
 # A snapshot holds the whole table, and so supersedes all revisions before it.
 ADDITION, SNAPSHOT = 0, 1
@@ -142,6 +145,7 @@ class Warehouse:
             laid_out = laid_out.sortWithinPartitions(*table.folders, *table.order)
         writer = laid_out.write.format(table.format).partitionBy(*table.folders).options(**_WRITE_OPTIONS)
         writer.save(self._path(table, revision))
+        log.info("Wrote %s", self._path(table, revision))
         return revision
 
     def _load(self, table: Table, revisions: list[int]) -> DataFrame:
