@@ -14,8 +14,19 @@ from riskflow.sources import tables
 from riskflow.sources.warehouse import Warehouse
 
 
-def store_profiles(warehouse: Warehouse, features: DataFrame) -> None:
-    """Store the profile of each batch in ``features``, or the features for lack of which it has none."""
+def store_profiles(warehouse: Warehouse, references: DataFrame | None = None) -> None:
+    """Store the profile of each batch that has none stored, or the features for lack of which it can't have one.
+
+    With ``references``, only the batches that it names as ``reference_batch_id`` are considered.
+    """
+    features = records.monitored_rows(warehouse)
+    if references is None and warehouse.has_written(tables.PROFILES):
+        references = features.selectExpr("batch_id AS reference_batch_id").distinct()
+    if references is not None:
+        unprofiled = warehouse.unwritten(tables.PROFILES, references).toDF("batch_id")
+        if unprofiled.isEmpty():
+            return
+        features = records.of_batches(features, unprofiled)
     outlines = checkpoint(drift.bin_edges(features))
     warehouse.insert(tables.UNPROFILED_BATCHES, outlines.where("empty_features IS NOT NULL"))
     warehouse.insert(tables.PROFILES, drift.build_profiles(features, outlines))
@@ -32,11 +43,9 @@ def stored_reference(warehouse: Warehouse, batch_id: int | None) -> Reference:
     return reference
 
 
-def _profiles_for(warehouse: Warehouse, features: DataFrame, pairs: DataFrame) -> Lookup:
+def _profiles_for(warehouse: Warehouse, pairs: DataFrame) -> Lookup:
     references = pairs.select("reference_batch_id").distinct()
-    unprofiled = warehouse.unwritten(tables.PROFILES, references).toDF("batch_id")
-    if not unprofiled.isEmpty():
-        store_profiles(warehouse, records.of_batches(features, unprofiled))
+    store_profiles(warehouse, references)
     return Lookup(warehouse.written(tables.PROFILES).join(references, "reference_batch_id"), "reference_batch_id")
 
 
@@ -44,13 +53,12 @@ def _store_results(warehouse: Warehouse, pairs: DataFrame) -> None:
     references_per_batch = GroupSizes.of(pairs, "batch_id")
     if not references_per_batch.count:
         return
-    features = records.monitored_rows(warehouse)
-    rows = records.of_batches(features, references_per_batch.frame)
+    rows = records.of_batches(records.monitored_rows(warehouse), references_per_batch.frame)
     if references_per_batch.largest <= drift_checks.FEW_REFERENCES:
-        drifts = drift_checks.compare_each(rows, pairs, _profiles_for(warehouse, features, pairs))
+        drifts = drift_checks.compare_each(rows, pairs, _profiles_for(warehouse, pairs))
     else:
         profiles, batches = in_parallel(
-            warehouse.spark, lambda: _profiles_for(warehouse, features, pairs), lambda: SortedBatches(rows)
+            warehouse.spark, lambda: _profiles_for(warehouse, pairs), lambda: SortedBatches(rows)
         )
         drifts = batches.compare(pairs, profiles)
     warehouse.append(tables.DRIFT_RESULTS, drift.verdicts(drifts))

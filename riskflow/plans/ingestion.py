@@ -36,15 +36,21 @@ def _unwritten_files(warehouse: Warehouse, table: tables.Table, files: DataFrame
     return Lookup(warehouse.unwritten(table, about), "upload_id").attach(files, salt_by="upload_id")
 
 
+def _new_files(warehouse: Warehouse, table: tables.Table, files: DataFrame) -> DataFrame:
+    """The files that no earlier run has put into a table."""
+    if not warehouse.has_written(table):
+        return files
+    return _unwritten_files(warehouse, table, files, files.select("upload_id"))
+
+
 def _decide(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """The stored decision on each file, made now if there is none yet."""
-    upload_ids = files.select("upload_id")
     is_first_run = not warehouse.has_written(tables.UPLOAD_DECISIONS)
-    undecided = files if is_first_run else _unwritten_files(warehouse, tables.UPLOAD_DECISIONS, files, upload_ids)
+    undecided = _new_files(warehouse, tables.UPLOAD_DECISIONS, files)
     verdicts = checkpoint(uploads.validate(undecided.select("*", uploads.checksum())))
     warehouse.append(tables.UPLOAD_DECISIONS, uploads.decide(verdicts, _last_batch_id(warehouse)))
     decisions = warehouse.written(tables.UPLOAD_DECISIONS)
-    return decisions if is_first_run else checkpoint(decisions.join(upload_ids, "upload_id", "left_semi"))
+    return decisions if is_first_run else checkpoint(decisions.join(files, "upload_id", "left_semi"))
 
 
 def _store_texts(warehouse: Warehouse, files: DataFrame, accepted: DataFrame) -> None:
@@ -104,17 +110,17 @@ def ingest_files(
 def validate_uploads(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every upload the verdict of the first check that it fails, and store it with a message for the sender."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    warehouse.insert(tables.UPLOAD_VERDICTS, uploads.validate(warehouse.given(tables.CSV_UPLOADS)))
+    files = _new_files(warehouse, tables.UPLOAD_VERDICTS, warehouse.given(tables.CSV_UPLOADS))
+    warehouse.append(tables.UPLOAD_VERDICTS, uploads.validate(files))
     return warehouse.written(tables.UPLOAD_VERDICTS).drop("message")
 
 
 def parse_upload_rows(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the typed rows of all valid uploads, ordered so that a read of one upload skips the rest."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    files = warehouse.given(tables.CSV_UPLOADS)
-    valid = uploads.validate(files).where("verdict = 'valid'").select("upload_id")
-    unparsed = Lookup(warehouse.unwritten(tables.UPLOAD_ROWS, valid), "upload_id").attach(files, salt_by="upload_id")
-    warehouse.append(tables.UPLOAD_ROWS, uploads.typed_rows(unparsed))
+    files = _new_files(warehouse, tables.UPLOAD_ROWS, warehouse.given(tables.CSV_UPLOADS))
+    valid = Lookup(uploads.validate(files).where("verdict = 'valid'").select("upload_id"), "upload_id")
+    warehouse.append(tables.UPLOAD_ROWS, uploads.typed_rows(valid.attach(files, salt_by="upload_id")))
     return warehouse.written(tables.UPLOAD_ROWS)
 
 

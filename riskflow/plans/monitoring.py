@@ -47,7 +47,7 @@ def _drift_from_champion(warehouse: Warehouse, bin_count: int = drift.BIN_COUNT)
 def reference_profiles(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every batch's profile for later checks to reuse, and return one row per batch and feature."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    drift_store.store_profiles(warehouse, records.monitored_rows(warehouse))
+    drift_store.store_profiles(warehouse)
     return warehouse.written(tables.PROFILES).withColumn("own", F.explode(_profile_by_feature())).selectExpr(
         "reference_batch_id AS batch_id",
         "own.feature",

@@ -58,6 +58,7 @@ def as_if_large(spark, monkeypatch):
         "joins.ROWS_PER_TASK": 20,
         "joins.LISTED_KEYS": 1,
         "medians.VALUES_PER_GROUP": 8,
+        "drift_checks.FEW_REFERENCES": 1,
         "drift_checks.SHARD_ROWS": 25,
         "registry.INLINED_REIGNS": 1,
         "rolling_reference.LOOKAHEAD": 2,

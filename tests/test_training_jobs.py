@@ -10,7 +10,7 @@ from riskflow.plans import audits, jobs, monitoring_sql, registry, training
 from riskflow.sources import tables
 from riskflow.sources.warehouse import Warehouse
 from tests import plain
-from tests.platform_data import at, batch, catalog_entry, model, write_platform
+from tests.platform_data import add_file, at, batch, catalog_entry, model, write_platform
 from tests.support import assert_same_rows, by_key, input_rows, rows_of, run_sql, sent_events
 
 
@@ -164,6 +164,21 @@ def test_the_queue_is_worked_off_with_failures_kept_apart(spark, folder, output_
     assert training.run_queued_jobs(spark, folder, output_dir).isEmpty()
 
 
+def test_a_resumed_job_stays_with_the_batch_that_it_was_fitted_on(spark, tmp_path, output_dir, stopped_before):
+    folder = write_platform(
+        tmp_path / "input",
+        batch_rows=batch(1, 50, 10) + batch(2, 90, 10),
+        batch_metadata=[catalog_entry(1)],
+        job_updates=[queued(1, dataset_version="v1")],
+    )
+    with stopped_before(tables.REGISTRY):
+        training.run_queued_jobs(spark, folder, output_dir)
+    add_file(folder, "batch_metadata", [catalog_entry(2)])
+    job = training.run_queued_jobs(spark, folder, output_dir).first()
+    assert (job.batch_id, job.train_rows) == (1, 40)
+    assert registry.look_up_model(spark, folder, output_dir).first().training_batch_id == 1
+
+
 def test_each_drifted_batch_is_retrained_once(spark, folder, output_dir, stopped_before):
     with stopped_before(tables.BROKER_MESSAGES, nth=3):
         training.retrain_on_drift(spark, folder, output_dir)
