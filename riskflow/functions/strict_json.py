@@ -5,6 +5,7 @@ string in the text first gets a mark. Values then come back as *tokens*: a marke
 anything else. An unmarked key placed after the text, which the text can't imitate, shows where the object ended.
 """
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -41,6 +42,11 @@ def token(fields: Column, name: str) -> Column:
     return fields[MARK + name]
 
 
+def token_of(value: str | float | bool) -> str:
+    """The token that a value would be read as."""
+    return MARK + value if isinstance(value, str) else json.dumps(value)
+
+
 def object_entries(text: Column) -> Column:
     """Every ``key`` with its ``token``, in written order, or null unless the text is exactly one JSON object."""
     entries = F.map_entries(_object(text, "map<string, string>"))

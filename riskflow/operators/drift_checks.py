@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskflow.checkpoints import checkpoint, checkpoint_and_measure
-from riskflow.functions.scalars import constant, count_leading
+from riskflow.checkpoints import checkpoint_and_measure
+from riskflow.functions.scalars import constant
 from riskflow.operators import drift
 from riskflow.operators.drift import BIN_COUNT, PAIR
 from riskflow.operators.features import per_feature
@@ -94,15 +94,15 @@ class SortedBatches:
         sizes = features.groupBy("batch_id").agg(F.ceil(F.count("*") / SHARD_ROWS).alias("shards"))
         self._sizes = Lookup(sizes, "batch_id")
         shard = F.pmod(F.xxhash64("row_id"), "shards").alias("shard")
-        self._shards = checkpoint(
-            self._sizes.attach(features, salt_by="row_id").groupBy("batch_id", shard).agg(
-                F.count("*").alias("size"),
-                F.sum("label").alias("frauds"),
-                F.count("label").alias("labelled"),
-                per_feature(F.sum).alias("totals"),
-                per_feature(lambda name: F.sort_array(F.collect_list(name))).alias("columns"),
-            )
+        shards = self._sizes.attach(features, salt_by="row_id").groupBy("batch_id", shard).agg(
+            F.count("*").alias("size"),
+            F.sum("label").alias("frauds"),
+            F.count("label").alias("labelled"),
+            per_feature(F.sum).alias("totals"),
+            per_feature(lambda name: F.sort_array(F.collect_list(name))).alias("columns"),
         )
+        self._shards, measured = checkpoint_and_measure(shards, longest=F.max("size"))
+        self._longest = measured["longest"] or 0
 
     @property
     def ids(self) -> DataFrame:
@@ -113,24 +113,40 @@ class SortedBatches:
         profiled = profiles.attach(pairs.select(*PAIR), salt_by="batch_id")
         sized = self._sizes.attach(profiled, salt_by="reference_batch_id")
         probes = sized.selectExpr(*PAIR, "edges", "explode(sequence(0L, shards - 1)) AS shard")
-        searches = F.posexplode(F.zip_with("edges", "columns", _search)).alias("feature_no", "part")
-        partial = probes.join(self._shards.hint("merge"), ["batch_id", "shard"]).select("*", searches)
-        ranks = partial.groupBy(*PAIR, "feature_no").agg(
-            F.expr("sum(size) AS rows_count"),
-            F.expr("try_divide(sum(frauds), sum(labelled)) AS current_positive_rate"),
-            F.expr("sum(part.present) AS values_count"),
-            F.expr("try_divide(sum(totals[feature_no]), sum(part.present)) AS current_mean"),
-            F.array_compact(F.array(*(F.sum(F.get("part.ranks", no)) for no in range(BIN_COUNT + 1)))).alias("ranks"),
+        searches = (
+            Lookup(probes, "batch_id", "shard")
+            .attach(self._shards, salt_by="shard")
+            .selectExpr("*", "posexplode_outer(edges) AS (feature_no, own_edges)")
+            .selectExpr("*", "posexplode_outer(own_edges) AS (edge_no, edge)")
+            .selectExpr("*", "columns[feature_no] AS ascending", "edge_no = size(own_edges) - 1 AS is_top")
+        )
+
+        def per_shard(value: str) -> Column:
+            return F.expr(f"sum({value}) FILTER (WHERE is_top)")
+
+        by_edge = [F.expr(f"sum(rank) FILTER (WHERE edge_no = {no})") for no in range(BIN_COUNT + 1)]
+        ranks = _with_rank(searches, self._longest).groupBy(*PAIR, "feature_no").agg(
+            per_shard("size").alias("rows_count"),
+            F.try_divide(per_shard("frauds"), per_shard("labelled")).alias("current_positive_rate"),
+            per_shard("size(ascending)").alias("values_count"),
+            F.try_divide(per_shard("totals[feature_no]"), per_shard("size(ascending)")).alias("current_mean"),
+            F.array_compact(F.array(*by_edge)).alias("ranks"),
         )
         return drift.feature_drift(profiles.attach(ranks, salt_by="batch_id"))
 
 
-def _search(edges: Column, values: Column) -> Column:
-    """The ranks of one feature's edges among a shard's sorted values."""
-    lower_edges, top = F.slice(edges, 1, F.size(edges) - 1), F.element_at(edges, -1)
-    below = F.transform(lower_edges, lambda edge: count_leading(values, lambda value: value < edge))
-    ranks = F.array_append(below, count_leading(values, lambda value: value <= top))
-    return F.struct(F.size(values).alias("present"), ranks.alias("ranks"))
+def _with_rank(searches: DataFrame, longest: int) -> DataFrame:
+    """Add the ``rank`` of each ``edge`` among up to ``longest`` values in ``ascending``, by binary search.
+
+    The steps are unrolled because Spark compiles plain columns, whereas it would interpret a loop in a lambda.
+    """
+    searches = searches.withColumn("rank", F.lit(0))
+    for bit in reversed(range(longest.bit_length())):
+        further = f"rank + {2**bit}"
+        value = f"get(ascending, {further} - 1)"
+        is_counted = f"IF(is_top, {value} <= edge, {value} < edge)"
+        searches = searches.withColumn("rank", F.expr(f"IF({is_counted}, {further}, rank)"))
+    return searches
 
 
 def screen(features: DataFrame, reference: Reference) -> DataFrame:
