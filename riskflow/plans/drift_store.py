@@ -1,4 +1,7 @@
-"""Stored profiles and drift results. Each is computed the first time that it is asked for, and reused after that."""
+"""Stored profiles and drift results. Each is computed the first time that it is asked for, and reused after that.
+
+Two jobs that ask at the same moment may both store it, so readers drop repeats.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +49,8 @@ def stored_reference(warehouse: Warehouse, batch_id: int | None) -> Reference:
 def _profiles_for(warehouse: Warehouse, pairs: DataFrame) -> Lookup:
     references = pairs.select("reference_batch_id").distinct()
     store_profiles(warehouse, references)
-    return Lookup(warehouse.written(tables.PROFILES).join(references, "reference_batch_id"), "reference_batch_id")
+    stored = warehouse.written(tables.PROFILES).join(references, "reference_batch_id")
+    return Lookup(stored.dropDuplicates(["reference_batch_id"]), "reference_batch_id")
 
 
 def _store_results(warehouse: Warehouse, pairs: DataFrame) -> None:
@@ -68,4 +72,5 @@ def check_pairs(warehouse: Warehouse, pairs: DataFrame) -> Lookup:
     """The verdicts on pairs of ``batch_id`` and ``reference_batch_id``; none where rows or a profile are lacking."""
     pairs = checkpoint(pairs.select(*PAIR).distinct())
     _store_results(warehouse, warehouse.unwritten(tables.DRIFT_RESULTS, pairs))
-    return Lookup(warehouse.written(tables.DRIFT_RESULTS).select(*PAIR, *VERDICT).join(pairs, PAIR), *PAIR)
+    stored = warehouse.written(tables.DRIFT_RESULTS).select(*PAIR, *VERDICT).join(pairs, PAIR)
+    return Lookup(stored.dropDuplicates(PAIR), *PAIR)

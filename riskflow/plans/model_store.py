@@ -26,24 +26,15 @@ def load_models(warehouse: Warehouse, models: DataFrame, fitted: Lookup | None =
     """
     wanted = models.selectExpr("model_version", "training_batch_id AS batch_id")
     folders = _folders_of(wanted)
-
-    def saved() -> DataFrame:
-        return warehouse.written(tables.MODEL_ARTIFACTS, folders).select("model_version", "preprocessor", "model")
-
-    missing, size = checkpoint_and_measure(wanted.join(saved(), "model_version", "left_anti"), versions=F.count("*"))
+    saved = _read_artifacts(warehouse, folders)
+    missing, size = checkpoint_and_measure(wanted.join(saved, "model_version", "left_anti"), versions=F.count("*"))
     if size["versions"]:
         if not fitted:
             batches = split.readiness(records.of_batches(records.transactions(warehouse), missing))
             fitted = fit_batches(warehouse, batches, Hyperparameters())
         warehouse.append(tables.MODEL_ARTIFACTS, fitted.attach(missing, salt_by="model_version"))
-
-    is_damaged = F.expr("preprocessor.medians IS NULL OR preprocessor.types IS NULL OR model.leaves IS NULL")
-    loaded, found = checkpoint_and_measure(
-        saved().join(wanted, "model_version", "left_semi"), damaged=F.min(F.when(is_damaged, F.col("model_version")))
-    )
-    if found["damaged"]:
-        raise ArtifactError(f"The preprocessor or model saved for {found['damaged']} can't be loaded.")
-    return loaded
+        saved = _read_artifacts(warehouse, folders)
+    return saved.join(wanted, "model_version", "left_semi")
 
 
 def load_champion(warehouse: Warehouse) -> Row | None:
@@ -55,6 +46,19 @@ def load_champion(warehouse: Warehouse) -> Row | None:
     return load_models(warehouse, warehouse.spark.range(1, numPartitions=1).withColumns(entry)).first()
 
 
+def _read_artifacts(warehouse: Warehouse, folders: Column | None) -> DataFrame:
+    """One record per version in the ``folders``; raises ``ArtifactError`` if any of them is damaged."""
+    stored = warehouse.written(tables.MODEL_ARTIFACTS, folders).select("model_version", "preprocessor", "model")
+    if not warehouse.has_written(tables.MODEL_ARTIFACTS):
+        return stored
+    is_damaged = F.expr("preprocessor.medians IS NULL OR preprocessor.types IS NULL OR model.leaves IS NULL")
+    located = stored.withColumn("file", F.input_file_name()).dropDuplicates(["model_version"])
+    loaded, found = checkpoint_and_measure(located, damaged=F.min(F.when(is_damaged, F.col("file"))))
+    if found["damaged"]:
+        raise ArtifactError(f"The preprocessor or model in {found['damaged']} can't be loaded.")
+    return loaded.drop("file")
+
+
 def _folders_of(models: DataFrame) -> Column | None:
     """A filter for the folders of a few versions, which saves reading every other model."""
     names = models.select(folder_name("model_version").alias("name")).orderBy("name").limit(LISTED_KEYS + 1).collect()

@@ -21,7 +21,7 @@ _PREDICTION = ("model_version", "fraud_score", "prediction")
 
 def _validate_new(warehouse: Warehouse, raw: DataFrame) -> tuple[DataFrame, int]:
     """Validate and count the requests that have no answer yet, and keep the rejected ones with their reasons."""
-    unanswered = warehouse.unwritten(tables.REQUEST_PREDICTIONS, raw.distinct())
+    unanswered = warehouse.unseen(tables.REQUEST_PREDICTIONS, raw)
     checked, size = checkpoint_and_measure(requests.validate(unanswered), requests=F.count("*"))
     warehouse.insert(tables.REJECTED_REQUESTS, checked.where("verdict != 'valid'"))
     return checked.drop("body"), size["requests"]

@@ -94,6 +94,15 @@ class Warehouse:
             return rows
         return rows.join(self.written(table).select(*table.key).distinct(), list(table.key), "left_anti")
 
+    def unseen(self, table: Table, arrivals: DataFrame) -> DataFrame:
+        """The distinct ``arrivals`` whose id is new. Of a long history, only files in their range of ids are read."""
+        if not self.has_written(table):
+            return arrivals.distinct()
+        (key,) = table.key
+        lowest, highest = arrivals.agg(F.min(key), F.max(key)).first()
+        seen = self.written(table).where(F.col(key).between(lowest, highest))
+        return arrivals.distinct().join(seen, key, "left_anti")
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Write the rows as one revision. Columns of the table that they lack are null."""
         self._write(table, rows, ADDITION)

@@ -41,10 +41,6 @@ def _messages(warehouse: Warehouse, topic: str | None = None) -> DataFrame:
     return stream.where(F.col("queue_name") == topic) if topic else stream
 
 
-def _unseen(warehouse: Warehouse, record: tables.Table, messages: DataFrame) -> DataFrame:
-    return warehouse.unwritten(record, messages.distinct())
-
-
 def _with_champion(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
     return registry.with_champion_at(messages, records.models(warehouse), "enqueued_at", "message_id")
 
@@ -61,7 +57,7 @@ def route_messages_stream(
     warehouse = Warehouse(spark, input_dir, output_dir)
 
     def route(messages: DataFrame) -> None:
-        decoded = checkpoint(events.decode(_unseen(warehouse, tables.ROUTED_EVENTS, messages)))
+        decoded = checkpoint(events.decode(warehouse.unseen(tables.ROUTED_EVENTS, messages)))
         _quarantine(warehouse, "router", decoded)
         is_usable = F.isnull("fault")
         fields = {name: F.when(is_usable, F.col(name)) for name in events.FIELDS}
@@ -79,7 +75,7 @@ def model_reload_stream(
     warehouse = Warehouse(spark, input_dir, output_dir)
 
     def reload(messages: DataFrame) -> None:
-        decoded = events.decode(_unseen(warehouse, tables.MODEL_RELOADS, messages), ["service"])
+        decoded = events.decode(warehouse.unseen(tables.MODEL_RELOADS, messages), ["service"])
         loaded_version = "IF(outcome = 'reloaded', champion.model_version, NULL) AS loaded_version"
         signals = checkpoint(_with_champion(warehouse, decoded).selectExpr("*", _RELOAD_OUTCOME, loaded_version))
         _quarantine(warehouse, "model_reload", signals)
@@ -107,7 +103,7 @@ def auto_retraining_stream(
     warehouse = Warehouse(spark, input_dir, output_dir)
 
     def decide(messages: DataFrame) -> None:
-        decoded = events.decode(_unseen(warehouse, tables.RETRAINING_DECISIONS, messages), ["batch_id"])
+        decoded = events.decode(warehouse.unseen(tables.RETRAINING_DECISIONS, messages), ["batch_id"])
         reference = "champion.training_batch_id AS reference_batch_id"
         announced = checkpoint(_with_champion(warehouse, decoded).selectExpr("*", reference))
         pairs = announced.where("batch_id != reference_batch_id")

@@ -43,12 +43,14 @@ def at(hours: float) -> datetime:
 
 
 def add_file(folder: Path | str, table: str, rows: list[dict]) -> None:
-    """Add one more file to an input table. Columns that a row lacks are null."""
+    """Add one more file to an input table, all at once as a running stream needs. Absent columns are null."""
     columns = [column.split() for column in INPUT_TABLES[table].schema.split(", ")]
     schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in columns])
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), target / f"{uuid.uuid4().hex}.parquet")
+    name = f"{uuid.uuid4().hex}.parquet"
+    pq.write_table(pa.Table.from_pylist(rows, schema), target / f"_{name}")
+    (target / f"_{name}").rename(target / name)
 
 
 def write_platform(folder: Path, **rows: list[dict]) -> str:

@@ -45,10 +45,11 @@ def test_requests_score_like_stored_rows_with_the_same_values(spark, tmp_path, o
 
     # The saved record is corrupted on purpose.
     (saved,) = Path(output_dir).glob("model_artifacts/*/version=v001/*.json")
-    saved.write_text(json.dumps(json.loads(saved.read_text()) | {"preprocessor": "garbled"}))
     saved.with_name(f".{saved.name}.crc").unlink()
-    with pytest.raises(ArtifactError, match="v001"):
-        serving.score_predict_requests(spark, folder, output_dir)
+    for text in (json.dumps(json.loads(saved.read_text()) | {"preprocessor": "garbled"}), "no JSON at all"):
+        saved.write_text(text)
+        with pytest.raises(ArtifactError, match="v001"):
+            serving.score_predict_requests(spark, folder, output_dir)
 
 
 def test_a_single_request_is_refused_clearly(spark, empty_dir):

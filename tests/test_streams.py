@@ -1,6 +1,8 @@
 """Streams give the same tables however their input is cut, and wherever they are stopped."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,9 +10,9 @@ import pytest
 from riskflow.plans import monitoring_sql
 from riskflow.sources import tables
 from riskflow.sources.warehouse import Warehouse
-from riskflow.streaming import consumers, live_tables, live_tables_sql
+from riskflow.streaming import arrivals, consumers, live_tables, live_tables_sql
 from tests import plain
-from tests.platform_data import INPUT_TABLES, add_file, write_platform
+from tests.platform_data import INPUT_TABLES, add_file, as_csv, batch, catalog_entry, model, upload, write_platform
 from tests.support import assert_same_rows, by_key, distinct_rows, input_rows, run_sql, sent_events
 
 QUEUES = ("data_ingested", "training_requested", "retraining_requested", "training_completed", "model_deployed")
@@ -137,3 +139,34 @@ def test_drifted_batches_get_one_retraining_job(spark, run_in_pieces, messy_dir,
     assert by_key(warehouse.written(tables.JOB_UPDATES), "job_id").keys() == requested.keys()
     set_aside = {row["message_id"] for row in expected if row["decision"] in ("malformed", "failed")}
     assert by_key(warehouse.written(tables.QUARANTINED_MESSAGES), "message_id").keys() == set_aside
+
+
+def test_running_streams_carry_a_new_file_through_to_a_retraining_job(spark, tmp_path, output_dir):
+    folder = write_platform(
+        tmp_path / "input",
+        batch_rows=batch(1, 200, 20),
+        batch_metadata=[catalog_entry(1)],
+        model_registry=[model(1, 1, 0.9)],
+    )
+    warehouse, deadline = Warehouse(spark, folder, output_dir), time.monotonic() + 300
+
+    def wait_for(condition) -> None:
+        while not condition():
+            assert time.monotonic() < deadline and not any(job.done() and job.result() for job in jobs)
+            time.sleep(0.5)
+
+    with ThreadPoolExecutor() as threads:
+        jobs = [
+            threads.submit(job, spark, folder, output_dir, interval="1 second")
+            for job in (arrivals.ingest_uploads_stream, consumers.auto_retraining_stream)
+        ]
+        try:
+            wait_for(lambda: len(spark.streams.active) == 2)
+            add_file(folder, "csv_uploads", [upload(1, as_csv(batch(2, 200, 80)))])
+            wait_for(lambda: sent_events(warehouse, "retraining_requested"))
+            wait_for(lambda: not any(query.status["isDataAvailable"] for query in spark.streams.active))
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert [event["batch_id"] for event in sent_events(warehouse, "retraining_requested")] == [2]
+    assert jobs[1].result().first().decision == "retrain"
