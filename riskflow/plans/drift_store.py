@@ -35,11 +35,18 @@ def store_profiles(warehouse: Warehouse, references: DataFrame | None = None) ->
     warehouse.insert(tables.PROFILES, drift.build_profiles(features, outlines))
 
 
+def find_reference(warehouse: Warehouse, batch_id: int | None) -> Reference | None:
+    """One batch as a reference, if its profile is stored already."""
+    if not warehouse.has_written(tables.PROFILES):
+        return None
+    stored = warehouse.written(tables.PROFILES).where(F.col("reference_batch_id") == batch_id).first()
+    return stored and Reference(stored.asDict())
+
+
 def stored_reference(warehouse: Warehouse, batch_id: int | None) -> Reference:
-    """One batch as a reference."""
-    if warehouse.has_written(tables.PROFILES):
-        if stored := warehouse.written(tables.PROFILES).where(F.col("reference_batch_id") == batch_id).first():
-            return Reference(stored.asDict())
+    """One batch as a reference, with its profile stored now if it wasn't before."""
+    if found := find_reference(warehouse, batch_id):
+        return found
     reference = Reference.of_batch(records.monitored_rows(warehouse), batch_id)
     if reference.profile:
         warehouse.append(tables.PROFILES, reference.attach(warehouse.spark.range(1, numPartitions=1)))

@@ -36,7 +36,10 @@ def _profile_by_feature() -> Column:
 
 
 def _champion_reference(warehouse: Warehouse, features: DataFrame, bin_count: int = drift.BIN_COUNT) -> Reference:
-    return Reference.of_batch(features, records.champion(warehouse).training_batch_id, bin_count)
+    """The champion's training batch as a reference. A stored profile saves reading its rows, if it has these bins."""
+    batch_id = records.champion(warehouse).training_batch_id
+    stored = drift_store.find_reference(warehouse, batch_id) if bin_count == drift.BIN_COUNT else None
+    return stored or Reference.of_batch(features, batch_id, bin_count)
 
 
 def _drift_from_champion(warehouse: Warehouse, bin_count: int = drift.BIN_COUNT) -> DataFrame:

@@ -11,7 +11,7 @@ from riskflow.sources import tables
 from riskflow.sources.warehouse import Warehouse
 from tests import plain
 from tests.platform_data import add_file, batch, catalog_entry, model, write_platform
-from tests.support import assert_same_rows, by_key, run_sql
+from tests.support import assert_same_rows, by_key, input_rows, run_sql
 
 
 def with_amounts(batch_id: int, amounts: list[float | None], frauds: int = 0) -> list[dict]:
@@ -62,6 +62,14 @@ def test_later_runs_profile_only_new_batches(spark, folder, output_dir):
     assert list(unprofiled) == [4] and unprofiled[4]["empty_features"].startswith("amount, ")
 
 
+def test_a_stored_profile_outlives_the_rows_that_it_was_made_from(spark, folder, tmp_path, output_dir):
+    monitoring.reference_profiles(spark, folder, output_dir)
+    remaining = [row for row in input_rows(folder, "batch_rows") if row["batch_id"] != 1]
+    expired = write_platform(tmp_path / "expired", batch_rows=remaining, model_registry=[model(1, 1, 0.9)])
+    verdicts = monitoring.drift_verdicts(spark, expired, output_dir)
+    assert_same_rows(verdicts, run_sql(folder, monitoring_sql.DRIFT_VERDICTS))
+
+
 def test_exported_documents_are_strict_json_and_written_once(spark, folder, output_dir):
     for _ in range(2):
         monitoring.export_drift_artifacts(spark, folder, output_dir)
