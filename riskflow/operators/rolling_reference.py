@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskflow.checkpoints import checkpoint, checkpoint_and_measure
+from riskflow.frames import union_all
 from riskflow.operators.drift import PAIR
 from riskflow.operators.ordered import BEFORE, Running, running
 
@@ -20,6 +21,7 @@ LOOKAHEAD = 12
 SEGMENT_BATCHES = 512
 
 _SEGMENT = ["client_id", "segment"]
+_STEP = ["batch_id", "place", "eligible"]
 
 # The reference in force before each step of a segment, and after its last.
 _PATH = """aggregate(steps, array(entry), (path, step) -> array_append(path, IF(
@@ -32,6 +34,8 @@ _PATH = """aggregate(steps, array(entry), (path, step) -> array_append(path, IF(
 
 _STEPS_TAKEN = """inline(transform(steps, (step, no) -> struct(
     step.batch_id AS batch_id,
+    step.place AS place,
+    step.eligible AS eligible,
     path[no] AS reference_batch_id,
     step.known[path[no]] AS verdict,
     path[no + 1] <=> step.batch_id AS becomes_reference
@@ -45,55 +49,48 @@ def replay(batches: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> Dat
     """
 
     def verdicts(pairs: DataFrame) -> DataFrame:
-        return checkpoint(compare(pairs).select(*PAIR, F.struct("max_feature_psi", "degraded").alias("verdict")))
+        compared = compare(pairs).select(*PAIR, F.struct("max_feature_psi", "degraded").alias("verdict"))
+        return checkpoint(compared.join(pairs.select(*PAIR, *_SEGMENT), PAIR))
 
     numbered = running(batches, ["client_id"], ["created_at", "batch_id"], place=Running.count())
     place = F.col("place")
-    segment = F.floor(place / SEGMENT_BATCHES).alias("segment")
-    feeds = checkpoint(numbered.select("client_id", "place", "batch_id", "eligible", segment))
-    ahead = feeds.where("eligible").select(
+    segment, no_entry = F.floor(place / SEGMENT_BATCHES).alias("segment"), F.lit(None).cast("bigint").alias("entry")
+    steps = checkpoint(numbered.select("client_id", segment, *_STEP, no_entry))
+    ahead = steps.where("eligible").select(
         "client_id",
         F.col("batch_id").alias("reference_batch_id"),
         F.explode(F.sequence(place + 1, place + LOOKAHEAD)).alias("place"),
     )
-    known = verdicts(ahead.join(feeds, ["client_id", "place"]))
-    entries = feeds.limit(0).selectExpr(*_SEGMENT, "batch_id AS entry")
+    known = verdicts(checkpoint(ahead.join(steps, ["client_id", "place"])))
+    is_guessed = F.expr("reference_batch_id IS NOT NULL AND verdict IS NULL")
     while True:
-        walked, open_steps = checkpoint_and_measure(
-            _walk(feeds, known, entries),
-            guessed=F.count_if("guessed"),
-            moved=F.expr("count_if(NOT entry <=> next_entry)"),
+        walked, unsettled = checkpoint_and_measure(
+            _walk(steps, known), guessed=F.count_if(is_guessed), moved=F.expr("count_if(NOT entry <=> next_entry)")
         )
-        if not any(open_steps.values()):
-            return walked.drop("segment", "entry", "next_entry", "guessed")
-        entries = walked.groupBy(*_SEGMENT).agg(F.max("next_entry").alias("entry"))
-        if open_steps["guessed"]:
-            known = known.unionByName(verdicts(walked.where("guessed")))
+        if not any(unsettled.values()):
+            return walked.select("batch_id", "client_id", "reference_batch_id", "verdict.*", "becomes_reference")
+        steps = walked.selectExpr(*_SEGMENT, *_STEP, "next_entry AS entry")
+        if unsettled["guessed"]:
+            known = known.unionByName(verdicts(walked.where(is_guessed)))
 
 
-def _walk(feeds: DataFrame, known: DataFrame, entries: DataFrame) -> DataFrame:
-    """Walk every segment from its ``entry``. An unknown verdict is guessed as the batch's most common one."""
-    by_batch = known.groupBy("batch_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("reference_batch_id", "verdict"))).alias("known"),
+def _walk(steps: DataFrame, known: DataFrame) -> DataFrame:
+    """Walk every segment from its ``entry``, and find the ``next_entry`` that the segments before it lead to.
+
+    An unknown verdict is guessed as the batch's most common one.
+    """
+    outcome = F.when(F.isnotnull("verdict"), F.struct("reference_batch_id", "verdict"))
+    by_batch = union_all([steps, known]).repartition(*_SEGMENT).groupBy(*_SEGMENT, "batch_id").agg(
+        *(F.max(name).alias(name) for name in ("place", "eligible", "entry")),
+        F.map_from_entries(F.collect_list(outcome)).alias("known"),
         F.expr("avg(int(verdict.degraded)) > 0.5 AS guess"),
     )
-    steps = F.collect_list(F.struct("place", "batch_id", "eligible", "known", "guess"))
-    in_order = F.array_sort(steps, lambda one, other: (one.place - other.place).cast("int"))
-    segments = feeds.join(by_batch, "batch_id", "left").groupBy(*_SEGMENT).agg(in_order.alias("steps"))
-    paths = checkpoint(segments.join(entries, _SEGMENT, "left").withColumn("path", F.expr(_PATH)))
+    unordered = F.collect_list(F.struct(*_STEP, "known", "guess"))
+    in_order = F.array_sort(unordered, lambda one, other: (one.place - other.place).cast("int"))
+    segments = by_batch.groupBy(*_SEGMENT).agg(in_order.alias("steps"), F.max("entry").alias("entry"))
+    paths = checkpoint(segments.withColumn("path", F.expr(_PATH)))
 
     own_exit = F.nullif(F.element_at("path", -1), "entry")
     earlier = Window.partitionBy("client_id").orderBy("segment").rowsBetween(*BEFORE)
     exits = paths.select(*_SEGMENT, F.last(own_exit, ignorenulls=True).over(earlier).alias("next_entry"))
-    walked = paths.join(exits, _SEGMENT).selectExpr(*_SEGMENT, "entry", "next_entry", _STEPS_TAKEN)
-    return walked.selectExpr(
-        "batch_id",
-        "client_id",
-        "reference_batch_id",
-        "verdict.*",
-        "becomes_reference",
-        "segment",
-        "entry",
-        "next_entry",
-        "reference_batch_id IS NOT NULL AND verdict IS NULL AS guessed",
-    )
+    return paths.join(exits, _SEGMENT).selectExpr(*_SEGMENT, "entry", "next_entry", _STEPS_TAKEN)
