@@ -1,5 +1,6 @@
 """The batch jobs. Each takes a session, an input folder and optionally an output folder, and returns its result.
 
 Jobs that share an output folder see what the others wrote there, and can be run again after a stop without harm.
+``records``, ``job_runner``, ``model_store`` and ``drift_store`` hold the steps that several jobs and streams share.
 A ``*_sql`` module beside a job's module states the same results in DuckDB's SQL, for tests to compare with.
 """
