@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BYTES_PER_CORE = 32 << 20
+
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
@@ -24,13 +26,14 @@ def with_costly_columns(frame: DataFrame, columns: Mapping[str, Column]) -> Data
 def spread(frame: DataFrame, *by: Column | str, always: Column | None = None) -> DataFrame:
     """Deal the rows out to all cores ahead of heavy per-row work.
 
-    An input of many files is spread already, so then only the rows that meet the condition ``always`` are shuffled.
+    A large source is spread already, as Spark splits it by size, so then only the rows that meet the condition
+    ``always`` are shuffled.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    # The JVM counts the files, because fetching their names would take a call for each.
-    if len(frame._jdf.inputFiles()) <= cores:
+    source = frame._jdf.queryExecution().analyzed().collectLeaves().head()
+    if source.stats().sizeInBytes() <= cores * BYTES_PER_CORE:
         return frame.repartition(cores, *by)
-    return frame if always is None else frame.where(~always).union(frame.where(always).repartition(cores, *by))
+    return frame if always is None else frame.where(~always).union(frame.where(always).repartition(*by))
 
 
 def require_columns(frame: DataFrame, required: Iterable[str], purpose: str) -> None:

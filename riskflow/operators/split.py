@@ -62,16 +62,21 @@ def readiness(transactions: DataFrame) -> DataFrame:
     return with_readiness(label_counts(transactions, "batch_id"))
 
 
+def require_valid_share(validation_share: float) -> None:
+    if not 0 < validation_share < 1:
+        raise ValueError(f"The validation share must lie strictly between 0 and 1, not {validation_share}.")
+
+
 def with_quotas(counts: DataFrame, validation_share: float = VALIDATION_SHARE) -> DataFrame:
     """From ``rows_count`` and ``frauds``, add each side's rows and frauds.
 
     Validation gets its share of the rows rounded up and its share of the frauds rounded half up, in exact arithmetic.
     """
-    if not 0 < validation_share < 1:
-        raise ValueError(f"The validation share must lie strictly between 0 and 1, not {validation_share}.")
+    require_valid_share(validation_share)
     parts, whole = Fraction(str(validation_share)).as_integer_ratio()
     return counts.selectExpr(
         "*",
+        f"double({validation_share}) AS validation_share",
         f"(CAST(rows_count AS DECIMAL(19, 0)) * {parts} + {whole - 1}) DIV {whole} AS validation_rows",
         "(CAST(2 * frauds AS DECIMAL(19, 0)) * validation_rows + rows_count) DIV (2 * rows_count) AS validation_frauds",
         "rows_count - validation_rows AS train_rows",

@@ -5,10 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskflow.checkpoints import checkpoint
+from riskflow.frames import spread
 from riskflow.functions.scalars import text_for
 from riskflow.operators import boosting, evaluation, split
 from riskflow.operators.features import TARGET, feature_frame
+from riskflow.operators.hyperparameters import Hyperparameters
 from riskflow.operators.joins import GroupSizes, Lookup, restrict
+from riskflow.operators.ordered import Running, running
 from riskflow.operators.preprocessing import fit_preprocessors, impute
 
 ALGORITHM = "boosted_trees"
@@ -18,6 +22,27 @@ class TrainingError(RuntimeError):
     """A model could not be trained on the given data."""
 
 
+@dataclass(frozen=True)
+class Recipe:
+    """How a job turns a batch into a model. With a ``row_cap``, only that many of the batch's first rows are used."""
+
+    settings: Hyperparameters = Hyperparameters()
+    validation_share: float = split.VALIDATION_SHARE
+    split_seed: int = split.SEED
+    row_cap: int | None = None
+
+    def __post_init__(self):
+        split.require_valid_share(self.validation_share)
+        if self.row_cap is not None and self.row_cap < 1:
+            raise ValueError(f"The row cap must be positive, not {self.row_cap}.")
+
+    def capped(self, transactions: DataFrame) -> DataFrame:
+        if self.row_cap is None:
+            return transactions
+        numbered = running(transactions, ["batch_id"], ["row_id"], row_no=Running.count())
+        return numbered.where(F.col("row_no") <= self.row_cap).drop("row_no")
+
+
 @dataclass(frozen=True)
 class Datasets:
     """Split and imputed ``rows``, and per ``dataset_id`` the ``sizes`` of both sides and the fitted preprocessor."""
@@ -62,20 +87,27 @@ def prepare_pooled(transactions: DataFrame) -> Datasets:
 
 
 def _prepare(features: DataFrame, sizes: GroupSizes, seed: int) -> Datasets:
-    """Medians and types are fitted on the train side alone, so nothing leaks from validation."""
-    rows = split.split_rows(features, sizes, seed)
-    fitted = fit_preprocessors(rows.where("split = 'train'"), sizes)
+    """Medians and types are fitted on the train side alone, so nothing leaks from validation.
+
+    Several passes follow, so the narrow rows are saved once rather than read and derived again for each.
+    """
+    rows = split.split_rows(checkpoint(spread(features, "row_id")), sizes, seed)
+    fitted = fit_preprocessors(rows.where("split = 'train'"), sizes).withColumn("split_seed", F.lit(seed))
     preprocessors = Lookup(fitted.join(sizes.frame, "dataset_id"), "dataset_id")
     return Datasets(impute(preprocessors.attach(rows, salt_by="row_id")), sizes, preprocessors)
 
 
 def train(datasets: Datasets, trials: boosting.Trials) -> DataFrame:
-    """One row per dataset and trial, with all that describes the fit: sizes, preprocessor, model, curve and metrics."""
+    """One row per dataset and trial, with all that describes the fit: sizes, preprocessor, model, curve and metrics.
+
+    A fit that failed has a ``fit_error`` instead of the last three.
+    """
     fits = boosting.fit(datasets.rows, datasets.sizes, trials)
     keys = ["dataset_id", "trial"]
     # A model gives a bounded number of distinct scores, however many rows it has scored.
     points = evaluation.cumulate_bounded(fits.select(*keys, F.inline("validation_counts")), keys)
     metrics = evaluation.evaluate(points, keys).select(*keys, evaluation.metrics_struct())
-    described = fits.drop("validation_counts").join(metrics, keys).join(datasets.preprocessors.frame, "dataset_id")
+    measured = fits.drop("validation_counts").join(metrics, keys, "left")
+    described = measured.join(datasets.preprocessors.frame, "dataset_id")
     settings = text_for(F.col("trial"), {trial: own.to_json() for trial, own in trials.items()})
     return described.withColumn("hyperparameters", settings)

@@ -3,6 +3,7 @@ from contextlib import contextmanager
 
 import pytest
 
+from riskflow.operators.trees import Ensemble
 from riskflow.session import build_session
 from riskflow.sources.warehouse import Warehouse
 from tests import platform_data
@@ -60,6 +61,7 @@ def as_if_large(spark, monkeypatch):
         "medians.VALUES_PER_GROUP": 8,
         "drift_checks.FEW_REFERENCES": 1,
         "drift_checks.SHARD_ROWS": 25,
+        "drift_checks.REFERENCES_PER_LANE": 3,
         "registry.INLINED_REIGNS": 1,
         "rolling_reference.LOOKAHEAD": 2,
         "rolling_reference.SEGMENT_BATCHES": 5,
@@ -94,3 +96,21 @@ def stopped_before(monkeypatch):
             yield
 
     return context
+
+
+@pytest.fixture
+def failing_fit(monkeypatch):
+    """A context in which the fit of any dataset with so many train rows raises, wherever it runs."""
+
+    @contextmanager
+    def context(train_rows: int, message: str):
+        def ensemble(settings, grid, rows, frauds):
+            if rows == train_rows:
+                raise MemoryError(message)
+            return Ensemble(settings, grid, rows, frauds)
+
+        with monkeypatch.context() as patch:
+            patch.setattr("riskflow.operators.boosting.Ensemble", ensemble)
+            yield
+
+    return context

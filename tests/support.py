@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 from collections.abc import Iterable
 from datetime import datetime
 from pathlib import Path
@@ -82,3 +83,14 @@ def pairwise_auc(scores: Iterable[float], labels: Iterable[int]) -> float:
     """ROC-AUC straight from its definition."""
     scores, labels = np.array(list(scores)), np.array(list(labels))
     return float((np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2)
+
+
+def spoil(folder: str | Path, pattern: str) -> None:
+    """Corrupt the matching files on purpose, keeping their size and time, so that any job that reads them fails."""
+    paths = list(Path(folder).glob(pattern))
+    assert paths
+    for path in paths:
+        before = path.stat()
+        path.write_bytes(b"?" * before.st_size)
+        path.with_name(f".{path.name}.crc").write_bytes(b"crc\0\0\0\2\0" + bytes(4 * (before.st_size // 512 + 1)))
+        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
