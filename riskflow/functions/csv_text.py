@@ -22,10 +22,11 @@ TRUE_TEXT = "(?i:true)"
 BOOLEAN_TEXT = "(?i:true|false)"
 
 _IN_QUOTES = r'(?:[^"]++|"")*+'
-_UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_UNQUOTED = r"[^,\r\n]*+"
 _CELL = rf'(?:"{_IN_QUOTES}"?)?+{_UNQUOTED}'
 _CLOSED_CELL = rf'(?>"{_IN_QUOTES}"|(?!")){_UNQUOTED}'
 _LINE = rf"{_CELL}(?:,{_CELL})*+"
+CLOSED_LINE = rf"{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+"
 
 # What a cell can hold.
 MISSING, NUMBER, BOOLEAN, TEXT = range(4)
@@ -37,13 +38,13 @@ def without_byte_order_mark(text: Column) -> Column:
 
 def first_line(text: Column) -> Column:
     """The first line that isn't empty; null if there is none."""
-    return non_empty(F.regexp_extract(text, rf"\A(?:\r?\n)*+({_LINE})", 1))
+    return non_empty(F.regexp_extract(text, rf"\A[\r\n]*+({_LINE})", 1))
 
 
 def lines(text: Column) -> Column:
-    """The lines that aren't empty. A quoted line break stays in its line, and an open quote runs to the end."""
-    quote_aware = F.regexp_extract_all(text, F.lit(rf"({_LINE})(?:\r?\n|\z)"), 1)
-    plain = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    """The non-empty lines, ended by CR or LF. A quoted break stays in its line; an open quote runs to the end."""
+    quote_aware = F.regexp_extract_all(text, F.lit(rf"({_LINE})(?:[\r\n]++|\z)"), 1)
+    plain = F.split(F.replace(text, F.lit("\r"), F.lit("\n")), "\n")
     return F.array_remove(F.when(text.contains('"'), quote_aware).otherwise(plain), "")
 
 
@@ -55,7 +56,7 @@ def _unquoted(cell: Column) -> Column:
 def cells(line: Column) -> Column:
     """A line's cells without their quoting; null if a quote is left open."""
     raw_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"), 1)
-    quotes_are_closed = matches(line, f"{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+")
+    quotes_are_closed = matches(line, CLOSED_LINE)
     return F.when(~line.contains('"'), F.split(line, ",")).when(quotes_are_closed, F.transform(raw_cells, _unquoted))
 
 

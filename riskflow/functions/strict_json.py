@@ -18,6 +18,7 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "colu
 
 _STRING = r'(?s)"((?:[^"\\]++|\\.?)*+"?)'
 _PLAIN_DECIMAL = r"[+-]?[0-9]++(?:\.[0-9]++)?"
+_ANY_DECIMAL = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
 def _object(text: Column, data_type: str) -> Column:
@@ -78,9 +79,14 @@ def as_identifier(value: Column) -> Column:
 
 
 def lenient_numeral(value: Column) -> Column:
-    """The spelling of a JSON number, of a boolean as 1 or 0, or of a string that holds a plain decimal; else null."""
-    is_number = matches(value, f"[-0-9].*+|{MARK}{_PLAIN_DECIMAL}")
-    return F.when(is_number, _unmarked(value)).when(value == "true", "1").when(value == "false", "0")
+    """The spelling of a JSON number, of a boolean as 1 or 0, or of a string that holds a decimal; else null."""
+    is_number = matches(value, f"[-0-9].*+|{MARK} *+{_ANY_DECIMAL} *+")
+    return F.when(is_number, F.trim(_unmarked(value))).when(value == "true", "1").when(value == "false", "0")
+
+
+def may_be_whole(value: Column) -> Column:
+    """A string spells a whole number only without an exponent, and with a point only between digits."""
+    return ~F.startswith(value, F.lit(MARK)) | matches(value, f"{MARK} *+{_PLAIN_DECIMAL} *+")
 
 
 def finite_value(numeral: Column) -> Column:

@@ -1,11 +1,12 @@
 """Scoring requests: from raw bodies to typed transactions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.frames import with_costly_columns
+from riskflow.functions import strict_json
 from riskflow.functions.scalars import names_where
-from riskflow.functions.strict_json import as_text, finite_value, lenient_numeral, object_fields, token, whole_value
+from riskflow.functions.strict_json import as_text, lenient_numeral, object_fields, token
 
 # The fields of a request, in order. Apart from the type, all are numbers.
 FIELDS = (
@@ -19,11 +20,14 @@ def validate(requests: DataFrame) -> DataFrame:
     parsed = with_costly_columns(requests.distinct(), {"fields": object_fields(F.col("body"), FIELDS)})
     fields = F.col("fields")
     numerals = F.transform(F.array(*(token(fields, name) for name in FIELDS)), lenient_numeral)
-    numbers = {
-        name: (whole_value if name in WHOLE_FIELDS else finite_value)(F.get("numerals", no))
-        for no, name in enumerate(FIELDS)
-        if name != "type"
-    }
+
+    def number(name: str) -> Column:
+        numeral = F.get("numerals", FIELDS.index(name))
+        if name in WHOLE_FIELDS:
+            return F.when(strict_json.may_be_whole(token(fields, name)), strict_json.whole_value(numeral))
+        return strict_json.finite_value(numeral)
+
+    numbers = {name: number(name) for name in FIELDS if name != "type"}
     typed = with_costly_columns(
         with_costly_columns(parsed, {"numerals": numerals}), numbers | {"type": as_text(token(fields, "type"))}
     )

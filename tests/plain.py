@@ -39,8 +39,7 @@ def read_csv(text: str) -> list[list[str] | None]:
             else:
                 cells[-1] += char
                 position += pair == '""'
-        elif char == "\n" or pair == "\r\n":
-            position += pair == "\r\n"
+        elif char in "\r\n":
             lines += [cells] if state != "new line" else []
             cells, state = [""], "new line"
         elif char == ",":
@@ -132,11 +131,13 @@ def json_identifier(value) -> int | None:
 def request_value(name: str, value):
     if name == "type":
         return value if isinstance(value, str) else None
-    if isinstance(value, str) and re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", value):
-        value = Fraction(value)
+    is_whole = name in ("step", "isFlaggedFraud")
+    spelling = r"[0-9]+(\.[0-9]+)?" if is_whole else r"([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    if isinstance(value, str) and re.fullmatch(f" *[+-]?{spelling} *", value):
+        value = Fraction(value) if is_whole else float(value)
     if not isinstance(value, (int, float, Fraction)) or not math.isfinite(value):
         return None
-    if name in ("step", "isFlaggedFraud"):
+    if is_whole:
         return int(value) if value == int(value) and -(2**63) <= value < 2**63 else None
     return float(value)
 

@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from riskflow.functions import strict_json
+from riskflow.operators import requests
 from riskflow.plans import audits, jobs_sql, registry, serving
 from riskflow.sources.warehouse import Warehouse
 from tests import plain
@@ -99,3 +100,12 @@ def test_lost_events_are_published_once(spark, any_dir, output_dir):
     topic = lost[0]["queue_name"]
     published = sent_events(Warehouse(spark, any_dir, output_dir), topic)
     assert_same_rows(published, [own["body"] for own in lost if own["queue_name"] == topic])
+
+
+def test_strings_may_spell_amounts_more_freely_than_whole_numbers(spark):
+    spellings = ["7.", ".5", "1e2", "1E2", " 7.0 ", "\t7", "1e999", "inf"]
+    bodies = [dict.fromkeys(requests.FIELDS, "1") | {name: text} for name in ("amount", "step") for text in spellings]
+    raw = spark.createDataFrame(list(enumerate(map(json.dumps, bodies))), "no int, body string")
+    checked = requests.validate(raw).orderBy("no").collect()
+    assert [row.amount for row in checked[:8]] == [7, 0.5, 100, 100, 7, None, None, None]
+    assert [row.step for row in checked[8:]] == [None, None, None, None, 7, None, None, None]

@@ -42,6 +42,7 @@ VERDICTS = [
     (with_cells(isFraud=["True", "1"], nameDest=["true", "NA"]), "bad_types", "nameDest, isFraud", 2),
     (with_cells(isFraud=["TRUE", "false"], amount=["True", ""], type=["True", "1"]), "valid", None, 2),
     (f"\ufeff\r\n{HEADER},step\r\n\r\n{ROW},x\r\n{ROW}\r\n", "valid", None, 2),
+    (f"{HEADER}\r{ROW}\r\r{ROW}", "valid", None, 2),
     (with_cells(type=['"' + 'x"",\n' * 50_000 + '"']), "valid", None, 1),
 ]
 
