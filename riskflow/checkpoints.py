@@ -37,14 +37,6 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def checkpoint_as_parquet(frame: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but into evenly sized files whose readers can skip the columns that they don't need."""
-    spark = frame.sparkSession
-    folder = fresh_folder(spark)
-    frame.hint("rebalance").write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
-
-
 def checkpoint_and_measure(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Checkpoint the rows and evaluate the given aggregates over them in the same pass."""
     observed = frame.observe("measures", *named(measures))

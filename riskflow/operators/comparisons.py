@@ -62,16 +62,17 @@ def transfer_threshold(scored: DataFrame, thresholds: Sequence[float] = evaluati
 def decisions_by_type(scored: DataFrame, transactions: DataFrame) -> DataFrame:
     """Each model's served decisions by transaction type, with the fraud amounts caught and missed.
 
-    Both sides of the join are large. Should one row have been scored very often, Spark's adaptive skew join splits it.
+    Both sides of the join are large. Scores are counted by model and row first, in case one row was scored very often.
     """
     described = transactions.select(
         "row_id", F.coalesce("type", F.lit(MISSING_TYPE)).alias("type"), finite(F.col("amount")).alias("amount")
     )
-    flagged, fraud_amount = is_flagged(F.col("score")), F.expr("IF(label = 1, amount, NULL)")
-    counts = scored.join(described, "row_id").groupBy("model_version", "type").agg(
-        *named(confusion(flagged)),
-        F.sum(F.when(flagged, fraud_amount)).alias("caught"),
-        F.sum(F.when(~flagged, fraud_amount)).alias("missed"),
+    outcomes = confusion(is_flagged(F.col("score")))
+    by_row = scored.groupBy("model_version", "row_id").agg(*named(outcomes))
+    counts = by_row.join(described, "row_id").groupBy("model_version", "type").agg(
+        *(F.sum(name).alias(name) for name in outcomes),
+        F.expr("sum(tp * amount) AS caught"),
+        F.expr("sum(fn * amount) AS missed"),
     )
     return counts.select(
         F.expr("* EXCEPT (caught, missed)"),

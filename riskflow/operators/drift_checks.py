@@ -13,11 +13,13 @@ from riskflow.functions.scalars import constant
 from riskflow.operators import drift
 from riskflow.operators.drift import BIN_COUNT, PAIR
 from riskflow.operators.features import per_feature
-from riskflow.operators.joins import Lookup
+from riskflow.operators.joins import GroupSizes, Lookup
 
 FEW_REFERENCES = 4
 SHARD_ROWS = 20_000
-SCREEN_ROWS = 200_000
+REFERENCES_PER_LANE = 2_000
+
+_SHARD = ("batch_id", "shard")
 
 
 class Reference:
@@ -110,12 +112,8 @@ class SortedBatches:
 
     def compare(self, pairs: DataFrame, profiles: Lookup) -> DataFrame:
         """Feature drift for distinct ``pairs`` of ``batch_id`` and ``reference_batch_id``, where both have rows."""
-        profiled = profiles.attach(pairs.select(*PAIR), salt_by="batch_id")
-        sized = self._sizes.attach(profiled, salt_by="reference_batch_id")
-        probes = sized.selectExpr(*PAIR, "edges", "explode(sequence(0L, shards - 1)) AS shard")
         searches = (
-            Lookup(probes, "batch_id", "shard")
-            .attach(self._shards, salt_by="shard")
+            self._meet(profiles.attach(pairs.select(*PAIR), salt_by="batch_id").select(*PAIR, "edges"))
             .selectExpr("*", "posexplode_outer(edges) AS (feature_no, own_edges)")
             .selectExpr("*", "posexplode_outer(own_edges) AS (edge_no, edge)")
             .selectExpr("*", "columns[feature_no] AS ascending", "edge_no = size(own_edges) - 1 AS is_top")
@@ -134,6 +132,22 @@ class SortedBatches:
         )
         return drift.feature_drift(profiles.attach(ranks, salt_by="batch_id"))
 
+    def _meet(self, profiled: DataFrame) -> DataFrame:
+        """Join each pair to the shards of its batch.
+
+        A batch's references are dealt into lanes of bounded size, each with its own copy of the shards, so that a batch
+        that many checks name is shared among tasks.
+        """
+        sized = self._sizes.attach(profiled, salt_by="reference_batch_id")
+        probes = Lookup(sized.selectExpr(*PAIR, "edges", "explode(sequence(0L, shards - 1)) AS shard"), *_SHARD)
+        if probes.count <= REFERENCES_PER_LANE:
+            return probes.attach(self._shards, salt_by="shard")
+        loads, lanes = GroupSizes.of(probes.frame, *_SHARD), F.ceil(F.col("rows_count") / REFERENCES_PER_LANE)
+        own_lane, every_lane = F.pmod(F.xxhash64(*PAIR), lanes), F.explode(F.sequence(F.lit(0), lanes - 1))
+        dealt = loads.attach(probes.frame, salt_by="reference_batch_id").withColumn("lane", own_lane)
+        copies = loads.attach(self._shards, salt_by="shard").withColumn("lane", every_lane)
+        return dealt.join(copies.hint("merge"), [*_SHARD, "lane"]).drop("rows_count")
+
 
 def _with_rank(searches: DataFrame, longest: int) -> DataFrame:
     """Add the ``rank`` of each ``edge`` among up to ``longest`` values in ``ascending``, by binary search.
@@ -147,32 +161,3 @@ def _with_rank(searches: DataFrame, longest: int) -> DataFrame:
         is_counted = f"IF(is_top, {value} <= edge, {value} < edge)"
         searches = searches.withColumn("rank", F.expr(f"IF({is_counted}, {further}, rank)"))
     return searches
-
-
-def screen(features: DataFrame, reference: Reference) -> DataFrame:
-    """Per batch, the exact size and fraud rate shift and an estimate of the largest PSI.
-
-    Of a large batch only about ``SCREEN_ROWS`` rows are binned, picked by a hash of their ids. If under a quarter of
-    them fall inside some feature's bins, the shares would be too uncertain and the batch is binned in full.
-    """
-    rows = reference.others(features)
-    totals = rows.groupBy("batch_id").agg(F.count("*").alias("batch_rows"), F.avg("label").alias("batch_rate"))
-    sizes = Lookup(totals, "batch_id")
-    sample = sizes.attach(rows, salt_by="row_id").where(F.pmod(F.xxhash64("row_id"), "batch_rows") < SCREEN_ROWS)
-
-    def largest_psi(binned: DataFrame) -> DataFrame:
-        by_batch = reference.compare_batches(binned).groupBy("batch_id")
-        extremes = by_batch.agg(F.max("psi").alias("psi"), F.min("inside").alias("support"))
-        return sizes.attach(extremes, salt_by="batch_id")
-
-    is_uncertain = (F.col("batch_rows") > SCREEN_ROWS) & (F.col("support") < SCREEN_ROWS / 4)
-    estimates, found = checkpoint_and_measure(largest_psi(sample), uncertain=F.count_if(is_uncertain))
-    if found["uncertain"]:
-        uncertain = Lookup(estimates.where(is_uncertain).select("batch_id"), "batch_id")
-        estimates = estimates.where(~is_uncertain).unionByName(largest_psi(uncertain.attach(rows, salt_by="row_id")))
-    return reference.attach(estimates).selectExpr(
-        "batch_id",
-        "batch_rows AS rows_count",
-        "psi AS max_psi_estimate",
-        "abs(batch_rate - reference_positive_rate) AS rate_delta_estimate",
-    )

@@ -10,6 +10,7 @@ from riskflow.operators.joins import GroupSizes
 from riskflow.operators.medians import exact_medians
 
 STATUSES = ("queued", "running", "completed", "failed")
+UPDATE_KINDS = ("queued", "task_attached", "running", "completed", "failed")
 SOFT_LIMIT_SECONDS = 25 * 60
 HARD_LIMIT_SECONDS = 30 * 60
 
@@ -58,12 +59,15 @@ def job_table(updates: DataFrame) -> DataFrame:
     return fold_updates(updates).where("created_at IS NOT NULL").drop("attempts")
 
 
-def status_updates(jobs: DataFrame, kind: Column, *fields: str, at: str | None = None) -> DataFrame:
+def status_updates(
+    jobs: DataFrame, kind: Column, *fields: str, at: str | None = None, attempt: Column | int = 0
+) -> DataFrame:
     """A log row for each job that sets the given ``fields``, stamped with the column ``at`` or the present time.
 
-    Ids rise along a job's life, so updates written in the same instant keep their order.
+    An id follows from the job, the ``attempt`` and the kind. Ids rise along a job's life, so updates written in the
+    same instant keep their order.
     """
-    stage = F.array_position(constant(STATUSES, "array<string>"), kind)
+    stage = attempt * len(UPDATE_KINDS) + F.array_position(constant(UPDATE_KINDS, "array<string>"), kind)
     return jobs.select(
         "job_id",
         *fields,

@@ -5,6 +5,7 @@ fixed point instead. Each possible reference is compared with the next few batch
 in segments of bounded length, guessing the verdicts that aren't known. The guessed pairs are compared, each segment
 learns the reference that it starts with, and the walk is repeated until it needs no guess. Every repeat settles at
 least the first open step of each feed; in practice walks that start apart soon meet, and a few repeats settle all.
+A feed that is settled takes no part in later repeats.
 """
 
 from collections.abc import Callable
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from riskflow.checkpoints import checkpoint, checkpoint_and_measure
 from riskflow.frames import union_all
 from riskflow.operators.drift import PAIR
+from riskflow.operators.joins import Lookup
 from riskflow.operators.ordered import BEFORE, Running, running
 
 LOOKAHEAD = 12
@@ -63,12 +65,16 @@ def replay(batches: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> Dat
     )
     known = verdicts(checkpoint(ahead.join(steps, ["client_id", "place"])))
     is_guessed = F.expr("reference_batch_id IS NOT NULL AND verdict IS NULL")
+    is_open, settled = is_guessed | F.expr("NOT entry <=> next_entry"), []
     while True:
-        walked, unsettled = checkpoint_and_measure(
-            _walk(steps, known), guessed=F.count_if(is_guessed), moved=F.expr("count_if(NOT entry <=> next_entry)")
-        )
-        if not any(unsettled.values()):
-            return walked.select("batch_id", "client_id", "reference_batch_id", "verdict.*", "becomes_reference")
+        measures = {"guessed": F.count_if(is_guessed), "open": F.count_if(is_open)}
+        walked, unsettled = checkpoint_and_measure(_walk(steps, known), **measures)
+        if not unsettled["open"]:
+            result = union_all([walked, *settled])
+            return result.select("batch_id", "client_id", "reference_batch_id", "verdict.*", "becomes_reference")
+        open_feeds = Lookup(walked.where(is_open).select("client_id").distinct(), "client_id")
+        settled.append(open_feeds.attach(walked, "left_anti", salt_by="batch_id"))
+        walked, known = (open_feeds.attach(frame, "left_semi", salt_by="batch_id") for frame in (walked, known))
         steps = walked.selectExpr(*_SEGMENT, *_STEP, "next_entry AS entry")
         if unsettled["guessed"]:
             known = known.unionByName(verdicts(walked.where(is_guessed)))

@@ -7,6 +7,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from riskflow.operators.boosting import MODEL_INPUTS, input_arrays
 from riskflow.operators.evaluation import is_flagged
+from riskflow.operators.joins import GroupSizes
 from riskflow.operators.preprocessing import impute, with_preprocessor
 from riskflow.operators.trees import predict
 
@@ -28,12 +29,12 @@ def score(features: DataFrame, artifact: Row) -> DataFrame:
     return _with_prediction(imputed.withColumn("fraud_score", F.arrow_udf(probabilities, "double")(*MODEL_INPUTS)))
 
 
-def score_by_version(imputed: DataFrame, artifacts: DataFrame, row_key: str, rows_count: int) -> DataFrame:
-    """Replace the model inputs of ``rows_count`` rows by the score and prediction of each row's ``model_version``.
+def score_by_version(imputed: DataFrame, artifacts: DataFrame, row_key: str, sizes: GroupSizes) -> DataFrame:
+    """Replace the model inputs by the score and prediction of each row's ``model_version``, whose ``sizes`` are known.
 
     A version's rows are dealt into shards that each meet a copy of its model, so a busy one makes no large group.
     """
-    shards = rows_count // SHARD_ROWS + 1
+    shards = F.ceil(F.col("rows_count") / SHARD_ROWS)
     schema = imputed.drop(*MODEL_INPUTS).withColumn("fraud_score", F.lit(None).cast("double")).schema
     arrow_schema = to_arrow_schema(schema)
 
@@ -42,8 +43,9 @@ def score_by_version(imputed: DataFrame, artifacts: DataFrame, row_key: str, row
         scored = rows.append_column("fraud_score", pa.array(scores, pa.float64()))
         return scored.select(arrow_schema.names).cast(arrow_schema)
 
-    sharded = imputed.withColumn("shard", F.pmod(F.xxhash64(row_key), F.lit(shards)).cast("int"))
-    every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")
-    copies = artifacts.select("model_version", "model", every_shard)
+    own_shard = F.pmod(F.xxhash64(row_key), shards).alias("shard")
+    sharded = sizes.attach(imputed, salt_by=row_key).select(*imputed.columns, own_shard)
+    every_shard = F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard")
+    copies = sizes.attach(artifacts, salt_by="model_version").select("model_version", "model", every_shard)
     grouped = sharded.groupBy("model_version", "shard").cogroup(copies.groupBy("model_version", "shard"))
     return _with_prediction(grouped.applyInArrow(score_shard, schema))

@@ -2,6 +2,8 @@
 
 Every function takes uploads with ``upload_id`` and ``csv_text``. A file is cut into lines where it is read; the costly
 work on cells happens per line, so a large file is shared among tasks, and is summed up per file by partial aggregates.
+
+For validation and parsing, a file may also come as several rows: the parts that ``as_parts`` describes.
 """
 
 from collections.abc import Sequence
@@ -44,12 +46,26 @@ MESSAGES = {
     "valid": "The file passed all checks",
 }
 
-LARGE_FILE_BYTES = 8 << 20
+LARGE_FILE_BYTES = 16 << 20
 LINES_PER_CHUNK = 1024
 
+_WHOLE_FILE = {"part_no": "0L", "lines_before": "0L", "header_line": "string(NULL)", "parts_checksum": "string(NULL)"}
+
 
-def _text() -> Column:
-    return csv_text.without_byte_order_mark(F.col("csv_text"))
+def as_parts(uploads: DataFrame) -> DataFrame:
+    """Make each whole file a single part; parts stay as they are.
+
+    A part holds whole lines. It has a ``part_no`` from 0 and the number of ``lines_before`` it, and if the file has
+    several, the file's ``header_line`` and the ``parts_checksum`` over all their checksums.
+    """
+    if "part_no" in uploads.columns:
+        return uploads
+    return uploads.selectExpr("*", *(f"{value} AS {name}" for name, value in _WHOLE_FILE.items()))
+
+
+def part_text() -> Column:
+    text = F.col("csv_text")
+    return F.when(F.col("part_no") == 0, csv_text.without_byte_order_mark(text)).otherwise(text)
 
 
 @cache
@@ -67,7 +83,8 @@ def _is_among(columns: Sequence[str]) -> Column:
 
 def _with_header(uploads: DataFrame) -> DataFrame:
     """Add ``header``, the file's column names; null if it has none that can be read."""
-    return uploads.withColumn("line", csv_text.first_line(_text())).withColumn("header", _line_cells()).drop("line")
+    line = F.coalesce("header_line", csv_text.first_line(part_text()))
+    return as_parts(uploads).withColumn("line", line).withColumn("header", _line_cells()).drop("line")
 
 
 def _lines(uploads: DataFrame, carried: Sequence[str]) -> DataFrame:
@@ -78,9 +95,10 @@ def _lines(uploads: DataFrame, carried: Sequence[str]) -> DataFrame:
         "width": F.array_size("header"),
         "places": F.transform(required, lambda name: F.array_position("header", name).cast("int") - 1),
     }
-    lines = _with_header(uploads).withColumns(layout).select(
-        "upload_id", *carried, *layout, F.posexplode(csv_text.lines(_text())).alias("row_no", "line")
-    )
+    # A part without text stands in as one line that can't be read.
+    numbered = F.posexplode(F.coalesce(csv_text.lines(part_text()), F.array(F.lit(None)))).alias("row_no", "line")
+    lines = _with_header(uploads).withColumns(layout).select("upload_id", *carried, *layout, "lines_before", numbered)
+    lines = lines.withColumn("row_no", F.col("lines_before") + F.col("row_no")).drop("lines_before")
     chunks = spread(lines, "upload_id", F.floor(F.col("row_no") / LINES_PER_CHUNK), always=F.col("is_large"))
     return with_costly_columns(chunks, {"cells": _line_cells()})
 
@@ -136,7 +154,7 @@ def validate(uploads: DataFrame) -> DataFrame:
         _columns_where("inferred_kind = 'empty'").alias("empty"),
         _columns_where("mistyped", (*NUMERIC_COLUMNS, *TEXT_COLUMNS, *FLAG_COLUMNS)).alias("mistyped"),
     )
-    envelopes = uploads.drop("csv_text")
+    envelopes = as_parts(uploads).where("part_no = 0").drop("csv_text", *_WHOLE_FILE)
     rated = envelopes.join(faults, "upload_id", "left").selectExpr(
         *envelopes.columns,
         r"""CASE

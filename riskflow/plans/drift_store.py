@@ -6,8 +6,8 @@ Two jobs that ask at the same moment may both store it, so readers drop repeats.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskflow.checkpoints import checkpoint
-from riskflow.operators import drift, drift_checks
+from riskflow.checkpoints import checkpoint, checkpoint_and_measure
+from riskflow.operators import catalog, drift, drift_checks
 from riskflow.operators.drift import PAIR, VERDICT
 from riskflow.operators.drift_checks import Reference, SortedBatches
 from riskflow.operators.joins import GroupSizes, Lookup
@@ -27,11 +27,12 @@ def store_profiles(warehouse: Warehouse, references: DataFrame | None = None) ->
         references = features.selectExpr("batch_id AS reference_batch_id").distinct()
     if references is not None:
         unprofiled = warehouse.unwritten(tables.PROFILES, references).toDF("batch_id")
-        if unprofiled.isEmpty():
+        if warehouse.has_written(tables.PROFILES) and unprofiled.isEmpty():
             return
         features = records.of_batches(features, unprofiled)
-    outlines = checkpoint(drift.bin_edges(features))
-    warehouse.insert(tables.UNPROFILED_BATCHES, outlines.where("empty_features IS NOT NULL"))
+    outlines, found = checkpoint_and_measure(drift.bin_edges(features), lacking=F.count("empty_features"))
+    if found["lacking"]:
+        warehouse.insert(tables.UNPROFILED_BATCHES, outlines.where("empty_features IS NOT NULL"))
     warehouse.insert(tables.PROFILES, drift.build_profiles(features, outlines))
 
 
@@ -61,17 +62,18 @@ def _profiles_for(warehouse: Warehouse, pairs: DataFrame) -> Lookup:
 
 
 def _store_results(warehouse: Warehouse, pairs: DataFrame) -> None:
-    references_per_batch = GroupSizes.of(pairs, "batch_id")
-    if not references_per_batch.count:
+    def arrange_rows() -> DataFrame | SortedBatches | None:
+        references_per_batch = GroupSizes.of(pairs, "batch_id")
+        if not references_per_batch.count:
+            return None
+        own = records.of_batches(records.monitored_rows(warehouse), references_per_batch.frame)
+        return own if references_per_batch.largest <= drift_checks.FEW_REFERENCES else SortedBatches(own)
+
+    profiles, rows = in_parallel(warehouse.spark, lambda: _profiles_for(warehouse, pairs), arrange_rows)
+    if rows is None:
         return
-    rows = records.of_batches(records.monitored_rows(warehouse), references_per_batch.frame)
-    if references_per_batch.largest <= drift_checks.FEW_REFERENCES:
-        drifts = drift_checks.compare_each(rows, pairs, _profiles_for(warehouse, pairs))
-    else:
-        profiles, batches = in_parallel(
-            warehouse.spark, lambda: _profiles_for(warehouse, pairs), lambda: SortedBatches(rows)
-        )
-        drifts = batches.compare(pairs, profiles)
+    is_sorted = isinstance(rows, SortedBatches)
+    drifts = rows.compare(pairs, profiles) if is_sorted else drift_checks.compare_each(rows, pairs, profiles)
     warehouse.append(tables.DRIFT_RESULTS, drift.verdicts(drifts))
 
 
@@ -81,3 +83,16 @@ def check_pairs(warehouse: Warehouse, pairs: DataFrame) -> Lookup:
     _store_results(warehouse, warehouse.unwritten(tables.DRIFT_RESULTS, pairs))
     stored = warehouse.written(tables.DRIFT_RESULTS).select(*PAIR, *VERDICT).join(pairs, PAIR)
     return Lookup(stored.dropDuplicates(PAIR), *PAIR)
+
+
+def answer_requests(warehouse: Warehouse, checks: DataFrame) -> DataFrame:
+    """Resolve and run drift checks. Each gets an ``outcome``, so a bad one doesn't stop the others."""
+    resolved = checkpoint(catalog.resolve_monitor_requests(checks, warehouse.read(tables.BATCH_METADATA)))
+    results = check_pairs(warehouse, resolved.where("refusal IS NULL"))
+    return results.attach(resolved, "left", salt_by="request_id").withColumns(
+        {
+            "outcome": F.expr("coalesce(refusal, IF(max_feature_psi IS NULL, 'failed', 'completed'))"),
+            "current_batch_id": F.col("batch_id"),
+            "degraded": drift.is_degraded(F.col("psi_threshold"), F.col("positive_rate_threshold")),
+        }
+    )

@@ -38,7 +38,7 @@ def evaluate_models(
         metrics=runs.entry_map({name: F.col(column) for name, column in evaluation.LOGGED_METRICS.items()}, "double"),
         tags=runs.entry_map({"run_name": F.lit("evaluation_run")}, "string"),
     )
-    warehouse.insert(tables.RUN_LOGS, entries)
+    warehouse.append(tables.RUN_LOGS, runs.changed_entries(entries, warehouse.written(tables.RUN_LOGS)))
     return results
 
 

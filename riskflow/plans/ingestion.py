@@ -3,32 +3,43 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskflow.checkpoints import checkpoint
+from riskflow.checkpoints import checkpoint, checkpoint_and_measure
 from riskflow.frames import spread
-from riskflow.operators import events, uploads
+from riskflow.operators import uploads
 from riskflow.operators.joins import Lookup
 from riskflow.parallel import in_parallel
+from riskflow.plans import records
 from riskflow.sources import landing, tables
 from riskflow.sources.warehouse import Warehouse
 
 
-def take_in(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """Validate, store, catalog and announce uploads, and return the decision on each.
+def take_in(warehouse: Warehouse, files: DataFrame) -> None:
+    """Validate, store, catalog and announce the uploads that no earlier run has finished.
 
-    Decisions are written first, which fixes the batch ids. Every later step adds only what its table lacks, so after a
-    stop the next run completes the same batches. A batch is catalogued after its data and announced last.
+    Decisions are written first, which fixes the batch ids. Every later step adds only what its table has lacked since
+    then, so after a stop the next run completes the same batches. A batch is catalogued after its data and announced
+    last.
     """
-    decisions = _decide(warehouse, files)
-    accepted = decisions.where("outcome = 'accepted'")
+    files = uploads.as_parts(_new_files(warehouse, tables.FINISHED_UPLOADS, files))
+    _decide(warehouse, files)
+    pending = warehouse.history(tables.UPLOAD_DECISIONS).join(files, "upload_id", "left_semi")
+    decisions, found = checkpoint_and_measure(pending, first_revision=F.min("revision"))
+    if found["first_revision"] is None:
+        return
+    recent, accepted = warehouse.since(found["first_revision"]), decisions.where("outcome = 'accepted'")
     in_parallel(
         warehouse.spark,
-        lambda: _store_texts(warehouse, files, accepted),
-        lambda: _store_rows(warehouse, files, accepted),
-        lambda: _keep_rejected(warehouse, files, decisions.where("outcome = 'rejected'")),
+        lambda: _store_texts(recent, files, accepted),
+        lambda: _store_rows(recent, files, accepted),
+        lambda: _keep_rejected(recent, files, decisions.where("outcome = 'rejected'")),
     )
-    warehouse.insert(tables.BATCH_METADATA, accepted)
-    warehouse.insert(tables.BROKER_MESSAGES, events.messages(accepted, "data_ingested"))
-    return decisions
+    recent.insert(tables.BATCH_METADATA, accepted)
+    records.publish(recent, accepted, "data_ingested")
+    recent.append(tables.FINISHED_UPLOADS, decisions)
+
+
+def decisions_on(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    return warehouse.written(tables.UPLOAD_DECISIONS).join(files, "upload_id", "left_semi")
 
 
 def _unwritten_files(warehouse: Warehouse, table: tables.Table, files: DataFrame, about: DataFrame) -> DataFrame:
@@ -43,20 +54,18 @@ def _new_files(warehouse: Warehouse, table: tables.Table, files: DataFrame) -> D
     return _unwritten_files(warehouse, table, files, files.select("upload_id"))
 
 
-def _decide(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """The stored decision on each file, made now if there is none yet."""
-    is_first_run = not warehouse.has_written(tables.UPLOAD_DECISIONS)
+def _decide(warehouse: Warehouse, files: DataFrame) -> None:
+    """Store a decision on each file that has none yet."""
     undecided = _new_files(warehouse, tables.UPLOAD_DECISIONS, files)
-    verdicts = checkpoint(uploads.validate(undecided.select("*", uploads.checksum())))
-    warehouse.append(tables.UPLOAD_DECISIONS, uploads.decide(verdicts, _last_batch_id(warehouse)))
-    decisions = warehouse.written(tables.UPLOAD_DECISIONS)
-    return decisions if is_first_run else checkpoint(decisions.join(files, "upload_id", "left_semi"))
+    verdicts = uploads.validate(undecided.withColumn("checksum", F.coalesce("parts_checksum", uploads.checksum())))
+    verdicts, last_id = in_parallel(warehouse.spark, lambda: checkpoint(verdicts), lambda: _last_batch_id(warehouse))
+    warehouse.append(tables.UPLOAD_DECISIONS, uploads.decide(verdicts, last_id))
 
 
 def _store_texts(warehouse: Warehouse, files: DataFrame, accepted: DataFrame) -> None:
     places = accepted.select("upload_id", "batch_id", "storage_path")
     unstored = _unwritten_files(warehouse, tables.RAW_FILES, files, places)
-    warehouse.append(tables.RAW_FILES, spread(unstored, "upload_id"))
+    warehouse.append(tables.RAW_FILES, spread(unstored, "upload_id", "part_no"))
 
 
 def _store_rows(warehouse: Warehouse, files: DataFrame, accepted: DataFrame) -> None:
@@ -79,17 +88,28 @@ def _last_batch_id(warehouse: Warehouse) -> int:
 
 
 def _new_batches(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    ids = take_in(warehouse, files).where("outcome = 'accepted'").select("batch_id", "upload_id")
+    ids = decisions_on(warehouse, files).where("outcome = 'accepted'").select("batch_id", "upload_id")
     catalog = warehouse.written(tables.BATCH_METADATA)
     return catalog.join(ids, "batch_id").select("upload_id", *catalog.columns)
 
 
+def _ingest_landed(warehouse: Warehouse, landed: landing.Landing) -> DataFrame:
+    if landed.bad_lines is not None:
+        warehouse.insert(tables.BAD_MANIFEST_LINES, landed.bad_lines)
+    listed = checkpoint(landed.uploads)
+    take_in(warehouse, landed.read(warehouse.unwritten(tables.FINISHED_UPLOADS, listed)))
+    return _new_batches(warehouse, listed)
+
+
 def ingest_uploads(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, landing_dir: str | None = None
 ) -> DataFrame:
     """Take in the uploads of a landing folder, or else of the ``csv_uploads`` table; returns their catalog rows."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    files = landing.read_landing(spark, landing_dir) if landing_dir else warehouse.given(tables.CSV_UPLOADS)
+    if landing_dir:
+        return _ingest_landed(warehouse, landing.list_landing(spark, landing_dir))
+    files = warehouse.given(tables.CSV_UPLOADS)
+    take_in(warehouse, files)
     return _new_batches(warehouse, files)
 
 
@@ -103,8 +123,8 @@ def ingest_files(
     dataset_version: str,
 ) -> DataFrame:
     """Take in one client's CSV file or folder of files; returns their catalog rows."""
-    files = landing.read_client_files(spark, path, client_id, dataset_version)
-    return _new_batches(Warehouse(spark, input_dir, output_dir), files)
+    landed = landing.list_client_files(spark, path, client_id, dataset_version)
+    return _ingest_landed(Warehouse(spark, input_dir, output_dir), landed)
 
 
 def validate_uploads(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,12 +1,13 @@
 """Loading saved models. A version's model and preprocessor are one record, so they can't get out of step."""
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from riskflow.checkpoints import checkpoint_and_measure
+from riskflow.checkpoints import checkpoint, checkpoint_and_measure
+from riskflow.frames import named
 from riskflow.functions.addresses import folder_name
+from riskflow.functions.scalars import constant
 from riskflow.operators import split
-from riskflow.operators.hyperparameters import Hyperparameters
 from riskflow.operators.joins import LISTED_KEYS, Lookup
 from riskflow.plans import records
 from riskflow.plans.job_runner import fit_batches
@@ -18,48 +19,68 @@ class ArtifactError(RuntimeError):
     """A saved model can't be used. Scoring without its preprocessor would give wrong answers that look right."""
 
 
-def load_models(warehouse: Warehouse, models: DataFrame, fitted: Lookup | None = None) -> DataFrame:
-    """The saved ``model`` and ``preprocessor`` of each of the distinct registered ``models``.
+class ModelStore:
+    """Loads registered models, and keeps those last loaded for as long as the same versions are asked for.
 
     A version without artifacts in the output folder is first fitted on its training batch and saved, unless ``fitted``
     already holds that fit. It is left out if the batch can't be trained on.
     """
-    wanted = models.selectExpr("model_version", "training_batch_id AS batch_id")
-    folders = _folders_of(wanted)
-    saved = _read_artifacts(warehouse, folders)
-    missing, size = checkpoint_and_measure(wanted.join(saved, "model_version", "left_anti"), versions=F.count("*"))
-    if size["versions"]:
-        if not fitted:
-            batches = split.readiness(records.of_batches(records.transactions(warehouse), missing))
-            fitted = fit_batches(warehouse, batches, Hyperparameters())
-        warehouse.append(tables.MODEL_ARTIFACTS, fitted.attach(missing, salt_by="model_version"))
-        saved = _read_artifacts(warehouse, folders)
-    return saved.join(wanted, "model_version", "left_semi")
 
+    def __init__(self, warehouse: Warehouse, fitted: Lookup | None = None):
+        self._warehouse, self._fitted = warehouse, fitted
+        self._versions, self._loaded = set(), None
 
-def load_champion(warehouse: Warehouse) -> Row | None:
-    """The champion's artifacts; ``None`` if there is no champion or it can't be fitted."""
-    champion = records.champion(warehouse)
-    if champion.model_version is None:
-        return None
-    entry = {name: F.lit(value) for name, value in champion.asDict().items()}
-    return load_models(warehouse, warehouse.spark.range(1, numPartitions=1).withColumns(entry)).first()
+    def load(self, models: DataFrame) -> DataFrame:
+        """The saved ``model`` and ``preprocessor`` of each of the distinct registered ``models``."""
+        wanted = models.selectExpr("model_version", "training_batch_id AS batch_id")
+        listed = {row.model_version for row in wanted.orderBy("model_version").limit(LISTED_KEYS + 1).collect()}
+        if len(listed) > LISTED_KEYS:
+            return self._read_or_fit(wanted, None)[0]
+        if not (listed and listed <= self._versions):
+            self._loaded, is_complete = self._read_or_fit(wanted, listed)
+            self._versions = listed if is_complete else set()
+        return self._loaded.join(wanted, "model_version", "left_semi")
 
+    def champion(self) -> Row | None:
+        """The champion's artifacts; ``None`` if there is no champion or it can't be fitted."""
+        version, batch_id = records.champion(self._warehouse)
+        if version is None:
+            return None
+        entry = {"model_version": F.lit(version), "batch_id": F.lit(batch_id).cast("bigint")}
+        wanted = self._warehouse.spark.range(1, numPartitions=1).select(*named(entry))
+        return self._read_or_fit(wanted, {version})[0].first()
 
-def _read_artifacts(warehouse: Warehouse, folders: Column | None) -> DataFrame:
-    """One record per version in the ``folders``; raises ``ArtifactError`` if any of them is damaged."""
-    stored = warehouse.written(tables.MODEL_ARTIFACTS, folders).select("model_version", "preprocessor", "model")
-    if not warehouse.has_written(tables.MODEL_ARTIFACTS):
-        return stored
-    is_damaged = F.expr("preprocessor.medians IS NULL OR preprocessor.types IS NULL OR model.leaves IS NULL")
-    located = stored.withColumn("file", F.input_file_name()).dropDuplicates(["model_version"])
-    loaded, found = checkpoint_and_measure(located, damaged=F.min(F.when(is_damaged, F.col("file"))))
-    if found["damaged"]:
-        raise ArtifactError(f"The preprocessor or model in {found['damaged']} can't be loaded.")
-    return loaded.drop("file")
+    def _read_or_fit(self, wanted: DataFrame, versions: set[str] | None) -> tuple[DataFrame, bool]:
+        """The artifacts, and whether all of the listed ``versions`` have some."""
+        saved, found = self._read(wanted, versions)
+        if versions is None or found < len(versions):
+            missing = checkpoint(wanted.join(saved, "model_version", "left_anti"))
+            rows = records.of_batches(records.transactions(self._warehouse), missing)
+            fitted = self._fitted or fit_batches(self._warehouse, split.readiness(rows))
+            artifacts = fitted.attach(missing, salt_by="model_version").where("fit_error IS NULL")
+            self._warehouse.append(tables.MODEL_ARTIFACTS, artifacts)
+            saved, found = self._read(wanted, versions)
+        return saved, versions is not None and found == len(versions)
 
+    def _read(self, wanted: DataFrame, versions: set[str] | None) -> tuple[DataFrame, int]:
+        """One record per version, and their number; raises ``ArtifactError`` if any is damaged.
 
-def _folders_of(models: DataFrame) -> Column | None:
-    """A filter for the folders of a few versions, which saves reading every other model."""
-    names = models.select(folder_name("model_version").alias("name")).orderBy("name").limit(LISTED_KEYS + 1).collect()
-    return F.col("version").isin([row.name for row in names]) if len(names) <= LISTED_KEYS else None
+        Only the folders of the ``versions`` are read. A job that stopped before claiming its version may have left a
+        record in one of them, so the latest record of the right batch counts.
+        """
+        stored = self._warehouse.history(tables.MODEL_ARTIFACTS).withColumn("file", F.col("_metadata.file_path"))
+        if not self._warehouse.has_written(tables.MODEL_ARTIFACTS):
+            return stored.select("model_version", "preprocessor", "model"), 0
+        if versions is not None:
+            folders = F.transform(constant(sorted(versions), "array<string>"), folder_name)
+            stored = stored.where(F.array_contains(folders, F.col("version")))
+        is_damaged = F.expr("preprocessor.medians IS NULL OR preprocessor.types IS NULL OR model.leaves IS NULL")
+        marked = stored.join(wanted.withColumn("is_wanted", F.lit(True)), ["model_version", "batch_id"], "left")
+        latest = marked.where(F.col("is_wanted") | is_damaged).groupBy("model_version").agg(
+            F.max_by(F.struct("preprocessor", "model", "file"), "revision").alias("record")
+        )
+        measures = {"versions": F.count("*"), "damaged": F.min(F.when(is_damaged, F.col("file")))}
+        loaded, found = checkpoint_and_measure(latest.select("model_version", "record.*"), **measures)
+        if found["damaged"]:
+            raise ArtifactError(f"The preprocessor or model in {found['damaged']} can't be loaded.")
+        return loaded.drop("file"), found["versions"]

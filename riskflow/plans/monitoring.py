@@ -1,13 +1,11 @@
 """Drift checks of stored batches and of scoring traffic."""
 
 from collections.abc import Sequence
-from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskflow.checkpoints import checkpoint
-from riskflow.frames import union_all
 from riskflow.functions.addresses import drift_result_address, profile_address
 from riskflow.functions.scalars import constant, is_true
 from riskflow.functions.times import utc_week
@@ -15,7 +13,7 @@ from riskflow.operators import catalog, drift, drift_checks, registry, requests,
 from riskflow.operators.drift import PAIR, VERDICT
 from riskflow.operators.drift_checks import Reference, SortedBatches
 from riskflow.operators.features import NUMERIC_FEATURES, numeric_features
-from riskflow.operators.joins import LISTED_KEYS
+from riskflow.operators.joins import Lookup, is_listed
 from riskflow.parallel import in_parallel
 from riskflow.plans import drift_store, records
 from riskflow.sources import tables
@@ -24,7 +22,7 @@ from riskflow.sources.warehouse import Warehouse
 PSI_GRID = (0.05, 0.1, 0.2, 0.3, 0.5)
 RATE_GRID = (0.01, 0.02, 0.05, 0.1)
 
-# The screen's thresholds lie below the real ones by more than its error.
+# The screen's thresholds lie a little below the real ones.
 SUSPECT_PSI = 0.16
 SUSPECT_RATE_DELTA = 0.045
 
@@ -115,11 +113,15 @@ def drift_threshold_grid(
 
 
 def approx_drift_screen(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Mark the batches that deserve an exact drift check, binning only a sample of each very large one."""
-    warehouse = Warehouse(spark, input_dir, output_dir)
-    features = records.monitored_rows(warehouse)
+    """Mark the batches that have drifted or come close to it.
+
+    The figures come from one scan without a join, and are exact. A sample would save no reading, and a few rows in a
+    thin bin can move the index by more than any useful bound.
+    """
     suspect = (F.col("max_psi_estimate") >= SUSPECT_PSI) | (F.col("rate_delta_estimate") >= SUSPECT_RATE_DELTA)
-    estimates = drift_checks.screen(features, _champion_reference(warehouse, features))
+    estimates = drift_verdicts(spark, input_dir, output_dir).selectExpr(
+        "batch_id", "rows_count", "max_feature_psi AS max_psi_estimate", "positive_rate_delta AS rate_delta_estimate"
+    )
     return estimates.withColumn("suspect", is_true(suspect))
 
 
@@ -169,11 +171,8 @@ def drift_matrix(spark: SparkSession, input_dir: str, output_dir: str | None = N
     profiles, batches = in_parallel(
         spark, lambda: drift.profile_batches(records.of_batches(features, trained_on)), lambda: SortedBatches(features)
     )
-    reference_ids = (row[0] for row in profiles.frame.select("reference_batch_id").toLocalIterator())
-    pairs = union_all(
-        batches.ids.withColumn("reference_batch_id", F.explode(constant(ids, "array<bigint>")))
-        for ids in list(batched(reference_ids, LISTED_KEYS)) or [()]
-    )
+    references = Lookup(profiles.frame.selectExpr("reference_batch_id", "TRUE AS listed"), "listed")
+    pairs = references.attach(batches.ids.withColumn("listed", F.isnotnull("batch_id")), salt_by="batch_id")
     results = drift.verdicts(batches.compare(pairs.where("batch_id != reference_batch_id"), profiles))
     by_closeness = Window.partitionBy("batch_id").orderBy(F.round("max_feature_psi", 9), "reference_batch_id")
     is_closest = F.row_number().over(by_closeness) == 1
@@ -227,24 +226,12 @@ def export_drift_artifacts(spark: SparkSession, input_dir: str, output_dir: str
     )
 
 
-def _answer(warehouse: Warehouse, checks: DataFrame) -> DataFrame:
-    """Resolve and run drift checks. Each gets an ``outcome``, so a bad one doesn't stop the others."""
-    resolved = checkpoint(catalog.resolve_monitor_requests(checks, warehouse.read(tables.BATCH_METADATA)))
-    results = drift_store.check_pairs(warehouse, resolved.where("refusal IS NULL"))
-    return results.attach(resolved, "left", salt_by="request_id").withColumns(
-        {
-            "outcome": F.expr("coalesce(refusal, IF(max_feature_psi IS NULL, 'failed', 'completed'))"),
-            "current_batch_id": F.col("batch_id"),
-            "degraded": drift.is_degraded(F.col("psi_threshold"), F.col("positive_rate_threshold")),
-        }
-    )
-
-
 def run_monitor_requests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer every requested drift check as of the time that it was asked for, storing profiles and results."""
     warehouse = Warehouse(spark, input_dir, output_dir)
     checks = warehouse.given(tables.WORK_REQUESTS).where("request_kind = 'monitor'").drop("notes")
-    warehouse.append(tables.MONITOR_ANSWERS, _answer(warehouse, warehouse.unwritten(tables.MONITOR_ANSWERS, checks)))
+    answers = drift_store.answer_requests(warehouse, warehouse.unwritten(tables.MONITOR_ANSWERS, checks))
+    warehouse.append(tables.MONITOR_ANSWERS, answers)
     return warehouse.written(tables.MONITOR_ANSWERS).select("request_id", "outcome", "current_batch_id", *VERDICT)
 
 
@@ -253,26 +240,72 @@ def monitor_batch(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    reference_batch_id: int,
-    batch_id: int | None = None,
+    reference_batch_id: int | None = None,
+    current_batch_id: int | None = None,
     dataset_version: str | None = None,
     psi_threshold: float = drift.PSI_THRESHOLD,
-    rate_threshold: float = drift.RATE_THRESHOLD,
+    positive_rate_threshold: float = drift.RATE_THRESHOLD,
 ) -> DataFrame:
-    """Check one batch against a reference batch, storing the profile and the result.
+    """Check one batch against a reference batch, feature by feature, storing the profile and the result.
 
-    The batch is ``batch_id``, else the newest of ``dataset_version``, else the newest of the reference's version.
+    The reference defaults to the largest catalogued batch that has a profile. The current batch defaults to the newest
+    of ``dataset_version``, else to the largest other one. A named batch that is unknown raises ``LookupError``, and one
+    that can't be compared raises ``ValueError``.
     """
-    check = spark.range(1, numPartitions=1).withColumns(
-        {
-            "request_id": F.col("id"),
-            "requested_at": F.current_timestamp(),
-            "reference_batch_id": F.lit(reference_batch_id).cast("bigint"),
-            "batch_id": F.lit(batch_id).cast("bigint"),
-            "dataset_version": F.lit(dataset_version).cast("string"),
-            "psi_threshold": F.lit(float(psi_threshold)),
-            "positive_rate_threshold": F.lit(float(rate_threshold)),
-        }
+    warehouse = Warehouse(spark, input_dir, output_dir)
+    features, batches = records.monitored_rows(warehouse), warehouse.read(tables.BATCH_METADATA)
+    if current_batch_id is None and dataset_version is not None:
+        if (current_batch_id := catalog.newest_batch_id(batches, dataset_version)) is None:
+            raise LookupError(f"No uploaded batch has dataset version {dataset_version!r}.")
+    reference_id, current_id = _choose_pair(features, batches, reference_batch_id, current_batch_id)
+    asked = {"psi_threshold": F.lit(psi_threshold), "positive_rate_threshold": F.lit(positive_rate_threshold)}
+    if None not in (reference_id, current_id):
+        reference = drift_store.stored_reference(warehouse, reference_id)
+        drifts = reference.compare_batches(features.where(F.col("batch_id") == current_id))
+        versions = batches.selectExpr("batch_id AS reference_batch_id", "dataset_version")
+        result = drift.verdicts(drifts, psi_threshold, positive_rate_threshold).join(versions, "reference_batch_id")
+        warehouse.insert(tables.MONITOR_REPORTS, result.withColumns(asked))
+    report = warehouse.written(tables.MONITOR_REPORTS)
+    for name, value in (asked | {"reference_batch_id": reference_id, "batch_id": current_id}).items():
+        report = report.where(F.col(name) == value)
+    return report.selectExpr(
+        "reference_batch_id",
+        "batch_id AS current_batch_id",
+        "dataset_version",
+        "inline(feature_results)",
+        "rows_count",
+        "max_feature_psi",
+        "reference_positive_rate",
+        "current_positive_rate",
+        "positive_rate_delta",
+        "degraded",
     )
-    answer = _answer(Warehouse(spark, input_dir, output_dir), check)
-    return answer.select("outcome", "reference_batch_id", "current_batch_id", *VERDICT)
+
+
+def _choose_pair(
+    features: DataFrame, batches: DataFrame, reference_id: int | None, current_id: int | None
+) -> tuple[int | None, int | None]:
+    """Check the named batches, and take the largest suitable one for each that isn't named."""
+    named = [batch_id for batch_id in (reference_id, current_id) if batch_id is not None]
+    if len(named) == 2:
+        if reference_id == current_id:
+            raise ValueError(f"Batch {reference_id} can't be checked against itself.")
+        features, batches = (frame.where(is_listed("batch_id", named)) for frame in (features, batches))
+    outlines = drift.bin_edges(features).select("batch_id", "reference_rows", "empty_features")
+    outlines = checkpoint(batches.select("batch_id").join(outlines, "batch_id", "left"))
+    for batch_id in named:
+        if (found := outlines.where(F.col("batch_id") == batch_id).first()) is None:
+            raise LookupError(f"Batch {batch_id} is not in the catalog.")
+        if not found.reference_rows:
+            raise ValueError(f"Batch {batch_id} has no rows.")
+        if batch_id == reference_id and found.empty_features:
+            raise ValueError(f"Batch {batch_id} has no profile, as it lacks values of: {found.empty_features}.")
+
+    def largest(candidates: DataFrame, other_than: int | None) -> int | None:
+        others = candidates.where((F.col("reference_rows") > 0) & ~F.col("batch_id").eqNullSafe(other_than))
+        first = others.orderBy(F.desc("reference_rows"), "batch_id").first()
+        return first and first.batch_id
+
+    if reference_id is None:
+        reference_id = largest(outlines.where("empty_features IS NULL"), current_id)
+    return reference_id, largest(outlines, reference_id) if current_id is None else current_id

@@ -1,11 +1,11 @@
-"""Views over the warehouse that many jobs start from."""
+"""Views over the warehouse that many jobs start from, and the publishing of events."""
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskflow.frames import union_all
 from riskflow.functions import addresses
-from riskflow.operators import drift, jobs, registry
+from riskflow.operators import drift, events, jobs, registry
 from riskflow.operators.joins import restrict
 from riskflow.operators.uploads import MONITORING_COLUMNS, TRAINING_COLUMNS
 from riskflow.sources import tables
@@ -62,11 +62,8 @@ def stored_objects(warehouse: Warehouse) -> DataFrame:
     """The object store's listing, with the raw files and artifacts in the output folder under their addresses."""
 
     def listing(table: tables.Table, path: Column, content: Column) -> DataFrame:
-        return warehouse.written(table).select(
-            addresses.key_of(path).alias("object_key"),
-            addresses.bucket_of(path).alias("bucket_name"),
-            F.octet_length(content).alias("size_bytes"),
-        )
+        address = [addresses.key_of(path).alias("object_key"), addresses.bucket_of(path).alias("bucket_name")]
+        return warehouse.written(table).groupBy(*address).agg(F.sum(F.octet_length(content)).alias("size_bytes"))
 
     parts = [warehouse.given(tables.STORED_OBJECTS)]
     if warehouse.has_written(tables.RAW_FILES):
@@ -76,3 +73,8 @@ def stored_objects(warehouse: Warehouse) -> DataFrame:
             path = addresses.model_address("model_version", name)
             parts.append(listing(tables.MODEL_ARTIFACTS, path, F.to_json(part)))
     return union_all(parts)
+
+
+def publish(warehouse: Warehouse, subjects: DataFrame, topic: str, at: str | None = None) -> None:
+    """Send a message about each of the ``subjects``, unless the topic has it already."""
+    warehouse.insert(tables.BROKER_MESSAGES, events.messages(subjects, topic, at=at), F.col("topic") == topic)

@@ -12,8 +12,8 @@ from riskflow.sources.warehouse import Warehouse
 
 
 def taken_versions(warehouse: Warehouse) -> DataFrame:
-    """The versions and runs that are registered, or claimed by the artifacts of a job that hasn't finished yet."""
-    owners = (records.models(warehouse), warehouse.written(tables.MODEL_ARTIFACTS))
+    """The versions and runs that are registered, or claimed by the saved model of a job that hasn't finished yet."""
+    owners = (records.models(warehouse), warehouse.written(tables.MODEL_SUMMARIES))
     return union_all(owner.select("model_version", "run_id") for owner in owners)
 
 
@@ -38,13 +38,23 @@ def register(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
             "is_new": F.lit(True),
         }
     )
-    warehouse.upsert(tables.REGISTRY, registry.with_status(union_all([known, additions]).select(*known.columns)))
+    warehouse.append(tables.REGISTRY, _status_changes(warehouse, union_all([known, additions]).select(*known.columns)))
     stored = warehouse.written(tables.REGISTRY)
     promoted = stored.where("is_new AND status != 'validated'").withColumn("service", F.lit(events.SCORING_SERVICE))
-    warehouse.insert(tables.BROKER_MESSAGES, events.messages(promoted, "model_deployed"))
+    records.publish(warehouse, promoted, "model_deployed")
     return stored
 
 
+def _status_changes(warehouse: Warehouse, models: DataFrame) -> DataFrame:
+    """The models that aren't stored yet, and the stored ones whose status they change.
+
+    A model that lost once can neither win later nor hold another off, so newcomers are ranked only among champions.
+    """
+    champions = warehouse.written(tables.REGISTRY).where("status != 'validated'").withColumnRenamed("status", "before")
+    contenders = union_all([warehouse.unwritten(tables.REGISTRY, models), champions])
+    return registry.with_status(contenders).where("NOT status <=> before")
+
+
 def register_finished_runs(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give a version to every evaluated run that the registry lacks, moving the champion if one beats it."""
     warehouse = Warehouse(spark, input_dir, output_dir)

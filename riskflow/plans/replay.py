@@ -5,15 +5,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskflow.checkpoints import checkpoint
+from riskflow.checkpoints import checkpoint, checkpoint_and_measure
 from riskflow.frames import union_all
 from riskflow.operators import drift, registry, split
 from riskflow.operators.drift import PAIR
 from riskflow.operators.drift_checks import SortedBatches
-from riskflow.operators.hyperparameters import Hyperparameters
 from riskflow.operators.joins import Lookup
 from riskflow.parallel import in_parallel
 from riskflow.plans import ingestion, job_runner, records, serving
+from riskflow.plans.model_store import ModelStore
 from riskflow.sources import tables
 from riskflow.sources.warehouse import Warehouse
 
@@ -30,54 +30,66 @@ def closed_loop_replay(spark: SparkSession, input_dir: str, output_dir: str | No
     scored by the champion of their time. The output folder ends up as the platform would have left it.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    uploads = ingestion.take_in(warehouse, warehouse.given(tables.CSV_UPLOADS))
+    files = warehouse.given(tables.CSV_UPLOADS)
+    ingestion.take_in(warehouse, files)
+    uploads = checkpoint(ingestion.decisions_on(warehouse, files))
     arrivals = uploads.where("outcome = 'accepted'").selectExpr("batch_id", "created_at AS arrived_at")
     recorded = registry.promotions(warehouse.given(tables.MODEL_REGISTRY), "model_path")
     recorded = recorded.drop("registration_no", "metric_to_beat", "registrations", "promoted", "status")
 
-    # A model depends on its batch alone, so all that the loop could ask for are fitted side by side, once.
-    involved = arrivals.select("batch_id").union(recorded.select("training_batch_id"))
-    rows = records.of_batches(records.transactions(warehouse), involved)
+    champion_batches = recorded.selectExpr("training_batch_id AS batch_id")
+    rows = records.of_batches(records.transactions(warehouse), arrivals.select("batch_id").union(champion_batches))
     features = drift.monitored_features(rows)
-    fitted, profiles, batches = in_parallel(
+    ready, profiles, batches = in_parallel(
         spark,
-        lambda: job_runner.fit_batches(warehouse, split.readiness(rows), Hyperparameters()),
+        lambda: checkpoint(split.readiness(rows).where("verdict = 'ready'")),
         lambda: drift.profile_batches(features),
         lambda: SortedBatches(features),
     )
-    checks = _settle_checks(arrivals, recorded, fitted, lambda pairs: drift.verdicts(batches.compare(pairs, profiles)))
 
+    def fit(needed: DataFrame, earlier: Lookup | None) -> Lookup:
+        """A model depends on its batch alone, so each is fitted once, in the first pass that asks for it."""
+        wanted = ready.join(needed.select("batch_id").union(champion_batches), "batch_id", "left_semi")
+        if earlier is None:
+            return job_runner.fit_batches(warehouse, wanted)
+        if (more := wanted.join(earlier.frame, "batch_id", "left_anti")).isEmpty():
+            return earlier
+        return Lookup(earlier.frame.unionByName(job_runner.fit_batches(warehouse, more).frame), "batch_id")
+
+    checks, fitted = _settle(arrivals, recorded, lambda pairs: drift.verdicts(batches.compare(pairs, profiles)), fit)
     warehouse.insert(tables.DRIFT_RESULTS, checks.where("degraded IS NOT NULL"))
     jobs = job_runner.queue_retraining(warehouse, checks.where(_NEEDS_MODEL))
     jobs = jobs.join(arrivals.selectExpr("batch_id", _REGISTERED_AT), "batch_id")
-    trained = job_runner.run_jobs(warehouse, jobs, Hyperparameters(), fitted)
-    serving.serve_as_of_arrival(warehouse, warehouse.given(tables.PREDICT_REQUESTS), fitted)
+    trained = job_runner.run_jobs(warehouse, jobs, fitted=fitted)
+    serving.serve_as_of_arrival(warehouse, warehouse.given(tables.PREDICT_REQUESTS), ModelStore(warehouse, fitted))
     return _history(uploads, checks, trained, warehouse.written(tables.REQUEST_PREDICTIONS))
 
 
-def _settle_checks(
-    arrivals: DataFrame, recorded: DataFrame, fitted: Lookup, compare: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Each arrival's drift result against the champion of its time.
+def _settle(arrivals: DataFrame, recorded: DataFrame, compare: Callable, fit: Callable) -> tuple[DataFrame, Lookup]:
+    """Each arrival's drift result against the champion of its time, and the models that these call for.
 
-    A promotion changes the reference of later arrivals, and so which of them are retrained. All arrivals are checked at
-    once, again and again, until the references stay the same. Nothing affects the past, so each pass gets at least one
-    more promotion right, and promotions are few.
+    A promotion changes the reference of later arrivals, and so which of them are retrained. Each pass checks the
+    arrivals whose reference has changed, until none has. Nothing affects the past, so each pass gets at least one more
+    promotion right, and promotions are few.
     """
 
-    def references(retrained_on: DataFrame) -> DataFrame:
-        retrained = fitted.attach(retrained_on.select("batch_id", "arrived_at"), salt_by="batch_id").selectExpr(
-            "batch_id AS model_id", "batch_id AS training_batch_id", "metrics.roc_auc AS primary_metric", _REGISTERED_AT
-        )
-        assigned = registry.with_champion_at(arrivals, union_all([recorded, retrained]), "arrived_at", "batch_id")
+    def references(models: DataFrame) -> DataFrame:
+        assigned = registry.with_champion_at(arrivals, models, "arrived_at", "batch_id")
         return assigned.selectExpr("batch_id", "arrived_at", "champion.training_batch_id AS reference_batch_id")
 
-    pairs = references(retrained_on=arrivals)
+    changed, settled, fitted = references(recorded), [], None
     while True:
-        checks = checkpoint(pairs.join(compare(pairs), PAIR, "left"))
-        previous, pairs = pairs, references(retrained_on=checks.where(_NEEDS_MODEL))
-        if pairs.subtract(previous).isEmpty():
-            return checks
+        checks = checkpoint(union_all([changed.join(compare(changed), PAIR, "left"), *settled]))
+        needed = checks.where(_NEEDS_MODEL).select("batch_id", "arrived_at")
+        fitted = fit(needed, fitted)
+        retrained = fitted.attach(needed, salt_by="batch_id").where("fit_error IS NULL").selectExpr(
+            "batch_id AS model_id", "batch_id AS training_batch_id", "metrics.roc_auc AS primary_metric", _REGISTERED_AT
+        )
+        pairs = references(union_all([recorded, retrained]))
+        changed, found = checkpoint_and_measure(pairs.subtract(checks.select(*pairs.columns)), arrivals=F.count("*"))
+        if not found["arrivals"]:
+            return checks, fitted
+        settled = [checks.join(changed, "batch_id", "left_anti")]
 
 
 def _history(uploads: DataFrame, checks: DataFrame, trained: DataFrame, answers: DataFrame) -> DataFrame:

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskflow.checkpoints import checkpoint, checkpoint_and_measure
+from riskflow.checkpoints import checkpoint_and_measure
 from riskflow.frames import union_all
 from riskflow.functions.addresses import folder_name
 from riskflow.operators import preprocessing, registry, requests, scoring
 from riskflow.operators.boosting import MODEL_INPUTS
 from riskflow.operators.features import feature_frame, numeric_features
-from riskflow.operators.joins import Lookup
+from riskflow.operators.joins import GroupSizes, Lookup
 from riskflow.parallel import in_parallel
-from riskflow.plans import model_store, records
+from riskflow.plans import records
+from riskflow.plans.model_store import ModelStore
 from riskflow.sources import tables
 from riskflow.sources.warehouse import Warehouse
 
@@ -19,12 +20,13 @@ _REQUEST = ("request_id", "received_at")
 _PREDICTION = ("model_version", "fraud_score", "prediction")
 
 
-def _validate_new(warehouse: Warehouse, raw: DataFrame) -> tuple[DataFrame, int]:
-    """Validate and count the requests that have no answer yet, and keep the rejected ones with their reasons."""
-    unanswered = warehouse.unseen(tables.REQUEST_PREDICTIONS, raw)
-    checked, size = checkpoint_and_measure(requests.validate(unanswered), requests=F.count("*"))
-    warehouse.insert(tables.REJECTED_REQUESTS, checked.where("verdict != 'valid'"))
-    return checked.drop("body"), size["requests"]
+def _validate_new(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+    """Validate the requests that have no answer yet, and keep the rejected ones with their reasons."""
+    unanswered, is_rejected = warehouse.unseen(tables.REQUEST_PREDICTIONS, raw), F.col("verdict") != "valid"
+    checked, found = checkpoint_and_measure(requests.validate(unanswered), rejected=F.count_if(is_rejected))
+    if found["rejected"]:
+        warehouse.insert(tables.REJECTED_REQUESTS, checked.where(is_rejected))
+    return checked.drop("body")
 
 
 def _write_answers(warehouse: Warehouse, unscored: DataFrame, scored: DataFrame | None = None) -> None:
@@ -34,20 +36,21 @@ def _write_answers(warehouse: Warehouse, unscored: DataFrame, scored: DataFrame
     warehouse.append(tables.REQUEST_PREDICTIONS, union_all(answers))
 
 
-def serve_as_of_arrival(warehouse: Warehouse, raw: DataFrame, fitted: Lookup | None = None) -> None:
+def serve_as_of_arrival(warehouse: Warehouse, raw: DataFrame, store: ModelStore) -> None:
     """Answer each new request with the model that was champion when it was received."""
-    checked, size = _validate_new(warehouse, raw)
+    checked = _validate_new(warehouse, raw)
     assigned = registry.with_champion_at(checked, records.models(warehouse), "received_at", "request_id")
     assigned = assigned.withColumn("model_version", F.expr("IF(verdict = 'valid', champion.model_version, NULL)"))
-    trained_on = F.min("champion.training_batch_id").alias("training_batch_id")
-    serving = checkpoint(assigned.where("model_version IS NOT NULL").groupBy("model_version").agg(trained_on))
-    artifacts = model_store.load_models(warehouse, serving, fitted)
+    loads = [F.min("champion.training_batch_id").alias("training_batch_id"), F.count("*").alias("rows_count")]
+    by_version = assigned.where("model_version IS NOT NULL").groupBy("model_version")
+    serving = GroupSizes(by_version.agg(*loads), "model_version")
+    artifacts = store.load(serving.frame)
     matched = Lookup(artifacts.drop("model"), "model_version").attach(assigned, "left", salt_by="request_id")
     features = matched.where("preprocessor IS NOT NULL").select(
         *_REQUEST, "model_version", "preprocessor", "type", *numeric_features()
     )
     inputs = preprocessing.impute(features).select(*_REQUEST, "model_version", *MODEL_INPUTS)
-    scored = scoring.score_by_version(inputs, artifacts, "request_id", size)
+    scored = scoring.score_by_version(inputs, artifacts, "request_id", serving)
     _write_answers(warehouse, matched.where("preprocessor IS NULL"), scored)
 
 
@@ -60,9 +63,9 @@ def validate_predict_requests(spark: SparkSession, input_dir: str, output_dir: s
 def score_predict_requests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer every scoring request with the present champion, loaded from its saved artifacts."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    artifact, (checked, _) = in_parallel(
+    artifact, checked = in_parallel(
         spark,
-        lambda: model_store.load_champion(warehouse),
+        lambda: ModelStore(warehouse).champion(),
         lambda: _validate_new(warehouse, warehouse.given(tables.PREDICT_REQUESTS)),
     )
     if artifact:
@@ -83,7 +86,7 @@ def score_transaction(spark: SparkSession, input_dir: str, output_dir: str | Non
     if fault := checked.where("verdict != 'valid'").first():
         problem = f"has bad fields: {fault.bad_fields}" if fault.bad_fields else "is not a JSON object"
         raise ValueError(f"The request {problem}.")
-    artifact = model_store.load_champion(Warehouse(spark, input_dir, output_dir))
+    artifact = ModelStore(Warehouse(spark, input_dir, output_dir)).champion()
     if not artifact:
         raise LookupError("There is no model to score with.")
     scored = scoring.score(checked.select("type", *numeric_features()), artifact)
@@ -91,15 +94,18 @@ def score_transaction(spark: SparkSession, input_dir: str, output_dir: str | Non
 
 
 def score_stored_batches(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score every stored transaction with the champion, without a shuffle, replacing its earlier predictions.
+    """Score every stored transaction with the champion, replacing its earlier predictions.
 
-    Each file is ordered by batch, so that a read of one batch skips the rest.
+    The first run needs no shuffle. A later one writes only the predictions that are new or differ, so none is stored
+    twice. Each file is ordered by batch, so that a read of one batch skips the rest.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    artifact = model_store.load_champion(warehouse)
+    artifact = ModelStore(warehouse).champion()
     if not artifact:
         return warehouse.written(tables.BATCH_PREDICTIONS).limit(0)
-    version = F.lit(artifact.model_version)
-    scored = scoring.score(feature_frame(records.transactions(warehouse)), artifact)
-    warehouse.append(tables.BATCH_PREDICTIONS, scored.withColumn("model_version", version))
-    return warehouse.last_written(tables.BATCH_PREDICTIONS, F.col("version") == folder_name(version))
+    rows, version = records.transactions(warehouse), F.lit(artifact.model_version)
+    own_folder, is_rerun = F.col("version") == folder_name(version), warehouse.has_written(tables.BATCH_PREDICTIONS)
+    scored = scoring.score(feature_frame(rows), artifact).withColumn("model_version", version)
+    warehouse.upsert(tables.BATCH_PREDICTIONS, scored, own_folder)
+    stored = warehouse.written(tables.BATCH_PREDICTIONS, own_folder)
+    return stored.join(rows, "row_id", "left_semi") if is_rerun else stored

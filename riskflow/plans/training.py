@@ -6,25 +6,74 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.checkpoints import checkpoint
-from riskflow.functions.addresses import job_name
+from riskflow.frames import union_all
+from riskflow.functions.addresses import content_id, job_name
+from riskflow.functions.scalars import non_empty
 from riskflow.operators import catalog, drift, registry, split
+from riskflow.operators.drift import PAIR
 from riskflow.operators.hyperparameters import Hyperparameters
-from riskflow.operators.training import TrainingError
+from riskflow.operators.training import Recipe, TrainingError
 from riskflow.plans import drift_store, job_runner, records
 from riskflow.sources import tables
 from riskflow.sources.warehouse import Warehouse
 
 _SPLIT_SIZES = ("train_rows", "validation_rows", "validation_frauds")
+_REQUEST_ORDER = ("requested_at", "request_id")
+_DRIFT_NOTES = "Auto-retraining triggered by drift detection (reference_batch_id=%d, current_batch_id=%d)."
 
 
 def submit_training_requests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Queue a job for every training request, on the batch that it names or the newest of its version at that time."""
-    warehouse = Warehouse(spark, input_dir, output_dir)
-    requests = warehouse.given(tables.WORK_REQUESTS).where("request_kind = 'train'")
-    requests = requests.select("request_id", "requested_at", "batch_id", "dataset_version")
-    answers = catalog.resolve_training_requests(requests, warehouse.read(tables.BATCH_METADATA))
+    return _submit(Warehouse(spark, input_dir, output_dir)).drop("requested_at")
+
+
+def _requests(warehouse: Warehouse, kind: str) -> DataFrame:
+    return warehouse.given(tables.WORK_REQUESTS).where(F.col("request_kind") == kind)
+
+
+def _submit(warehouse: Warehouse) -> DataFrame:
+    requests = _requests(warehouse, "train").select("request_id", "requested_at", "batch_id", "dataset_version")
+    answers = checkpoint(catalog.resolve_training_requests(requests, warehouse.read(tables.BATCH_METADATA)))
     job_runner.queue(warehouse, answers.where("outcome = 'queued'"), "training", at="requested_at")
-    return answers.drop("requested_at")
+    return answers
+
+
+def run_training_requests(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    validation_share: float = split.VALIDATION_SHARE,
+    split_seed: int = split.SEED,
+) -> DataFrame:
+    """Carry every training request through to a registered model of its own, even if its batch was trained on before.
+
+    Versions follow the order of the requests. A second run resumes the known requests and adds only the new ones.
+    """
+    recipe = Recipe(validation_share=validation_share, split_seed=split_seed)
+    warehouse = Warehouse(spark, input_dir, output_dir)
+    answers = _submit(warehouse)
+    details = _requests(warehouse, "train").selectExpr("request_id", "notes", "'training' AS job_type")
+    jobs = answers.where("outcome = 'queued'").join(details, "request_id")
+    outcomes = job_runner.run_jobs(warehouse, jobs, recipe, order=_REQUEST_ORDER).withColumn("outcome", F.col("status"))
+    kinds = F.sort_array(F.collect_list(F.struct("update_id", "update_kind")))["update_kind"]
+    logs = warehouse.written(tables.JOB_UPDATES).groupBy("job_id").agg(kinds.alias("updates"))
+    return union_all([outcomes.join(logs, "job_id"), answers.where("outcome != 'queued'")]).selectExpr(
+        "request_id",
+        "outcome",
+        "batch_id",
+        "job_id",
+        "coalesce(updates, array()) AS updates",
+        *_SPLIT_SIZES,
+        "metrics.roc_auc",
+        "model_version",
+        "model_status",
+    )
+
+
+def run_requests_holding_out_a_quarter(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the training requests on a larger and independently drawn validation side: a quarter, with seed 7."""
+    return run_training_requests(spark, input_dir, output_dir, validation_share=0.25, split_seed=7)
 
 
 def train_and_register(
@@ -36,29 +85,32 @@ def train_and_register(
     dataset_version: str | None = None,
     overrides: Mapping | None = None,
     notes: str | None = None,
+    request_key: str | None = None,
+    validation_share: float = split.VALIDATION_SHARE,
+    split_seed: int = split.SEED,
+    row_cap: int | None = None,
 ) -> DataFrame:
     """Train, evaluate, save and register one model, and promote it if it beats the champion.
 
     It is trained on ``batch_id``, else on the newest batch of ``dataset_version``, else on the largest trainable batch.
     An unknown batch or version raises ``LookupError``. A failed job is recorded, then raises ``TrainingError``.
+
+    Calling again with the same batch, settings and ``request_key`` resumes the same job; a new key gives a new version.
+    The key defaults to the ``notes``.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    settings = Hyperparameters.with_overrides(overrides)
+    recipe = Recipe(Hyperparameters.with_overrides(overrides), validation_share, split_seed, row_cap)
     batches = warehouse.read(tables.BATCH_METADATA)
     target = _choose_batch(warehouse, batches, batch_id, dataset_version)
     job = batches.where(F.col("batch_id") == target).select(
         "batch_id",
         "dataset_version",
-        job_name(F.col("batch_id"), F.lit(settings.to_json())).alias("job_id"),
+        job_name(F.col("batch_id"), F.lit(repr(recipe)), F.lit(request_key or notes or "")).alias("job_id"),
         F.lit("training").alias("job_type"),
         F.lit(notes).cast("string").alias("notes"),
     )
     job_runner.queue(warehouse, job, "training")
-    try:
-        outcome = job_runner.run_jobs(warehouse, job, settings)
-    except Exception as error:
-        job_runner.record_failure(warehouse, job, error)
-        raise TrainingError(f"The job on batch {target} broke off: {error}") from error
+    outcome = job_runner.run_jobs(warehouse, job, recipe, insist=True)
     if failure := outcome.where("error_message IS NOT NULL").select("job_id", "error_message").first():
         raise TrainingError(f"Job {failure.job_id} on batch {target} failed: {failure.error_message}")
     return outcome.selectExpr(
@@ -89,17 +141,19 @@ def _choose_batch(warehouse: Warehouse, batches: DataFrame, batch_id: int | None
 
 
 def run_queued_jobs(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Work off the training queue in one go, along with the jobs that a stopped run on this output left running."""
+    """Work off the training queue in one go, along with the jobs that a stopped run on this output left unfinished."""
     warehouse = Warehouse(spark, input_dir, output_dir)
     job_table = records.job_table(warehouse)
     waiting = job_table.where("status = 'queued'")
     if warehouse.has_written(tables.JOB_UPDATES):
         started_here = warehouse.written(tables.JOB_UPDATES).where("update_kind = 'running'")
         waiting = waiting.union(job_table.where("status = 'running'").join(started_here, "job_id", "left_semi"))
+        with_model = warehouse.written(tables.MODEL_SUMMARIES)
+        waiting = waiting.union(job_table.where("status = 'failed'").join(with_model, "job_id", "left_semi"))
     notes = F.concat(F.lit("Queued job "), "job_id").alias("notes")
     jobs = waiting.select("job_id", "job_type", "batch_id", "dataset_version", notes)
     jobs = checkpoint(catalog.resolve_job_batches(jobs, warehouse.read(tables.BATCH_METADATA)))
-    outcomes = job_runner.run_jobs(warehouse, jobs, Hyperparameters())
+    outcomes = job_runner.run_jobs(warehouse, jobs)
     return outcomes.select("job_id", "batch_id", "status", *_SPLIT_SIZES, "metrics.roc_auc", "model_version")
 
 
@@ -119,7 +173,7 @@ def retrain_on_drift(
     results = warehouse.written(tables.DRIFT_RESULTS).where(F.col("reference_batch_id") == reference_batch_id)
     checked = results.join(catalog.uploaded(warehouse.read(tables.BATCH_METADATA)), "batch_id", "left_semi")
     jobs = job_runner.queue_retraining(warehouse, checked.where("degraded"))
-    outcomes = job_runner.run_jobs(warehouse, jobs, Hyperparameters())
+    outcomes = job_runner.run_jobs(warehouse, jobs)
     return checked.select("batch_id", "degraded").join(outcomes, "batch_id", "left").select(
         "batch_id",
         F.col("degraded").alias("triggered"),
@@ -137,5 +191,70 @@ def _models_not_retrained_here(warehouse: Warehouse) -> DataFrame:
     if not warehouse.has_written(tables.REGISTRY):
         return models
     retrainings = warehouse.written(tables.JOB_UPDATES).where("job_type = 'retraining'")
-    retrained = warehouse.written(tables.MODEL_ARTIFACTS).join(retrainings, "job_id", "left_semi")
+    retrained = warehouse.written(tables.MODEL_SUMMARIES).join(retrainings, "job_id", "left_semi")
     return models.join(retrained.select("model_version"), "model_version", "left_anti")
+
+
+def retrain_on_request(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run every requested drift check at the standard thresholds, and retrain with its notes where it finds drift."""
+    warehouse = Warehouse(spark, input_dir, output_dir)
+    return _check_and_retrain(warehouse, _requests(warehouse, "monitor"))
+
+
+def retrain_batch(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    reference_batch_id: int,
+    batch_id: int | None = None,
+    dataset_version: str | None = None,
+    notes: str | None = None,
+) -> DataFrame:
+    """Check one batch against a reference and, if it has drifted, train and register a model with these ``notes``.
+
+    The batch is ``batch_id``, else the newest of ``dataset_version``, else the newest of the reference's version.
+    Calling again for the same two batches and notes resumes the same job.
+    """
+    request = spark.range(1, numPartitions=1).withColumns(
+        {
+            "request_id": content_id(F.lit(notes or "")),
+            "requested_at": F.current_timestamp(),
+            "reference_batch_id": F.lit(reference_batch_id).cast("bigint"),
+            "batch_id": F.lit(batch_id).cast("bigint"),
+            "dataset_version": F.lit(dataset_version).cast("string"),
+            "notes": F.lit(notes).cast("string"),
+        }
+    )
+    return _check_and_retrain(Warehouse(spark, input_dir, output_dir), request).drop("request_id")
+
+
+def _check_and_retrain(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+    standard = {"psi_threshold": F.lit(drift.PSI_THRESHOLD), "positive_rate_threshold": F.lit(drift.RATE_THRESHOLD)}
+    checks = drift_store.answer_requests(warehouse, requests.drop("notes").withColumns(standard))
+    verdict = F.when(F.col("degraded"), job_runner.DRIFTED).otherwise(job_runner.NOT_DRIFTED)
+    outcome = F.when(F.col("outcome") == "completed", verdict).otherwise(F.col("outcome")).alias("outcome")
+    checks = checkpoint(checks.select("request_id", outcome, *PAIR, "max_feature_psi"))
+
+    versions = warehouse.read(tables.BATCH_METADATA).select("batch_id", "dataset_version")
+    drifted = checks.where(F.col("outcome") == job_runner.DRIFTED).join(versions, "batch_id")
+    jobs = drifted.join(requests.select(*_REQUEST_ORDER, "notes"), "request_id").withColumns(
+        {
+            "job_id": job_name(F.col("request_id"), F.lit("requested retraining"), *map(F.col, PAIR)),
+            "job_type": F.lit("retraining"),
+            "reason": F.col("outcome"),
+            "notes": F.coalesce(non_empty("notes"), F.format_string(_DRIFT_NOTES, "reference_batch_id", "batch_id")),
+        }
+    )
+    job_runner.queue(warehouse, jobs, "retraining")
+    outcomes = job_runner.run_jobs(warehouse, jobs, order=_REQUEST_ORDER).selectExpr(
+        "request_id",
+        "status AS job_status",
+        "validation_frauds",
+        "metrics.roc_auc",
+        "model_version",
+        "model_status",
+        "IF(status = 'completed', notes, NULL) AS notes",
+    )
+    answers = checks.selectExpr("request_id", "outcome", "batch_id AS current_batch_id", "max_feature_psi")
+    return answers.join(outcomes, "request_id", "left")

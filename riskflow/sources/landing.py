@@ -1,15 +1,21 @@
 """CSV files in a landing folder, read as uploads.
 
-The files are read once, into a snapshot. What gets stored is therefore what was validated, even if a sender replaces
-a file in between, and later passes scan a few large files instead of many small ones.
+Files are listed first, so that only those still wanted are opened. These are read once, into a snapshot: what gets
+stored is therefore what was validated, even if a sender replaces a file in between.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskflow.checkpoints import checkpoint_as_parquet
+from riskflow.checkpoints import checkpoint, checkpoint_and_measure
+from riskflow.frames import union_all
 from riskflow.functions.addresses import content_id
-from riskflow.operators.joins import Lookup
+from riskflow.functions.scalars import constant
+from riskflow.operators.joins import LISTED_KEYS, Lookup
+from riskflow.operators.uploads import as_parts
+from riskflow.sources import large_files
 
 MANIFEST_SCHEMA = (
     "upload_id bigint, client_id string, dataset_version string, file_name string, received_at timestamp, "
@@ -17,39 +23,91 @@ MANIFEST_SCHEMA = (
 )
 MANIFEST_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
+_MANIFEST_FAULT = """CASE
+    WHEN entry._corrupt_record IS NOT NULL THEN 'malformed'
+    WHEN entry.upload_id IS NULL OR entry.received_at IS NULL OR entry.size_bytes IS NULL THEN 'incomplete'
+END"""
+
+
+@dataclass(frozen=True)
+class Landing:
+    """The ``uploads`` that wait among some ``files``, each with its ``uri``, ``size_bytes`` and ``modified_at``.
+
+    ``bad_lines`` are the manifest's unusable lines with their ``reason``, if it has any.
+    """
+
+    files: DataFrame
+    uploads: DataFrame
+    bad_lines: DataFrame | None = None
 
-def _read_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file. Bytes that aren't UTF-8 give no text, and validation then finds the file unreadable."""
+    def read(self, wanted: DataFrame) -> DataFrame:
+        """The text of some of the uploads. Bytes that aren't UTF-8 give none, which makes the file unreadable."""
+        size = F.col("size_bytes")
+        is_large, is_small = size > large_files.PART_BYTES, size.between(1, large_files.PART_BYTES)
+        measures = {
+            "small": F.count_if(is_small),
+            "large_bytes": F.sum(F.when(is_large, size)),
+            "oldest": F.unix_micros(F.min(F.when(is_small, F.col("modified_at")))),
+        }
+        chosen = Lookup(wanted, "uri", **measures)
+        files = self.files.where(_may_be_among(chosen, is_small)).where(F.col("length") <= large_files.PART_BYTES)
+        texts = files.selectExpr("_metadata.file_path AS uri", "try_validate_utf8(string(content)) AS csv_text")
+        empty = chosen.frame.where(size == 0).withColumn("csv_text", F.lit(""))
+        parts = as_parts(checkpoint(chosen.attach(texts, salt_by="uri").unionByName(empty).hint("rebalance")))
+        if large_bytes := chosen.measured["large_bytes"]:
+            large = Lookup(chosen.frame.where(is_large), "upload_id")
+            parts = large_files.read_in_parts(large, large_bytes).unionByName(parts)
+        return parts.drop("uri", "size_bytes", "modified_at")
+
+
+def _may_be_among(chosen: Lookup, is_small: Column) -> Column:
+    """A filter that Spark applies before it opens a file: by name if few are chosen, else by age."""
+    if chosen.measured["small"] > LISTED_KEYS:
+        return F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(chosen.measured["oldest"]))
+    names = [row.uri for row in chosen.frame.where(is_small).select("uri").collect()]
+    return F.array_contains(constant(names, "array<string>"), F.col("_metadata.file_path"))
+
+
+def _find_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The files, and a listing that opens none of them. Spark leaves files without bytes out of both."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.withColumns(
-        {"base_name": F.substring_index("path", "/", -1), "csv_text": F.expr("try_validate_utf8(string(content))")}
+    return files, files.selectExpr(
+        "_metadata.file_path AS uri",
+        "substring_index(path, '/', -1) AS base_name",
+        "length AS size_bytes",
+        "modificationTime AS modified_at",
     )
 
 
-def read_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
+def list_landing(spark: SparkSession, landing_dir: str) -> Landing:
     """The uploads of many senders: ``files/<upload_id>.csv``, described by JSON lines under ``manifest``.
 
     An upload counts once its file has the ``size_bytes`` that the manifest states, so a file that is still being
     written waits for a later run.
     """
-    reader = spark.read.schema(MANIFEST_SCHEMA).options(mode="FAILFAST", timestampFormat=MANIFEST_TIME_FORMAT)
-    manifest = Lookup(reader.json(f"{landing_dir}/manifest").distinct(), "upload_id", "size_bytes")
-    files = _read_files(spark, f"{landing_dir}/files").selectExpr(
-        "try_cast(replace(base_name, '.csv') AS BIGINT) AS upload_id", "length AS size_bytes", "csv_text"
-    )
-    # Spark doesn't list files without bytes.
-    empty = manifest.frame.where("size_bytes = 0").withColumn("csv_text", F.lit(""))
-    return checkpoint_as_parquet(manifest.attach(files, salt_by="upload_id").unionByName(empty).drop("size_bytes"))
+    entry = F.from_json("line", f"{MANIFEST_SCHEMA}, _corrupt_record string", {"timestampFormat": MANIFEST_TIME_FORMAT})
+    lines = spark.read.text(f"{landing_dir}/manifest").toDF("line").where("trim(line) != ''")
+    judged = lines.withColumn("entry", entry).withColumn("reason", F.expr(_MANIFEST_FAULT))
+    judged, found = checkpoint_and_measure(judged, faults=F.count("reason"))
+    files, listing = _find_files(spark, f"{landing_dir}/files")
+    named = listing.withColumn("upload_id", F.expr("try_cast(replace(base_name, '.csv') AS BIGINT)")).drop("base_name")
+    matched = judged.where("reason IS NULL").select("entry.*").join(named, ["upload_id", "size_bytes"], "left")
+    uploads = matched.where("uri IS NOT NULL OR size_bytes = 0").drop("_corrupt_record").dropDuplicates(["upload_id"])
+    return Landing(files, uploads, judged.where("reason IS NOT NULL").distinct() if found["faults"] else None)
 
 
-def read_client_files(spark: SparkSession, path: str, client_id: str, dataset_version: str) -> DataFrame:
+def list_client_files(spark: SparkSession, path: str, client_id: str, dataset_version: str) -> Landing:
     """The uploads of one sender: every file at ``path``. A file that was modified since counts as a new upload."""
-    uploads = _read_files(spark, path).select(
-        content_id("path", "modificationTime").alias("upload_id"),
-        F.lit(client_id).cast("string").alias("client_id"),
-        F.lit(dataset_version).cast("string").alias("dataset_version"),
-        F.col("base_name").alias("file_name"),
-        F.col("modificationTime").alias("received_at"),
-        "csv_text",
+    files, listing = _find_files(spark, path)
+    # Spark's file index, which it holds in memory anyway, also knows the files without bytes.
+    names = F.explode(constant([name.replace(":///", ":/", 1) for name in files.inputFiles()], "array<string>"))
+    empty = spark.range(1).select(names.alias("uri")).join(listing, "uri", "left_anti").selectExpr(
+        "uri", "url_decode(replace(substring_index(uri, '/', -1), '+', '%2B')) AS base_name", "0L AS size_bytes"
     )
-    return checkpoint_as_parquet(uploads)
+    envelope = {
+        "upload_id": content_id("uri", "modified_at"),
+        "client_id": F.lit(client_id).cast("string"),
+        "dataset_version": F.lit(dataset_version).cast("string"),
+        "received_at": F.coalesce("modified_at", F.current_timestamp()),
+    }
+    return Landing(files, union_all([listing, empty]).withColumns(envelope).withColumnRenamed("base_name", "file_name"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskflow.functions.addresses import client_key, folder_name
-from riskflow.functions.times import utc_day
+from riskflow.functions.times import utc_day, utc_month
 
 
 @dataclass(frozen=True)
@@ -16,7 +16,8 @@ class Table:
 
     ``key`` names what must not be written twice. In a ``mutable`` table a later row replaces the earlier one with its
     key. ``folders`` are the partition columns of the written files, computed from a row. Inside a file, rows
-    follow ``order``, which lets a filter on those columns skip most of it.
+    follow ``order``, which lets a filter on those columns skip most of it. A table that records what has
+    arrived names the time of ``arrival`` and has a ``month`` folder for it.
     """
 
     name: str
@@ -26,6 +27,11 @@ class Table:
     order: tuple[str, ...] = ()
     mutable: bool = False
     format: str = "parquet"
+    arrival: str | None = None
+
+    def __post_init__(self):
+        if self.arrival:
+            object.__setattr__(self, "folders", {**self.folders, "month": lambda: utc_month(self.arrival)})
 
 
 # The platform's records.
@@ -57,7 +63,7 @@ JOB_UPDATES = Table(
     "job_updates",
     "update_id bigint, job_id string, update_kind string, updated_at timestamp, job_type string, batch_id bigint, "
     "dataset_version string, task_id string, error_message string, model_version string, run_id string",
-    key=("job_id", "update_kind"),
+    key=("job_id", "update_id"),
 )
 MODEL_REGISTRY = Table(
     "model_registry",
@@ -90,7 +96,7 @@ API_REQUESTS = Table(
 BROKER_MESSAGES = Table(
     "broker_messages",
     "message_id bigint, queue_name string, enqueued_at timestamp, body string",
-    key=("queue_name", "body"),
+    key=("message_id",),
     folders={"topic": lambda: F.col("queue_name")},
 )
 STORED_OBJECTS = Table(
@@ -117,10 +123,15 @@ UPLOAD_DECISIONS = Table(
     "upload_id bigint, outcome string, reason string, message string, checksum string, " + BATCH_METADATA.schema,
     key=("upload_id",),
 )
-REJECTED_UPLOADS = Table("rejected_uploads", f"{CSV_UPLOADS.schema}, reason string, message string", key=("upload_id",))
+FINISHED_UPLOADS = Table("finished_uploads", "upload_id bigint", key=("upload_id",))
+BAD_MANIFEST_LINES = Table("bad_manifest_lines", "line string, reason string", key=("line",))
+
+# A large file is stored as several rows, whose texts make it up in the order of part_no.
+_FILE_PART = f"{CSV_UPLOADS.schema}, part_no bigint"
+REJECTED_UPLOADS = Table("rejected_uploads", f"{_FILE_PART}, reason string, message string", key=("upload_id",))
 RAW_FILES = Table(
     "raw_files",
-    f"batch_id bigint, storage_path string, {CSV_UPLOADS.schema}",
+    f"batch_id bigint, storage_path string, {_FILE_PART}",
     key=("batch_id",),
     folders={
         "client": lambda: folder_name(client_key("client_id")),
@@ -140,11 +151,12 @@ METRICS = (
     "struct<roc_auc: double, pr_auc: double, precision: double, recall: double, f1_score: double, accuracy: double, "
     "precision_threshold: double, recall_threshold: double, f1_threshold: double, accuracy_threshold: double>"
 )
-_FITTED = (
-    "run_id string, hyperparameters string, train_rows bigint, train_frauds bigint, validation_rows bigint, "
-    "validation_frauds bigint, trees int, training_seconds double, "
-    f"preprocessor {PREPROCESSOR}, model {MODEL}, metrics {METRICS}"
+_SUMMARY = (
+    "run_id string, hyperparameters string, validation_share double, split_seed bigint, train_rows bigint, "
+    "train_frauds bigint, validation_rows bigint, validation_frauds bigint, trees int, training_seconds double, "
+    f"metrics {METRICS}"
 )
+_FITTED = f"{_SUMMARY}, preprocessor {PREPROCESSOR}, model {MODEL}"
 
 UNTRAINABLE_BATCHES = Table("untrainable_batches", "batch_id bigint, verdict string, reason string", key=("batch_id",))
 PREPARED_ROWS = Table(
@@ -171,6 +183,9 @@ MODEL_ARTIFACTS = Table(
     folders={"version": lambda: folder_name("model_version")},
     format="json",
 )
+MODEL_SUMMARIES = Table(
+    "model_summaries", f"model_version string, job_id string, batch_id bigint, {_SUMMARY}", key=("model_version",)
+)
 RUN_ARTIFACTS = Table(
     "run_artifacts", _FITTED, key=("run_id",), folders={"run": lambda: F.col("run_id")}, format="json"
 )
@@ -211,6 +226,7 @@ ROUTED_EVENTS = Table(
     "primary_metric double",
     key=("message_id",),
     folders={"topic": lambda: F.col("route")},
+    arrival="enqueued_at",
 )
 QUARANTINED_MESSAGES = Table(
     "quarantined_messages", f"{BROKER_MESSAGES.schema}, consumer string, fault string", key=("message_id", "consumer")
@@ -224,12 +240,14 @@ BATCH_PREDICTIONS = Table(
     key=("row_id", "model_version"),
     folders={"version": lambda: folder_name("model_version")},
     order=("batch_id", "row_id"),
+    mutable=True,
 )
 REQUEST_PREDICTIONS = Table(
     "request_predictions",
     "request_id bigint, received_at timestamp, outcome string, model_version string, fraud_score double, "
     "prediction int",
     key=("request_id",),
+    arrival="received_at",
 )
 REJECTED_REQUESTS = Table(
     "rejected_requests", f"{PREDICT_REQUESTS.schema}, verdict string, bad_fields string", key=("request_id",)
@@ -238,6 +256,7 @@ MODEL_RELOADS = Table(
     "model_reloads",
     "message_id bigint, enqueued_at timestamp, outcome string, loaded_version string",
     key=("message_id",),
+    arrival="enqueued_at",
 )
 ACTIVE_MODEL = Table(
     "active_model",
@@ -288,10 +307,17 @@ MONITOR_ANSWERS = Table(
     "degraded boolean, reference_batch_id bigint, psi_threshold double, positive_rate_threshold double",
     key=("request_id",),
 )
+MONITOR_REPORTS = Table(
+    "monitor_reports",
+    f"dataset_version string, psi_threshold double, positive_rate_threshold double, {DRIFT_RESULTS.schema}",
+    key=(*DRIFT_RESULTS.key, "psi_threshold", "positive_rate_threshold"),
+)
 RETRAINING_DECISIONS = Table(
     "retraining_decisions",
-    "message_id bigint, batch_id bigint, reference_batch_id bigint, decision string, max_feature_psi double",
+    "message_id bigint, batch_id bigint, reference_batch_id bigint, decision string, max_feature_psi double, "
+    "enqueued_at timestamp",
     key=("message_id",),
+    arrival="enqueued_at",
 )
 LIVE_DRIFT = Table(
     "live_drift",

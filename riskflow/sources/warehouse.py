@@ -1,6 +1,7 @@
 """The tables of one platform: a read-only input folder, and an output folder that jobs add to."""
 
 import logging
+import re
 import threading
 import time
 from functools import cache, cached_property
@@ -45,6 +46,7 @@ class Warehouse:
         self._output_dir = output_dir
         self._naming = threading.Lock()
         self._checked = set()
+        self._first_revision = 0
 
     @property
     def output_dir(self) -> str:
@@ -52,6 +54,15 @@ class Warehouse:
             self._output_dir = self._output_dir or fresh_folder(self.spark)
         return self._output_dir
 
+    def since(self, revision: int) -> "Warehouse":
+        """A view that reads only what was written from ``revision`` on, and numbers its own writes after it.
+
+        Work that began with that revision can look for its own output there without reading the history.
+        """
+        view = Warehouse(self.spark, self.input_dir, self.output_dir)
+        view._first_revision = revision
+        return view
+
     def given(self, table: Table) -> DataFrame:
         """The table's rows in the input folder; none for a platform that starts without one."""
         paths = [self._input_path(table)] if self.input_dir else []
@@ -74,11 +85,9 @@ class Warehouse:
             rows = rows.withColumn("age", age).where("age = 1").drop("age")
         return rows.drop("revision", *table.folders)
 
-    def last_written(self, table: Table, folders: Column) -> DataFrame:
-        """What the latest write to the ``folders`` that pass a condition put there."""
-        rows = self._load(table, self.live_revisions(table)).where(folders)
-        latest = rows.agg(F.max("revision")).first()[0]
-        return rows.where(F.col("revision") == latest).drop("revision", *table.folders)
+    def history(self, table: Table) -> DataFrame:
+        """All live rows with their ``revision`` and folders, including those that a later row has replaced."""
+        return self._load(table, self.live_revisions(table))
 
     def read(self, table: Table) -> DataFrame:
         """The given rows together with those that jobs have added."""
@@ -88,33 +97,34 @@ class Warehouse:
     def has_written(self, table: Table) -> bool:
         return bool(self.live_revisions(table))
 
-    def unwritten(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` whose key the output table doesn't hold yet."""
+    def unwritten(self, table: Table, rows: DataFrame, folders: Column | None = None) -> DataFrame:
+        """Those of ``rows`` whose key the output table doesn't hold yet, given the ``folders`` where it could be."""
         if not self.has_written(table):
             return rows
-        return rows.join(self.written(table).select(*table.key).distinct(), list(table.key), "left_anti")
+        return rows.join(self.written(table, folders).select(*table.key).distinct(), list(table.key), "left_anti")
 
     def unseen(self, table: Table, arrivals: DataFrame) -> DataFrame:
-        """The distinct ``arrivals`` whose id is new. Of a long history, only files in their range of ids are read."""
+        """The distinct ``arrivals`` whose id is new. Only the history of their months and range of ids is read."""
         if not self.has_written(table):
             return arrivals.distinct()
         (key,) = table.key
-        lowest, highest = arrivals.agg(F.min(key), F.max(key)).first()
-        seen = self.written(table).where(F.col(key).between(lowest, highest))
+        month = table.folders["month"]().cast("string")
+        lowest, highest, months = arrivals.agg(F.min(key), F.max(key), F.collect_set(month)).first()
+        seen = self.written(table, F.col("month").isin(months)).where(F.col(key).between(lowest, highest))
         return arrivals.distinct().join(seen, key, "left_anti")
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Write the rows as one revision. Columns of the table that they lack are null."""
         self._write(table, rows, ADDITION)
 
-    def insert(self, table: Table, rows: DataFrame) -> None:
+    def insert(self, table: Table, rows: DataFrame, folders: Column | None = None) -> None:
         """Add the rows whose key is new, so that repeating a step repeats none of its output."""
-        self.append(table, self.unwritten(table, rows))
+        self.append(table, self.unwritten(table, rows, folders))
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
+    def upsert(self, table: Table, rows: DataFrame, folders: Column | None = None) -> None:
         """Bring a mutable table up to date, writing only the rows that are new or changed."""
         if self.has_written(table):
-            rows = self._conform(table, rows).subtract(self.written(table))
+            rows = self._conform(table, rows).subtract(self.written(table, folders))
         self.append(table, rows)
 
     def compact(self, table: Table) -> int:
@@ -125,7 +135,7 @@ class Warehouse:
         """The complete revisions that no snapshot has superseded."""
         complete = self._revisions(table, _COMPLETE)
         snapshot = max((revision for revision in complete if revision % 10 == SNAPSHOT), default=0)
-        return [revision for revision in complete if revision >= snapshot]
+        return [revision for revision in complete if revision >= max(snapshot, self._first_revision)]
 
     def stream_given(self, table: Table) -> DataFrame:
         """The input table as a stream of its files. A pattern is used because the table may be a single file."""
@@ -135,6 +145,11 @@ class Warehouse:
         """The rows that jobs add to the table, each at least once."""
         return self._stream(table, self._path(table, "*"))
 
+    def stream(self, table: Table) -> DataFrame:
+        """The given rows and those that jobs add, as one stream."""
+        written = self.stream_written(table)
+        return self.stream_given(table).unionByName(written) if self.input_dir else written
+
     @staticmethod
     def _conform(table: Table, rows: DataFrame) -> DataFrame:
         present = set(rows.columns)
@@ -145,7 +160,7 @@ class Warehouse:
         return rows.selectExpr(*casts)
 
     def _write(self, table: Table, rows: DataFrame, kind: int) -> int:
-        latest = max(self._revisions(table), default=0) // 10
+        latest = max([self._first_revision, *self._revisions(table)]) // 10
         revision = max(time.time_ns() // 1000, latest + 1) * 10 + kind
         laid_out = self._conform(table, rows)
         if table.folders:
@@ -178,8 +193,11 @@ class Warehouse:
         if not self._output_dir:
             return []
         pattern = self._hadoop_path(self._path(table, "*") + marker)
-        found = self._file_system.globStatus(pattern) or []
-        return sorted(int(status.getPath().toString().removesuffix(marker).rpartition("=")[2]) for status in found)
+        # The JVM joins the names, because fetching them one by one would take a call for each.
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._file_system.globStatus(pattern))
+        listing = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(map(int, re.findall(rf"/revision=([0-9]+){marker}[,}}]", listing)))
 
     @cached_property
     def _hadoop_path(self):

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from riskflow.frames import union_all
 from riskflow.operators import events
 from riskflow.plans.ingestion import take_in
+from riskflow.plans.model_store import ModelStore
 from riskflow.plans.serving import serve_as_of_arrival
 from riskflow.sources import tables
 from riskflow.sources.warehouse import Warehouse
@@ -32,8 +33,8 @@ def ingest_uploads_stream(
 def score_predict_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, interval: str | None = None
 ) -> DataFrame:
-    """Score each request once, with the champion of its time. The registry is read anew for every micro-batch."""
+    """Score each request once, with the champion of its time. A model is loaded only when the champion changes."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    requests = warehouse.stream_given(tables.PREDICT_REQUESTS)
-    run_stream(warehouse, "scoring", requests, lambda raw: serve_as_of_arrival(warehouse, raw), interval)
+    requests, store = warehouse.stream_given(tables.PREDICT_REQUESTS), ModelStore(warehouse)
+    run_stream(warehouse, "scoring", requests, lambda raw: serve_as_of_arrival(warehouse, raw, store), interval)
     return warehouse.written(tables.REQUEST_PREDICTIONS).drop("received_at")

@@ -7,10 +7,10 @@ counts once however late it is delivered again. Messages that can't be used go t
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskflow.checkpoints import checkpoint
+from riskflow.checkpoints import checkpoint_and_measure
 from riskflow.operators import events, registry
 from riskflow.operators.drift import PAIR
-from riskflow.operators.joins import Lookup
+from riskflow.parallel import in_parallel
 from riskflow.plans import drift_store, job_runner, records
 from riskflow.sources import tables
 from riskflow.sources.warehouse import Warehouse
@@ -35,9 +35,7 @@ END AS decision"""
 
 def _messages(warehouse: Warehouse, topic: str | None = None) -> DataFrame:
     """The given messages and those that jobs publish to the output folder."""
-    stream = warehouse.stream_written(tables.BROKER_MESSAGES)
-    if warehouse.input_dir:
-        stream = warehouse.stream_given(tables.BROKER_MESSAGES).unionByName(stream)
+    stream = warehouse.stream(tables.BROKER_MESSAGES)
     return stream.where(F.col("queue_name") == topic) if topic else stream
 
 
@@ -45,9 +43,10 @@ def _with_champion(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
     return registry.with_champion_at(messages, records.models(warehouse), "enqueued_at", "message_id")
 
 
-def _quarantine(warehouse: Warehouse, consumer: str, messages: DataFrame) -> None:
-    faulty = messages.where("fault IS NOT NULL").withColumn("consumer", F.lit(consumer))
-    warehouse.insert(tables.QUARANTINED_MESSAGES, faulty)
+def _quarantine(warehouse: Warehouse, consumer: str, messages: DataFrame, faults: int) -> None:
+    if faults:
+        faulty = messages.where("fault IS NOT NULL").withColumn("consumer", F.lit(consumer))
+        warehouse.insert(tables.QUARANTINED_MESSAGES, faulty)
 
 
 def route_messages_stream(
@@ -57,8 +56,9 @@ def route_messages_stream(
     warehouse = Warehouse(spark, input_dir, output_dir)
 
     def route(messages: DataFrame) -> None:
-        decoded = checkpoint(events.decode(warehouse.unseen(tables.ROUTED_EVENTS, messages)))
-        _quarantine(warehouse, "router", decoded)
+        unseen = warehouse.unseen(tables.ROUTED_EVENTS, messages)
+        decoded, found = checkpoint_and_measure(events.decode(unseen), faults=F.count("fault"))
+        _quarantine(warehouse, "router", decoded, found["faults"])
         is_usable = F.isnull("fault")
         fields = {name: F.when(is_usable, F.col(name)) for name in events.FIELDS}
         topic = F.when(is_usable, F.col("queue_name")).otherwise("quarantine")
@@ -77,8 +77,9 @@ def model_reload_stream(
     def reload(messages: DataFrame) -> None:
         decoded = events.decode(warehouse.unseen(tables.MODEL_RELOADS, messages), ["service"])
         loaded_version = "IF(outcome = 'reloaded', champion.model_version, NULL) AS loaded_version"
-        signals = checkpoint(_with_champion(warehouse, decoded).selectExpr("*", _RELOAD_OUTCOME, loaded_version))
-        _quarantine(warehouse, "model_reload", signals)
+        signals = _with_champion(warehouse, decoded).selectExpr("*", _RELOAD_OUTCOME, loaded_version)
+        signals, found = checkpoint_and_measure(signals, faults=F.count("fault"))
+        _quarantine(warehouse, "model_reload", signals, found["faults"])
         loads = signals.where("outcome = 'reloaded'").select(
             F.lit(events.SCORING_SERVICE).alias("service"),
             F.col("loaded_version").alias("model_version"),
@@ -105,17 +106,23 @@ def auto_retraining_stream(
     def decide(messages: DataFrame) -> None:
         decoded = events.decode(warehouse.unseen(tables.RETRAINING_DECISIONS, messages), ["batch_id"])
         reference = "champion.training_batch_id AS reference_batch_id"
-        announced = checkpoint(_with_champion(warehouse, decoded).selectExpr("*", reference))
-        pairs = announced.where("batch_id != reference_batch_id")
-        catalogued = Lookup(warehouse.read(tables.BATCH_METADATA).selectExpr("batch_id AS listed"), "listed")
+        announced = _with_champion(warehouse, decoded).selectExpr("*", reference)
+        announced, found = checkpoint_and_measure(announced, messages=F.count("*"))
+        if not found["messages"]:
+            return
+        pairs = announced.where("batch_id != reference_batch_id").select(*PAIR).distinct()
         for side in PAIR:
-            pairs = catalogued.attach(pairs.withColumn("listed", F.col(side)), "left_semi", salt_by="message_id")
+            pairs = pairs.join(warehouse.read(tables.BATCH_METADATA).select("batch_id").toDF(side), side, "left_semi")
         checked = drift_store.check_pairs(warehouse, pairs).attach(announced, "left", salt_by="message_id")
         fault = F.expr("IF(decision = 'failed', 'batches_cannot_be_compared', fault)")
-        decided = checkpoint(checked.selectExpr("*", _RETRAINING_DECISION).withColumn("fault", fault))
-        _quarantine(warehouse, "auto_retraining", decided)
-        job_runner.queue_retraining(warehouse, decided.where("decision = 'retrain'"))
+        decided = checked.selectExpr("*", _RETRAINING_DECISION).withColumn("fault", fault)
+        has_drifted = F.col("decision") == "retrain"
+        decided, found = checkpoint_and_measure(decided, faults=F.count("fault"), drifted=F.count_if(has_drifted))
+        steps = [lambda: _quarantine(warehouse, "auto_retraining", decided, found["faults"])]
+        if found["drifted"]:
+            steps.append(lambda: job_runner.queue_retraining(warehouse, decided.where(has_drifted)))
+        in_parallel(spark, *steps)
         warehouse.append(tables.RETRAINING_DECISIONS, decided)
 
     run_stream(warehouse, "auto_retraining", _messages(warehouse, "data_ingested"), decide, interval)
-    return warehouse.written(tables.RETRAINING_DECISIONS)
+    return warehouse.written(tables.RETRAINING_DECISIONS).drop("enqueued_at")

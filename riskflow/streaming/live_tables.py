@@ -1,10 +1,10 @@
 """Tables that a streaming aggregate keeps current.
 
-Spark's state store holds the aggregates and commits them with the stream's progress, so no row counts twice. Each
-micro-batch writes only the groups that changed. No record is too late to count, so there are no watermarks.
+Spark's RocksDB state store holds the aggregates and commits them with the stream's progress, so no row counts twice.
+Each micro-batch writes only the groups that changed. No record is too late to count, so there are no watermarks.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskflow.operators import comparisons, drift, jobs, service_metrics
@@ -25,7 +25,7 @@ def job_status_stream(
 ) -> DataFrame:
     """Maintain the job table from status updates that come late, twice or out of order."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    states = jobs.fold_updates(warehouse.stream_given(tables.JOB_UPDATES).dropDuplicates(["update_id"]))
+    states = jobs.fold_updates(warehouse.stream(tables.JOB_UPDATES).dropDuplicates(["job_id", "update_id"]))
     return _maintain(warehouse, tables.LIVE_JOBS, states.where("created_at IS NOT NULL"), interval)
 
 
@@ -62,11 +62,22 @@ def drift_rows_stream(
     reference = drift_store.stored_reference(warehouse, records.champion(warehouse).training_batch_id)
 
     def write_verdicts(ranks: DataFrame) -> None:
-        warehouse.append(tables.LIVE_DRIFT, drift.verdicts(drift.feature_drift(reference.attach(ranks))))
+        latest = F.max("revision").over(Window.partitionBy("batch_id"))
+        current = ranks.withColumn("latest", latest).where("revision = latest")
+        warehouse.append(tables.LIVE_DRIFT, drift.verdicts(drift.feature_drift(reference.attach(current))))
 
     if reference.profile:
-        rows = reference.others(drift.monitored_features(warehouse.stream_given(tables.BATCH_ROWS)))
-        counts = reference.ranks(rows, ["batch_id"])
+        counts = reference.ranks(reference.others(_arriving_rows(warehouse)), ["batch_id", "revision"])
         run_stream(warehouse, f"drift_from_{reference.batch_id}", counts, write_verdicts, interval)
     stored = warehouse.written(tables.LIVE_DRIFT)
     return stored.where(F.col("reference_batch_id") == reference.batch_id).drop("reference_batch_id")
+
+
+def _arriving_rows(warehouse: Warehouse) -> DataFrame:
+    """Given and ingested rows. A batch that a stopped ingestion wrote twice is counted apart for each ``revision``."""
+    revision = F.regexp_extract(F.input_file_name(), ".*/revision=([0-9]+)/", 1).cast("bigint")
+    rows = drift.monitored_features(warehouse.stream_written(tables.INGESTED_ROWS)).withColumn("revision", revision)
+    if not warehouse.input_dir:
+        return rows
+    given = drift.monitored_features(warehouse.stream_given(tables.BATCH_ROWS))
+    return rows.unionByName(given.withColumn("revision", F.lit(0)))

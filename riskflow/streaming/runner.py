@@ -1,11 +1,38 @@
 """Running a stream into the warehouse."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskflow.sources.warehouse import Warehouse
 
+# No record is too late, so state grows with the ids seen. RocksDB keeps it on disk instead of on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
+_starting = threading.Lock()
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply the settings that the session leaves open. A query copies them as it starts."""
+    with _starting:
+        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
 
 def run_stream(
     warehouse: Warehouse, name: str, stream: DataFrame, handle: Callable[[DataFrame], None], interval: str | None
@@ -16,13 +43,14 @@ def run_stream(
     so ``handle`` must be safe to repeat: it inserts by key, or writes rows that replace earlier ones.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = (
+    writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{warehouse.output_dir}/_streams/{name}")
         .foreachBatch(lambda rows, _: handle(rows))
         .trigger(**trigger)
-        .start()
     )
+    with _state_settings(warehouse.spark):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

@@ -5,10 +5,11 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riskflow.plans import datasets, evaluation, evaluation_sql, monitoring, monitoring_sql, service_metrics
 from tests import plain
-from tests.platform_data import at, batch, model, write_platform
+from tests.platform_data import at, batch, model, with_amounts, write_platform
 from tests.support import by_key, distinct_rows, input_rows, rows_of, run_sql
 
 
@@ -94,7 +95,16 @@ def test_drift_screen(spark, any_dir):
     check_screen(spark, any_dir)
 
 
-def test_drift_screen_of_sampled_batches(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("riskflow.operators.drift_checks.SCREEN_ROWS", 10_000)
+def test_drift_screen_of_a_million_rows_with_four_in_a_bin(spark, tmp_path):
+    folder = write_platform(tmp_path, batch_rows=with_amounts(1, [0, 100]), model_registry=[model(1, 1, 0.9)])
+    alike = spark.read.parquet(f"{folder}/batch_rows.parquet").limit(1)
+    large = alike.withColumn("row_id", F.expr("explode(sequence(1000000L, 1999999L))")).withColumns(
+        {"batch_id": F.expr("2L"), "amount": F.expr("IF(row_id % 250000 = 0, 100D, 0D)")}
+    )
+    large.write.mode("append").parquet(f"{folder}/batch_rows.parquet")
+    assert monitoring.approx_drift_screen(spark, folder).first().max_psi_estimate == pytest.approx(6.215, abs=1e-3)
+
+
+def test_drift_screen_of_larger_batches(spark, tmp_path):
     rows = batch(1, 5_000, 500) + batch(2, 20_000, 2_000) + batch(3, 20_000, 2_000, 0.8) + batch(4, 20_000, 0, 200)
     check_screen(spark, write_platform(tmp_path, batch_rows=rows, model_registry=[model(1, 1, 0.9)]))

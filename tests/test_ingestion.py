@@ -11,7 +11,7 @@ from riskflow.sources.warehouse import Warehouse
 from riskflow.streaming.arrivals import ingest_uploads_stream
 from tests import plain
 from tests.platform_data import add_file, as_csv, at, batch, catalog_entry, upload, write_platform
-from tests.support import assert_same_rows, by_key, rows_of, sent_events
+from tests.support import assert_same_rows, by_key, rows_of, sent_events, spoil
 
 TEXT = as_csv(batch(1, 7, 3))
 UPLOADS = [
@@ -55,7 +55,8 @@ def assert_taken_in_once(warehouse: Warehouse, new_batches) -> None:
         return known | origin | {"rows_count": 7, "status": "uploaded", "created_at": file["received_at"]}
 
     assert_same_rows(new_batches, map(entry, CATALOG))
-    assert_same_rows(warehouse.written(tables.RAW_FILES), [known | files[known["upload_id"]] for known in CATALOG])
+    stored = [known | files[known["upload_id"]] | {"part_no": 0} for known in CATALOG]
+    assert_same_rows(warehouse.written(tables.RAW_FILES), stored)
     assert len(by_key(warehouse.written(tables.INGESTED_ROWS), "row_id")) == 21
     assert sorted(event["batch_id"] for event in sent_events(warehouse, "data_ingested")) == [42, 43, 44]
     reasons = dict(warehouse.written(tables.REJECTED_UPLOADS).select("upload_id", "reason").collect())
@@ -94,12 +95,14 @@ def test_stopped_runs_are_completed_by_the_next(spark, folder, output_dir, stopp
 
 def test_one_clients_files_start_a_new_platform(spark, tmp_path, output_dir):
     (tmp_path / "files").mkdir()
-    (tmp_path / "files/good.csv").write_text(TEXT)
+    (tmp_path / "files/good é.csv").write_text(TEXT)
     (tmp_path / "files/binary.csv").write_bytes(TEXT.encode() + b"\xff")
+    (tmp_path / "files/no bytes+é.csv").touch()
     ingestion.ingest_files(spark, None, output_dir, path=str(tmp_path / "files"), client_id="c", dataset_version="v")
     entry = datasets.look_up_batch(spark, None, output_dir, batch_id=1).first()
-    assert (entry.file_name, entry.client_id, entry.rows_count) == ("good.csv", "c", 7)
-    assert Warehouse(spark, None, output_dir).written(tables.REJECTED_UPLOADS).first().reason == "unreadable"
+    assert (entry.file_name, entry.client_id, entry.rows_count) == ("good é.csv", "c", 7)
+    rejected = Warehouse(spark, None, output_dir).written(tables.REJECTED_UPLOADS).select("file_name", "reason")
+    assert sorted(rejected.collect()) == [("binary.csv", "unreadable"), ("no bytes+é.csv", "unreadable")]
     with pytest.raises(LookupError):
         datasets.look_up_batch(spark, None, output_dir, batch_id=2)
 
@@ -118,3 +121,36 @@ def test_the_stream_resumes_without_loss_or_repeats(spark, tmp_path, output_dir,
     ]
     assert_same_rows(report.drop("batch_id"), expected)
     assert sorted(row["batch_id"] for row in rows_of(report) if row["batch_id"]) == [42, 43, 44]
+
+
+def test_a_later_run_opens_nothing_old_and_sets_bad_manifest_lines_aside(spark, folder, tmp_path, output_dir):
+    ingestion.ingest_uploads(spark, folder, output_dir, landing_dir=land(tmp_path / "landing", UPLOADS[:1]))
+    landing_dir = land(tmp_path / "landing", UPLOADS[:2])
+    with open(f"{landing_dir}/manifest", "a") as manifest:
+        manifest.write('\n{"upload_id": 8, "cli\n\n{"upload_id": 9}')
+    spoil(landing_dir, "files/1.csv")
+    for table in (tables.RAW_FILES, tables.INGESTED_ROWS, tables.BROKER_MESSAGES):
+        spoil(output_dir, f"{table.name}/**/*.parquet")
+    assert ingestion.ingest_uploads(spark, folder, output_dir, landing_dir=landing_dir).count() == 2
+    bad_lines = Warehouse(spark, folder, output_dir).written(tables.BAD_MANIFEST_LINES)
+    assert sorted(bad_lines.collect()) == [('{"upload_id": 8, "cli', "malformed"), ('{"upload_id": 9}', "incomplete")]
+
+
+def test_large_files_are_read_in_parts_that_respect_quoted_line_breaks(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr("riskflow.sources.large_files.PART_BYTES", 211)
+    names = ["plain", '"two\nlines"', 'in"side', '"a""\r\n,""b"ward', "送金", '"' + 'many,""\n' * 90 + '"']
+    text = as_csv([row | {"nameorig": f"<{no % len(names)}>"} for no, row in enumerate(batch(1, 60, 9))])
+    for no, name in enumerate(names):
+        text = text.replace(f"<{no}>", name)
+    opening = '\ufeff"odd\nname",' + TEXT.replace("\n", "\r,").removesuffix(",")
+    texts = [text, "\r\n" * 300 + text, opening, text + '\n"left open' + "\n" * 500, text + "\nx"]
+    files = [upload(no, own) for no, own in enumerate(texts)]
+    in_parts, whole = (Warehouse(spark, folder, str(tmp_path / name)) for name in ("in parts", "whole"))
+    ingestion.ingest_uploads(spark, folder, in_parts.output_dir, landing_dir=land(tmp_path / "land é ing", files))
+    ingestion.take_in(whole, spark.createDataFrame(files, tables.CSV_UPLOADS.schema))
+
+    assert_same_rows(in_parts.written(tables.INGESTED_ROWS), whole.written(tables.INGESTED_ROWS))
+    assert_same_rows(*(own.written(tables.UPLOAD_DECISIONS).drop("checksum") for own in (in_parts, whole)))
+    stored = plain.grouped(rows_of(in_parts.written(tables.RAW_FILES).orderBy("part_no")), "upload_id")
+    assert {no: "".join(part["csv_text"] for part in own) for no, own in stored.items()} == dict(enumerate(texts[:3]))
+    assert len(stored[0]) > 20

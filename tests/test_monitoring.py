@@ -10,16 +10,10 @@ from riskflow.plans import monitoring, monitoring_sql
 from riskflow.sources import tables
 from riskflow.sources.warehouse import Warehouse
 from tests import plain
-from tests.platform_data import add_file, batch, catalog_entry, model, write_platform
+from tests.platform_data import add_file, catalog_entry, model, with_amounts, write_platform
 from tests.support import assert_same_rows, by_key, input_rows, run_sql
 
 
-def with_amounts(batch_id: int, amounts: list[float | None], frauds: int = 0) -> list[dict]:
-    """A batch whose rows differ only in their amount and label."""
-    alike = {name: value for name, value in batch(1, 1, 0)[0].items() if name not in ("row_id", "batch_id", "isfraud")}
-    return [row | alike | {"amount": amount} for row, amount in zip(batch(batch_id, len(amounts), frauds), amounts)]
-
-
 @pytest.fixture
 def folder(tmp_path) -> str:
     rows = with_amounts(1, [1, 1, 3, 3]) + with_amounts(2, [1, 2, 3, 4, 99, -5]) + with_amounts(3, [1, 1, 3, 3], 1)
@@ -39,15 +33,31 @@ def test_values_outside_the_range_are_left_out_of_the_index(spark, folder):
 
 
 def test_a_threshold_is_reached_by_equalling_it(spark, folder, output_dir):
-    def check(**options):
-        return monitoring.monitor_batch(spark, folder, output_dir, reference_batch_id=1, **options).first()
-
-    assert tuple(check(rate_threshold=0.25)) == ("completed", 1, 3, 0, 0.25, True)
-    assert check(rate_threshold=0.26).degraded is False
-    assert check(batch_id=1).outcome == "same_batch"
-    assert check(dataset_version="v3").outcome == "not_found"
-    stored = by_key(Warehouse(spark, folder, output_dir).written(tables.DRIFT_RESULTS), "batch_id")
-    assert list(stored) == [3] and len(stored[3]["feature_results"]) == 11
+    def check(threshold: float) -> tuple:
+        options = {"reference_batch_id": 1, "dataset_version": "v1", "positive_rate_threshold": threshold}
+        row = monitoring.monitor_batch(spark, folder, output_dir, **options).first()
+        return row.current_batch_id, row.max_feature_psi, row.positive_rate_delta, row.degraded
+
+    assert [check(0.25), check(0.26), check(0.25)] == [(3, 0, 0.25, True), (3, 0, 0.25, False), (3, 0, 0.25, True)]
+    stored = by_key(Warehouse(spark, folder, output_dir).written(tables.MONITOR_REPORTS), "positive_rate_threshold")
+    assert stored.keys() == {0.25, 0.26} and len(stored[0.25]["feature_results"]) == 11
+
+
+def test_the_two_largest_batches_are_compared_by_default(spark, folder, empty_dir):
+    features = by_key(monitoring.monitor_batch(spark, folder), "feature")
+    assert len(features) == 11
+    assert list(features["amount"].values())[:3] == [2, 1, "v1"]
+    assert features["amount"]["mean_delta"] == pytest.approx(2 - 104 / 6)
+    assert monitoring.monitor_batch(spark, empty_dir).isEmpty()
+
+
+def test_a_check_that_cannot_be_made_is_refused_clearly(spark, folder):
+    add_file(folder, "batch_metadata", [catalog_entry(5)])
+    for reference, current, reason in [(1, 1, "itself"), (1, 9, "catalog"), (1, 5, "no rows"), (4, 1, "no profile")]:
+        with pytest.raises((LookupError, ValueError), match=reason):
+            monitoring.monitor_batch(spark, folder, reference_batch_id=reference, current_batch_id=current)
+    with pytest.raises(LookupError, match="v3"):
+        monitoring.monitor_batch(spark, folder, dataset_version="v3")
 
 
 def test_later_runs_profile_only_new_batches(spark, folder, output_dir):

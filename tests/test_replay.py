@@ -50,7 +50,7 @@ def test_every_step_follows_from_the_steps_before(spark, tmp_path, output_dir):
         "retrained", "rejected",
     ]
 
-    pair = {name: fates[4][name] for name in ("batch_id", "reference_batch_id")}
+    pair = {"current_batch_id": fates[4]["batch_id"], "reference_batch_id": fates[4]["reference_batch_id"]}
     check = monitoring.monitor_batch(spark, folder, output_dir, **pair).first()
-    assert (check.outcome, check.degraded, check.max_feature_psi) == ("completed", True, fates[4]["max_feature_psi"])
+    assert (check.degraded, check.max_feature_psi) == (True, fates[4]["max_feature_psi"])
     assert_same_rows(replay.closed_loop_replay(spark, folder, output_dir), history)

@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskflow.operators import uploads
+from riskflow.checkpoints import checkpoint
+from riskflow.frames import spread
+from riskflow.operators import drift, uploads
+from riskflow.operators.drift_checks import SortedBatches
 from riskflow.operators.joins import Lookup, restrict
 from riskflow.operators.ordered import BEFORE, OVERALL, SO_FAR, Running, running
 from riskflow.plans import datasets, evaluation, monitoring, records, registry, service_metrics
@@ -62,15 +65,28 @@ def test_one_ordered_group_is_shared_among_tasks(spark, as_if_large):
     assert largest_share(running(spark.range(4000), [], ["id"], place=Running.count())) < 0.4
 
 
-def test_a_large_file_among_many_is_shared_among_tasks(spark, tmp_path, monkeypatch):
+def test_a_large_file_among_many_is_shared_among_tasks(spark, tmp_path, monkeypatch, as_if_large):
     monkeypatch.setattr(uploads, "LARGE_FILE_BYTES", 10_000)
     monkeypatch.setattr(uploads, "LINES_PER_CHUNK", 50)
+    monkeypatch.setattr("riskflow.frames.BYTES_PER_CORE", 1)
     for upload_id, size in enumerate([3000] + [10] * 9):
         add_file(tmp_path, "csv_uploads", [upload(upload_id, as_csv(batch(upload_id, size, 3)))])
     rows = uploads.typed_rows(Warehouse(spark, str(tmp_path)).given(tables.CSV_UPLOADS))
     assert rows.distinct().count() == 3090 and largest_share(rows) < 0.5
 
 
+def test_only_small_sources_are_dealt_out_to_the_cores(spark, monkeypatch):
+    monkeypatch.setattr("riskflow.frames.BYTES_PER_CORE", 1000)
+    small, large = (spread(checkpoint(spark.range(rows, numPartitions=9))) for rows in (10, 10_000))
+    assert (small.rdd.getNumPartitions(), large.rdd.getNumPartitions()) == (4, 9)
+
+
+def test_a_batch_with_many_references_is_shared_among_tasks(spark, as_if_large):
+    batches = SortedBatches(drift.monitored_features(spark.createDataFrame(batch(1, 20, 3), tables.BATCH_ROWS.schema)))
+    met = batches._meet(spark.range(200).selectExpr("1L AS batch_id", "id AS reference_batch_id", "array(0D) AS edges"))
+    assert met.count() == 200 and largest_share(met) < 0.5
+
+
 def test_a_few_batches_are_picked_out_by_the_scan(spark, sample_dir, plan):
     rows = records.transactions(Warehouse(spark, sample_dir))
     assert "In(batch_id, [0,1,2])" in plan(restrict(rows, spark.range(3).toDF("batch_id"), "batch_id", "row_id"))
@@ -89,6 +105,7 @@ def test_the_row_cap_is_applied_before_the_shuffle(spark, sample_dir, plan):
     "job",
     [
         monitoring.drift_verdicts,
+        monitoring.approx_drift_screen,
         monitoring.serving_drift,
         evaluation.threshold_sweep,
         datasets.encode_for_champion,

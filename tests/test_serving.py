@@ -6,13 +6,13 @@ from pathlib import Path
 import pytest
 
 from riskflow.plans import serving
-from riskflow.plans.model_store import ArtifactError
+from riskflow.plans.model_store import ArtifactError, ModelStore
 from riskflow.sources import tables
 from riskflow.sources.warehouse import Warehouse
 from riskflow.streaming.arrivals import score_predict_stream
 from tests import plain
 from tests.platform_data import NAN, add_file, as_request, at, batch, model, write_platform
-from tests.support import assert_same_rows, by_key, distinct_rows, input_rows, pairwise_auc, rows_of
+from tests.support import assert_same_rows, by_key, distinct_rows, input_rows, pairwise_auc, rows_of, spoil
 
 UNSEEN = [row | ({"type": "VOUCHER"} if row["row_id"] % 50 == 0 else {}) for row in batch(3, 400, 60)]
 ODD = [row | {"amount": NAN, "type": None, "step": None, "isfraud": None} for row in batch(4, 3, 1)]
@@ -31,6 +31,7 @@ def test_requests_score_like_stored_rows_with_the_same_values(spark, tmp_path, o
         stored = by_key(serving.score_stored_batches(spark, folder, output_dir), "row_id")
         answers = by_key(serving.score_predict_requests(spark, folder, output_dir), "request_id")
     assert stored.keys() == {row["row_id"] for row in ROWS}
+    assert spark.read.parquet(f"{output_dir}/batch_predictions").count() == len(ROWS)
     for row in stored.values():
         assert 0 < row["fraud_score"] < 1 and row["prediction"] == (row["fraud_score"] > 0.5)
     scores = [stored[row["row_id"]]["fraud_score"] for row in UNSEEN]
@@ -98,3 +99,20 @@ def test_messy_requests_on_the_paths_for_large_data(spark, messy_dir, as_if_larg
         answers.selectExpr("request_id", "outcome", "model_version", "fraud_score IS NOT NULL AS scored"),
         map(answer, distinct_rows(messy_dir, "predict_requests")),
     )
+
+
+def test_a_micro_batch_reads_neither_an_unchanged_model_nor_old_answers(spark, tmp_path, output_dir):
+    folder = write_platform(tmp_path / "input", batch_rows=ROWS, model_registry=[model(1, 1, 0.9)])
+    warehouse = Warehouse(spark, folder, output_dir)
+    store = ModelStore(warehouse)
+
+    def serve(hour: int, *ids: int) -> None:
+        calls = [request(UNSEEN[0], hour, request_id=number) for number in ids]
+        serving.serve_as_of_arrival(warehouse, spark.createDataFrame(calls, tables.PREDICT_REQUESTS.schema), store)
+
+    serve(2, 1, 9)
+    spoil(output_dir, "model_artifacts/*/*/*.json")
+    spoil(output_dir, "request_predictions/*/month=2025-03-01/*.parquet")
+    serve(100, 5)
+    (answer,) = warehouse.history(tables.REQUEST_PREDICTIONS).where("month = '2025-04-01'").collect()
+    assert (answer.request_id, answer.outcome) == (5, "scored")

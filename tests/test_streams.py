@@ -7,7 +7,8 @@ from pathlib import Path
 
 import pytest
 
-from riskflow.plans import monitoring_sql
+from riskflow.plans import ingestion, monitoring, monitoring_sql, training
+from riskflow.plans.jobs import job_status_table
 from riskflow.sources import tables
 from riskflow.sources.warehouse import Warehouse
 from riskflow.streaming import arrivals, consumers, live_tables, live_tables_sql
@@ -170,3 +171,21 @@ def test_running_streams_carry_a_new_file_through_to_a_retraining_job(spark, tmp
                 query.stop()
     assert [event["batch_id"] for event in sent_events(warehouse, "retraining_requested")] == [2]
     assert jobs[1].result().first().decision == "retrain"
+
+
+def test_live_tables_include_what_jobs_wrote_to_the_same_folder(spark, tmp_path, output_dir):
+    folder = write_platform(
+        tmp_path / "input",
+        batch_rows=batch(1, 200, 20) + batch(2, 50, 9),
+        batch_metadata=[catalog_entry(1), catalog_entry(2)],
+        model_registry=[model(1, 1, 1.0)],
+        csv_uploads=[upload(1, as_csv(batch(3, 100, 40)))],
+    )
+    ingestion.ingest_uploads(spark, folder, output_dir)
+    training.train_and_register(spark, folder, output_dir, batch_id=3)
+    live_jobs = live_tables.job_status_stream(spark, folder, output_dir).drop("attempts")
+    live_drift = live_tables.drift_rows_stream(spark, folder, output_dir)
+    assert (live_jobs.count(), live_drift.count()) == (1, 2)
+    assert_same_rows(live_jobs, job_status_table(spark, folder, output_dir).select(*live_jobs.columns))
+    assert_same_rows(live_drift, monitoring.drift_verdicts(spark, folder, output_dir).select(*live_drift.columns))
+    assert "RocksDB" in Path(output_dir, "_streams/live_jobs/offsets/0").read_text()

@@ -11,13 +11,17 @@ from riskflow.sources import tables
 from riskflow.sources.warehouse import Warehouse
 from tests import plain
 from tests.platform_data import add_file, at, batch, catalog_entry, model, write_platform
-from tests.support import assert_same_rows, by_key, input_rows, rows_of, run_sql, sent_events
+from tests.support import assert_same_rows, by_key, input_rows, rows_of, run_sql, sent_events, spoil
 
 
 def queued(number: int, **fields) -> dict:
     return {"update_id": number, "job_id": f"job{number}", "update_kind": "queued", "updated_at": at(9)} | fields
 
 
+def request(number: int, kind: str, hour: int = 8, **fields) -> dict:
+    return {"request_id": number, "request_kind": kind, "requested_at": at(hour), "reference_batch_id": 1} | fields
+
+
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory) -> str:
     """Batch 2 copies the champion's batch 1; 3 and 4 have drifted; 5 has one class, 6 no rows, 7 no catalog entry."""
@@ -27,6 +31,17 @@ def folder(tmp_path_factory) -> str:
         batch_rows=rows + batch(7, 900, 200),
         batch_metadata=[catalog_entry(number, dataset_version="v1" if number < 5 else "v2") for number in range(1, 7)],
         model_registry=[model(9, 1, 0.6)],
+        work_requests=[
+            request(1, "train", hour=9, batch_id=4),
+            request(2, "train", batch_id=4, notes="earlier"),
+            request(3, "train", batch_id=5),
+            request(4, "train", dataset_version="unknown"),
+            request(5, "monitor", hour=9, batch_id=3, notes="", psi_threshold=9.0, positive_rate_threshold=9.0),
+            request(6, "monitor", notes="by hand"),
+            request(7, "monitor", batch_id=2),
+            request(8, "monitor", batch_id=5, notes="in vain"),
+            request(9, "monitor", batch_id=6),
+        ],
         job_updates=[
             queued(1, batch_id=3),
             queued(2, batch_id=3),
@@ -213,3 +228,73 @@ def test_finished_runs_are_registered_once(spark, messy_dir, output_dir, stopped
     deployed = by_key(sent_events(Warehouse(spark, messy_dir, output_dir), "model_deployed"), "model_version")
     assert promoted and sorted(deployed) == sorted(promoted)
     assert all(event["model_path"] == f"s3://models/models/{name}/model.joblib" for name, event in deployed.items())
+
+
+def test_a_queued_job_whose_fit_raises_fails_alone(spark, folder, output_dir, failing_fit):
+    with failing_fit(train_rows=480, message="made up"):
+        results = by_key(training.run_queued_jobs(spark, folder, output_dir), "job_id")
+    states = by_key(jobs.job_status_table(spark, folder, output_dir), "job_id")
+    assert (states["job1"]["status"], states["job1"]["error_message"]) == ("failed", "MemoryError: made up")
+    assert [results[f"job{number}"]["status"] for number in (1, 2, 3)] == ["failed", "failed", "completed"]
+    assert_consistent_platform(spark, folder, output_dir, new_models=1)
+
+
+def test_every_attempt_is_logged(spark, folder, output_dir, failing_fit):
+    for message in ("first", "second"):
+        with failing_fit(train_rows=240, message=message), pytest.raises(TrainingError, match=message):
+            training.train_and_register(spark, folder, output_dir, batch_id=4)
+    training.train_and_register(spark, folder, output_dir, batch_id=4)
+    log = Warehouse(spark, folder, output_dir).written(tables.JOB_UPDATES).orderBy("updated_at", "update_id")
+    assert [row.error_message or row.update_kind for row in log.collect()] == [
+        "queued", "task_attached", "running", "MemoryError: first", "running", "MemoryError: second", "running",
+        "completed",
+    ]
+
+
+def test_a_new_request_key_gives_a_new_version_without_reading_other_models(spark, folder, output_dir):
+    def train(request_key: str) -> tuple:
+        options = {"batch_id": 3, "validation_share": 0.4, "split_seed": 5, "row_cap": 200}
+        return training.train_and_register(spark, folder, output_dir, request_key=request_key, **options).first()[1:6]
+
+    assert train("one") == ("v010", "best", 120, 80, 60)
+    spoil(output_dir, "model_artifacts/*/*/*.json")
+    assert [train("two"), train("one")] == [("v011", "validated", 120, 80, 60), ("v010", "best", 120, 80, 60)]
+    logged = Warehouse(spark, folder, output_dir).written(tables.RUN_LOGS).select("entry_key", "text_value").collect()
+    assert {("validation_share", "0.4"), ("split_seed", "5"), ("row_cap", "200")} <= set(logged)
+    with pytest.raises(ValueError, match="share"):
+        training.run_training_requests(spark, folder, validation_share=1)
+
+
+def test_each_training_request_gets_its_own_model(spark, folder, output_dir):
+    results = by_key(training.run_requests_holding_out_a_quarter(spark, folder, output_dir), "request_id")
+    begun, shown = ["queued", "task_attached", "running"], ("outcome", "updates", "validation_frauds", "model_version")
+    assert [tuple(results[number][name] for name in shown) for number in range(1, 5)] == [
+        ("completed", [*begun, "completed"], 23, "v011"),
+        ("completed", [*begun, "completed"], 23, "v010"),
+        ("failed", [*begun, "failed"], None, None),
+        ("not_found", [], None, None),
+    ]
+    assert results[1]["roc_auc"] == results[2]["roc_auc"] > 0.9
+    assert by_key(training.run_requests_holding_out_a_quarter(spark, folder, output_dir), "request_id") == results
+    assert_consistent_platform(spark, folder, output_dir, new_models=2)
+
+
+def test_requested_checks_retrain_with_their_notes(spark, folder, output_dir, stopped_before):
+    with stopped_before(tables.MODEL_SUMMARIES):
+        training.retrain_on_request(spark, folder, output_dir)
+    results = training.retrain_on_request(spark, folder, output_dir).orderBy("request_id")
+    default = "Auto-retraining triggered by drift detection (reference_batch_id=1, current_batch_id=3)."
+    assert results.select("outcome", "current_batch_id", "job_status", "model_version", "notes").collect() == [
+        ("drift_threshold_exceeded", 3, "completed", "v011", default),
+        ("drift_threshold_exceeded", 4, "completed", "v010", "by hand"),
+        ("drift_threshold_not_exceeded", 2, None, None, None),
+        ("drift_threshold_exceeded", 5, "failed", None, None),
+        ("failed", 6, None, None, None),
+    ]
+    assert_consistent_platform(spark, folder, output_dir, new_models=2)
+
+
+def test_one_named_batch_is_checked_and_retrained(spark, folder, output_dir):
+    result = training.retrain_batch(spark, folder, output_dir, reference_batch_id=1, batch_id=3, notes="asked").first()
+    assert (result.job_status, result.model_status) == ("completed", "best")
+    assert registry.look_up_model(spark, folder, output_dir).first().notes == "asked"
