@@ -1,6 +1,5 @@
 """Resampling a corpus so that its sources have target weights, by Poisson replication."""
 
-import json
 import math
 from collections.abc import Mapping
 
@@ -8,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.checkpoints import checkpoint_and_measure
+from riskflow.functions.scalars import constant
 from riskflow.llm.rows import text_or_empty, unwrap, wrap
 from riskflow.operators.joins import Lookup
 
@@ -82,7 +82,7 @@ def _repeat_rates(
         weight = F.pow("size", F.lit(exponent))
     else:
         listed = {name: value for name, value in weights.items() if name is not None}
-        table, name = F.from_json(F.lit(json.dumps(listed)), "map<string, double>"), F.col("source.name")
+        table, name = constant(listed, "map<string, double>"), F.col("source.name")
         weight = F.when(name.isNull(), float(weights.get(None, 0))).otherwise(F.try_element_at(table, name))
     weighted = sizes.withColumn("weight", weight)
     sources, total = checkpoint_and_measure(weighted, size=F.sum("size"), weight=F.sum("weight"))

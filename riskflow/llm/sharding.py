@@ -8,7 +8,6 @@ ring. Rows then find their shard from their rank in ring order.
 """
 
 import hashlib
-import json
 import math
 from collections.abc import Sequence
 from itertools import accumulate
@@ -16,6 +15,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskflow.functions.scalars import constant, count_leading
 from riskflow.llm.rows import unwrap, wrap
 from riskflow.operators.ordered import Running, running
 
@@ -48,8 +48,8 @@ def assign_shards(
         shifts.append(filled[shard] - 1 - last_rank)
     ranked = running(rows, [], ["position", "content"], rank=Running.count())
     located = ranked.withColumn("run", _count_below(last_ranks, F.col("rank")))
-    shard = F.get(_constants([shard for shard, _ in runs]), "run").cast("int")
-    slot = F.col("rank") + F.get(_constants(shifts), "run")
+    shard = F.get(constant([shard for shard, _ in runs], "array<int>"), "run")
+    slot = F.col("rank") + F.get(constant(shifts, "array<long>"), "run")
     return unwrap(located.withColumns({"shard": shard, "slot": slot}), "shard", "slot")
 
 
@@ -97,17 +97,5 @@ def route(arcs: Sequence[tuple[int, int]], capacity: Sequence[int]) -> list[tupl
     return [run for run in runs if run[1]]
 
 
-def _constants(values: Sequence[int]) -> Column:
-    """An array literal, passed as one string rather than one expression per element."""
-    return F.from_json(F.lit(json.dumps(values)), "array<long>")
-
-
 def _count_below(ascending: Sequence[int], value: Column) -> Column:
-    """How many of the constants are less than the value, by binary search."""
-    table = _constants(ascending)
-    steps = F.lit([1 << bit for bit in range(len(ascending).bit_length(), -1, -1)])
-
-    def advance(below: Column, step: Column) -> Column:
-        return F.when(F.get(table, below + step - 1) < value, below + step).otherwise(below)
-
-    return F.aggregate(steps, F.lit(0), advance)
+    return count_leading(constant(ascending, "array<long>"), lambda item: item < value)

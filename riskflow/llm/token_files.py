@@ -18,7 +18,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +28,7 @@ from riskflow.llm.rows import text_or_empty
 from riskflow.llm.simple8b import Packed, pack, unpack
 from riskflow.llm.tokenizing import Encoder
 from riskflow.operators.ordered import BEFORE, Running, running
+from riskflow.sources.file_systems import locate
 
 MAGIC = b"S8B1"
 HEADER = "<4s5I"
@@ -67,7 +67,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = locate(folder)
         for segment in (row for batch in batches for row in batch.to_pylist()):
             with store.open_input_file(f"{root}/{segment['file']}") as file:
                 doc_ids, lengths, packed = parse_segment(file.read_at(segment["length"], segment["offset"]))
@@ -128,7 +128,7 @@ def _write_file(segments: Iterator[tuple[bytes, int, int]], folder: str) -> Iter
         return
     part = TaskContext.get().partitionId()
     name, rows = f"data/part-{part:06d}-{uuid.uuid4().hex}.s8b", []
-    store, root = fs.FileSystem.from_uri(folder)
+    store, root = locate(folder)
     store.create_dir(f"{root}/data")
     with store.open_output_stream(f"{root}/{name}") as file:
         for segment, documents, tokens in chain([first], segments):
