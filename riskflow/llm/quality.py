@@ -106,15 +106,15 @@ def quantile_cut(docs: DataFrame, strength: Column, reject_share: float | None =
     """The strength below which ``reject_share`` of all documents lie, to within ``1 / STEPS_PER_UNIT``.
 
     Documents that tie at the quantile all pass. A fixed share would throw clean documents out of a clean corpus, so by
-    default it is the share of this corpus to which the ranker gives less than ``PASS_SCORE`` of being good.
+    default it is this corpus's expected share of poor documents: the mean of their chances of being poor.
     """
     if reject_share is not None and not 0 <= reject_share <= 1:
         raise ValueError("The share to reject must be between 0 and 1.")
     step = F.floor(_clamped(strength) * STEPS_PER_UNIT).alias("step")
     histogram = docs.groupBy(step).count().toArrow().sort_by("step")
     floors, counts = histogram["step"].to_numpy() / STEPS_PER_UNIT, histogram["count"].to_numpy()
-    rejected = counts[floors < PASS_STRENGTH].sum() if reject_share is None else reject_share * counts.sum()
-    first_kept = np.searchsorted(counts.cumsum(), rejected, "right")
+    shares = 1 / (1 + np.exp(floors)) if reject_share is None else reject_share
+    first_kept = np.searchsorted(counts.cumsum(), round((counts * shares).sum()), "right")
     # Any value between the last rejected and the first kept document is such a quantile.
     lowest = floors[:first_kept].max(initial=-math.inf) + 1 / STEPS_PER_UNIT
     return float(np.clip(PASS_STRENGTH, lowest, floors[first_kept:].min(initial=math.inf)))
