@@ -80,7 +80,7 @@ def block_features(blocks: Sequence[Block], known: Container[str] | None = None)
             f"links:{min(-(-3 * block.link_characters // len(text)), 3)}",
             f"sentence:{text[-1] in '.!?'}",
             f"share:{4 * prose[container] // total}",
-            *(f"not-{name}" for name in landmarks if name not in inherited),
+            *(f"{block.element.tag}-{name}" if name in inherited else f"not-{name}" for name in landmarks),
         ]
         if "©" in text:
             own.append("copyright")
