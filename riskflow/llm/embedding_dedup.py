@@ -3,8 +3,9 @@
 Every vector lives in the nearest cell of a product grid and visits the next nearest ones, as many as the target recall
 calls for. Visitors and residents of a cell are then verified by their exact cosine.
 
-Neighbouring cells travel together as a strip, so a vector is shuffled once per strip rather than once per cell. A
-crowded strip is cut into tiles of bounded size. A tile returns counts and a spanning forest, never its pairs.
+Neighbouring cells are handled together as a strip, and a crowded strip is cut into tiles of bounded size. Vectors make
+their visits as one-byte codes with a known error, which rule out nearly all pairs. Only where a code comes close to
+another does the whole vector follow. A tile returns counts and a spanning forest, never its pairs.
 """
 
 import math
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from riskflow.checkpoints import checkpoint, checkpoint_and_measure
@@ -63,7 +64,9 @@ def find_similar_vectors(
         sample = _unit_vectors(chosen["embedding"].combine_chunks(), extent["dimensions"])
         index = MultiIndex.fit(sample, min(math.isqrt(extent["count"] // VECTORS_PER_CELL) + 1, LARGEST_CODEBOOK))
         visits = cells_to_visit(vectors, index, sample, threshold, target_recall)
-        found = found.union(checkpoint(_verify(_tiles(vectors, index, visits), index.dimensions, threshold)))
+        routed = checkpoint(_route(vectors, index, visits))
+        promising = checkpoint(routed.drop("code", "error").join(_screen(routed, threshold), "number"))
+        found = found.union(checkpoint(_verify(promising, index.dimensions, threshold)))
 
     tallies = checkpoint(found.groupBy("key").agg(F.min("node").alias("node"), F.sum("links").alias("links")))
     count = embeddings.count()
@@ -111,48 +114,76 @@ def _unit_vectors(embeddings: pa.Array, dimensions: int) -> np.ndarray:
     places = ranges(dimensions * np.arange(len(embeddings)), embeddings.value_lengths().to_numpy())
     matrix.ravel()[places] = embeddings.flatten().to_numpy()
     # Scaling first keeps the squares of very large or very small components in range.
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
+    return _normalized(matrix / np.abs(matrix).max(axis=1, keepdims=True))
+
+
+def _normalized(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _tiles(vectors: DataFrame, index: MultiIndex, visits: int) -> DataFrame:
-    """Each vector in every tile where it is a ``resident``, a ``visitor`` or both."""
+def _route(vectors: DataFrame, index: MultiIndex, visits: int) -> DataFrame:
+    """Add each vector's ``number``, the ``cells`` that it visits, and its ``code`` with that code's ``error``."""
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<cells: array<int>, code: binary, error: double>")
     def traverse(embeddings: pa.Array) -> pa.Array:
-        cells = index.nearest_cells(_unit_vectors(embeddings, index.dimensions), visits).astype(np.int32)
-        return pa.FixedSizeListArray.from_arrays(cells.ravel(), cells.shape[1]).cast(pa.list_(pa.int32()))
+        units = _unit_vectors(embeddings, index.dimensions)
+        codes = np.rint(127 * units / np.abs(units).max(axis=1, keepdims=True)).astype(np.int8)
+        cells = pa.array(list(index.nearest_cells(units, visits)), pa.list_(pa.int32()))
+        fields = [cells, [code.tobytes() for code in codes], np.linalg.norm(units - _normalized(codes), axis=1)]
+        return pa.StructArray.from_arrays(fields, ["cells", "code", "error"])
+
+    routed = spread(vectors).withColumns({"route": traverse("embedding"), "number": F.monotonically_increasing_id()})
+    return routed.select(*vectors.columns, "number", "route.*")
+
+
+def _screen(routed: DataFrame, threshold: float) -> DataFrame:
+    """Each (``number``, ``strip``, ``at_home``) where the vector's code can't rule out a link."""
 
-    strips = F.array_distinct(F.transform("cells", lambda cell: F.floor(cell / min(index.size, CELLS_PER_STRIP))))
-    routed = checkpoint(spread(vectors).withColumn("cells", traverse("embedding")))
-    stops = routed.select("*", F.posexplode(strips).alias("stop", "strip")).withColumn("at_home", F.col("stop") == 0)
+    def strip_of(cell: Column) -> Column:
+        return F.floor(cell / CELLS_PER_STRIP)
+
+    def screen(tile: pa.Table) -> pa.Table:
+        units = _normalized(np.frombuffer(b"".join(tile["code"].to_pylist()), np.int8).reshape(len(tile), -1))
+        errors, is_close = tile["error"].to_numpy() + 1e-9, np.zeros(len(tile), bool)
+        for visitors, residents in _meetings(tile):
+            at_most = units[visitors] @ units[residents].T + errors[visitors, None] + errors[residents]
+            close = (at_most >= threshold) & (visitors[:, None] != residents)
+            is_close[visitors[close.any(axis=1)]] = is_close[residents[close.any(axis=0)]] = True
+        return tile.select(["number", "strip", "at_home"]).filter(is_close)
+
+    strips = F.posexplode(F.array_distinct(F.transform("cells", strip_of))).alias("stop", "strip")
+    here = F.filter("cells", lambda cell: strip_of(cell) == F.col("strip")).alias("cells")
+    stops = routed.select("*", strips).select("number", "code", "error", "strip", here, F.expr("stop = 0 AS at_home"))
+    return _tiles(stops).applyInArrow(screen, "number long, strip long, at_home boolean").distinct()
+
+
+def _tiles(stops: DataFrame) -> GroupedData:
+    """Each vector's stop at a strip in every tile where it is a ``resident``, a ``visitor`` or both."""
     loads = stops.groupBy("strip").agg(
         F.ceil(F.count_if("at_home") / TILE_VECTORS).alias("resident_parts"),
         F.ceil(F.count("*") / (4 * TILE_VECTORS)).alias("visitor_parts"),
     )
-    sized = Lookup(loads.where("resident_parts > 0"), "strip").attach(stops, salt_by="key")
-    as_resident, as_visitor = (F.pmod(F.xxhash64("key"), F.col(parts)) for parts in ("resident_parts", "visitor_parts"))
+    sized = Lookup(loads.where("resident_parts > 0"), "strip").attach(stops, salt_by="number")
+    as_resident, as_visitor = (F.pmod(F.xxhash64("number"), parts) for parts in ("resident_parts", "visitor_parts"))
     visiting = F.transform(F.sequence(F.lit(0), F.col("resident_parts") - 1), lambda part: F.array(part, as_visitor))
     hosting = F.transform(F.sequence(F.lit(0), F.col("visitor_parts") - 1), lambda part: F.array(as_resident, part))
     own_tiles = F.when(F.col("at_home"), F.array_union(visiting, hosting)).otherwise(visiting)
     tiled = sized.withColumn("tile", F.explode(own_tiles))
     resident_part, visitor_part = F.col("tile")[0], F.col("tile")[1]
     return tiled.select(
-        *routed.columns,
-        "strip",
+        *stops.columns,
         resident_part.alias("resident_part"),
         visitor_part.alias("visitor_part"),
         (F.col("at_home") & (resident_part == as_resident)).alias("resident"),
         (visitor_part == as_visitor).alias("visitor"),
-    )
+    ).groupBy("strip", "resident_part", "visitor_part")
 
 
-def _verify(tiles: DataFrame, dimensions: int, threshold: float) -> DataFrame:
+def _verify(stops: DataFrame, dimensions: int, threshold: float) -> DataFrame:
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, dimensions, threshold)
 
-    grouped = tiles.groupBy("strip", "resident_part", "visitor_part")
-    return grouped.applyInArrow(link, "key string, node long, other long, links long")
+    return _tiles(stops).applyInArrow(link, "key string, node long, other long, links long")
 
 
 def _link_tile(tile: pa.Table, dimensions: int, threshold: float) -> pa.Table:
@@ -162,7 +193,7 @@ def _link_tile(tile: pa.Table, dimensions: int, threshold: float) -> pa.Table:
     cells = tile["cells"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     copies, homes = tile["copies"].to_numpy(), cells[:, 0]
     links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for visitors, residents in _meetings(cells, tile["visitor"].to_numpy(), tile["resident"].to_numpy()):
+    for visitors, residents in _meetings(tile):
         linked = (units[visitors] @ units[residents].T >= threshold) & (visitors[:, None] != residents)
         if linked.any():
             visitors, linked = visitors[linked.any(axis=1)], linked[linked.any(axis=1)]
@@ -178,12 +209,13 @@ def _link_tile(tile: pa.Table, dimensions: int, threshold: float) -> pa.Table:
     return pa.table({"key": tile["key"], "node": nodes, "other": nodes[roots], "links": links}).filter(links > 0)
 
 
-def _meetings(cells: np.ndarray, is_visitor: np.ndarray, is_resident: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each inhabited cell, its visitors in blocks together with its residents."""
-    visitors, residents = np.flatnonzero(is_visitor), np.flatnonzero(is_resident)
-    order = np.argsort(cells[visitors], axis=None)
-    visited, visiting = cells[visitors].ravel()[order], visitors[order // cells.shape[1]]
-    homes = cells[residents, 0]
+def _meetings(tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each inhabited cell, its visitors in blocks together with its residents, as row numbers."""
+    lists, residents = tile["cells"].combine_chunks(), np.flatnonzero(tile["resident"])
+    cells, rows = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
+    visits = np.flatnonzero(tile["visitor"].to_numpy()[rows])
+    visits = visits[np.argsort(cells[visits])]
+    visited, visiting, homes = cells[visits], rows[visits], cells[np.searchsorted(rows, residents)]
     for cell in sorted_set(homes):
         guests = visiting[np.searchsorted(visited, cell) : np.searchsorted(visited, cell, "right")]
         hosts = residents[homes == cell]
