@@ -21,6 +21,7 @@ CLOSES_OPEN = {
     "th": {"td", "th"},
 }
 NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -46,8 +47,8 @@ class Block:
 def leaf_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with character references decoded and white space collapsed."""
     reader = _BlockReader()
-    # The parser raises on marked sections that it doesn't know; browsers read them all as comments.
-    reader.feed(html.replace("<![", "<!"))
+    # The parser raises on unknown marked sections and on endless numbers, so both get the meaning that browsers give.
+    reader.feed(ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html).replace("<![", "<!"))
     reader.close()
     reader.end_block()
     return reader.blocks
@@ -79,6 +80,8 @@ class _BlockReader(HTMLParser):
             self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
+        if tag == "p" and self._breaks_block(tag):
+            self.end_block()
         while self._open[tag]:
             closed = self._stack.pop()
             self._open[closed.tag] -= 1

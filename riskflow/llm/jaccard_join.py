@@ -21,7 +21,9 @@ from riskflow.operators.joins import Lookup
 TILE_SHINGLES = 2_000_000
 TILE_DOCUMENTS = 4_000
 BITS_PER_SHINGLE = 4
+# A divided cell has about this many pivots, or fewer if they would fill more than this share of a tile.
 PIVOTS = 16
+PIVOT_SHARE = 0.25
 
 
 def jaccard_components(docs: DataFrame, *, width: int = 5, percent: int = 75) -> DataFrame:
@@ -95,7 +97,8 @@ def _link_cells(members: DataFrame, copies: DataFrame, percent: int) -> DataFram
     loads = members.groupBy("cell").agg(F.count("*").alias("members"), _parts_needed().alias("parts"))
     cells = Lookup(loads.where("members > 1"), "cell", members=F.sum("members"), most_parts=F.max("parts"))
     members = cells.attach(members, salt_by="node")
-    is_pivot = F.pmod(F.xxhash64("cell", "node"), F.col("members")) < PIVOTS
+    members_per_pivot = F.greatest(F.floor(F.col("members") / PIVOTS), F.ceil(F.col("parts") / PIVOT_SHARE))
+    is_pivot = F.pmod(F.xxhash64("cell", "node"), members_per_pivot) == 0
     parts = F.when(is_pivot, _all_parts("parts")).otherwise(F.array(_own_part("parts")))
     tiles = members.withColumn("part", F.explode(parts)).withColumns({"label": F.col("node"), "probes": F.lit(True)})
     components = connected_components(_compare(tiles, ["cell", "part"], percent).union(copies))
@@ -124,7 +127,8 @@ def _remaining_tiles(members: DataFrame) -> DataFrame:
 
 
 def _load() -> Column:
-    return F.greatest("n_shingles", F.lit(TILE_SHINGLES // TILE_DOCUMENTS))
+    """A text's weight in a tile. However long texts are, a tile has room for a pair of them."""
+    return F.least(F.greatest("n_shingles", F.lit(TILE_SHINGLES // TILE_DOCUMENTS)), F.lit(TILE_SHINGLES // 2))
 
 
 def _parts_needed() -> Column:

@@ -10,7 +10,8 @@ from riskflow.operators import joins
 
 
 def text_or_empty(name: str = "text") -> Column:
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+    """The text with null as empty, and any bytes that aren't UTF-8 as replacement characters."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
 def wrap(frame: DataFrame, **working: Column) -> DataFrame:

@@ -81,14 +81,13 @@ def _scan(rows: DataFrame) -> DataFrame:
     def matches(kind: str, rule: Rule) -> Column:
         def describe(match: Column, gap: Column) -> Column:
             value = F.regexp_extract(match, rule.pattern, rule.group) if rule.group else match
-            monotonous = F.size(F.array_distinct(F.split(value, ""))) < LEAST_DISTINCT_CHARACTERS
             fields = {
                 "kind": F.lit(kind),
                 "gap": F.length(gap),
                 "length": F.length(match),
                 "long_enough": F.length(value) >= rule.least_length,
                 "sha256": F.sha2(value, 256),
-                "placeholder": value.rlike(PLACEHOLDER) | monotonous,
+                "placeholder": value.rlike(PLACEHOLDER) | _is_monotonous(value),
             }
             return F.struct(*named(fields))
 
@@ -100,6 +99,12 @@ def _scan(rows: DataFrame) -> DataFrame:
     return with_costly_columns(rows, found).select("doc_id", "repository", "owner", *named(columns))
 
 
+def _is_monotonous(value: Column) -> Column:
+    """Whether removing one distinct character after another leaves nothing too soon."""
+    rounds = F.sequence(F.lit(2), F.lit(LEAST_DISTINCT_CHARACTERS))
+    return F.aggregate(rounds, value, lambda rest, _: F.replace(rest, F.left(rest, F.lit(1)))) == ""
+
+
 def _locate(scanned: DataFrame) -> DataFrame:
     """A row per candidate, with its span."""
     listed = scanned.select("row", "repository", "owner", F.posexplode("matches").alias("place", "match"))

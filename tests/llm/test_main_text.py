@@ -39,6 +39,8 @@ def extracted(spark, model, pages: list) -> list[str]:
         ("<div>a<p>b</p>c</div></span><ul><li>d<li>e</ul>", ["a", "b", "c", "d", "e"]),
         ("<p>a<span hidden>x</span>b<div style='display: none'><p>x</div>c", ["ab", "c"]),
         ("<![bogus]>a<![CDATA[x]]> 1 < 2", ["a 1 < 2"]),
+        ("<p>a<div>b</div>c</p>d", ["a", "b", "c", "d"]),
+        pytest.param(f"a&#{'9' * 5000};", ["a\ufffd"], id="endless reference"),
     ],
 )
 def test_pages_are_cut_into_visible_blocks(html, blocks):

@@ -46,6 +46,7 @@ def test_ownership_separates_examples_from_live_secrets(spark, as_if_large):
         *((at, f"use {own}", "acme") for at in range(100, 140)),
         *[(200, pair, "acme"), (200, pair, "acme"), (201, "db://admin:k2Jd83hx@host", None)],
         *[(300, "token = your_token_here", "acme"), (None, "token = q8Zr1vTm", None)],
+        (400, f"{'abcd' * 6} {'abcde' * 6}", "acme"),
     ]
     found = scan_secrets(with_clashing_columns(documents(spark, rows)), repository="doc_id", owner="source").collect()
     verdicts = {row.doc_id: [(s.kind, s.owners, s.repositories, s.verdict) for s in row.secrets] for row in found}
@@ -54,6 +55,7 @@ def test_ownership_separates_examples_from_live_secrets(spark, as_if_large):
     assert verdicts[100] == [("vendor", 1, 40, "live")]
     assert verdicts[200] + verdicts[201] == [("assign", 2, 2, "shared"), ("login", 2, 2, "shared")]
     assert verdicts[300] + verdicts[None] == [("assign", 1, 1, "placeholder"), ("assign", 1, 1, "live")]
+    assert verdicts[400] == [("hex", 1, 1, "placeholder"), ("hex", 1, 1, "live")]
 
 
 def test_no_rows_give_no_rows(spark):
