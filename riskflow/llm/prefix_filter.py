@@ -5,10 +5,12 @@ Under any one order of all shingles, two sets that reach the threshold share a s
 no other text has, and boilerplate stays out of them. A shared shingle stands for the neighbourhood named after its
 first holder, which gives a near copy a few neighbourhoods rather than one per shingle.
 
-Texts are dealt into packs and shingles into buckets, both of a fixed size. A pack sends each bucket its distinct
+Texts are dealt into packs and shingles into buckets, both of bounded size. A pack sends each bucket its distinct
 shingles with their counts, so even a shingle that is in every text arrives only once per pack.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,7 +20,9 @@ from pyspark.sql import functions as F
 from riskflow.llm.arrays import bounds_of, run_starts, sorted_set
 from riskflow.llm.words import shingle_sets
 
-PACK_BYTES = 4 << 20
+# Packs grow with the root of the corpus's size, between these limits, so that a message still carries many shingles.
+SMALLEST_PACK_BYTES = 4 << 20
+LARGEST_PACK_BYTES = 64 << 20
 PACKS_PER_BUCKET = 2
 HOLDER_BITS = 16
 MESSAGES = "sender long, receiver long, tokens binary, counts binary, holders binary"
@@ -30,7 +34,8 @@ def find_neighbourhoods(texts: DataFrame, total_bytes: int, width: int, percent:
 
     Those with a neighbourhood also get their ``shingles``, as the bytes of sorted 64-bit hashes.
     """
-    packs = max(total_bytes // PACK_BYTES, 4 * texts.sparkSession.sparkContext.defaultParallelism)
+    pack_bytes = min(max(20 * math.isqrt(total_bytes), SMALLEST_PACK_BYTES), LARGEST_PACK_BYTES)
+    packs = max(total_bytes // pack_bytes, 4 * texts.sparkSession.sparkContext.defaultParallelism)
     buckets = packs // PACKS_PER_BUCKET
 
     def tally(pack: pa.Table) -> pa.Table:
