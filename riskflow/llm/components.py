@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from riskflow.checkpoints import checkpoint_and_measure
 from riskflow.llm.rows import join_spreading_hot_keys
 
+LINKS_PER_TASK = 500_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links (``node``, ``other``), each ``node`` that can reach a smaller one, with the smallest as ``component``.
@@ -14,20 +16,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     and its other links become links between parents. Paths halve each round, and what remains at the end is a star per
     component.
     """
-    edges, count = _descending_edges(links)
+    edges, count = _saved(_descending(links))
     while True:
-        parents, tally = checkpoint_and_measure(edges.groupBy("node").agg(F.min("other").alias("up")), n=F.count("*"))
+        # Links are far fewer than documents, so the session's number of partitions would make mostly idle tasks.
+        tasks = max(links.sparkSession.sparkContext.defaultParallelism, count // LINKS_PER_TASK)
+        parents, nodes = _saved(edges.groupBy("node").agg(F.min("other").alias("up")).coalesce(tasks))
         far_parents = parents.select(F.col("node").alias("other"), F.col("up").alias("other_up"))
-        lifted = join_spreading_hot_keys(edges, count, far_parents, "other", salt_by="node")
-        if tally["n"] < count:
-            lifted = join_spreading_hot_keys(lifted, count, parents, "node", salt_by="other")
+        lifted = join_spreading_hot_keys(edges, count, far_parents, "other", salt_by="node").coalesce(tasks)
+        if nodes < count:
+            lifted = join_spreading_hot_keys(lifted, count, parents, "node", salt_by="other").coalesce(tasks)
             lifted = lifted.withColumn("node", F.expr("IF(other = up, node, up)"))
         elif not count or lifted.where(F.col("other_up").isNotNull()).count() == 0:
             return parents.withColumnRenamed("up", "component")
-        edges, count = _descending_edges(lifted.withColumn("other", F.coalesce("other_up", "other")))
+        edges, count = _saved(_descending(lifted.withColumn("other", F.coalesce("other_up", "other"))).coalesce(tasks))
 
 
-def _descending_edges(links: DataFrame) -> tuple[DataFrame, int]:
+def _descending(links: DataFrame) -> DataFrame:
     ordered = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
-    edges, tally = checkpoint_and_measure(ordered.where("node <> other").distinct(), n=F.count("*"))
-    return edges, tally["n"]
+    return ordered.where("node <> other").distinct()
+
+
+def _saved(frame: DataFrame) -> tuple[DataFrame, int]:
+    saved, tally = checkpoint_and_measure(frame, rows=F.count("*"))
+    return saved, tally["rows"]
