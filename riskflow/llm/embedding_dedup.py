@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from riskflow.checkpoints import checkpoint, checkpoint_and_measure
 from riskflow.frames import spread
-from riskflow.llm.arrays import ranges, sorted_set
+from riskflow.llm.arrays import bounds_of, ranges, sorted_set
 from riskflow.llm.components import connected_components
 from riskflow.llm.multi_index import MultiIndex, blocks
 from riskflow.llm.rows import bounded_sample, join_spreading_hot_keys
@@ -122,25 +122,36 @@ def _normalized(matrix: np.ndarray) -> np.ndarray:
 
 
 def _route(vectors: DataFrame, index: MultiIndex, visits: int) -> DataFrame:
-    """Add each vector's ``number``, the ``cells`` that it visits, and its ``code`` with that code's ``error``."""
+    """Add each vector's ``number``, its ``code`` with that code's ``error``, and the ``cells`` that it visits.
 
-    @F.arrow_udf("struct<cells: array<int>, code: binary, error: double>")
+    The first of them is its ``home``, and ``stops`` lists them strip by strip.
+    """
+
+    @F.arrow_udf("struct<code: binary, error: double, cells: array<bigint>, stops: array<array<bigint>>>")
     def traverse(embeddings: pa.Array) -> pa.Array:
         units = _unit_vectors(embeddings, index.dimensions)
         codes = np.rint(127 * units / np.abs(units).max(axis=1, keepdims=True)).astype(np.int8)
-        cells = pa.array(list(index.nearest_cells(units, visits)), pa.list_(pa.int32()))
-        fields = [cells, [code.tobytes() for code in codes], np.linalg.norm(units - _normalized(codes), axis=1)]
-        return pa.StructArray.from_arrays(fields, ["cells", "code", "error"])
+        errors, cells = np.linalg.norm(units - _normalized(codes), axis=1), index.nearest_cells(units, visits)
+        fields = [[code.tobytes() for code in codes], errors, list(cells), _by_strip(cells)]
+        return pa.StructArray.from_arrays(fields, ["code", "error", "cells", "stops"])
 
     routed = spread(vectors).withColumns({"route": traverse("embedding"), "number": F.monotonically_increasing_id()})
-    return routed.select(*vectors.columns, "number", "route.*")
+    return routed.select(*vectors.columns, "number", "route.*", F.col("route.cells")[0].alias("home"))
 
 
-def _screen(routed: DataFrame, threshold: float) -> DataFrame:
-    """Each (``number``, ``strip``, ``at_home``) where the vector's code can't rule out a link."""
+def _by_strip(cells: np.ndarray) -> pa.Array:
+    ordered = np.sort(cells, axis=1)
+    begins_strip = np.diff(ordered // CELLS_PER_STRIP, prepend=-1) > 0
+    stops = pa.ListArray.from_arrays(np.append(np.flatnonzero(begins_strip), cells.size), ordered.ravel())
+    return pa.ListArray.from_arrays(bounds_of(begins_strip.sum(axis=1)), stops)
+
 
-    def strip_of(cell: Column) -> Column:
-        return F.floor(cell / CELLS_PER_STRIP)
+def _strip_of(cell: Column) -> Column:
+    return F.floor(cell / CELLS_PER_STRIP)
+
+
+def _screen(routed: DataFrame, threshold: float) -> DataFrame:
+    """Each (``number``, ``strip``) where the vector's code can't rule out a link."""
 
     def screen(tile: pa.Table) -> pa.Table:
         units = _normalized(np.frombuffer(b"".join(tile["code"].to_pylist()), np.int8).reshape(len(tile), -1))
@@ -149,32 +160,32 @@ def _screen(routed: DataFrame, threshold: float) -> DataFrame:
             at_most = units[visitors] @ units[residents].T + errors[visitors, None] + errors[residents]
             close = (at_most >= threshold) & (visitors[:, None] != residents)
             is_close[visitors[close.any(axis=1)]] = is_close[residents[close.any(axis=0)]] = True
-        return tile.select(["number", "strip", "at_home"]).filter(is_close)
+        return tile.select(["number", "strip"]).filter(is_close)
 
-    strips = F.posexplode(F.array_distinct(F.transform("cells", strip_of))).alias("stop", "strip")
-    here = F.filter("cells", lambda cell: strip_of(cell) == F.col("strip")).alias("cells")
-    stops = routed.select("*", strips).select("number", "code", "error", "strip", here, F.expr("stop = 0 AS at_home"))
-    return _tiles(stops).applyInArrow(screen, "number long, strip long, at_home boolean").distinct()
+    stops = routed.select("number", "code", "error", "home", F.explode("stops").alias("cells"))
+    tiles = _tiles(stops.withColumn("strip", _strip_of(F.col("cells")[0])))
+    return tiles.applyInArrow(screen, "number long, strip long").distinct()
 
 
 def _tiles(stops: DataFrame) -> GroupedData:
     """Each vector's stop at a strip in every tile where it is a ``resident``, a ``visitor`` or both."""
+    at_home = _strip_of(F.col("home")) == F.col("strip")
     loads = stops.groupBy("strip").agg(
-        F.ceil(F.count_if("at_home") / TILE_VECTORS).alias("resident_parts"),
+        F.ceil(F.count_if(at_home) / TILE_VECTORS).alias("resident_parts"),
         F.ceil(F.count("*") / (4 * TILE_VECTORS)).alias("visitor_parts"),
     )
     sized = Lookup(loads.where("resident_parts > 0"), "strip").attach(stops, salt_by="number")
     as_resident, as_visitor = (F.pmod(F.xxhash64("number"), parts) for parts in ("resident_parts", "visitor_parts"))
     visiting = F.transform(F.sequence(F.lit(0), F.col("resident_parts") - 1), lambda part: F.array(part, as_visitor))
     hosting = F.transform(F.sequence(F.lit(0), F.col("visitor_parts") - 1), lambda part: F.array(as_resident, part))
-    own_tiles = F.when(F.col("at_home"), F.array_union(visiting, hosting)).otherwise(visiting)
+    own_tiles = F.when(at_home, F.array_union(visiting, hosting)).otherwise(visiting)
     tiled = sized.withColumn("tile", F.explode(own_tiles))
     resident_part, visitor_part = F.col("tile")[0], F.col("tile")[1]
     return tiled.select(
         *stops.columns,
         resident_part.alias("resident_part"),
         visitor_part.alias("visitor_part"),
-        (F.col("at_home") & (resident_part == as_resident)).alias("resident"),
+        (at_home & (resident_part == as_resident)).alias("resident"),
         (visitor_part == as_visitor).alias("visitor"),
     ).groupBy("strip", "resident_part", "visitor_part")
 
@@ -215,7 +226,7 @@ def _meetings(tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     cells, rows = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
     visits = np.flatnonzero(tile["visitor"].to_numpy()[rows])
     visits = visits[np.argsort(cells[visits])]
-    visited, visiting, homes = cells[visits], rows[visits], cells[np.searchsorted(rows, residents)]
+    visited, visiting, homes = cells[visits], rows[visits], tile["home"].to_numpy()[residents]
     for cell in sorted_set(homes):
         guests = visiting[np.searchsorted(visited, cell) : np.searchsorted(visited, cell, "right")]
         hosts = residents[homes == cell]
