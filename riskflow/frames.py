@@ -30,12 +30,19 @@ def spread(frame: DataFrame, *by: Column | str, always: Column | None = None) ->
     ``always`` are shuffled.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    source = frame._jdf.queryExecution().analyzed().collectLeaves().head()
-    if source.stats().sizeInBytes() <= cores * BYTES_PER_CORE:
+    if _source_splits(frame) <= cores:
         return frame.repartition(cores, *by)
     return frame if always is None else frame.where(~always).union(frame.where(always).repartition(*by))
 
 
+def _source_splits(frame: DataFrame) -> float:
+    """How many tasks the frame's first source fills. A checkpoint's size is only estimated, but its parts are known."""
+    source = frame._jdf.queryExecution().analyzed().collectLeaves().head()
+    if source.nodeName() == "LogicalRDD":
+        return source.rdd().getNumPartitions()
+    return source.stats().sizeInBytes() / BYTES_PER_CORE
+
+
 def require_columns(frame: DataFrame, required: Iterable[str], purpose: str) -> None:
     """Raise a ``ValueError`` that names every required column that the frame lacks."""
     present = {name.lower() for name in frame.columns}

@@ -77,8 +77,9 @@ def test_a_large_file_among_many_is_shared_among_tasks(spark, tmp_path, monkeypa
 
 def test_only_small_sources_are_dealt_out_to_the_cores(spark, monkeypatch):
     monkeypatch.setattr("riskflow.frames.BYTES_PER_CORE", 1000)
-    small, large = (spread(checkpoint(spark.range(rows, numPartitions=9))) for rows in (10, 10_000))
-    assert (small.rdd.getNumPartitions(), large.rdd.getNumPartitions()) == (4, 9)
+    small, large = (spark.range(rows, numPartitions=9) for rows in (10, 10_000))
+    sources = [small, large, checkpoint(small.coalesce(1)), checkpoint(large)]
+    assert [spread(source).rdd.getNumPartitions() for source in sources] == [4, 9, 4, 9]
 
 
 def test_a_batch_with_many_references_is_shared_among_tasks(spark, as_if_large):
