@@ -61,11 +61,11 @@ def find_similar_vectors(
     found = vectors.select("key", "node", F.col("node").alias("other"), (F.col("copies") - 1).alias("links"))
     if extent["count"] > 1:
         chosen = bounded_sample(vectors, extent["count"], sample_size, "key").select("embedding").toArrow()
-        sample = _unit_vectors(chosen["embedding"].combine_chunks(), extent["dimensions"])
+        sample = without_crowds(_unit_vectors(chosen["embedding"].combine_chunks(), extent["dimensions"]), threshold)
         index = MultiIndex.fit(sample, min(math.isqrt(extent["count"] // VECTORS_PER_CELL) + 1, LARGEST_CODEBOOK))
         visits = cells_to_visit(vectors, index, sample, threshold, target_recall)
         routed = checkpoint(_route(vectors, index, visits))
-        promising = checkpoint(routed.drop("code", "error").join(_screen(routed, threshold), "number"))
+        promising = checkpoint(routed.drop("code", "error", "stops").join(_screen(routed, threshold), "number"))
         found = found.union(checkpoint(_verify(promising, index.dimensions, threshold)))
 
     tallies = checkpoint(found.groupBy("key").agg(F.min("node").alias("node"), F.sum("links").alias("links")))
@@ -77,6 +77,18 @@ def find_similar_vectors(
     return grouped.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
+def without_crowds(sample: np.ndarray, threshold: float) -> np.ndarray:
+    """The sample less the later near copies of its first ``RECALL_QUERIES`` vectors, which are in any large group.
+
+    Such a group would draw many centroids to one spot, and every vector would have to visit as many more cells.
+    """
+    leaders, places, kept = sample[:RECALL_QUERIES], np.arange(len(sample)), []
+    for block in blocks(len(sample), len(leaders)):
+        follows = (sample[block] @ leaders.T >= threshold) & (places[block, None] > places[: len(leaders)])
+        kept.append(sample[block][~follows.any(axis=1)])
+    return np.concatenate(kept)
+
+
 def cells_to_visit(vectors: DataFrame, index: MultiIndex, sample: np.ndarray, threshold: float, recall: float) -> int:
     """How far the traversal must go to reach the given recall, both of real links and of the hardest possible ones.
 

@@ -3,7 +3,7 @@ from collections import Counter
 
 import numpy as np
 
-from riskflow.llm.embedding_dedup import find_similar_vectors
+from riskflow.llm.embedding_dedup import find_similar_vectors, without_crowds
 from riskflow.llm.multi_index import MultiIndex
 from tests.llm.corpus import smallest_reachable, with_clashing_columns
 
@@ -55,6 +55,13 @@ def test_a_crowded_cell_is_tiled_and_each_link_counts_once(spark, monkeypatch):
     assert list(map(tuple, rows)) == [(at, own.sum(), least[at], least[at] == at) for at, own in enumerate(linked)]
 
 
+def test_a_large_group_counts_once_in_the_codebooks_sample():
+    chance = np.random.default_rng(4)
+    crowd = chance.normal(size=64) + 0.05 * chance.normal(size=(1500, 64))
+    sample = unit(chance.permutation(np.vstack([crowd, chance.normal(size=(3000, 64))])))
+    assert len(without_crowds(sample, 0.9)) == 3001
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     usable = [(20, [1e30, 0.0]), (21, [1e-30]), (22, [0.0, 1.0]), (22, [0.0, 1.0]), (None, [0.0, 1.0])]
