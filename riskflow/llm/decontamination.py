@@ -14,14 +14,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from riskflow.checkpoints import checkpoint
+from riskflow.frames import union_all
 from riskflow.llm.arrays import sorted_set, text_slices
-from riskflow.llm.rows import text_or_empty, unwrap, wrap
+from riskflow.llm.rows import join_spreading_hot_keys, text_digest, text_or_empty, unwrap, wrap
 from riskflow.llm.simhash import MOST_FEATURES, HammingIndex, bit_totals, window_fingerprints
 from riskflow.llm.words import bare_words, shingles
+from riskflow.operators.joins import Lookup
 
 MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "similarity": pa.float64()}))
 INDEX_BYTES = 1 << 20
@@ -47,8 +51,8 @@ def find_contamination(
     ``1 / (1 + ln n)`` if ``n`` items have it, so wording that items share counts for little. Case, punctuation and
     spacing are ignored. Every window within ``radius`` bits of an item's is verified.
 
-    Documents aren't shuffled. The benchmark (``item_id``, ``text``) is indexed and broadcast in parts of about
-    ``INDEX_BYTES`` of text, and time grows with their number.
+    The benchmark (``item_id``, ``text``) is indexed and broadcast in parts of about ``INDEX_BYTES`` of text. Each part
+    costs one scan of the documents, and only one is in memory at a time.
 
     Null or wordless texts and items match nothing, and an item of fewer than ``width`` words must occur whole. Long
     texts and items are taken whole. Repeated documents get equal results, and items that share an id, or lack one, are
@@ -56,9 +60,11 @@ def find_contamination(
     """
     if width < 1 or not 0 < threshold <= 1 or not 0 <= radius < 16:
         raise ValueError("The width must be positive, the threshold in (0, 1] and the radius below 16.")
-    searches = [_search(docs, part, width, threshold, radius) for part in _weighted_parts(benchmark, width)]
-    found = F.concat(*searches) if searches else F.array().cast(from_arrow_type(MATCHES))
-    return docs.withColumn("contamination", F.sort_array(found))
+    parts = _weighted_parts(benchmark, width)
+    indexes = (docs.sparkSession.sparkContext.broadcast(_index(part.toArrow(), width, radius)) for part in parts)
+    if len(parts) > 1:
+        return _search_in_passes(docs, indexes, width, threshold)
+    return docs.withColumn("contamination", F.sort_array(_search(next(indexes), width, threshold)))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
@@ -67,8 +73,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> Data
     return unwrap(marked.where(F.size("contamination") == 0))
 
 
-def _weighted_parts(benchmark: DataFrame, width: int) -> Iterator[pa.Table]:
-    """The items with the weights of their shingles, one part at a time."""
+def _weighted_parts(benchmark: DataFrame, width: int) -> list[DataFrame]:
+    """The items that have words, with the ``weights`` of their shingles, in one or more parts."""
 
     @F.arrow_udf("array<long>")
     def distinct_shingles(texts: pa.Array) -> pa.Array:
@@ -76,21 +82,35 @@ def _weighted_parts(benchmark: DataFrame, width: int) -> Iterator[pa.Table]:
         return pa.array([_shingle_set(own, width) for own in np.split(words, bounds[1:-1])], pa.list_(pa.int64()))
 
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text")).distinct()
-    parts = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / INDEX_BYTES)
-    items = items.withColumns({"item": F.xxhash64("item_id", "text"), "part": F.pmod(F.xxhash64("item_id"), parts)})
-    listed = items.select("item", "part", F.explode(distinct_shingles("text")).alias("shingle"))
+    items = items.withColumn("item", F.xxhash64("item_id", "text"))
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    listed = items.select("item", F.explode(distinct_shingles("text")).alias("shingle"))
     weights = listed.groupBy("shingle").agg((1 / (1 + F.ln(F.count("*")))).alias("weight"))
     in_order = F.sort_array(F.collect_list(F.struct("shingle", "weight")))["weight"].alias("weights")
-    for part in range(parts):
-        weighted = listed.where(F.col("part") == part).join(weights, "shingle").groupBy("item").agg(in_order)
-        table = items.join(weighted, "item").select("item_id", "text", "weights").toArrow()
-        if len(table):
-            yield table
-
-
-def _search(docs: DataFrame, part: pa.Table, width: int, threshold: float, radius: int) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(_index(part, width, radius))
-
+    # A word and its separator take two bytes at least, which bounds the number of shingles.
+    by_item = join_spreading_hot_keys(listed, size // 2, weights, "shingle", salt_by="item").groupBy("item")
+    weighted = items.join(by_item.agg(in_order), "item")
+    if size <= INDEX_BYTES:
+        return [weighted]
+    saved, parts = checkpoint(weighted), math.ceil(size / INDEX_BYTES)
+    return [saved.where(F.pmod("item", F.lit(parts)) == part) for part in range(parts)]
+
+
+def _search_in_passes(docs: DataFrame, indexes: Iterator[Broadcast], width: int, threshold: float) -> DataFrame:
+    """Scan the documents once per index, keep only the matches of each distinct text, and join those back."""
+    passes = []
+    for index in indexes:
+        matches = docs.select(text_digest().alias("digest"), F.inline(_search(index, width, threshold)))
+        passes.append(checkpoint(matches.distinct()))
+        index.destroy()
+    best = union_all(passes).groupBy("digest", "item_id").agg(F.max("similarity").alias("similarity"))
+    found = best.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("item_id", "similarity"))).alias("found"))
+    rows = wrap(docs, digest=text_digest()).withColumn("content", F.col("row").cast("string"))
+    marked = Lookup(found, "digest").attach(rows, "left", salt_by="content")
+    return unwrap(marked.withColumn("contamination", F.coalesce("found", F.array())), "contamination")
+
+
+def _search(shared: Broadcast, width: int, threshold: float) -> Column:
     @F.arrow_udf(from_arrow_type(MATCHES))
     def search(texts: pa.Array) -> pa.Array:
         found = (own for some in text_slices(texts) for own in _best_matches(some, *shared.value, width, threshold))
@@ -134,7 +154,7 @@ def _index(part: pa.Table, width: int, radius: int) -> tuple[list[tuple], dict[i
 def _candidates(words: np.ndarray, bounds: np.ndarray, indexes: dict[int, tuple]) -> Iterator[tuple[int, int, int]]:
     """(text, item, the word at which the item would begin) for each window near one of the item's."""
     for first in range(0, len(words), WINDOWS_AT_ONCE):
-        stretch = words[first : first + WINDOWS_AT_ONCE + max(indexes) - 1]
+        stretch = words[first : first + WINDOWS_AT_ONCE + max(indexes, default=0) - 1]
         totals = {size: bit_totals(shingles(stretch, size)) for size in set(map(_feature_width, indexes))}
         for window, (index, numbers, offsets) in indexes.items():
             size = _feature_width(window)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from riskflow.checkpoints import checkpoint, checkpoint_and_measure
 from riskflow.llm.components import connected_components
 from riskflow.llm.prefix_filter import find_neighbourhoods
-from riskflow.llm.rows import join_spreading_hot_keys, text_or_empty, unwrap, wrap
+from riskflow.llm.rows import join_spreading_hot_keys, text_digest, text_or_empty, unwrap, wrap
 from riskflow.operators.joins import Lookup
 
 TILE_SHINGLES = 2_000_000
@@ -38,7 +38,7 @@ def jaccard_components(docs: DataFrame, *, width: int = 5, percent: int = 75) ->
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("The width must be positive and the percentage between 1 and 100.")
-    rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).withColumn("digest", _digest())
+    rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"), text_digest().alias("digest"))
     sizes = rows.select("doc_id", "digest", F.octet_length("text").alias("size"))
     census, total = checkpoint_and_measure(sizes, rows=F.count("*"), bytes=F.sum("size"))
     texts = checkpoint(find_neighbourhoods(_first_copies(rows, census), total["bytes"] or 0, width, percent))
@@ -61,7 +61,8 @@ def drop_near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 75)
     ids = groups.groupBy("doc_id").agg(F.count("*").alias("copies"), F.min("component_id").alias("first"))
     exceptions = ids.where("copies > 1 OR first <> doc_id").select("doc_id", F.expr("first = doc_id AS repeated"))
     lookup = Lookup(exceptions, "doc_id", repeated=F.count_if("repeated"))
-    marked = lookup.attach(wrap(docs, doc_id=F.col("doc_id").cast("long"), digest=_digest()), "left", salt_by="digest")
+    rows = wrap(docs, doc_id=F.col("doc_id").cast("long"), digest=text_digest())
+    marked = lookup.attach(rows, "left", salt_by="digest")
     kept = marked.where(F.col("repeated").isNull()).select("row")
     if lookup.measured["repeated"]:
         once = marked.where("repeated").groupBy("doc_id").agg(F.min_by("row", "digest").alias("row"))
@@ -69,10 +70,6 @@ def drop_near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 75)
     return unwrap(kept)
 
 
-def _digest() -> Column:
-    return F.unhex(F.substring(F.sha2(text_or_empty(), 256), 1, 32))
-
-
 def _first_copies(rows: DataFrame, census: DataFrame) -> DataFrame:
     """Each text under the smallest id that has it, as ``node``. Further copies go before any text is shuffled."""
     copies = census.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))

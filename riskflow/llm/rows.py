@@ -14,6 +14,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
+def text_digest() -> Column:
+    """Sixteen bytes that stand for the column ``text`` in shuffles."""
+    return F.unhex(F.substring(F.sha2(text_or_empty(), 256), 1, 32))
+
+
 def wrap(frame: DataFrame, **working: Column) -> DataFrame:
     """Put the caller's columns into the struct ``row``, where they can't clash with an operator's working columns."""
     return frame.select(F.struct("*").alias("row"), *named(working))

@@ -67,7 +67,21 @@ def test_wording_that_items_share_weighs_less(spark):
     ]
 
 
-def test_odd_rows_and_items(spark):
+def test_a_large_benchmark_gives_the_same_matches_with_one_part_in_memory(spark, monkeypatch, as_if_large):
+    items = [(at % 9, " ".join(prose(0, 8) + prose(at, 30))) for at in range(1, 13)]
+    texts = [f"{items[at % 12][1]} and {items[5 * at % 12][1][12:]}" if at % 3 else items[0][1] for at in range(90)]
+    docs, benchmark = documents(spark, enumerate([*texts, None, "clean"])), benchmark_of(spark, items)
+    at_once = find_contamination(docs, benchmark).collect()
+    monkeypatch.setattr("riskflow.llm.decontamination.INDEX_BYTES", 1000)
+    in_passes = find_contamination(docs, benchmark)
+    assert in_passes.orderBy("doc_id").collect() == at_once
+    assert {len(row.contamination) for row in at_once} == {0, 1, 2}
+    assert "EvalPython" not in in_passes._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("index_bytes", [1 << 20, 100], ids=["one_part", "many_parts"])
+def test_odd_rows_and_items(spark, monkeypatch, index_bytes):
+    monkeypatch.setattr("riskflow.llm.decontamination.INDEX_BYTES", index_bytes)
     item, nameless = " ".join(prose(1, 20)), " ".join(prose(2, 20))
     rows = [(1, None), (2, ""), (3, "?!"), (3, "?!"), (None, "clean"), (4, nameless), (None, item)]
     docs = with_clashing_columns(documents(spark, [*rows, (5, " ".join(prose(3, 300_000) + [item]))]))
