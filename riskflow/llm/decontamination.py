@@ -5,7 +5,8 @@ of the items. Each hit is verified by the exact similarity of weighted shingles.
 
 Items of similar length share one window size, at least four fifths of each one's own, and all their windows of that
 size are indexed. A word-for-word copy is therefore always at distance 0. Fingerprints are made from word pairs, which
-an edit disturbs less than it does the longer shingles that verify.
+an edit disturbs less than it does the longer shingles that verify. An edit can still push a copy just beyond the radius.
+The index turns up most of those as well, among many chance hits, and they are verified if they begin or end alike.
 """
 
 import math
@@ -30,6 +31,7 @@ from riskflow.operators.joins import Lookup
 MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "similarity": pa.float64()}))
 INDEX_BYTES = 1 << 20
 LEAST_WINDOW_SHARE = 0.8
+SLACK_BITS = 5
 WINDOWS_AT_ONCE = 8192
 
 
@@ -47,9 +49,10 @@ def find_contamination(
 ) -> DataFrame:
     """Add ``contamination``: the ``item_id`` and best ``similarity`` of each benchmark item that ``text`` contains.
 
-    The similarity is the share of an item's weight that one item-sized window holds. A ``width``-word shingle weighs
-    ``1 / (1 + ln n)`` if ``n`` items have it, so wording that items share counts for little. Case, punctuation and
-    spacing are ignored. Every window within ``radius`` bits of an item's is verified.
+    The similarity is the share of an item's weight that one item-sized window holds, with a margin of a few words for
+    insertions. A ``width``-word shingle weighs ``1 / (1 + ln n)`` if ``n`` items have it, so wording that items share
+    counts for little. Case, punctuation and spacing are ignored. Every window within ``radius`` bits of an item's is
+    verified.
 
     The benchmark (``item_id``, ``text``) is indexed and broadcast in parts of about ``INDEX_BYTES`` of text. Each part
     costs one scan of the documents, and only one is in memory at a time.
@@ -128,7 +131,7 @@ def _feature_width(window: int) -> int:
 
 
 def _index(part: pa.Table, width: int, radius: int) -> tuple[list[tuple], dict[int, tuple]]:
-    """The items, and by window size the index with each fingerprint's item and offset, all as plain tuples."""
+    """The items, and by window size the index with each window's item, offset and first and last feature."""
     words, bounds = bare_words(part["text"].combine_chunks())
     texts = np.split(words, bounds[1:-1])
     described = zip(part["item_id"].to_pylist(), texts, part["weights"].to_pylist())
@@ -143,10 +146,12 @@ def _index(part: pa.Table, width: int, radius: int) -> tuple[list[tuple], dict[i
         features = shingles(texts[number], _feature_width(window))
         fingerprints = window_fingerprints(bit_totals(features), window - _feature_width(window) + 1)
         places = np.arange(len(fingerprints))
-        by_window.setdefault(window, []).append((fingerprints, np.full_like(places, number), places))
+        ends = features[: len(places)], features[-len(places) :]
+        by_window.setdefault(window, []).append((fingerprints, np.full_like(places, number), places, *ends))
 
-    def indexed(fingerprints: np.ndarray, numbers: np.ndarray, offsets: np.ndarray) -> tuple:
-        return tuple(HammingIndex.build(fingerprints, radius)), numbers, offsets
+    def indexed(fingerprints: np.ndarray, *described: np.ndarray) -> tuple:
+        # Plain tuples can be unpickled on executors that don't have this package.
+        return tuple(HammingIndex.build(fingerprints, radius)), *described
 
     return items, {window: indexed(*map(np.concatenate, zip(*entries))) for window, entries in by_window.items()}
 
@@ -155,12 +160,17 @@ def _candidates(words: np.ndarray, bounds: np.ndarray, indexes: dict[int, tuple]
     """(text, item, the word at which the item would begin) for each window near one of the item's."""
     for first in range(0, len(words), WINDOWS_AT_ONCE):
         stretch = words[first : first + WINDOWS_AT_ONCE + max(indexes, default=0) - 1]
-        totals = {size: bit_totals(shingles(stretch, size)) for size in set(map(_feature_width, indexes))}
-        for window, (index, numbers, offsets) in indexes.items():
-            size = _feature_width(window)
+        features = {size: shingles(stretch, size) for size in set(map(_feature_width, indexes))}
+        totals = {size: bit_totals(own) for size, own in features.items()}
+        for window, (fields, numbers, offsets, heads, tails) in indexes.items():
+            index, size = HammingIndex(*fields), _feature_width(window)
             fingerprints = window_fingerprints(totals[size], window - size + 1)[:WINDOWS_AT_ONCE]
-            places, entries = HammingIndex(*index).search(fingerprints)
-            if len(places):
+            places, entries = index.search(fingerprints, SLACK_BITS)
+            likely = np.bitwise_count(fingerprints[places] ^ index.fingerprints[entries]) <= index.radius
+            likely |= features[size][places] == heads[entries]
+            likely |= features[size][places + window - size] == tails[entries]
+            if likely.any():
+                places, entries = places[likely], entries[likely]
                 starts = first + places
                 texts = np.searchsorted(bounds, starts, "right") - 1
                 found = np.column_stack([texts, numbers[entries], starts - offsets[entries]])
@@ -174,7 +184,8 @@ def _best_matches(texts: pa.Array, items: list[tuple], indexes: dict, width: int
         item = Item(*items[number])
         so_far = best[text].get(item.item_id, 0)
         if so_far < 1:
-            window = words[max(start, bounds[text]) : min(start + item.length, bounds[text + 1])]
+            margin = math.ceil((1 - threshold) * item.length / width)
+            window = words[max(start - margin, bounds[text]) : min(start + item.length + margin, bounds[text + 1])]
             similarity = _similarity(item, shingles(window, min(width, item.length)).view(np.int64))
             if similarity >= max(threshold, so_far):
                 best[text][item.item_id] = similarity

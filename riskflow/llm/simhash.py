@@ -36,6 +36,7 @@ class HammingIndex(NamedTuple):
 
     fingerprints: np.ndarray
     radius: int
+    occupied: np.ndarray
     bounds: np.ndarray
     entries: np.ndarray
 
@@ -48,16 +49,21 @@ class HammingIndex(NamedTuple):
             entries.append(np.arange(len(fingerprints), dtype=np.int32).repeat(len(masks)))
         keys = np.concatenate(keys)
         bounds = bounds_of(np.bincount(keys, minlength=BLOCKS * BLOCK_VALUES)).astype(np.int32)
-        return cls(fingerprints, radius, bounds, np.concatenate(entries)[np.argsort(keys)])
+        return cls(fingerprints, radius, np.diff(bounds) > 0, bounds, np.concatenate(entries)[np.argsort(keys)])
 
-    def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The indices of all (query, fingerprint) pairs within the radius, once for each block that finds them."""
+    def search(self, queries: np.ndarray, slack: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """The indices of all (query, fingerprint) pairs within the radius, once for each block that finds them.
+
+        Blocks also lead to many pairs just beyond the radius. Those up to ``slack`` bits further are kept too.
+        """
         keys = _block_keys(queries).ravel()
-        hits = np.flatnonzero((self.bounds[1:] > self.bounds[:-1]).take(keys))
-        firsts = self.bounds[keys[hits]]
-        counts = self.bounds[keys[hits] + 1] - firsts
-        asking, found = np.repeat(hits // BLOCKS, counts), self.entries[ranges(firsts, counts)]
-        near = np.flatnonzero(np.bitwise_count(queries[asking] ^ self.fingerprints.take(found)) <= self.radius)
+        hits = np.flatnonzero(self.occupied.take(keys))
+        keys = keys.take(hits)
+        firsts = self.bounds.take(keys)
+        counts = self.bounds[1:].take(keys) - firsts
+        asking, found = np.repeat(hits // BLOCKS, counts), self.entries.take(ranges(firsts, counts))
+        distances = np.bitwise_count(queries.take(asking) ^ self.fingerprints.take(found))
+        near = np.flatnonzero(distances <= self.radius + slack)
         return asking[near], found[near]
 
 

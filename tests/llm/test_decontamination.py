@@ -52,10 +52,20 @@ def test_lightly_edited_items_are_found_and_loose_overlaps_are_not(spark):
     light = [prose(500 + at, 40) + edited(item, at, 1) + prose(700 + at, 40) for at, item in enumerate(items)]
     loose = [item[:15] + prose(900, 60) + item[15:] for item in items] + [items[0][:15], items[0][15:]]
     found = matches(spark, light + loose, items)
-    assert sum(at in own for at, own in enumerate(found[:100])) >= 95
+    assert sum(at in own for at, own in enumerate(found[:100])) >= 99
     assert not any(found[100:])
 
 
+def test_items_with_a_word_more_or_less_are_found(spark):
+    items = [prose(at, 20 + at % 30) for at in range(200)]
+    changed = [item[:9] + (["extra", item[9]] if at % 4 < 2 else []) + item[10:] for at, item in enumerate(items)]
+    found = matches(spark, [prose(500 + at, 40) + own + prose(900 + at, 40) for at, own in enumerate(changed)], items)
+    # An inserted word breaks four of an item's shingles, and a lost one five.
+    due = [at for at, item in enumerate(items) if (4 if at % 4 < 2 else 5) <= (len(item) - 4) / 4]
+    assert sum(at in found[at] for at in due) >= 0.98 * len(due)
+    assert not any(own for at, own in enumerate(found) if at not in due)
+
+
 def test_wording_that_items_share_weighs_less(spark):
     items = [prose(0, 24) + prose(at, 40) for at in range(1, 9)]
     shared = 1 / (1 + math.log(8))
