@@ -4,6 +4,7 @@ A fitted preprocessor is a plain struct, so it can be joined to rows, stored in
 """
 
 import math
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -63,9 +64,13 @@ def impute(features: DataFrame) -> DataFrame:
 
     The added ``type_no`` is the position of the row's one-hot entry, counted from 1, or 0 for an unknown type.
     """
+    return features.withColumns(_imputed_columns())
+
+
+@cache
+def _imputed_columns() -> dict[str, Column]:
     filled = {name: F.coalesce(name, fill) for name, fill in _fills().items()}
-    type_no = F.zeroifnull(F.array_position("preprocessor.types", filled["type"])).cast("int")
-    return features.withColumns(filled | {"type_no": type_no})
+    return filled | {"type_no": F.zeroifnull(F.array_position("preprocessor.types", filled["type"])).cast("int")}
 
 
 def feature_vector() -> Column:

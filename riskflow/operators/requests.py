@@ -1,5 +1,7 @@
 """Scoring requests: from raw bodies to typed transactions."""
 
+from functools import cache, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,24 +19,35 @@ WHOLE_FIELDS = ("step", "isFlaggedFraud")
 
 def validate(requests: DataFrame) -> DataFrame:
     """Each request once, with a ``verdict``: its ``bad_fields`` if it is invalid, and its values if it is valid."""
-    parsed = with_costly_columns(requests.distinct(), {"fields": object_fields(F.col("body"), FIELDS)})
+    return reduce(with_costly_columns, _parsing_steps(), requests.distinct()).select(*requests.columns, *_findings())
+
+
+@cache
+def _parsing_steps() -> tuple[dict[str, Column], ...]:
+    """From ``body`` to a column per field. Building these takes longer than checking a request, so they are kept."""
     fields = F.col("fields")
-    numerals = F.transform(F.array(*(token(fields, name) for name in FIELDS)), lenient_numeral)
 
-    def number(name: str) -> Column:
+    def value(name: str) -> Column:
+        if name == "type":
+            return as_text(token(fields, name))
         numeral = F.get("numerals", FIELDS.index(name))
         if name in WHOLE_FIELDS:
             return F.when(strict_json.may_be_whole(token(fields, name)), strict_json.whole_value(numeral))
         return strict_json.finite_value(numeral)
 
-    numbers = {name: number(name) for name in FIELDS if name != "type"}
-    typed = with_costly_columns(
-        with_costly_columns(parsed, {"numerals": numerals}), numbers | {"type": as_text(token(fields, "type"))}
+    return (
+        {"fields": object_fields(F.col("body"), FIELDS)},
+        {"numerals": F.transform(F.array(*(token(fields, name) for name in FIELDS)), lenient_numeral)},
+        {name: value(name) for name in FIELDS},
+        {"failing": names_where({name: F.isnull(name) for name in FIELDS})},
     )
-    is_valid = F.isnull("failing")
-    return typed.withColumn("failing", names_where({name: F.isnull(name) for name in FIELDS})).select(
-        *requests.columns,
-        F.when(is_valid, "valid").when(fields.isNull(), "not_object").otherwise("invalid").alias("verdict"),
-        F.when(fields.isNotNull(), F.col("failing")).alias("bad_fields"),
+
+
+@cache
+def _findings() -> tuple[Column, ...]:
+    is_valid, is_object = F.isnull("failing"), F.isnotnull("fields")
+    return (
+        F.when(is_valid, "valid").when(is_object, "invalid").otherwise("not_object").alias("verdict"),
+        F.when(is_object, F.col("failing")).alias("bad_fields"),
         *(F.when(is_valid, F.col(name)).alias(name.lower()) for name in FIELDS),
     )
