@@ -50,7 +50,7 @@ def metrics_struct() -> Column:
     return F.struct(*(F.col(column).alias(name) for name, column in LOGGED_METRICS.items())).alias("metrics")
 
 
-def is_flagged(score: Column) -> Column:
+def is_flagged(score: Column | float) -> Column | bool:
     """The decision that serving makes."""
     return score > SERVED_THRESHOLD
 

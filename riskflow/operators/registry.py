@@ -78,24 +78,34 @@ def timeline(models: DataFrame) -> DataFrame:
     )
 
 
-def with_champion_at(events: DataFrame, models: DataFrame, time: str, event_id: str) -> DataFrame:
-    """Add ``champion``, the model in charge at each event's ``time``; null before the first.
+class Reigns:
+    """Which model was champion from when, ready to be looked up for any number of events.
 
     Champions are record holders and therefore few, so each event looks its own up in a constant and no event moves.
-    Should there be more than ``INLINED_REIGNS``, an as-of join does the work. ``champion.since`` is in microseconds.
+    Should there be more than ``INLINED_REIGNS``, an as-of join does the work.
     """
-    order = ["since", "model_id"]
-    reigns = promotions(models, "model_path").selectExpr(
-        "unix_micros(created_at) AS since", "model_id", "model_version", "training_batch_id", "model_path"
-    )
-    listed = reigns.orderBy(*order).limit(INLINED_REIGNS + 1).collect()
-    if len(listed) > INLINED_REIGNS:
-        joined = join_as_of(events.withColumn("_at", F.unix_micros(time)), reigns, [], ["_at", event_id], order)
-        return joined.drop("_at").withColumnRenamed("state", "champion")
-    starts = constant([reign.since for reign in listed], "array<bigint>")
-    champions = constant([reign.asDict() for reign in listed], f"array<{reigns.schema.simpleString()}>")
-    begun = count_leading(starts, lambda start: start <= F.unix_micros(time))
-    return with_costly_columns(events, {"champion": F.get(champions, begun - 1)})
+
+    _ORDER = ("since", "model_id")
+
+    def __init__(self, models: DataFrame):
+        self._frame = promotions(models, "model_path").selectExpr(
+            "unix_micros(created_at) AS since", "model_id", "model_version", "training_batch_id", "model_path"
+        )
+        self._listed = self._frame.orderBy(*self._ORDER).limit(INLINED_REIGNS + 1).collect()
+
+    def attach(self, events: DataFrame, time: str, event_id: str) -> DataFrame:
+        """Add ``champion``, the model in charge at each event's ``time``; null before the first.
+
+        ``champion.since`` is in microseconds.
+        """
+        if len(self._listed) > INLINED_REIGNS:
+            timed = events.withColumn("_at", F.unix_micros(time))
+            joined = join_as_of(timed, self._frame, [], ["_at", event_id], self._ORDER)
+            return joined.drop("_at").withColumnRenamed("state", "champion")
+        starts = constant([reign.since for reign in self._listed], "array<bigint>")
+        champions = constant([reign.asDict() for reign in self._listed], f"array<{self._frame.schema.simpleString()}>")
+        begun = count_leading(starts, lambda start: start <= F.unix_micros(time))
+        return with_costly_columns(events, {"champion": F.get(champions, begun - 1)})
 
 
 def with_new_versions(entries: DataFrame, order: Sequence[str], taken: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ class ModelStore:
     def __init__(self, warehouse: Warehouse, fitted: Lookup | None = None):
         self._warehouse, self._fitted = warehouse, fitted
         self._versions, self._loaded = set(), None
+        self.history = records.ChampionHistory(warehouse)
 
     def load(self, models: DataFrame) -> DataFrame:
         """The saved ``model`` and ``preprocessor`` of each of the distinct registered ``models``."""

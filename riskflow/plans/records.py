@@ -54,6 +54,19 @@ def champion(warehouse: Warehouse) -> Row:
     return registry.champion(models(warehouse))
 
 
+class ChampionHistory:
+    """The registry's reigns for a stream. They are worked out again only when the registry has changed."""
+
+    def __init__(self, warehouse: Warehouse):
+        self._warehouse, self._stamp, self._reigns = warehouse, None, None
+
+    def reigns(self) -> registry.Reigns:
+        written = map(self._warehouse.live_revisions, (tables.REGISTRY, tables.ARTIFACT_PATHS))
+        if (stamp := (self._warehouse.input_stamp(tables.MODEL_REGISTRY), *written)) != self._stamp:
+            self._reigns, self._stamp = registry.Reigns(models(self._warehouse)), stamp
+        return self._reigns
+
+
 def job_table(warehouse: Warehouse) -> DataFrame:
     return jobs.job_table(warehouse.read(tables.JOB_UPDATES))
 

@@ -92,7 +92,7 @@ def champion_at_request(spark: SparkSession, input_dir: str, output_dir: str | N
     """Attribute every scoring request to the model that was champion when it came in."""
     warehouse = Warehouse(spark, input_dir, output_dir)
     requests = warehouse.given(tables.PREDICT_REQUESTS).select("request_id", "received_at").distinct()
-    return registry.with_champion_at(requests, records.models(warehouse), "received_at", "request_id").selectExpr(
+    return registry.Reigns(records.models(warehouse)).attach(requests, "received_at", "request_id").selectExpr(
         "request_id",
         "received_at",
         "champion.model_version",

@@ -74,7 +74,7 @@ def _settle(arrivals: DataFrame, recorded: DataFrame, compare: Callable, fit: Ca
     """
 
     def references(models: DataFrame) -> DataFrame:
-        assigned = registry.with_champion_at(arrivals, models, "arrived_at", "batch_id")
+        assigned = registry.Reigns(models).attach(arrivals, "arrived_at", "batch_id")
         return assigned.selectExpr("batch_id", "arrived_at", "champion.training_batch_id AS reference_batch_id")
 
     changed, settled, fitted = references(recorded), [], None

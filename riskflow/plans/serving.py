@@ -1,15 +1,19 @@
 """Scoring requests and stored transactions with registered models."""
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.checkpoints import checkpoint_and_measure
-from riskflow.frames import union_all
+from riskflow.frames import named, union_all
 from riskflow.functions.addresses import folder_name
-from riskflow.operators import preprocessing, registry, requests, scoring
+from riskflow.operators import requests, scoring
 from riskflow.operators.boosting import MODEL_INPUTS
+from riskflow.operators.evaluation import is_flagged
 from riskflow.operators.features import feature_frame, numeric_features
 from riskflow.operators.joins import GroupSizes, Lookup
+from riskflow.operators.preprocessing import impute, with_preprocessor
+from riskflow.operators.trees import predict
 from riskflow.parallel import in_parallel
 from riskflow.plans import records
 from riskflow.plans.model_store import ModelStore
@@ -39,7 +43,7 @@ def _write_answers(warehouse: Warehouse, unscored: DataFrame, scored: DataFrame
 def serve_as_of_arrival(warehouse: Warehouse, raw: DataFrame, store: ModelStore) -> None:
     """Answer each new request with the model that was champion when it was received."""
     checked = _validate_new(warehouse, raw)
-    assigned = registry.with_champion_at(checked, records.models(warehouse), "received_at", "request_id")
+    assigned = store.history.reigns().attach(checked, "received_at", "request_id")
     assigned = assigned.withColumn("model_version", F.expr("IF(verdict = 'valid', champion.model_version, NULL)"))
     loads = [F.min("champion.training_batch_id").alias("training_batch_id"), F.count("*").alias("rows_count")]
     by_version = assigned.where("model_version IS NOT NULL").groupBy("model_version")
@@ -49,7 +53,7 @@ def serve_as_of_arrival(warehouse: Warehouse, raw: DataFrame, store: ModelStore)
     features = matched.where("preprocessor IS NOT NULL").select(
         *_REQUEST, "model_version", "preprocessor", "type", *numeric_features()
     )
-    inputs = preprocessing.impute(features).select(*_REQUEST, "model_version", *MODEL_INPUTS)
+    inputs = impute(features).select(*_REQUEST, "model_version", *MODEL_INPUTS)
     scored = scoring.score_by_version(inputs, artifacts, "request_id", serving)
     _write_answers(warehouse, matched.where("preprocessor IS NULL"), scored)
 
@@ -77,20 +81,48 @@ def score_predict_requests(spark: SparkSession, input_dir: str, output_dir: str
     return warehouse.written(tables.REQUEST_PREDICTIONS).drop("received_at")
 
 
+class Scorer:
+    """Answers single requests with the champion, which it loads when first needed and keeps until ``reload``.
+
+    A request costs one small Spark job, which applies the same checks and preprocessing as scoring in bulk.
+    """
+
+    def __init__(self, spark: SparkSession, input_dir: str | None, output_dir: str | None = None):
+        self._spark, self._store = spark, ModelStore(Warehouse(spark, input_dir, output_dir))
+        self._artifact = None
+
+    def reload(self) -> str | None:
+        """Switch to the present champion if it can be loaded, and return the version now in use."""
+        self._artifact = self._store.champion() or self._artifact
+        return self._artifact and self._artifact.model_version
+
+    def score(self, body: str) -> Row:
+        """The ``model_version``, ``fraud_score`` and ``prediction`` for a JSON request.
+
+        An invalid request raises ``ValueError``, and the lack of a model raises ``LookupError``.
+        """
+        if not self._artifact:
+            self.reload()
+        artifact = self._artifact
+        checked = requests.validate(self._spark.range(1, numPartitions=1).select(F.lit(body).alias("body")))
+        features = checked.select("verdict", "bad_fields", "type", *numeric_features())
+        (request,) = impute(with_preprocessor(features, artifact and artifact.preprocessor)).collect()
+        if request.verdict != "valid":
+            problem = f"has bad fields: {request.bad_fields}" if request.bad_fields else "is not a JSON object"
+            raise ValueError(f"The request {problem}.")
+        if not artifact:
+            raise LookupError("There is no model to score with.")
+        score = predict(artifact.model.asDict(), [np.array([request[name] or 0]) for name in MODEL_INPUTS]).item()
+        return Row(model_version=artifact.model_version, fraud_score=score, prediction=int(is_flagged(score)))
+
+
 def score_transaction(spark: SparkSession, input_dir: str, output_dir: str | None = None, *, body: str) -> DataFrame:
-    """Score one JSON request with the champion.
+    """Score one JSON request with the champion. For a series of requests, keep a ``Scorer``.
 
     An invalid request raises ``ValueError``, and the lack of a model raises ``LookupError``.
     """
-    checked = requests.validate(spark.range(1, numPartitions=1).select(F.lit(body).alias("body")))
-    if fault := checked.where("verdict != 'valid'").first():
-        problem = f"has bad fields: {fault.bad_fields}" if fault.bad_fields else "is not a JSON object"
-        raise ValueError(f"The request {problem}.")
-    artifact = ModelStore(Warehouse(spark, input_dir, output_dir)).champion()
-    if not artifact:
-        raise LookupError("There is no model to score with.")
-    scored = scoring.score(checked.select("type", *numeric_features()), artifact)
-    return scored.withColumn("model_version", F.lit(artifact.model_version)).select(*_PREDICTION)
+    answer = Scorer(spark, input_dir, output_dir).score(body)
+    return spark.range(1, numPartitions=1).select(*named({name: F.lit(answer[name]) for name in _PREDICTION}))
 
 
 def score_stored_batches(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -97,6 +97,14 @@ class Warehouse:
     def has_written(self, table: Table) -> bool:
         return bool(self.live_revisions(table))
 
+    def input_stamp(self, table: Table) -> tuple:
+        """A value that changes when the table's input files are added to or replaced. No file is opened for it."""
+        if not self.input_dir:
+            return ()
+        path = self._hadoop_path(self._input_path(table))
+        status = self._file_system_of(path).getFileStatus(path)
+        return status.getModificationTime(), *sorted(self.given(table).inputFiles())
+
     def unwritten(self, table: Table, rows: DataFrame, folders: Column | None = None) -> DataFrame:
         """Those of ``rows`` whose key the output table doesn't hold yet, given the ``folders`` where it could be."""
         if not self.has_written(table):
@@ -205,4 +213,7 @@ class Warehouse:
 
     @cached_property
     def _file_system(self):
-        return self._hadoop_path(self.output_dir).getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return self._file_system_of(self._hadoop_path(self.output_dir))
+
+    def _file_system_of(self, path):
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration())

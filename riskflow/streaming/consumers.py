@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.checkpoints import checkpoint_and_measure
-from riskflow.operators import events, registry
+from riskflow.operators import events
 from riskflow.operators.drift import PAIR
 from riskflow.parallel import in_parallel
 from riskflow.plans import drift_store, job_runner, records
@@ -39,10 +39,6 @@ def _messages(warehouse: Warehouse, topic: str | None = None) -> DataFrame:
     return stream.where(F.col("queue_name") == topic) if topic else stream
 
 
-def _with_champion(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
-    return registry.with_champion_at(messages, records.models(warehouse), "enqueued_at", "message_id")
-
-
 def _quarantine(warehouse: Warehouse, consumer: str, messages: DataFrame, faults: int) -> None:
     if faults:
         faulty = messages.where("fault IS NOT NULL").withColumn("consumer", F.lit(consumer))
@@ -73,11 +69,13 @@ def model_reload_stream(
 ) -> DataFrame:
     """Keep the record of the active model. A deploy event is only a signal; the registry says which model to load."""
     warehouse = Warehouse(spark, input_dir, output_dir)
+    history = records.ChampionHistory(warehouse)
 
     def reload(messages: DataFrame) -> None:
         decoded = events.decode(warehouse.unseen(tables.MODEL_RELOADS, messages), ["service"])
         loaded_version = "IF(outcome = 'reloaded', champion.model_version, NULL) AS loaded_version"
-        signals = _with_champion(warehouse, decoded).selectExpr("*", _RELOAD_OUTCOME, loaded_version)
+        assigned = history.reigns().attach(decoded, "enqueued_at", "message_id")
+        signals = assigned.selectExpr("*", _RELOAD_OUTCOME, loaded_version)
         signals, found = checkpoint_and_measure(signals, faults=F.count("fault"))
         _quarantine(warehouse, "model_reload", signals, found["faults"])
         loads = signals.where("outcome = 'reloaded'").select(
@@ -102,11 +100,12 @@ def auto_retraining_stream(
 ) -> DataFrame:
     """Check each announced batch against the training batch of the champion of its time; queue retraining on drift."""
     warehouse = Warehouse(spark, input_dir, output_dir)
+    history = records.ChampionHistory(warehouse)
 
     def decide(messages: DataFrame) -> None:
         decoded = events.decode(warehouse.unseen(tables.RETRAINING_DECISIONS, messages), ["batch_id"])
         reference = "champion.training_batch_id AS reference_batch_id"
-        announced = _with_champion(warehouse, decoded).selectExpr("*", reference)
+        announced = history.reigns().attach(decoded, "enqueued_at", "message_id").selectExpr("*", reference)
         announced, found = checkpoint_and_measure(announced, messages=F.count("*"))
         if not found["messages"]:
             return

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from riskflow.plans import serving
+from riskflow.plans import records, serving
 from riskflow.plans.model_store import ArtifactError, ModelStore
 from riskflow.sources import tables
 from riskflow.sources.warehouse import Warehouse
@@ -60,6 +60,35 @@ def test_a_single_request_is_refused_clearly(spark, empty_dir):
         serving.score_transaction(spark, empty_dir, body=as_request(UNSEEN[0]))
 
 
+def test_a_scorer_keeps_its_model_until_a_reload_finds_a_usable_one(spark, tmp_path, output_dir):
+    folder = write_platform(tmp_path / "input", batch_rows=ROWS, model_registry=[model(1, 1, 0.7)])
+    scorer, body = serving.Scorer(spark, folder, output_dir), as_request(UNSEEN[1])
+    first = scorer.score(body)
+    spoil(output_dir, "model_artifacts/*/*/*.json")
+    add_file(folder, "model_registry", [model(2, 4, 0.8)])
+    assert (scorer.reload(), scorer.score(body)) == ("v001", first)
+    add_file(folder, "model_registry", [model(3, 2, 0.9)])
+    assert scorer.score(body) == first
+    assert scorer.reload() == scorer.score(body).model_version == "v003"
+
+
+def test_reigns_are_worked_out_again_only_when_the_registry_changes(spark, tmp_path, output_dir):
+    folder = write_platform(tmp_path / "input", model_registry=[model(1, 1, 0.7)])
+    warehouse = Warehouse(spark, folder, output_dir)
+    history = records.ChampionHistory(warehouse)
+    call = spark.createDataFrame([request(UNSEEN[0])], tables.PREDICT_REQUESTS.schema)
+
+    def in_charge() -> str:
+        return history.reigns().attach(call, "received_at", "request_id").first().champion.model_version
+
+    assert in_charge() == "v001" and history.reigns() is history.reigns()
+    add_file(folder, "model_registry", [model(2, 1, 0.8)])
+    assert in_charge() == "v002"
+    registered = spark.createDataFrame([model(3, 1, 0.9) | {"is_new": True}], tables.REGISTRY.schema)
+    warehouse.append(tables.REGISTRY, registered)
+    assert in_charge() == "v003"
+
+
 def test_a_champion_that_cannot_be_fitted_scores_nothing(spark, tmp_path):
     models = [model(1, 4, 0.9)]
     folder = write_platform(tmp_path, batch_rows=ROWS, model_registry=models, predict_requests=[request(UNSEEN[0])])
