@@ -4,8 +4,9 @@ Every vector lives in the nearest cell of a product grid and visits the next nea
 calls for. Visitors and residents of a cell are then verified by their exact cosine.
 
 Neighbouring cells are handled together as a strip, and a crowded strip is cut into tiles of bounded size. Vectors make
-their visits as one-byte codes with a known error, which rule out nearly all pairs. Only where a code comes close to
-another does the whole vector follow. A tile returns counts and a spanning forest, never its pairs.
+their visits as one-byte codes with a known error, which rule out nearly all pairs. Codes are small, so their strips are
+wide and each is sent to few. Only where a code comes close to another does the whole vector follow. A tile returns
+counts and a spanning forest, never its pairs.
 """
 
 import math
@@ -29,6 +30,8 @@ VECTORS_PER_CELL = 32
 LARGEST_CODEBOOK = 8192
 CELLS_PER_STRIP = 64
 TILE_VECTORS = 4096
+# So many codes take the room of one vector in double precision.
+CODES_PER_VECTOR = 8
 RECALL_QUERIES = 1000
 
 
@@ -64,8 +67,7 @@ def find_similar_vectors(
         sample = without_crowds(_unit_vectors(chosen["embedding"].combine_chunks(), extent["dimensions"]), threshold)
         index = MultiIndex.fit(sample, min(math.isqrt(extent["count"] // VECTORS_PER_CELL) + 1, LARGEST_CODEBOOK))
         visits = cells_to_visit(vectors, index, sample, threshold, target_recall)
-        routed = checkpoint(_route(vectors, index, visits))
-        promising = checkpoint(routed.drop("code", "error", "stops").join(_screen(routed, threshold), "number"))
+        promising = checkpoint(_promising_stops(vectors, index, visits, threshold))
         found = found.union(checkpoint(_verify(promising, index.dimensions, threshold)))
 
     tallies = checkpoint(found.groupBy("key").agg(F.min("node").alias("node"), F.sum("links").alias("links")))
@@ -133,58 +135,78 @@ def _normalized(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _route(vectors: DataFrame, index: MultiIndex, visits: int) -> DataFrame:
+def _promising_stops(vectors: DataFrame, index: MultiIndex, visits: int, threshold: float) -> DataFrame:
+    """Each routed vector with each ``strip`` in which its code can't rule out a link."""
+
+    def screen(tile: pa.Table) -> pa.Table:
+        return _screen_tile(tile, threshold)
+
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    width = min(max(math.ceil(index.size**2 / cores), CELLS_PER_STRIP), CODES_PER_VECTOR * CELLS_PER_STRIP)
+    routed = checkpoint(_route(vectors, index, visits, width))
+    stops = routed.select("number", "code", "error", "home", F.explode("stops").alias("cells"))
+    stops = stops.withColumn("strip", F.floor(F.col("cells")[0] / width))
+    close = _tiles(stops, width, CODES_PER_VECTOR * TILE_VECTORS).applyInArrow(screen, "number long, strip long")
+    return Lookup(close.distinct(), "number").attach(routed.drop("code", "error", "stops"), salt_by="key")
+
+
+def _route(vectors: DataFrame, index: MultiIndex, visits: int, width: int) -> DataFrame:
     """Add each vector's ``number``, its ``code`` with that code's ``error``, and the ``cells`` that it visits.
 
-    The first of them is its ``home``, and ``stops`` lists them strip by strip.
+    The first of them is its ``home``, and ``stops`` lists them by strips of ``width`` cells.
     """
 
-    @F.arrow_udf("struct<code: binary, error: double, cells: array<bigint>, stops: array<array<bigint>>>")
+    @F.arrow_udf("struct<code: binary, error: double, cells: array<int>, stops: array<array<int>>>")
     def traverse(embeddings: pa.Array) -> pa.Array:
         units = _unit_vectors(embeddings, index.dimensions)
         codes = np.rint(127 * units / np.abs(units).max(axis=1, keepdims=True)).astype(np.int8)
-        errors, cells = np.linalg.norm(units - _normalized(codes), axis=1), index.nearest_cells(units, visits)
-        fields = [[code.tobytes() for code in codes], errors, list(cells), _by_strip(cells)]
+        errors = np.linalg.norm(units - _normalized(codes), axis=1)
+        cells = index.nearest_cells(units, visits).astype(np.int32)
+        fields = [[code.tobytes() for code in codes], errors, list(cells), _by_strip(cells, width)]
         return pa.StructArray.from_arrays(fields, ["code", "error", "cells", "stops"])
 
     routed = spread(vectors).withColumns({"route": traverse("embedding"), "number": F.monotonically_increasing_id()})
     return routed.select(*vectors.columns, "number", "route.*", F.col("route.cells")[0].alias("home"))
 
 
-def _by_strip(cells: np.ndarray) -> pa.Array:
+def _by_strip(cells: np.ndarray, width: int) -> pa.Array:
     ordered = np.sort(cells, axis=1)
-    begins_strip = np.diff(ordered // CELLS_PER_STRIP, prepend=-1) > 0
+    begins_strip = np.diff(ordered // width, prepend=-1) > 0
     stops = pa.ListArray.from_arrays(np.append(np.flatnonzero(begins_strip), cells.size), ordered.ravel())
     return pa.ListArray.from_arrays(bounds_of(begins_strip.sum(axis=1)), stops)
 
 
-def _strip_of(cell: Column) -> Column:
-    return F.floor(cell / CELLS_PER_STRIP)
-
-
-def _screen(routed: DataFrame, threshold: float) -> DataFrame:
-    """Each (``number``, ``strip``) where the vector's code can't rule out a link."""
-
-    def screen(tile: pa.Table) -> pa.Table:
-        units = _normalized(np.frombuffer(b"".join(tile["code"].to_pylist()), np.int8).reshape(len(tile), -1))
-        errors, is_close = tile["error"].to_numpy() + 1e-9, np.zeros(len(tile), bool)
-        for visitors, residents in _meetings(tile):
-            at_most = units[visitors] @ units[residents].T + errors[visitors, None] + errors[residents]
-            close = (at_most >= threshold) & (visitors[:, None] != residents)
-            is_close[visitors[close.any(axis=1)]] = is_close[residents[close.any(axis=0)]] = True
-        return tile.select(["number", "strip"]).filter(is_close)
-
-    stops = routed.select("number", "code", "error", "home", F.explode("stops").alias("cells"))
-    tiles = _tiles(stops.withColumn("strip", _strip_of(F.col("cells")[0])))
-    return tiles.applyInArrow(screen, "number long, strip long").distinct()
+def _screen_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    """The vectors whose codes come close to another here, each with the narrow strip of the cell where they meet."""
+    codes = np.frombuffer(b"".join(tile["code"].to_pylist()), np.int8).reshape(len(tile), -1)
+    units = _normalized(codes.astype(np.float32))
+    # The errors also allow for all rounding in single precision.
+    errors = (tile["error"].to_numpy() + (codes.shape[1] + 4) * np.finfo(np.float32).eps).astype(np.float32)
+
+    def close_to(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """One partner settles a row, so a crowd of near copies takes linear time."""
+        close = [rows[:0]]
+        for some in (others[block] for block in blocks(len(others), len(rows))):
+            at_most = units[rows] @ units[some].T + errors[rows, None] + errors[some]
+            is_close = ((at_most >= threshold) & (rows[:, None] != some)).any(axis=1)
+            close.append(rows[is_close])
+            rows = rows[~is_close]
+        return np.concatenate(close)
+
+    numbers, strips, found = tile["number"].to_numpy(), tile["home"].to_numpy() // CELLS_PER_STRIP, []
+    for visitors, residents in _meetings(tile):
+        if len(guests := close_to(visitors, residents)):
+            met = numbers[np.union1d(guests, close_to(residents, guests))]
+            found.append(np.array([met, np.full_like(met, strips[residents[0]])]))
+    return pa.table(list(np.hstack([np.empty((2, 0), np.int64), *found])), ["number", "strip"])
 
 
-def _tiles(stops: DataFrame) -> GroupedData:
-    """Each vector's stop at a strip in every tile where it is a ``resident``, a ``visitor`` or both."""
-    at_home = _strip_of(F.col("home")) == F.col("strip")
+def _tiles(stops: DataFrame, width: int, residents: int) -> GroupedData:
+    """Each vector's stop at a strip of ``width`` cells, in each tile where it is ``resident``, ``visitor`` or both."""
+    at_home = F.floor(F.col("home") / width) == F.col("strip")
     loads = stops.groupBy("strip").agg(
-        F.ceil(F.count_if(at_home) / TILE_VECTORS).alias("resident_parts"),
-        F.ceil(F.count("*") / (4 * TILE_VECTORS)).alias("visitor_parts"),
+        F.ceil(F.count_if(at_home) / residents).alias("resident_parts"),
+        F.ceil(F.count("*") / (4 * residents)).alias("visitor_parts"),
     )
     sized = Lookup(loads.where("resident_parts > 0"), "strip").attach(stops, salt_by="number")
     as_resident, as_visitor = (F.pmod(F.xxhash64("number"), parts) for parts in ("resident_parts", "visitor_parts"))
@@ -206,7 +228,8 @@ def _verify(stops: DataFrame, dimensions: int, threshold: float) -> DataFrame:
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, dimensions, threshold)
 
-    return _tiles(stops).applyInArrow(link, "key string, node long, other long, links long")
+    tiles = _tiles(stops, CELLS_PER_STRIP, TILE_VECTORS)
+    return tiles.applyInArrow(link, "key string, node long, other long, links long")
 
 
 def _link_tile(tile: pa.Table, dimensions: int, threshold: float) -> pa.Table:
@@ -216,7 +239,8 @@ def _link_tile(tile: pa.Table, dimensions: int, threshold: float) -> pa.Table:
     cells = tile["cells"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     copies, homes = tile["copies"].to_numpy(), cells[:, 0]
     links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for visitors, residents in _meetings(tile):
+    in_blocks = ((guests[some], hosts) for guests, hosts in _meetings(tile) for some in blocks(len(guests), len(hosts)))
+    for visitors, residents in in_blocks:
         linked = (units[visitors] @ units[residents].T >= threshold) & (visitors[:, None] != residents)
         if linked.any():
             visitors, linked = visitors[linked.any(axis=1)], linked[linked.any(axis=1)]
@@ -233,7 +257,7 @@ def _link_tile(tile: pa.Table, dimensions: int, threshold: float) -> pa.Table:
 
 
 def _meetings(tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each inhabited cell, its visitors in blocks together with its residents, as row numbers."""
+    """For each inhabited cell, its visitors and its residents, as row numbers."""
     lists, residents = tile["cells"].combine_chunks(), np.flatnonzero(tile["resident"])
     cells, rows = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
     visits = np.flatnonzero(tile["visitor"].to_numpy()[rows])
@@ -241,9 +265,7 @@ def _meetings(tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     visited, visiting, homes = cells[visits], rows[visits], tile["home"].to_numpy()[residents]
     for cell in sorted_set(homes):
         guests = visiting[np.searchsorted(visited, cell) : np.searchsorted(visited, cell, "right")]
-        hosts = residents[homes == cell]
-        for block in blocks(len(guests), len(hosts)):
-            yield guests[block], hosts
+        yield guests, residents[homes == cell]
 
 
 def _merge(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from riskflow.llm.embedding_dedup import find_similar_vectors, without_crowds
 from riskflow.llm.multi_index import MultiIndex
@@ -45,7 +46,9 @@ def test_links_just_above_the_threshold_are_found_and_none_below_it(spark):
     assert all(row.component_id == (row.vec_id % 2000 if row.n_links else row.vec_id) for row in rows)
 
 
-def test_a_crowded_cell_is_tiled_and_each_link_counts_once(spark, monkeypatch):
+@pytest.mark.parametrize("cells_per_strip", [64, 2])
+def test_a_crowded_cell_is_tiled_and_each_link_counts_once(spark, monkeypatch, cells_per_strip):
+    monkeypatch.setattr("riskflow.llm.embedding_dedup.CELLS_PER_STRIP", cells_per_strip)
     monkeypatch.setattr("riskflow.llm.embedding_dedup.TILE_VECTORS", 20)
     chance = np.random.default_rng(3)
     crowd = chance.normal(size=32) + 0.12 * chance.normal(size=(250, 32))
