@@ -5,8 +5,8 @@ of the items. Each hit is verified by the exact similarity of weighted shingles.
 
 Items of similar length share one window size, at least four fifths of each one's own, and all their windows of that
 size are indexed. A word-for-word copy is therefore always at distance 0. Fingerprints are made from word pairs, which
-an edit disturbs less than it does the longer shingles that verify. An edit can still push a copy just beyond the radius.
-The index turns up most of those as well, among many chance hits, and they are verified if they begin or end alike.
+an edit disturbs less than it does the longer shingles that verify. An edit can still push a copy just beyond the
+radius. The index turns up most of those too, among many chance hits, and they are verified if they begin or end alike.
 """
 
 import math
