@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.checkpoints import checkpoint, checkpoint_and_measure
-from riskflow.frames import spread
+from riskflow.frames import named
 from riskflow.operators import uploads
 from riskflow.operators.joins import Lookup
 from riskflow.parallel import in_parallel
@@ -63,9 +63,11 @@ def _decide(warehouse: Warehouse, files: DataFrame) -> None:
 
 
 def _store_texts(warehouse: Warehouse, files: DataFrame, accepted: DataFrame) -> None:
+    """Making a file costs far more than filling it, so a folder's uploads are written together; parts stay apart."""
     places = accepted.select("upload_id", "batch_id", "storage_path")
     unstored = _unwritten_files(warehouse, tables.RAW_FILES, files, places)
-    warehouse.append(tables.RAW_FILES, spread(unstored, "upload_id", "part_no"))
+    owner = {name: tables.RAW_FILES.folders[name]() for name in ("client", "version")}
+    warehouse.append(tables.RAW_FILES, unstored.select("*", *named(owner)).hint("rebalance", *owner, "part_no"))
 
 
 def _store_rows(warehouse: Warehouse, files: DataFrame, accepted: DataFrame) -> None:

@@ -64,6 +64,15 @@ def assert_taken_in_once(warehouse: Warehouse, new_batches) -> None:
     assert reasons == {4: "no_client", 5: "no_version", 6: "not_csv", 7: "unreadable"}
 
 
+def test_the_uploads_of_a_folder_share_a_file(spark, tmp_path, output_dir):
+    sent = [upload(number, TEXT, client_id=f"client{number % 2}", received_at=at(1)) for number in range(1, 25)]
+    folder = write_platform(tmp_path / "many", csv_uploads=sent)
+    ingestion.ingest_uploads(spark, folder, output_dir)
+    stored = Warehouse(spark, folder, output_dir).written(tables.RAW_FILES).select("upload_id", "csv_text")
+    assert sorted(stored.collect()) == [(number, TEXT) for number in range(1, 25)]
+    assert len(list(Path(output_dir).glob("raw_files/**/*.parquet"))) == 2
+
+
 def test_landed_files_are_stored_unchanged_and_only_once(spark, folder, tmp_path, output_dir):
     landing_dir = land(tmp_path / "landing", UPLOADS)
     for _ in range(2):
